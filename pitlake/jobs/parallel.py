@@ -1,0 +1,25 @@
+"""Run the independent outputs of a job at the same time, so that small ones leave no cores idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Outcome = TypeVar("Outcome")
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Outcome], items: Mapping[str, Item]
+) -> dict[str, Outcome]:
+    """Do the work for each named item. A failure is raised once all of them have ended."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        running = {
+            name: pool.submit(inheritable_thread_target(spark)(work), item)
+            for name, item in items.items()
+        }
+    return {name: future.result() for name, future in running.items()}

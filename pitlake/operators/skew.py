@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-ROWS_PER_SALT = 50_000
+ROWS_PER_SALT = 20_000
 # Bounds the broadcast list of hot keys to about a megabyte. Lighter keys are joined unsalted.
 MAX_SALTED_KEYS = 100_000
 _SALTS_PER_PARTITION = 4
@@ -50,6 +50,12 @@ def salt_hot_keys(
     )
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's size for the rows is within ``autoBroadcastJoinThreshold``."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def balanced_join(
     rows: DataFrame,
     partners: DataFrame,
@@ -57,7 +63,13 @@ def balanced_join(
     how: Literal["inner", "left", "semi", "anti"] = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """``rows.join(partners, keys, how)`` for rows that may pile up on a few keys."""
+    """``rows.join(partners, keys, how)`` for rows that may pile up on a few keys.
+
+    Partners within the session's broadcast limit are sent to the rows, which then stay where they
+    are. Larger ones are met in a shuffle in which the hot keys are salted.
+    """
+    if fits_broadcast(partners):
+        return rows.join(F.broadcast(partners), keys, how)
     rows, partners = salt_hot_keys(rows, partners, keys, rows_per_salt)
     return rows.join(partners, [*keys, SALT], how).drop(SALT)
 

@@ -49,6 +49,11 @@ class Cleaner:
         """The least raw copy of each key. Nothing in an export tells which copy is newer."""
         return least_per_key(self.keyed_rows(raw.select(*self.entity.columns)), [self.entity.key])
 
+    def tally(self, raw: DataFrame) -> DataFrame:
+        """Like ``deduplicate``, with the number of ``copies`` and one more row for the keyless."""
+        rows = self.blanks_as_null(raw.select(*self.entity.columns))
+        return least_per_key(rows, [self.entity.key], copies=F.count("*"))
+
     def typed(self, rows: DataFrame) -> DataFrame:
         return with_columns_once(
             rows, {name: parse(F.col(name)) for name, parse in self.parsers.items()}

@@ -1,7 +1,8 @@
-"""Questions about paths, put to the Hadoop file system that serves them."""
+"""Paths and small control files, on whichever Hadoop file system serves them."""
 
 from __future__ import annotations
 
+from contextlib import closing
 from itertools import combinations
 
 from py4j.java_gateway import JavaObject
@@ -17,6 +18,21 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def read_note(spark: SparkSession, location: str) -> str:
+    """The text of a small control file; empty if there is none."""
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    file_system, path = resolve(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
 def require_separate(spark: SparkSession, **locations: str) -> None:
     """Refuse locations of which one is, or lies within, another: a write would destroy input."""
     folders = {}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.entities import Entity
-from pitlake.sources.locations import child, exists, resolve
+from pitlake.sources.locations import child, exists, write_note
 
 # Quotes are doubled, backslashes are ordinary, padding is data and an empty field is null.
 _DIALECT = {
@@ -33,8 +33,7 @@ def write_raw(rows: DataFrame, raw: str, entity: Entity) -> int:
     )
     observed.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder, "overwrite")
     if written.get["multiline"]:
-        file_system, marker = resolve(rows.sparkSession, child(folder, MULTILINE_MARKER))
-        file_system.createNewFile(marker)
+        write_note(rows.sparkSession, child(folder, MULTILINE_MARKER), "")
     return written.get["rows"]
 
 

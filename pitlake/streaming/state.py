@@ -1,0 +1,105 @@
+"""State that is carried from one micro-batch to the next in Parquet folders.
+
+Spark's streaming aggregates give a key's new value but not the one it replaced, and a correction
+has to take the old one out of the totals. These helpers keep it at hand. Where a batch reads and
+writes follows from its id alone, and it never writes where it reads. A repeated batch thus finds
+what it found the first time, and folders are reused instead of piling up.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pitlake.sources.locations import child
+from pitlake.sources.processed import store
+
+WEIGHT = "weight"
+
+
+@dataclass(frozen=True)
+class Snapshots:
+    """A table that each step replaces, kept in two folders by turns."""
+
+    spark: SparkSession
+    folder: str
+
+    def initialize(self, rows: DataFrame) -> DataFrame:
+        return self.commit(rows, step=-1)
+
+    def before(self, step: int) -> DataFrame:
+        return self.spark.read.parquet(self._slot(step - 1))
+
+    def commit(self, rows: DataFrame, step: int) -> DataFrame:
+        return store(rows, self._slot(step))
+
+    def _slot(self, step: int) -> str:
+        return child(self.folder, "odd" if step % 2 else "even")
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """A large table to which each batch only adds its own rows.
+
+    ``condense`` reduces rows to what is worth keeping, such as the last version of each key. It is
+    applied to each batch, and to the whole log once per ``cycle`` batches.
+    """
+
+    spark: SparkSession
+    folder: str
+    condense: Callable[[DataFrame], DataFrame]
+    cycle: int = 50
+
+    def initialize(self, rows: DataFrame) -> DataFrame:
+        return self._snapshots.initialize(rows)
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches."""
+        cycles, recent = divmod(batch_id, self.cycle)
+        snapshot = self._snapshots.before(cycles)
+        if not recent:
+            return snapshot
+        entries = [self._entry(place) for place in range(recent)]
+        return snapshot.unionByName(self.spark.read.schema(snapshot.schema).parquet(*entries))
+
+    def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch and return it as stored."""
+        cycles, place = divmod(batch_id, self.cycle)
+        added = store(self.condense(batch), self._entry(place))
+        if place == self.cycle - 1:
+            self._snapshots.commit(self.condense(self.before(batch_id).unionByName(added)), cycles)
+        return added
+
+    @property
+    def _snapshots(self) -> Snapshots:
+        return Snapshots(self.spark, self.folder)
+
+    def _entry(self, place: int) -> str:
+        return child(self.folder, f"batch-{place}")
+
+
+def replacements(log: BatchLog, key: str, added: DataFrame, batch_id: int) -> DataFrame:
+    """For each key in a batch, its version until now with weight -1 and from now with weight 1.
+
+    ``log`` must condense to one row per key. It is only scanned; as long as the batch is within
+    Spark's broadcast limit, none of it is shuffled but the versions of the batch's own keys.
+    """
+    old = log.condense(log.before(batch_id).join(added, key, "semi"))
+    new = log.condense(old.unionByName(added))
+    return new.withColumn(WEIGHT, F.lit(1)).unionByName(old.withColumn(WEIGHT, F.lit(-1)))
+
+
+def adjust_totals(
+    totals: DataFrame, changes: DataFrame, groups: list[str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add weighted changes to sums per group. A group goes when its first sum, a count, is 0."""
+    weighted = ((amount * F.col(WEIGHT)).alias(name) for name, amount in amounts.items())
+    return (
+        totals.unionByName(changes.select(*groups, *weighted))
+        .groupBy(*groups)
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .where(F.col(next(iter(amounts))) > 0)
+    )
