@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.entities import Entity
-from pitlake.jobs.parallel import side_by_side
+from pitlake.parallel import side_by_side
 from pitlake.plans.cleaning.cleaners import CLEANERS, Cleaner
 from pitlake.plans.quality.rejects import rejected_rows
 from pitlake.sources.locations import require_separate

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from pitlake.entities import ENTITIES, Entity
-from pitlake.jobs.parallel import side_by_side
+from pitlake.parallel import side_by_side
 from pitlake.sources.locations import require_separate
 from pitlake.sources.raw import write_raw
 from pitlake.sources.tables import read_entity

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.entities import CLIENTES, ORDENS, PECAS
-from pitlake.jobs.parallel import side_by_side
+from pitlake.parallel import side_by_side
 from pitlake.plans.dashboard.cards import CARDS
 from pitlake.plans.dashboard.filters import NO_FILTERS, Filters
 from pitlake.plans.results import reports

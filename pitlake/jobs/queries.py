@@ -19,7 +19,7 @@ from pitlake.functions.months import month_label
 from pitlake.functions.status import CONCLUDED
 from pitlake.jobs import catalog, clean, landing, publish
 from pitlake.jobs.order_book import OrderBook
-from pitlake.jobs.parallel import side_by_side
+from pitlake.parallel import side_by_side
 from pitlake.operators.frames import as_rows, union_all
 from pitlake.plans.cleaning import cleaned
 from pitlake.plans.cleaning.cleaners import CLEANERS, CUSTOMERS, ORDERS, SPARES, Cleaner

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 from pitlake.jobs.clean import clean_lake
@@ -10,16 +12,20 @@ from pitlake.sources.locations import require_separate
 
 
 def refresh_lake(
-    spark: SparkSession, raw: str, processed: str, results: str
-) -> dict[str, dict[str, int]]:
-    """Rebuild all ten outputs, and return the rows written by layer and output.
+    spark: SparkSession,
+    raw: str,
+    processed: str,
+    results: str,
+    on_layer_done: Callable[[str, dict[str, int]], None] = lambda layer, rows: None,
+) -> dict[str, int]:
+    """Rebuild all ten outputs and return the rows of each, also reporting them layer by layer.
 
     Each output is replaced whole and depends on the raw layer alone. After a stop at any point,
     running again therefore leaves exactly what an undisturbed run would have.
     """
     require_separate(spark, raw=raw, processed=processed, results=results)
-    cleaned = clean_lake(spark, raw, processed)
-    return {
-        "processed": {name: counts.rows_written for name, counts in cleaned.items()},
-        "results": publish_results(spark, processed, results),
-    }
+    cleaned = {name: counts.rows_written for name, counts in clean_lake(spark, raw, processed).items()}
+    on_layer_done("processed", cleaned)
+    published = publish_results(spark, processed, results)
+    on_layer_done("results", published)
+    return cleaned | published

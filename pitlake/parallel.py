@@ -1,4 +1,4 @@
-"""Run the independent outputs of a job at the same time, so that small ones leave no cores idle."""
+"""Run independent Spark actions at the same time, so that small ones leave no cores idle."""
 
 from __future__ import annotations
 

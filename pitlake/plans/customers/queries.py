@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.plans.cleaning import cleaned
-from pitlake.plans.customers import baskets, identity, loyalty
+from pitlake.plans.customers import baskets, identity, lookalikes, loyalty
 
 
 def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +41,9 @@ def service_bundles(spark: SparkSession, folder: str) -> DataFrame:
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The person behind each customer record, traced through shared contact details."""
     return identity.identity_groups(cleaned.customers(spark, folder))
+
+
+def customer_fuzzy_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely duplicates that contact details miss: nearly the same name, same city or vehicle."""
+    customers = cleaned.customers(spark, folder)
+    return lookalikes.find_lookalikes(customers, identity.identity_groups(customers))
