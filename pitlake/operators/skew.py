@@ -103,7 +103,8 @@ def asof_join(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        timeline.withColumn("_nearest", F.last("_event", ignorenulls=True).over(so_far))
+        timeline.repartition(*keys, SALT)
+        .withColumn("_nearest", F.last("_event", ignorenulls=True).over(so_far))
         .where(is_row)
         .select(*row_columns, "_nearest.*")
     )

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Together with reused shuffles, this optimization of Spark 4.1 can split a group in two.
+    "spark.sql.unionOutputPartitioning": "false",
     # Recording the Python call site of every column costs more than planning a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs run many plans side by side, which overflow the default cache of generated classes.

@@ -6,11 +6,38 @@ are set aside, and ragged lines are read as far as they go and flagged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.entities import Entity
 from pitlake.functions import csv_text, parsing
+from pitlake.sources.locations import qualified
+
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": True,
+}
+
+
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under a folder that has one subfolder per entity. Spark skips those of 0 bytes."""
+    return _as_deliveries(spark.read.load(folder, **_WHOLE_FILES), folder)
+
+
+def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """Like ``read_deliveries``, as a stream that follows new files."""
+    files = spark.readStream.load(folder, **_WHOLE_FILES, maxFilesPerTrigger=files_per_batch)
+    return _as_deliveries(files, folder)
+
+
+def _as_deliveries(files: DataFrame, folder: str) -> DataFrame:
+    after_folder = F.lit(len(qualified(files.sparkSession, folder)) + 1)
+    return files.select(
+        F.substr("path", after_folder).alias("caminho"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("recebido_em"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("conteudo"),
+    )
 
 
 def delivered_rows(files: DataFrame, entity: Entity) -> DataFrame:

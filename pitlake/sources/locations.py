@@ -35,15 +35,18 @@ def write_note(spark: SparkSession, location: str, text: str) -> None:
 
 def require_separate(spark: SparkSession, **locations: str) -> None:
     """Refuse locations of which one is, or lies within, another: a write would destroy input."""
-    folders = {}
-    for name, location in locations.items():
-        file_system, path = resolve(spark, location)
-        folders[name] = file_system.makeQualified(path).toString().rstrip("/") + "/"
+    folders = {name: qualified(spark, location) for name, location in locations.items()}
     for (name, folder), (other_name, other) in combinations(folders.items(), 2):
         if folder.startswith(other) or other.startswith(folder):
             raise ValueError(f"the {name} and {other_name} locations overlap: {folder} and {other}")
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The one spelling of a folder: with its scheme, absolute, and ending in a slash."""
+    file_system, path = resolve(spark, folder)
+    return file_system.makeQualified(path).toString().rstrip("/") + "/"
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -62,13 +62,13 @@ class LiveStalledOrders(LiveTable):
         self._alerts.create(self.spark.createDataFrame([], _ALERT_COLUMNS).limit(0))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        added, earlier = self._days.append(batch, batch_id), self._days.before(batch_id)
+        added, known = self._days.append(batch, batch_id), self._days.through(batch_id)
         then, now = self._advance_clock(added, batch_id)
         deadline = F.col("enviado_em") + self._patience
-        expiring = earlier.where(is_open() & (deadline >= then) & (deadline < now))
+        expiring = known.where(is_open() & (deadline >= then) & (deadline < now))
         affected = added.unionByName(expiring).select("ordem_id").dropna().distinct()
         affected = store(affected, child(self.folder, "affected"))
-        days = earlier.unionByName(added).join(affected, "ordem_id", "semi")
+        days = known.join(affected, "ordem_id", "semi")
         # A message that raises no alert is offered without a month, which withdraws any it had.
         candidates = days.where(is_open()).select("envio_id").distinct()
         self._alerts.merge(candidates.join(self._silences(days, now), "envio_id", "left"))

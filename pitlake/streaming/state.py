@@ -31,12 +31,12 @@ class Snapshots:
         return self.commit(rows, step=-1)
 
     def before(self, step: int) -> DataFrame:
-        return self.spark.read.parquet(self._slot(step - 1))
+        return self.spark.read.parquet(self.location(step - 1))
 
     def commit(self, rows: DataFrame, step: int) -> DataFrame:
-        return store(rows, self._slot(step))
+        return store(rows, self.location(step))
 
-    def _slot(self, step: int) -> str:
+    def location(self, step: int) -> str:
         return child(self.folder, "odd" if step % 2 else "even")
 
 
@@ -58,25 +58,31 @@ class BatchLog:
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows of all earlier batches."""
-        cycles, recent = divmod(batch_id, self.cycle)
-        snapshot = self._snapshots.before(cycles)
-        if not recent:
-            return snapshot
-        entries = [self._entry(place) for place in range(recent)]
-        return snapshot.unionByName(self.spark.read.schema(snapshot.schema).parquet(*entries))
+        return self._read(*divmod(batch_id, self.cycle))
+
+    def through(self, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches and of this one, once it is added."""
+        cycles, place = divmod(batch_id, self.cycle)
+        return self._read(cycles, place + 1)
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch and return it as stored."""
         cycles, place = divmod(batch_id, self.cycle)
         added = store(self.condense(batch), self._entry(place))
         if place == self.cycle - 1:
-            self._snapshots.commit(self.condense(self.before(batch_id).unionByName(added)), cycles)
+            self._snapshots.commit(self.condense(self.through(batch_id)), cycles)
         return added
 
     @property
     def _snapshots(self) -> Snapshots:
         return Snapshots(self.spark, self.folder)
 
+    def _read(self, cycles: int, entries: int) -> DataFrame:
+        # One scan rather than a union: Spark 4.1 pushes a semi join into each side of a union, and
+        # may then skip a shuffle that grouping the result needs.
+        recent = map(self._entry, range(entries))
+        return self.spark.read.parquet(self._snapshots.location(cycles - 1), *recent)
+
     def _entry(self, place: int) -> str:
         return child(self.folder, f"batch-{place}")
 

@@ -42,9 +42,8 @@ class LiveStockBalance(LiveTable):
         withdrawn = effects.where(F.col("movements") < 0)
         in_doubt = withdrawn.join(before, ["peca_id", "last_movement"]).select("peca_id")
         if not in_doubt.isEmpty():
-            copies = self._copies.before(batch_id).unionByName(added)
             in_doubt = store(in_doubt, child(self.folder, "in_doubt"))
-            totals = _with_last_days_redone(totals, in_doubt, copies)
+            totals = _with_last_days_redone(totals, in_doubt, self._copies.through(batch_id))
         self._report(self._totals.commit(totals, batch_id))
 
     def _report(self, totals: DataFrame) -> None:

@@ -1,11 +1,16 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import pytest
 
-from tests.support import start_session
+from pitlake.plans.cleaning.cleaners import CLEANERS
+from pitlake.sources.processed import write_processed
+from pitlake.sources.tables import read_entity
+from tests.support import large_table_session, start_session
 
 
 @pytest.fixture(scope="session")
@@ -19,15 +24,21 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    """Keep all shuffle partitions and never broadcast unasked, as with large tables."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield spark
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def at_scale(spark):
+    return large_table_session(spark)
+
+
+@pytest.fixture(scope="session")
+def processed(spark, data_dir, tmp_path_factory) -> Callable[[str], str]:
+    """Gives the processed layer of the sample tables at a scale, built on first use."""
+
+    @cache
+    def layer(scale: str) -> str:
+        folder = str(tmp_path_factory.mktemp("processed"))
+        for cleaner in CLEANERS:
+            raw = read_entity(spark, str(data_dir / scale), cleaner.entity)
+            write_processed(cleaner.clean(raw), folder, cleaner.entity)
+        return folder
+
+    return layer

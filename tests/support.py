@@ -1,4 +1,4 @@
-"""Helpers for comparing queries with their SQL statements."""
+"""Sessions for the tests, and ways to compare results."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.session import build_session
@@ -14,6 +15,10 @@ TABLES = ["clientes", "pecas", "ordens", "estoque", "ordens_envios", "arquivos"]
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+class Stopped(Exception):
+    """Stands for a crash at a chosen point."""
+
+
 def start_session() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
@@ -26,6 +31,17 @@ def start_session() -> SparkSession:
     return spark
 
 
+def large_table_session(spark: SparkSession) -> SparkSession:
+    """A session that plans small tables like large ones, in a time zone off the full hour."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    session.conf.set("spark.sql.unionOutputPartitioning", "true")
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    return session
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row) for row in rows.collect()]
 
@@ -40,6 +56,20 @@ def in_any_order(rows: DataFrame | list[tuple]) -> list[tuple]:
     return sorted(tuples(rows) if isinstance(rows, DataFrame) else rows, key=key)
 
 
+def concluded_orders(processed: str) -> pd.DataFrame:
+    return pd.read_parquet(f"{processed}/ordens").query("status == 'Concluído'")
+
+
+def merged_sets(holdings: list[tuple]) -> list[set]:
+    """The sets of nodes that (node, link) pairs connect, by brute force."""
+    groups: list[set] = []
+    for link in {link for _, link in holdings}:
+        holders = {node for node, held in holdings if held == link}
+        touching = [group for group in groups if group & holders]
+        groups = [group for group in groups if not group & holders] + [holders.union(*touching)]
+    return groups
+
+
 def run_sql(sql: str, folder: Path | str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names with Spark's type names, and the rows, of a statement over the tables."""
     with duckdb.connect() as database:
