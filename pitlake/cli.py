@@ -14,7 +14,7 @@ from pitlake.entities import CLIENTES, ESTOQUE, ORDENS
 from pitlake.jobs import catalog, publish
 from pitlake.jobs.clean import clean_lake, quarantine
 from pitlake.jobs.landing import land_tables
-from pitlake.jobs.order_book import OrderBook
+from pitlake.jobs.order_book import RevenueBook
 from pitlake.jobs.refresh import refresh_lake
 from pitlake.plans.dashboard.filters import Filters
 from pitlake.plans.quality.file_audit import audit_files
@@ -81,9 +81,11 @@ def _parser() -> ArgumentParser:
         return command
 
     add("land", _land, "tables", "raw")
-    add("clean", _clean, "raw", "processed")
+    clean = add("clean", _clean, "raw", "processed")
     add("analyze", _analyze, "processed", "results")
-    add("refresh", _refresh, "raw", "processed", "results")
+    refresh = add("refresh", _refresh, "raw", "processed", "results")
+    for command in (clean, refresh):
+        command.add_argument("--by-month", action="store_true", help="partition the dated entities")
     add("quarantine", _quarantine, "raw", "target")
     add("load-orders", _load_orders, "processed", "target")
     add("merge-orders", _merge_orders, "messages", "target")
@@ -97,7 +99,7 @@ def _parser() -> ArgumentParser:
     stream = add("stream", _stream, "feed", "target")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--processed", help="processed layer, for 'kpis' and 'revenue'")
-    stream.add_argument("--every", help="keep running, with a batch every such interval: '1 minute'")
+    stream.add_argument("--every", help="keep running, with a batch at this interval: '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=1000)
 
     commands.add_parser("list", help="Name and describe all queries.")
@@ -107,7 +109,7 @@ def _parser() -> ArgumentParser:
     sql = add("sql", _sql, "processed", "results")
     sql.add_argument("statement")
     for command in (query, sql, add("audit", _audit, "deliveries")):
-        command.add_argument("--output", help="new Parquet folder for all rows; else some are shown")
+        command.add_argument("--output", help="new Parquet folder for all rows; else shows some")
     return parser
 
 
@@ -118,7 +120,7 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean the raw layer into the processed layer."""
-    for name, counts in clean_lake(spark, args.raw, args.processed).items():
+    for name, counts in clean_lake(spark, args.raw, args.processed, args.by_month).items():
         print(f"processed/{name}: {counts.rows_written} rows of {counts.rows_read} read")
 
 
@@ -129,7 +131,7 @@ def _analyze(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Clean, then analyze."""
-    refresh_lake(spark, args.raw, args.processed, args.results, on_layer_done=_print_rows)
+    refresh_lake(spark, args.raw, args.processed, args.results, args.by_month, _print_rows)
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -139,12 +141,12 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 
 def _load_orders(spark: SparkSession, args: Namespace) -> None:
     """Start an updatable table of orders, with its monthly revenue, from the processed layer."""
-    OrderBook(spark, args.target).load(read_processed(spark, args.processed, ORDENS))
+    RevenueBook(spark, args.target).load(read_processed(spark, args.processed, ORDENS))
 
 
 def _merge_orders(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of messages into the updatable table of orders."""
-    months = OrderBook(spark, args.target).apply(spark.read.parquet(args.messages))
+    months = RevenueBook(spark, args.target).apply(spark.read.parquet(args.messages))
     print(f"{len(months)} months rewritten")
 
 

@@ -1,18 +1,25 @@
-"""The four entities that the shops export, and the columns of their raw files."""
+"""The four entities that the shops export, with their raw and their processed columns."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import types as T
 
+_TEXT, _WHOLE, _AMOUNT, _DAY = T.StringType(), T.IntegerType(), T.DoubleType(), T.DateType()
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class Entity:
-    """A raw table, given by its CSV header. Every column is text and the first is the key."""
+    """A table, given by its CSV header. Raw columns are text, and the first is the key.
+
+    ``processed_types`` names the columns that cleaning gives another type, and those that it adds.
+    """
 
     name: str
     header: str
+    processed_types: Mapping[str, T.DataType]
 
     @property
     def columns(self) -> list[str]:
@@ -23,8 +30,17 @@ class Entity:
         return self.columns[0]
 
     @property
-    def raw_schema(self) -> StructType:
-        return StructType([StructField(name, StringType()) for name in self.columns])
+    def has_months(self) -> bool:
+        return "mes" in self.processed_types
+
+    @property
+    def raw_schema(self) -> T.StructType:
+        return T.StructType([T.StructField(name, _TEXT) for name in self.columns])
+
+    @property
+    def processed_schema(self) -> T.StructType:
+        types = {**dict.fromkeys(self.columns, _TEXT), **self.processed_types}
+        return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
 # The header lines of the exports: customers, spares, service orders and stock movements.
@@ -32,13 +48,37 @@ CLIENTES = Entity(
     "clientes",
     "cliente_id,nome,cpf,telefone,email,cidade,estado,"
     "marca_veiculo,modelo_veiculo,ano_veiculo,placa,data_cadastro",
+    {"ano_veiculo": _WHOLE, "data_cadastro": _DAY},
+)
+PECAS = Entity(
+    "pecas",
+    "peca_id,nome,categoria,fornecedor,preco_custo,preco_venda,estoque_atual",
+    {
+        "preco_custo": _AMOUNT,
+        "preco_venda": _AMOUNT,
+        "estoque_atual": _WHOLE,
+        "margem_pct": _AMOUNT,
+    },
 )
-PECAS = Entity("pecas", "peca_id,nome,categoria,fornecedor,preco_custo,preco_venda,estoque_atual")
 ORDENS = Entity(
     "ordens",
     "ordem_id,cliente_id,mecanico,servico,valor_servico,peca_utilizada,valor_peca,"
     "data_entrada,data_saida,status,pagamento",
+    {
+        "valor_servico": _AMOUNT,
+        "valor_peca": _AMOUNT,
+        "data_entrada": _DAY,
+        "data_saida": _DAY,
+        "valor_total": _AMOUNT,
+        "dias_servico": _WHOLE,
+        "ano": _WHOLE,
+        "mes": _WHOLE,
+    },
+)
+ESTOQUE = Entity(
+    "estoque",
+    "mov_id,peca_id,tipo,quantidade,fornecedor,data,responsavel",
+    {"quantidade": _WHOLE, "data": _DAY, "quantidade_signed": _WHOLE, "ano": _WHOLE, "mes": _WHOLE},
 )
-ESTOQUE = Entity("estoque", "mov_id,peca_id,tipo,quantidade,fornecedor,data,responsavel")
 
 ENTITIES = (CLIENTES, PECAS, ORDENS, ESTOQUE)

@@ -3,7 +3,7 @@
 Amounts are stored as doubles. Those already rounded to two places are added as whole cents, which
 doubles add exactly up to 2**53 cents (90 trillion reais). That is also the most that a double
 result can state to the cent; beyond it a total loses its last digits instead of overflowing.
-Amounts with more places go through decimals. Halves always round away from zero.
+Only amounts with more places go through decimals, which are slow. Halves round away from zero.
 """
 
 from __future__ import annotations
@@ -55,16 +55,22 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
 
 def rounded_total(amount: Column) -> Column:
     """The sum of amounts with any number of places, rounded once; null without any."""
-    exact = F.round(F.try_sum(as_decimal(amount)), 2).cast("double")
-    all_fit = F.max(F.abs(amount)) < _DECIMAL_LIMIT
-    return F.coalesce(F.when(all_fit, exact), F.round(F.sum(amount), 2))
+    plain = _is_whole_cents(amount)
+    plain_sum = F.sum(F.when(plain, cents(amount)).otherwise(0.0)) / 100
+    finer_sum = F.try_sum(F.when(~plain, as_decimal(amount)))
+    exact = F.round(F.try_add(plain_sum.try_cast("decimal(20,2)"), finer_sum), 2).cast("double")
+    largest_finer = F.max(F.when(~plain, F.abs(amount)))
+    return F.coalesce(
+        F.when(largest_finer < _DECIMAL_LIMIT, exact).when(F.bool_and(plain), plain_sum),
+        F.round(F.sum(amount), 2),
+    )
 
 
 def rounded_sum(first: Column, second: Column) -> Column:
-    """Two amounts added and rounded to the cent; only fractions of a cent pay for decimals."""
-    in_cents = (cents(first) / 100 == first) & (cents(second) / 100 == second)
+    """Two amounts added and rounded to the cent."""
+    both_plain = _is_whole_cents(first) & _is_whole_cents(second)
     return F.coalesce(
-        F.when(in_cents, (cents(first) + cents(second)) / 100),
+        F.when(both_plain, (cents(first) + cents(second)) / 100),
         F.round(as_decimal(first) + as_decimal(second), 2).cast("double"),
         F.round(first + second, 2),
     )
@@ -88,3 +94,7 @@ def exceeds(amount: Column, times: int, other: Column) -> Column:
 def as_decimal(amount: Column) -> Column:
     """The decimal that a double was read from; null from ten trillion on."""
     return amount.try_cast(_DECIMAL)
+
+
+def _is_whole_cents(amount: Column) -> Column:
+    return cents(amount) / 100 == amount

@@ -10,6 +10,7 @@ CONCLUDED = "Concluído"
 IN_PROGRESS = "Em andamento"
 WAITING_FOR_SPARE = "Aguardando peça"
 CANCELLED = "Cancelado"
+_CONCLUDED_STEM = "concl"
 
 # Values of estoque.tipo.
 RECEIPT = "Entrada"
@@ -23,7 +24,7 @@ def is_concluded() -> Column:
 
 def reads_as_concluded() -> Column:
     """The lenient test of the dashboard: the status starts with "concl" in any case."""
-    return F.col("status").rlike("(?i)^concl")
+    return F.lower(F.substring("status", 1, len(_CONCLUDED_STEM))) == _CONCLUDED_STEM
 
 
 def is_open() -> Column:

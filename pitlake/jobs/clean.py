@@ -24,8 +24,13 @@ class RowCounts(NamedTuple):
     rows_written: int
 
 
-def clean_lake(spark: SparkSession, raw: str, processed: str) -> dict[str, RowCounts]:
-    """Replace each entity's processed folder. The raw files are read once, counts included."""
+def clean_lake(
+    spark: SparkSession, raw: str, processed: str, by_month: bool = False
+) -> dict[str, RowCounts]:
+    """Replace each entity's processed folder. The raw files are read once, counts included.
+
+    ``by_month`` partitions the orders and the movements, as ``write_processed`` describes.
+    """
     require_separate(spark, raw=raw, processed=processed)
 
     def clean(cleaner: Cleaner) -> RowCounts:
@@ -35,7 +40,7 @@ def clean_lake(spark: SparkSession, raw: str, processed: str) -> dict[str, RowCo
             read, F.zeroifnull(F.sum("copies")).alias("rows")
         )
         valid = cleaner.valid_rows(chosen.drop("copies").dropna(subset=entity.key))
-        written = write_processed(valid, processed, entity)
+        written = write_processed(valid, processed, entity, by_month)
         return RowCounts(read.get["rows"], written)
 
     return side_by_side(spark, clean, _BY_NAME)

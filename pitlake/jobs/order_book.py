@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pitlake.entities import ORDENS
 from pitlake.plans.cleaning.messages import (
     VERSION,
     as_first_versions,
@@ -13,35 +17,29 @@ from pitlake.plans.cleaning.messages import (
 )
 from pitlake.plans.results.reports import monthly_revenue
 from pitlake.sources.locations import child
-from pitlake.sources.monthly_table import MonthlyTable, overwrite_by_month, replace_months
+from pitlake.sources.monthly_table import MonthlyTable
+from pitlake.sources.parquet import overwrite_by_month, read_stored, replace_months
 from pitlake.sources.tables import MESSAGE_SCHEMA
 
+_VERSIONED_ORDER = StructType(
+    [*ORDENS.processed_schema, MESSAGE_SCHEMA["envio_id"], MESSAGE_SCHEMA["enviado_em"]]
+)
+
 
 class OrderBook:
-    """The tables ``ordens`` and ``receita_mensal`` under one folder, both stored by month.
+    """The processed orders in ``<folder>/ordens``, stored by month.
 
     Each order keeps the version of the message that last changed it. That is what makes late,
     repeated and replayed messages harmless.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        no_orders = valid_messages(spark.createDataFrame([], MESSAGE_SCHEMA))
-        self._spark = spark
-        self._revenue_folder = child(folder, "receita_mensal")
-        self._revenue_schema = monthly_revenue(no_orders).schema
-        self._table = MonthlyTable(
-            spark,
-            child(folder, "ordens"),
-            child(folder, "journal"),
-            as_first_versions(no_orders.drop(*VERSION)).schema,
-            key="ordem_id",
-            after_rewrite=self._restate,
-        )
+        table, journal = child(folder, ORDENS.name), child(folder, "journal")
+        self._table = MonthlyTable(spark, table, journal, _VERSIONED_ORDER, ORDENS.key)
 
     def load(self, orders: DataFrame) -> None:
         """Start afresh from the cleaned export."""
         self._table.create(as_first_versions(orders))
-        overwrite_by_month(monthly_revenue(self.orders())).parquet(self._revenue_folder)
 
     def apply(self, messages: DataFrame) -> list[int]:
         """Merge a batch of raw messages, and return the numbers of the months rewritten."""
@@ -50,9 +48,22 @@ class OrderBook:
     def orders(self) -> DataFrame:
         return self._table.read()
 
+
+class RevenueBook(OrderBook):
+    """An order book that also restates ``<folder>/receita_mensal`` for each month it rewrites."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._table = replace(self._table, after_rewrite=self._restate)
+        self._revenue_folder = child(folder, "receita_mensal")
+
+    def load(self, orders: DataFrame) -> None:
+        super().load(orders)
+        overwrite_by_month(monthly_revenue(self.orders()), self._revenue_folder)
+
     def revenue(self) -> DataFrame:
-        stored = self._spark.read.schema(self._revenue_schema).parquet(self._revenue_folder)
-        return stored.select(*self._revenue_schema.names)
+        schema = monthly_revenue(self.orders()).schema
+        return read_stored(self._table.spark, schema, self._revenue_folder).select(*schema.names)
 
     def _restate(self, orders: DataFrame, months: list[int]) -> None:
         replace_months(monthly_revenue(orders), self._revenue_folder, months)

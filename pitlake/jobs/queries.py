@@ -18,9 +18,9 @@ from pitlake.functions import money
 from pitlake.functions.months import month_label
 from pitlake.functions.status import CONCLUDED
 from pitlake.jobs import catalog, clean, landing, publish
-from pitlake.jobs.order_book import OrderBook
-from pitlake.parallel import side_by_side
+from pitlake.jobs.order_book import OrderBook, RevenueBook
 from pitlake.operators.frames import as_rows, union_all
+from pitlake.parallel import side_by_side
 from pitlake.plans.cleaning import cleaned
 from pitlake.plans.cleaning.cleaners import CLEANERS, CUSTOMERS, ORDERS, SPARES, Cleaner
 from pitlake.plans.dashboard.filters import NO_FILTERS, Filters
@@ -29,7 +29,8 @@ from pitlake.plans.quality.profiles import measure_text
 from pitlake.plans.revenue.trends import restatement
 from pitlake.plans.workshop.status_history import status_history
 from pitlake.sources.locations import child
-from pitlake.sources.processed import read_processed, store, write_processed
+from pitlake.sources.parquet import store
+from pitlake.sources.processed import read_processed, write_processed
 from pitlake.sources.raw import read_raw
 from pitlake.sources.results import read_numbered_report
 from pitlake.sources.tables import read_entity, read_messages
@@ -117,7 +118,9 @@ def analysis_job(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(lines(*result) for result in publish.plan_results(spark, processed).items())
 
 
-def sql_over_results(spark: SparkSession, folder: str, statement: str = SERVICE_SHARES) -> DataFrame:
+def sql_over_results(
+    spark: SparkSession, folder: str, statement: str = SERVICE_SHARES
+) -> DataFrame:
     """Store both layers, expose their ten folders as views, and run a statement over them."""
     processed, results = _processed_layer(spark, folder, *CLEANERS), new_folder(spark, "results")
     publish.publish_results(spark, processed, results)
@@ -158,7 +161,7 @@ def ordens_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def receita_mensal_restated(spark: SparkSession, folder: str) -> DataFrame:
     """The stored monthly revenue before and after the messages have been merged."""
-    book = OrderBook(spark, new_folder(spark, "orders"))
+    book = RevenueBook(spark, new_folder(spark, "orders"))
     book.load(cleaned.orders(spark, folder))
     before = materialize(book.revenue())
     book.apply(read_messages(spark, folder))

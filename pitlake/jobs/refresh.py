@@ -16,6 +16,7 @@ def refresh_lake(
     raw: str,
     processed: str,
     results: str,
+    by_month: bool = False,
     on_layer_done: Callable[[str, dict[str, int]], None] = lambda layer, rows: None,
 ) -> dict[str, int]:
     """Rebuild all ten outputs and return the rows of each, also reporting them layer by layer.
@@ -24,7 +25,8 @@ def refresh_lake(
     running again therefore leaves exactly what an undisturbed run would have.
     """
     require_separate(spark, raw=raw, processed=processed, results=results)
-    cleaned = {name: counts.rows_written for name, counts in clean_lake(spark, raw, processed).items()}
+    counts = clean_lake(spark, raw, processed, by_month)
+    cleaned = {name: rows.rows_written for name, rows in counts.items()}
     on_layer_done("processed", cleaned)
     published = publish_results(spark, processed, results)
     on_layer_done("results", published)

@@ -37,9 +37,8 @@ class Cleaner:
         return self.valid_rows(self.deduplicate(raw))
 
     def blanks_as_null(self, raw: DataFrame) -> DataFrame:
-        return raw.withColumns(
-            {name: parsing.empty_as_null(F.col(name)) for name in self.entity.columns}
-        )
+        columns = self.entity.columns
+        return raw.withColumns({name: F.expr(f"nullif({name}, '')") for name in columns})
 
     def keyed_rows(self, raw: DataFrame) -> DataFrame:
         """The raw rows that have a key, with empty text as null."""

@@ -32,13 +32,7 @@ def find_lookalikes(customers: DataFrame, persons: DataFrame) -> DataFrame:
         .dropna(subset="name")
         .join(persons.select("cliente_id", "person_id"), "cliente_id")
     )
-    listings = _listings(records)
-    # Nearly all listings belong to one person. Telling so by hash keeps their shuffle narrow.
-    person = F.xxhash64("person_id")
-    contested = materialize(
-        listings.groupBy("listing").agg((F.min(person) != F.max(person)).alias("shared")).where("shared")
-    )
-    holders = materialize(balanced_join(listings, contested, ["listing"], "semi"))
+    holders = _with_evidence(_shared_variants(_name_variants(records)))
     anchors = holders.groupBy("listing").agg(
         F.min_by("cliente_id", F.struct("person_id", "cliente_id")).alias("matched_id"),
         F.min("person_id").alias("matched_person_id"),
@@ -63,8 +57,8 @@ def _traits() -> list[Column]:
     ]
 
 
-def _listings(records: DataFrame) -> DataFrame:
-    """A hash for each piece of evidence with the whole name, and with each letter left out.
+def _name_variants(records: DataFrame) -> DataFrame:
+    """A row and a ``variant`` hash for each record's whole name, and for each letter left out.
 
     A name's hash is the exclusive or of its words' hashes, so one word can be exchanged in it at a
     cost that does not depend on the length of the name.
@@ -72,18 +66,31 @@ def _listings(records: DataFrame) -> DataFrame:
     words, word, place = F.split("name", " "), F.col("word"), F.col("place")
     word_hashes = F.transform(words, lambda text, nth: F.xxhash64(text, nth))
     name_hash = F.aggregate(word_hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
-    evidence = (F.when(F.col(kind).isNotNull(), F.xxhash64(F.lit(kind), kind)) for kind in _EVIDENCE)
     # Leaving out the letter after the first word's last one lists the name as it is.
     gaps = F.sequence(F.lit(1), F.length(word) + (place == 0).cast("int"))
-    shortened = F.overlay(word, F.lit(""), "gap", 1)
-    variant = F.col("hash").bitwiseXOR(F.xxhash64(word, place)).bitwiseXOR(F.xxhash64(shortened, place))
+    other_words = F.col("hash").bitwiseXOR(F.xxhash64(word, place))
+    variant = other_words.bitwiseXOR(F.xxhash64(F.overlay(word, F.lit(""), "gap", 1), place))
     return (
-        records.withColumns({"hash": name_hash, "evidence": F.array_compact(F.array(*evidence))})
+        records.withColumn("hash", name_hash)
         .select("*", F.posexplode(words).alias("place", "word"))
         .withColumn("gap", F.explode(gaps))
-        .withColumn("variant", variant)
-        .withColumn("piece", F.explode("evidence"))
-        .select("cliente_id", "person_id", F.xxhash64("variant", "piece").alias("listing"))
+        .select("cliente_id", "person_id", *_EVIDENCE, variant.alias("variant"))
+    )
+
+
+def _shared_variants(variants: DataFrame) -> DataFrame:
+    """Nearly all variants belong to one person. Telling so by hash keeps their shuffle narrow."""
+    person = F.xxhash64("person_id")
+    owners = variants.groupBy("variant").agg((F.min(person) != F.max(person)).alias("several"))
+    shared = materialize(owners.where("several").select("variant"))
+    return materialize(balanced_join(variants, shared, ["variant"], "semi"))
+
+
+def _with_evidence(variants: DataFrame) -> DataFrame:
+    """One ``listing`` per variant and piece of evidence that its record has."""
+    pieces = (F.when(F.isnotnull(kind), F.xxhash64(F.lit(kind), kind)) for kind in _EVIDENCE)
+    return variants.withColumn("piece", F.explode(F.array_compact(F.array(*pieces)))).select(
+        "cliente_id", "person_id", F.xxhash64("variant", "piece").alias("listing")
     )
 
 

@@ -11,7 +11,7 @@ from pitlake.functions.status import CANCELLED, CONCLUDED
 from pitlake.plans.cleaning import cleaned
 from pitlake.plans.dashboard import cards, headline
 from pitlake.plans.dashboard.filters import NO_FILTERS, Filters
-from pitlake.sources.processed import store
+from pitlake.sources.parquet import store
 from pitlake.sources.workspace import new_folder
 
 FEATURED_MECHANIC = "Zefirão Quintalvo"

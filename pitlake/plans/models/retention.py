@@ -66,16 +66,19 @@ def segment_customers(orders: DataFrame, segments: int = 5, attempts: int = 4) -
     customers = recency_frequency_spend(orders)
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
-    point = _standardized(customers, [F.log1p(F.greatest(c, F.lit(0))) for c in customers.columns[1:]])
+    measures = ["recency_days", "total_visitas", "gasto_total"]
+    point = _standardized(customers, [F.log1p(F.greatest(name, F.lit(0))) for name in measures])
+    centre = feature_vector([F.avg(axis) for axis in point])
     cells = materialize(
         customers.groupBy(*(F.floor(axis * _CELLS_PER_DEVIATION) for axis in point))
-        .agg(feature_vector([F.avg(axis) for axis in point]).alias("features"), F.count("*").alias("n"))
+        .agg(centre.alias("features"), F.count("*").alias("n"))
         .select("features", "n")
         .orderBy("features")
     )
 
     def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01)
+        # The block solver fails when there are fewer different points than segments.
+        means = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01, solver="row")
         return means.setWeightCol("n").setPredictionCol("segment").fit(cells)
 
     models = side_by_side(orders.sparkSession, fit, {str(seed): seed for seed in range(attempts)})

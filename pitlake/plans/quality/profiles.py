@@ -75,8 +75,11 @@ def _value_class(text: Column) -> Column:
     def fits(pattern: str, parsed: Column) -> Column:
         return parsing.matches(text, pattern) & parsed.isNotNull()
 
+    # Signs, the point and the digits lie between these two, so most text needs no pattern.
+    starts_like_number = F.ascii(text).between(ord("+"), ord("9"))
     return (
         F.when(text.isNull(), "null")
+        .when(~starts_like_number, "text")
         .when(fits(parsing.INTEGER_PATTERN, text.try_cast("int")), "int")
         .when(fits(parsing.NUMBER_PATTERN, parsing.number(text)), "double")
         .when(fits(parsing.FULL_DATE_PATTERN, text.try_cast("date")), "date")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitlake.entities import ENTITIES, ORDENS
 from pitlake.operators.frames import union_all
+from pitlake.parallel import side_by_side
 from pitlake.plans.cleaning import cleaned
 from pitlake.plans.cleaning.cleaners import CLEANERS, CUSTOMERS, MOVEMENTS, ORDERS, SPARES, Cleaner
 from pitlake.plans.quality import consistency, file_audit, profiles, rejects
@@ -72,6 +73,8 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def _for_each_entity(
     spark: SparkSession, folder: str, report: Callable[[DataFrame, Cleaner], DataFrame]
 ) -> DataFrame:
-    return union_all(
-        report(read_entity(spark, folder, cleaner.entity), cleaner) for cleaner in CLEANERS
-    )
+    def of_entity(cleaner: Cleaner) -> DataFrame:
+        return report(read_entity(spark, folder, cleaner.entity), cleaner)
+
+    by_name = {cleaner.entity.name: cleaner for cleaner in CLEANERS}
+    return union_all(side_by_side(spark, of_entity, by_name).values())

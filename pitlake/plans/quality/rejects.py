@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pitlake.operators.dedup import mark_chosen
 from pitlake.operators.frames import aliased, as_rows
+from pitlake.operators.skew import balanced_join
 from pitlake.plans.cleaning.cleaners import Cleaner
+from pitlake.sources.workspace import materialize
 
 
 def rejected_rows(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
@@ -67,7 +69,7 @@ def key_conflicts(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
         value = F.coalesce(F.col("raw")[name], F.lit(""))
         return F.when(F.min(value) != F.max(value), name)
 
-    versions = cleaner.keyed_rows(raw).groupBy(*entity.columns).count()
+    versions = _repeated(cleaner.keyed_rows(raw), entity.key).groupBy(*entity.columns).count()
     return (
         cleaner.typed(versions.withColumn("raw", F.struct(*others)))
         .withColumn("valid", cleaner.broken_rule().isNull())
@@ -78,5 +80,10 @@ def key_conflicts(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
             F.concat_ws(",", *map(name_if_differing, others)).alias("differing_columns"),
             (F.bool_or("valid") & ~F.min_by("valid", "raw")).alias("good_copy_lost"),
         )
-        .where(F.col("copies") > 1)
     )
+
+
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key comes more than once. Few do, and the key column alone tells which."""
+    keys = materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    return balanced_join(rows, keys, [key], "semi")

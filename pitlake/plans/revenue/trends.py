@@ -15,11 +15,12 @@ from pitlake.functions.status import is_concluded
 from pitlake.operators.frames import aliased
 from pitlake.operators.series import fill_days, with_earlier
 from pitlake.plans.dashboard import headline
+from pitlake.sources.workspace import materialize
 
 
 def daily_kpis(orders: DataFrame) -> DataFrame:
     """Orders, conclusions and revenue of every calendar day, with trailing 7 and 28 days."""
-    daily = (
+    daily = materialize(
         orders.withColumns(headline.order_counters())
         .groupBy("data_entrada")
         .agg(*aliased(headline.counter_sums()))
@@ -47,47 +48,42 @@ def daily_cents(orders: DataFrame) -> DataFrame:
 
 def anomalies(orders: DataFrame, weeks: int = 8, tolerance: float = 3.0) -> DataFrame:
     """Each day against the same weekday of the weeks before; ``tolerance`` is in deviations."""
-    lags = [7 * week for week in range(1, weeks + 1)]
-    calendar = fill_days(daily_cents(orders), "data_entrada")
-    history, mean, spread = F.map_values("earlier"), F.col("mean"), F.col("spread")
-    total = F.aggregate(history, F.lit(0.0), lambda so_far, day: so_far + day)
-    squares = F.aggregate(history, F.lit(0.0), lambda so_far, day: so_far + (day - mean) ** 2)
+    calendar = fill_days(materialize(daily_cents(orders)), "data_entrada")
+    weekday = Window.partitionBy(F.dayofweek("data_entrada")).orderBy("data_entrada")
+    history = weekday.rowsBetween(-weeks, -1)
+    mean, spread = F.avg("cents").over(history), F.stddev_samp("cents").over(history)
     departure = F.col("cents") - mean
     verdict = (
-        F.when(departure > tolerance * spread, "high")
+        F.when(F.count("*").over(history) < weeks, None)
+        .when(departure > tolerance * spread, "high")
         .when(-departure > tolerance * spread, "low")
         .otherwise("none")
     )
-    return (
-        with_earlier(calendar, "data_entrada", "cents", lags)
-        .where(F.size("earlier") == weeks)
-        .withColumn("mean", total / weeks)
-        .withColumn("spread", F.sqrt(squares / (weeks - 1)))
-        .select(
-            "data_entrada",
-            money.reais("cents").alias("receita_total"),
-            (mean / 100).alias("expected"),
-            (spread / 100).alias("spread"),
-            verdict.alias("anomaly"),
-        )
+    judged = calendar.select(
+        "data_entrada",
+        money.reais("cents").alias("receita_total"),
+        (mean / 100).alias("expected"),
+        (spread / 100).alias("spread"),
+        verdict.alias("anomaly"),
     )
+    return judged.dropna(subset="anomaly")
 
 
 def weekly_trend(orders: DataFrame) -> DataFrame:
     """Each service's week against its week before and against the whole shop's week."""
-    weekly = (
+    weekly = materialize(
         orders.where(is_concluded())
         .groupBy("servico", F.trunc("data_entrada", "week").alias("week_start"))
         .agg(F.count("*").alias("total_ordens"), _cents())
     )
     weeks = weekly.groupBy("week_start").agg(F.sum("cents").alias("week_cents"))
-    week_before = Window.partitionBy("servico").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    history = Window.partitionBy("servico").orderBy(F.unix_date("week_start"))
     return weekly.join(F.broadcast(weeks), "week_start").select(
         "servico",
         "week_start",
         "total_ordens",
         money.reais("cents").alias("receita_total"),
-        money.reais(F.sum("cents").over(week_before)).alias("previous_revenue"),
+        money.reais(F.sum("cents").over(history.rangeBetween(-7, -7))).alias("previous_revenue"),
         F.try_divide("cents", "week_cents").alias("week_share"),
     )
 
@@ -96,8 +92,8 @@ def monthly_growth(orders: DataFrame) -> DataFrame:
     """Monthly revenue with the year to date and its ratio to the month and the year before."""
     monthly = orders.where(is_concluded()).groupBy("ano", "mes").agg(_cents())
     year_so_far = Window.partitionBy("ano").orderBy("mes")
-    earlier = F.col("earlier")
-    return with_earlier(monthly.withColumn("month", month_number()), "month", "cents", [1, 12]).select(
+    numbered, earlier = monthly.withColumn("month", month_number()), F.col("earlier")
+    return with_earlier(numbered, "month", "cents", [1, 12]).select(
         "ano",
         "mes",
         money.reais("cents").alias("receita_total"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.plans.cleaning import cleaned
 from pitlake.plans.sketches import audiences, distributions
-from pitlake.sources.processed import store
+from pitlake.sources.parquet import store
 from pitlake.sources.workspace import new_folder
 
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def overwrite_counting(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
-    """Hand ``save`` a writer that replaces its target, and return the number of rows written."""
-    written = Observation()
-    save(rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite"))
-    return written.get["rows"]
+def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that tells their number once they have been written."""
+    seen = Observation()
+    return rows.observe(seen, F.count("*").alias("rows")), lambda: seen.get["rows"]

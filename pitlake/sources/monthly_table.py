@@ -6,13 +6,21 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitlake.functions.months import month_number
 from pitlake.sources.locations import child, read_note, write_note
-from pitlake.sources.processed import store
+from pitlake.sources.parquet import (
+    clustered_by_month,
+    overwrite_by_month,
+    read_stored,
+    replace_months,
+    store,
+)
+
+Comparison = Callable[[Column, Column], Column]
 
 
 def differs(new: Column, old: Column) -> Column:
@@ -41,36 +49,21 @@ class MonthlyTable:
     def create(self, rows: DataFrame) -> None:
         """Start the table afresh with these rows."""
         self._note_pending([])
-        overwrite_by_month(_clustered(rows)).parquet(self.folder)
+        overwrite_by_month(clustered_by_month(rows), self.folder)
 
-    def merge(
-        self, changes: DataFrame, replaces: Callable[[Column, Column], Column] = differs
-    ) -> list[int]:
+    def merge(self, changes: DataFrame, replaces: Comparison = differs) -> list[int]:
         """Apply one changed row per key, and return the numbers of the months rewritten.
 
         A stored row gives way if ``replaces(new, old)`` holds for the two rows as structs. A change
         without a month removes its key.
         """
         self.recover()
-        stored, key = self.read(), self.key
-        offered = store(changes.select(*self.schema.names), child(self.journal, "offered"))
-        rivals = stored.join(offered, key, "semi").select(
-            key, F.struct(*self.schema.names).alias("_old"), month_number().alias("_left_month")
-        )
-        new, old = F.struct(*self.schema.names), F.col("_old")
-        accepted = store(
-            offered.join(rivals, key, "left")
-            .where(F.col("_left_month").isNull() | replaces(new, old))
-            .drop("_old"),
-            child(self.journal, "accepted"),
-        )
-        touched = accepted.select(F.explode(F.array_compact(F.array(month_number(), "_left_month"))))
-        months = sorted(month for (month,) in touched.distinct().collect())
+        stored = self.read()
+        accepted, months = self._accept(changes, stored, replaces)
         if months:
-            staying = stored.where(month_number().isin(months)).join(accepted, key, "anti")
-            arriving = accepted.drop("_left_month").dropna(subset="ano")
-            rewritten = _clustered(staying.unionByName(arriving))
-            overwrite_by_month(rewritten).parquet(child(self.journal, "months"))
+            staying = stored.where(month_number().isin(months)).join(accepted, self.key, "anti")
+            rewritten = clustered_by_month(staying.unionByName(accepted.dropna(subset="ano")))
+            overwrite_by_month(rewritten, child(self.journal, "months"))
             self._note_pending(months)
             self.recover()
         return months
@@ -85,8 +78,28 @@ class MonthlyTable:
                 self.after_rewrite(staged, months)
             self._note_pending([])
 
+    def _accept(
+        self, changes: DataFrame, stored: DataFrame, replaces: Comparison
+    ) -> tuple[DataFrame, list[int]]:
+        """The changes that take effect, and the months that they enter or leave."""
+        offered = store(changes.select(*self.schema.names), child(self.journal, "offered"))
+        row = F.struct(*self.schema.names)
+        rivals = stored.join(offered, self.key, "semi").select(
+            self.key, row.alias("_old"), month_number().alias("_old_month")
+        )
+        touched = Observation()
+        entered, left = F.collect_set(month_number()), F.collect_set("_old_month")
+        accepted = store(
+            offered.join(rivals, self.key, "left")
+            .where(F.col("_old_month").isNull() | replaces(row, F.col("_old")))
+            .observe(touched, F.array_union(entered, left).alias("months"))
+            .drop("_old", "_old_month"),
+            child(self.journal, "accepted"),
+        )
+        return accepted, sorted(touched.get["months"])
+
     def _read(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.names)
+        return read_stored(self.spark, self.schema, folder).select(*self.schema.names)
 
     def _note_pending(self, months: list[int]) -> None:
         write_note(self.spark, child(self.journal, "pending.json"), json.dumps(months))
@@ -95,27 +108,3 @@ class MonthlyTable:
         note = read_note(self.spark, child(self.journal, "pending.json"))
         # A note is only ever cut short before publishing has begun or after it has ended.
         return json.loads(note) if note.endswith("]") else []
-
-
-def overwrite_by_month(rows: DataFrame, mode: str = "static") -> DataFrameWriter:
-    """A writer that replaces a whole table or, if ``dynamic``, only the months among the rows."""
-    writer = rows.write.mode("overwrite").partitionBy("ano", "mes")
-    return writer.option("partitionOverwriteMode", mode)
-
-
-def replace_months(rows: DataFrame, folder: str, months: list[int]) -> None:
-    """Replace these months of a table with the rows, emptying those for which there are none."""
-    written = Observation()
-    observed = rows.observe(written, F.collect_set(month_number()).alias("months"))
-    overwrite_by_month(observed, "dynamic").parquet(folder)
-    for month in set(months).difference(written.get["months"]):
-        rows.drop("ano", "mes").limit(0).write.parquet(_partition(folder, month), "overwrite")
-
-
-def _partition(folder: str, month: int) -> str:
-    return child(folder, f"ano={month // 12}", f"mes={month % 12 + 1}")
-
-
-def _clustered(rows: DataFrame) -> DataFrame:
-    """Few files per month, yet a busy month is still written by many tasks."""
-    return rows.hint("rebalance", "ano", "mes")

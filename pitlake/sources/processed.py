@@ -5,20 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.entities import Entity
-from pitlake.sources.counting import overwrite_counting
+from pitlake.sources.counting import counted
 from pitlake.sources.locations import child
+from pitlake.sources.parquet import clustered_by_month, overwrite_by_month, read_stored
 
 
-def write_processed(rows: DataFrame, processed: str, entity: Entity) -> int:
-    """Replace the entity's folder and return the number of rows written."""
-    return overwrite_counting(rows, lambda writer: writer.parquet(child(processed, entity.name)))
+def write_processed(rows: DataFrame, processed: str, entity: Entity, by_month: bool = False) -> int:
+    """Replace the entity's folder and return the number of rows written.
 
-
-def read_processed(spark: SparkSession, processed: str, entity: Entity) -> DataFrame:
-    return spark.read.parquet(child(processed, entity.name))
+    With ``by_month``, orders and movements are partitioned by ``ano`` and ``mes``. That costs one
+    more shuffle here, and lets every later query about a period skip the other months' files.
+    """
+    folder = child(processed, entity.name)
+    if by_month and entity.has_months:
+        rows, count = counted(clustered_by_month(rows))
+        overwrite_by_month(rows, folder)
+    else:
+        rows, count = counted(rows)
+        rows.write.parquet(folder, "overwrite")
+    return count()
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace a Parquet table with these rows and return the stored table."""
-    rows.write.parquet(folder, "overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def read_processed(spark: SparkSession, processed: str, entity: Entity) -> DataFrame:
+    return read_stored(spark, entity.processed_schema, child(processed, entity.name))

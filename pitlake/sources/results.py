@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitlake.sources.counting import overwrite_counting
+from pitlake.sources.counting import counted
 
 _DIALECT = {
     "header": True,
@@ -18,9 +18,10 @@ _DIALECT = {
 
 def write_report(report: DataFrame, folder: str) -> int:
     """Replace the folder with one file holding the report's rows in order; return their number."""
-    doubles = [name for name, kind in report.dtypes if kind == "double"]
-    lines = report.coalesce(1).withColumns({name: _plain_digits(F.col(name)) for name in doubles})
-    return overwrite_counting(lines, lambda writer: writer.options(**_DIALECT).csv(folder))
+    amounts = {name: _plain_digits(F.col(name)) for name, kind in report.dtypes if kind == "double"}
+    lines, count = counted(report.coalesce(1).withColumns(amounts))
+    lines.write.options(**_DIALECT).csv(folder, "overwrite")
+    return count()
 
 
 def read_report(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.sources.locations import child, resolve
+from pitlake.sources.parquet import read_stored
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,4 +41,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "table")
     rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return read_stored(rows.sparkSession, rows.schema, folder)

@@ -15,7 +15,7 @@ from pitlake.plans.cleaning.cleaners import ORDERS
 from pitlake.plans.cleaning.messages import VERSION
 from pitlake.sources.locations import child
 from pitlake.sources.monthly_table import MonthlyTable
-from pitlake.sources.processed import store
+from pitlake.sources.parquet import store
 from pitlake.streaming.live_table import LiveTable
 from pitlake.streaming.state import BatchLog, Snapshots
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.sources.locations import child
-from pitlake.sources.processed import store
+from pitlake.sources.parquet import store
 
 WEIGHT = "weight"
 

@@ -9,7 +9,7 @@ from pitlake.operators.skew import balanced_join
 from pitlake.plans.cleaning.cleaners import MOVEMENTS
 from pitlake.plans.stock.balances import units_in, units_out
 from pitlake.sources.locations import child
-from pitlake.sources.processed import store
+from pitlake.sources.parquet import store
 from pitlake.streaming.live_table import LiveTable
 from pitlake.streaming.state import WEIGHT, BatchLog, Snapshots, replacements
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from pitlake.plans.cleaning import cleaned
@@ -80,13 +83,32 @@ def test_a_crowd_of_namesakes_gives_one_row_each_and_none_for_known_links(spark)
     assert in_any_order(matches) == [(f"{n:03}", "000") for n in range(2, 300)]
 
 
-def test_lookalikes_recover_the_links_of_hidden_contact_details(spark, processed):
-    def pairs(groups: list[set]) -> set:
-        return {(a, b) for group in groups for a in group for b in group if a < b}
+def pairs_within(groups: list[set]) -> set:
+    return {(a, b) for group in groups for a in group for b in group if a < b}
 
-    customers = cleaned.customers(spark, processed("sf0.01"))
-    matches = tuples(find_lookalikes(customers, as_strangers(customers)).select("cliente_id", "matched_id"))
-    found = pairs(merged_sets([(key, match) for match in matches for key in match]))
-    true = pairs(brute_force_groups(processed("sf0.01")))
-    assert len(found & true) >= 0.75 * len(true)
-    assert len(found & true) >= 0.75 * len(found)
+
+def lookalike_pairs(customers) -> set:
+    found = find_lookalikes(customers, as_strangers(customers))
+    matches = tuples(found.select("cliente_id", "matched_id"))
+    return pairs_within(merged_sets([(key, match) for match in matches for key in match]))
+
+
+@pytest.fixture(scope="module")
+def sample_pairs(spark, processed) -> set:
+    return lookalike_pairs(cleaned.customers(spark, processed("sf0.01")))
+
+
+def test_lookalikes_recover_the_links_of_hidden_contact_details(processed, sample_pairs):
+    linked = pairs_within(brute_force_groups(processed("sf0.01")))
+    assert len(sample_pairs & linked) >= 0.9 * len(linked)
+
+
+def test_few_lookalikes_arise_by_chance(spark, processed, sample_pairs):
+    """Contact details cannot show a match to be wrong, since they miss the very ones sought.
+
+    Dealing the names out anew keeps all namesakes and traits, but leaves only chance matches.
+    """
+    records = pq.read_table(f"{processed('sf0.01')}/clientes").sort_by("cliente_id")
+    names = records["nome"].take(np.random.default_rng(1).permutation(len(records)))
+    strangers = spark.createDataFrame(records.drop_columns("nome").append_column("nome", names))
+    assert len(lookalike_pairs(strangers)) <= 0.25 * len(sample_pairs)

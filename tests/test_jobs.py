@@ -10,7 +10,7 @@ from pitlake.entities import ORDENS
 from pitlake.jobs import catalog
 from pitlake.jobs.clean import clean_lake
 from pitlake.jobs.landing import land_tables
-from pitlake.jobs.order_book import OrderBook
+from pitlake.jobs.order_book import RevenueBook
 from pitlake.jobs.refresh import refresh_lake
 from pitlake.plans.cleaning.cleaners import ORDERS
 from pitlake.sources import monthly_table
@@ -74,17 +74,17 @@ def test_a_refresh_into_its_own_input_writes_nothing(spark, tmp_path):
 
 
 @pytest.fixture
-def book(spark, tmp_path) -> OrderBook:
-    book = OrderBook(spark, str(tmp_path))
+def book(spark, tmp_path) -> RevenueBook:
+    book = RevenueBook(spark, str(tmp_path))
     book.load(clean(spark, ORDERS, [order("jan"), order("mar", data_entrada="2024-03-05")]))
     return book
 
 
-def send(spark, book: OrderBook, *messages: tuple) -> list[int]:
+def send(spark, book: RevenueBook, *messages: tuple) -> list[int]:
     return book.apply(spark.createDataFrame(list(messages), MESSAGE_SCHEMA))
 
 
-def state(book: OrderBook) -> tuple[list, list]:
+def state(book: RevenueBook) -> tuple[list, list]:
     return (
         in_any_order(book.orders().select("ordem_id", "mes", "envio_id")),
         in_any_order(book.revenue().select("mes", "receita_total")),
@@ -125,6 +125,6 @@ def test_a_merge_that_stops_while_replacing_months_is_completed(spark, tmp_path,
         patch.setattr(monthly_table, "replace_months", lose_january)
         send(spark, book, message(1, 0, "new"))
 
-    reopened = OrderBook(spark, str(tmp_path))
+    reopened = RevenueBook(spark, str(tmp_path))
     send(spark, reopened, message(1, 0, "new"))
     assert state(reopened) == ([("jan", 1, None), ("mar", 3, None), ("new", 1, 1)], [(1, 200.0), (3, 100.0)])
