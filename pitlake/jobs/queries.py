@@ -92,7 +92,7 @@ def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     target = new_folder(spark, "quarantine")
     clean.quarantine(spark, partial(read_entity, spark, folder), target)
     return union_all(
-        read_processed(spark, target, entity).select(
+        spark.read.parquet(child(target, entity.name)).select(
             F.lit(entity.name).alias("entity"), F.col(entity.key).alias("row_key"), "reason"
         )
         for entity in ENTITIES
