@@ -42,6 +42,7 @@ _LOCATIONS = {
     "feed": "folder to follow: delivered CSV files for 'files', otherwise Parquet files",
     "target": "folder that this command owns and writes to",
 }
+_QUERY_OPTIONS = ("cutoff", "until", "target")
 _read_messages = partial(read_feed, schema=MESSAGE_SCHEMA)
 # Each stream's table, how its feed is read, and the processed entity that it also needs.
 _STREAMS = {
@@ -96,6 +97,9 @@ def _parser() -> ArgumentParser:
     dashboard.add_argument("--mechanic", help="exact name")
     dashboard.add_argument("--status", help="exact status")
 
+    register = add("register", _register, "processed", "results")
+    register.add_argument("--database", default="default", help="an existing database")
+
     stream = add("stream", _stream, "feed", "target")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--processed", help="processed layer, for 'kpis' and 'revenue'")
@@ -106,6 +110,8 @@ def _parser() -> ArgumentParser:
     query = add("query", _query, "tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see 'list'")
     query.add_argument("--cutoff", type=date.fromisoformat, help="a model's first unseen day")
+    query.add_argument("--until", type=date.fromisoformat, help="a forecast's last day")
+    query.add_argument("--target", help="folder to replace with the cube, history or sketches")
     sql = add("sql", _sql, "processed", "results")
     sql.add_argument("statement")
     for command in (query, sql, add("audit", _audit, "deliveries")):
@@ -169,11 +175,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one query by name."""
     query = all_queries()[args.name]
-    if args.cutoff:
-        if "cutoff" not in inspect.signature(query).parameters:
-            raise SystemExit(f"the query '{args.name}' takes no --cutoff")
-        query = partial(query, cutoff=args.cutoff)
-    _deliver(query(spark, args.tables), args.output)
+    options = {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name))}
+    if unknown := [name for name in options if name not in inspect.signature(query).parameters]:
+        raise SystemExit(f"the query '{args.name}' takes no --{unknown[0]}")
+    _deliver(query(spark, args.tables, **options), args.output)
+
+
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """Enter the processed and result folders in the metastore, for BI tools."""
+    print(*catalog.register_tables(spark, args.processed, args.results, args.database), sep="\n")
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:

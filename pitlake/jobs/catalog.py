@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.entities import ENTITIES
 from pitlake.jobs.publish import plan_results
-from pitlake.sources.locations import child
+from pitlake.sources.locations import child, qualified
 from pitlake.sources.processed import read_processed
-from pitlake.sources.results import read_report
+from pitlake.sources.results import READ_OPTIONS, read_report
 
 
 def processed_tables(spark: SparkSession, processed: str) -> dict[str, DataFrame]:
@@ -31,5 +31,36 @@ def register_views(spark: SparkSession, processed: str, results: str) -> None:
 
 
 def run_sql(spark: SparkSession, processed: str, results: str, statement: str) -> DataFrame:
+    """Answer a statement that names the processed and result folders as tables."""
     register_views(spark, processed, results)
     return spark.sql(statement)
+
+
+def register_tables(spark: SparkSession, processed: str, results: str, database: str) -> list[str]:
+    """Enter each folder in a database of the metastore, where other sessions and engines find it.
+
+    The tables are external, so the folders stay as they are. Running this again replaces the
+    entries, which is how the new months of a layer stored by month become known.
+    """
+    entities, reports = processed_tables(spark, processed), plan_results(spark, processed)
+    for name, rows in entities.items():
+        table, folder = f"{database}.{name}", qualified(spark, child(processed, name))
+        _forget(spark, table)
+        # Spark only discovers the partition columns when it is left to find the schema itself.
+        schema = None if rows.inputFiles() else rows.schema
+        spark.catalog.createTable(table, folder, "parquet", schema)
+        if any(column.isPartition for column in spark.catalog.listColumns(table)):
+            spark.catalog.recoverPartitions(table)
+    for name, plan in reports.items():
+        table, folder = f"{database}.{name}", qualified(spark, child(results, name))
+        _forget(spark, table)
+        spark.catalog.createTable(table, folder, "csv", plan.schema, **READ_OPTIONS)
+    return [f"{database}.{name}" for name in [*entities, *reports]]
+
+
+def _forget(spark: SparkSession, table: str) -> None:
+    if not spark.catalog.tableExists(table):
+        return
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is not an external table, so replacing it would destroy it")
+    spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": table})

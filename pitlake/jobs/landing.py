@@ -8,7 +8,7 @@ from pitlake.entities import ENTITIES, Entity
 from pitlake.parallel import side_by_side
 from pitlake.sources.locations import require_separate
 from pitlake.sources.raw import write_raw
-from pitlake.sources.tables import read_entity
+from pitlake.sources.tables import read_entity, require_columns
 
 
 def land_tables(spark: SparkSession, tables: str, raw: str) -> dict[str, int]:
@@ -16,6 +16,7 @@ def land_tables(spark: SparkSession, tables: str, raw: str) -> dict[str, int]:
     require_separate(spark, tables=tables, raw=raw)
 
     def land(entity: Entity) -> int:
+        require_columns(spark, tables, entity)
         return write_raw(read_entity(spark, tables, entity), raw, entity)
 
     return side_by_side(spark, land, {entity.name: entity for entity in ENTITIES})

@@ -28,6 +28,7 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     Catalyst copies a projected expression into every filter that uses it. It cannot push those
     filters through a generator, so here each expression is evaluated once per row.
     """
-    untouched = [name for name in rows.columns if name not in columns]
-    added = [name for name in columns if name not in rows.columns]
-    return rows.select(*untouched, as_rows([columns])).select(*rows.columns, *added)
+    computed = F.explode(F.array(F.struct(*aliased(columns)))).alias("_computed")
+    sources = {name: f"`{name}`" for name in rows.columns}
+    sources |= {name: f"_computed.`{name}`" for name in columns}
+    return rows.select("*", computed).selectExpr(*sources.values())

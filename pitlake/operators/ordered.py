@@ -52,6 +52,19 @@ class RunningSum(Measure):
         return F.zeroifnull(carried) + F.sum(self.value).over(rows.rowsBetween(_FIRST, 0))
 
 
+class RunningMax(Measure):
+    """The greatest value up to and including the row."""
+
+    def summary(self, position: Column) -> Column:
+        return F.max(self.value)
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.max(summary).over(slices.rowsBetween(_FIRST, -1))
+
+    def result(self, carried: Column, rows: WindowSpec) -> Column:
+        return F.greatest(carried, F.max(self.value).over(rows.rowsBetween(_FIRST, 0)))
+
+
 class GroupSum(Measure):
     """The sum of the value over the whole group."""
 

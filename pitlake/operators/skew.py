@@ -23,11 +23,13 @@ def salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``_salt`` column to both sides so that each row still meets each partner once.
 
-    The rows of a hot key are dealt out by a hash of their content, which a retried task repeats,
-    and its partners are copied to every share. All other keys keep the single salt 0.
+    The rows of a hot key are dealt out by a hash of their content and their partition, which parts
+    even exact copies and which a retried task repeats. The key's partners are copied to every
+    share. All other keys keep the single salt 0.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(partitions * _SALTS_PER_PARTITION))
+    most_shares = F.lit(partitions * _SALTS_PER_PARTITION)
+    shares = F.least(F.ceil(F.col("count") / rows_per_salt), most_shares)
     key_hash = F.xxhash64(*keys)
     hot = (
         rows.groupBy(key_hash.alias("_key_hash"))
@@ -42,7 +44,8 @@ def salt_hot_keys(
         return side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
 
     salts = F.coalesce("_shares", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(*rows.columns), salts).cast("int")
+    draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    own_salt = F.when(salts > 1, F.pmod(draw, salts).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
         with_shares(rows).select(*rows.columns, own_salt.alias(SALT)),

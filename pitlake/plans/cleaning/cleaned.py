@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.plans.cleaning.cleaners import CUSTOMERS, MOVEMENTS, ORDERS, SPARES, Cleaner
-from pitlake.sources.locations import child, exists
+from pitlake.sources.locations import exists
 from pitlake.sources.processed import read_processed
-from pitlake.sources.tables import read_entity
+from pitlake.sources.tables import read_entity, table_location
 
 
 def customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +32,6 @@ def movements(spark: SparkSession, folder: str) -> DataFrame:
 
 def _load(spark: SparkSession, folder: str, cleaner: Cleaner) -> DataFrame:
     entity = cleaner.entity
-    if exists(spark, child(folder, f"{entity.name}.parquet")):
+    if exists(spark, table_location(folder, entity.name)):
         return cleaner.clean(read_entity(spark, folder, entity))
     return read_processed(spark, folder, entity)

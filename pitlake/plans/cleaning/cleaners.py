@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +38,7 @@ class Cleaner:
         return self.valid_rows(self.deduplicate(raw))
 
     def blanks_as_null(self, raw: DataFrame) -> DataFrame:
-        columns = self.entity.columns
-        return raw.withColumns({name: F.expr(f"nullif({name}, '')") for name in columns})
+        return raw.withColumns(self._without_blanks)
 
     def keyed_rows(self, raw: DataFrame) -> DataFrame:
         """The raw rows that have a key, with empty text as null."""
@@ -46,17 +46,17 @@ class Cleaner:
 
     def deduplicate(self, raw: DataFrame) -> DataFrame:
         """The least raw copy of each key. Nothing in an export tells which copy is newer."""
-        return least_per_key(self.keyed_rows(raw.select(*self.entity.columns)), [self.entity.key])
+        rows = self.keyed_rows(raw.selectExpr(self.entity.columns))
+        return least_per_key(rows, [self.entity.key])
 
     def tally(self, raw: DataFrame) -> DataFrame:
         """Like ``deduplicate``, with the number of ``copies`` and one more row for the keyless."""
-        rows = self.blanks_as_null(raw.select(*self.entity.columns))
+        rows = self.blanks_as_null(raw.selectExpr(self.entity.columns))
         return least_per_key(rows, [self.entity.key], copies=F.count("*"))
 
     def typed(self, rows: DataFrame) -> DataFrame:
-        return with_columns_once(
-            rows, {name: parse(F.col(name)) for name, parse in self.parsers.items()}
-        )
+        """The rows with their numbers and dates read; what is unreadable is null."""
+        return with_columns_once(rows, self._parsed)
 
     def broken_rule(self) -> Column:
         """The first rule that a typed row breaks; null for a valid row."""
@@ -67,7 +67,20 @@ class Cleaner:
     def valid_rows(self, keyed_rows: DataFrame) -> DataFrame:
         """The rows that are valid on their own, in processed form; other columns pass through."""
         all_rules = " AND ".join(f"({rule})" for rule in self.rules.values())
-        return self.typed(keyed_rows).where(all_rules).withColumns(self.finish())
+        return self.typed(keyed_rows).where(all_rules).withColumns(self._finished)
+
+    # Every report starts with these expressions, and building them takes many calls to the JVM.
+    @cached_property
+    def _without_blanks(self) -> dict[str, Column]:
+        return {name: parsing.empty_as_null(F.col(name)) for name in self.entity.columns}
+
+    @cached_property
+    def _parsed(self) -> dict[str, Column]:
+        return {name: parse(F.col(name)) for name, parse in self.parsers.items()}
+
+    @cached_property
+    def _finished(self) -> dict[str, Column]:
+        return self.finish()
 
 
 def _trimmed(*names: str) -> dict[str, Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.operators.dedup import greatest_per_key
@@ -28,3 +28,8 @@ def current_versions(versions: DataFrame) -> DataFrame:
     others = [name for name in versions.columns if name not in VERSION]
     newest = greatest_per_key(versions.select(*VERSION, *others), ["ordem_id"])
     return newest.select(*versions.columns)
+
+
+def hours_between(earlier: str, later: str) -> Column:
+    """The hours from one sending time to another on the shops' clock, with their fraction."""
+    return (F.col(later) - F.col(earlier)).cast("decimal(20,6)").cast("double") / 3600

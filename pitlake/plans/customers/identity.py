@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitlake.functions import money
+from pitlake.functions.status import is_concluded
 from pitlake.operators.components import linked_groups
+from pitlake.plans.results.summaries import most_loyal, visits_by_customer
 from pitlake.sources.workspace import materialize
 
 
@@ -34,3 +37,20 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         F.coalesce("least_node", "cliente_id").alias("person_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
+
+
+def recurring_people(orders: DataFrame, persons: DataFrame, places: int = 20) -> DataFrame:
+    """The people with the most concluded visits, over all the records that each has used."""
+    people = (
+        visits_by_customer(orders.where(is_concluded()))
+        .join(persons, "cliente_id")
+        .groupBy(F.col("person_id").alias("cliente_id"))
+        .agg(
+            F.count("*").alias("records_used"),
+            F.sum("total_visitas").alias("total_visitas"),
+            money.total("gasto_total").alias("gasto_total"),
+            F.min("primeira_visita").alias("primeira_visita"),
+            F.max("ultima_visita").alias("ultima_visita"),
+        )
+    )
+    return most_loyal(people, places).withColumnRenamed("cliente_id", "person_id")

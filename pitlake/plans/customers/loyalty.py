@@ -119,3 +119,28 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
             money.reais("cents").alias("receita_total"),
         )
     )
+
+
+def return_curve(orders: DataFrame) -> DataFrame:
+    """For the visit days of each year, the share followed by another within so many weeks.
+
+    A customer who has not come back yet counts for as long as they could be watched (Kaplan and
+    Meier, 1958), so recent years are not understated. Weeks in which no wait ends have no row.
+    """
+    day = F.col("data_entrada")
+    next_day = F.lead(day).over(Window.partitionBy("cliente_id").orderBy(day))
+    waited = F.datediff(F.coalesce("next_day", latest(orders, "data_entrada")), day)
+    weeks = Window.partitionBy("ano").orderBy("week")
+    waiting = F.sum("ended").over(weeks.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    still_away = F.product(1 - F.col("returned") / F.col("waiting")).over(weeks)
+    return (
+        orders.where(is_concluded())
+        .select("cliente_id", day)
+        .distinct()
+        .withColumn("next_day", next_day)
+        .withColumn("week", F.ceil(waited / 7).cast("int"))
+        .groupBy(F.year(day).alias("ano"), "week")
+        .agg(F.count("*").alias("ended"), F.count("next_day").alias("returned"))
+        .withColumn("waiting", waiting)
+        .select("ano", "week", "waiting", "returned", (1 - still_away).alias("returned_share"))
+    )

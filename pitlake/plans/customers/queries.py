@@ -47,3 +47,14 @@ def customer_fuzzy_match(spark: SparkSession, folder: str) -> DataFrame:
     """Likely duplicates that contact details miss: nearly the same name, same city or vehicle."""
     customers = cleaned.customers(spark, folder)
     return lookalikes.find_lookalikes(customers, identity.identity_groups(customers))
+
+
+def recurring_people(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent visitors once the records of each person are put together."""
+    persons = identity.identity_groups(cleaned.customers(spark, folder))
+    return identity.recurring_people(cleaned.orders(spark, folder), persons)
+
+
+def customer_return_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon customers come back after a visit, which tells when to count one as lost."""
+    return loyalty.return_curve(cleaned.orders(spark, folder))

@@ -7,10 +7,14 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions.months import month_number, month_number_of
+from pitlake.operators.frames import as_rows
+
+# The column from which each single-choice filter is chosen.
+_CHOICE_COLUMNS = {"mechanic": "mecanico", "status": "status"}
 
 
 @dataclass(frozen=True)
@@ -40,3 +44,18 @@ class Filters:
 
 
 NO_FILTERS = Filters()
+
+
+def filter_choices(orders: DataFrame) -> DataFrame:
+    """The values that the mechanic and status filters can match, and the period that each spans."""
+    choices = ({"filter": F.lit(name), "choice": F.col(of)} for name, of in _CHOICE_COLUMNS.items())
+    return (
+        orders.select("data_entrada", as_rows(choices))
+        .dropna(subset="choice")
+        .groupBy("filter", "choice")
+        .agg(
+            F.count("*").alias("total_ordens"),
+            F.min("data_entrada").alias("first_day"),
+            F.max("data_entrada").alias("last_day"),
+        )
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitlake.functions.status import CANCELLED, CONCLUDED
 from pitlake.plans.cleaning import cleaned
 from pitlake.plans.dashboard import cards, headline
-from pitlake.plans.dashboard.filters import NO_FILTERS, Filters
+from pitlake.plans.dashboard.filters import NO_FILTERS, Filters, filter_choices
 from pitlake.sources.parquet import store
 from pitlake.sources.workspace import new_folder
 
@@ -91,3 +91,8 @@ def cards_filtered(
 def dashboard_cube(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the headline cards by month, mechanic and status, sparing the dashboard a scan."""
     return store(headline.cube(cleaned.orders(spark, folder)), target or new_folder(spark, "cube"))
+
+
+def dashboard_filter_choices(spark: SparkSession, folder: str) -> DataFrame:
+    """What the dashboard's mechanic and status lists should offer."""
+    return filter_choices(cleaned.orders(spark, folder))

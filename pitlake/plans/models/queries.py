@@ -20,16 +20,17 @@ YEAR_END = date(2025, 12, 31)
 
 
 def revenue_forecast(
-    spark: SparkSession, folder: str, cutoff: date = MID_YEAR, until: date = YEAR_END
+    spark: SparkSession, folder: str, cutoff: date = MID_YEAR, until: date | None = None
 ) -> DataFrame:
-    """The forecast and the actual concluded revenue of each day from the cut-off on."""
+    """The forecast and the actual concluded revenue of each day, by default for half a year."""
+    until = until or cutoff + (YEAR_END - MID_YEAR)
     return forecasts.forecast_revenue(cleaned.orders(spark, folder), cutoff, until)
 
 
 def spares_demand_forecast(
     spark: SparkSession, folder: str, cutoff: date = LAST_QUARTER
 ) -> DataFrame:
-    """Each spare's forecast and actual demand in the quarter from the cut-off, and the one before."""
+    """Each spare's forecast and actual demand in the quarter from the cut-off, beside the last."""
     return forecasts.forecast_demand(cleaned.movements(spark, folder), cutoff)
 
 

@@ -12,9 +12,9 @@ from pitlake.operators.frames import union_all
 from pitlake.parallel import side_by_side
 from pitlake.plans.cleaning import cleaned
 from pitlake.plans.cleaning.cleaners import CLEANERS, CUSTOMERS, MOVEMENTS, ORDERS, SPARES, Cleaner
-from pitlake.plans.quality import consistency, file_audit, profiles, rejects
+from pitlake.plans.quality import consistency, file_audit, lateness, profiles, rejects, spellings
 from pitlake.sources.deliveries import delivered_rows
-from pitlake.sources.tables import read_entity, read_files
+from pitlake.sources.tables import read_entity, read_files, read_messages
 
 # Which column of which entity points into which register.
 _RELATIONS = [
@@ -22,6 +22,8 @@ _RELATIONS = [
     (ORDERS, "peca_utilizada", SPARES),
     (MOVEMENTS, "peca_id", SPARES),
 ]
+# The free-text columns of an order by which the reports group.
+_ORDER_LABELS = ["mecanico", "servico", "status", "pagamento"]
 
 
 def raw_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +72,16 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stray spellings of mechanics, services, statuses and payments, each with the usual one."""
+    return spellings.spelling_variants(cleaned.orders(spark, folder), _ORDER_LABELS)
+
+
+def message_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each day's messages arrived, which tells when a day's live figures have settled."""
+    return lateness.daily_lateness(read_messages(spark, folder))
+
+
 def _for_each_entity(
     spark: SparkSession, folder: str, report: Callable[[DataFrame, Cleaner], DataFrame]
 ) -> DataFrame:

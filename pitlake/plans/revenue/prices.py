@@ -1,4 +1,4 @@
-"""Labour prices that look like typing errors."""
+"""Charges that look wrong: mistyped labour prices, and spares sold at a loss."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions import money
+from pitlake.functions.status import is_concluded
 from pitlake.operators.ranks import exact_quantiles
 from pitlake.operators.skew import balanced_join
 from pitlake.sources.workspace import materialize
@@ -28,3 +29,26 @@ def price_outliers(orders: DataFrame, factor: int = 3) -> DataFrame:
         .where(too_high | too_low)
         .select(*prices.columns, q1, q3, F.when(price > q3, "high").otherwise("low").alias("side"))
     )
+
+
+def undercharged_spares(orders: DataFrame, spares: DataFrame) -> DataFrame:
+    """Per mechanic and year, the concluded orders that charged less for a spare than it costs.
+
+    Orders state no quantity, so the charge is held against one unit and ``shortfall`` is the least
+    that was lost. A missing charge counts as 0, and spares outside the catalogue are left out.
+    """
+    charges = (
+        orders.where(is_concluded())
+        .select("mecanico", "ano", F.col("peca_utilizada").alias("peca_id"), "valor_peca")
+        .dropna(subset="peca_id")
+    )
+    shortfall = F.greatest(F.col("preco_custo") - F.zeroifnull("valor_peca"), F.lit(0.0))
+    return (
+        balanced_join(charges, spares.select("peca_id", "preco_custo"), ["peca_id"])
+        .groupBy("mecanico", "ano")
+        .agg(
+            F.count("*").alias("orders_with_spare"),
+            F.count_if(shortfall > 0).alias("undercharged_orders"),
+            F.sum(shortfall).alias("shortfall"),
+        )
+    )

@@ -53,3 +53,13 @@ def vehicle_top_services(spark: SparkSession, folder: str) -> DataFrame:
 def service_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose labour costs over three times, or under a third of, the usual range."""
     return prices.price_outliers(cleaned.orders(spark, folder))
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each service's revenue moved from year to year by more orders or by dearer ones."""
+    return trends.yearly_bridge(cleaned.orders(spark, folder))
+
+
+def undercharged_spares(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each mechanic billed a spare below its cost, and what that lost, year by year."""
+    return prices.undercharged_spares(cleaned.orders(spark, folder), cleaned.spares(spark, folder))

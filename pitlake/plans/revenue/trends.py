@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitlake.functions import money
 from pitlake.functions.months import month_number
 from pitlake.functions.status import is_concluded
-from pitlake.operators.frames import aliased
+from pitlake.operators.frames import aliased, as_rows
 from pitlake.operators.series import fill_days, with_earlier
 from pitlake.plans.dashboard import headline
 from pitlake.sources.workspace import materialize
@@ -103,6 +103,39 @@ def monthly_growth(orders: DataFrame) -> DataFrame:
     )
 
 
+def yearly_bridge(orders: DataFrame) -> DataFrame:
+    """Each service's change in revenue on the year before, split into volume and price.
+
+    The volume effect values the change in orders at last year's mean ticket, and the price effect
+    is the rest. A service that is new or has lapsed is all volume. A year is only compared if the
+    chain concluded orders both in it and in the year before.
+    """
+    by_year = orders.where(is_concluded()).groupBy("servico", "ano")
+    yearly = materialize(by_year.agg(F.struct(F.count("*").alias("n"), _cents()).alias("figures")))
+    year, years = F.col("ano"), yearly.agg(F.collect_set("ano")).scalar()
+    this_and_next_year = as_rows({"ano": year + back, "back": F.lit(back)} for back in (0, 1))
+    now, then = F.col("now"), F.col("then")
+    change = F.zeroifnull(now["cents"]) - F.zeroifnull(then["cents"])
+    volume = F.coalesce((now["n"] - then["n"]) * then["cents"] / then["n"], change)
+    return (
+        yearly.select("servico", "figures", this_and_next_year)
+        .where(F.array_contains(years, year) & F.array_contains(years, year - 1))
+        .groupBy("servico", "ano")
+        .agg(
+            F.max(F.when(F.col("back") == 0, F.col("figures"))).alias("now"),
+            F.max(F.when(F.col("back") == 1, F.col("figures"))).alias("then"),
+        )
+        .select(
+            "servico",
+            "ano",
+            money.reais(then["cents"]).alias("previous_revenue"),
+            (volume / 100).alias("volume_effect"),
+            ((change - volume) / 100).alias("price_effect"),
+            money.reais(now["cents"]).alias("receita_total"),
+        )
+    )
+
+
 def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two states of the monthly revenue result side by side, with the change of each month."""
 

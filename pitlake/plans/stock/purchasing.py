@@ -55,6 +55,26 @@ def critical_spares(
     )
 
 
+def dead_stock(spares: DataFrame, movements: DataFrame, idle_days: int = 365) -> DataFrame:
+    """Spares on hand that were not issued in the ``idle_days`` up to the latest movement."""
+    last_issues = issues(movements).groupBy("peca_id").agg(F.max("data").alias("last_issue"))
+    on_hand, idle = F.col("estoque_atual"), F.col("idle_days")
+    return (
+        spares.where(on_hand > 0)
+        .join(last_issues, "peca_id", "left")
+        .select(
+            "peca_id",
+            "categoria",
+            "fornecedor",
+            on_hand.alias("on_hand"),
+            (on_hand * F.col("preco_custo")).alias("stock_value"),
+            "last_issue",
+            F.datediff(latest(movements, "data"), "last_issue").alias("idle_days"),
+        )
+        .where(idle.isNull() | (idle >= idle_days))
+    )
+
+
 def abc_classes(orders: DataFrame) -> DataFrame:
     """Every spare that earned something, ranked and classed by its cumulative share of revenue."""
     cents = money.cents("receita_pecas")

@@ -44,6 +44,11 @@ def critical_spares(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dead_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """The return list: spares on the shelf that nobody used for a year, and the money in them."""
+    return purchasing.dead_stock(cleaned.spares(spark, folder), cleaned.movements(spark, folder))
+
+
 def spares_abc(spark: SparkSession, folder: str) -> DataFrame:
     """The few spares that earn most of the revenue (A), the middle (B) and the long tail (C)."""
     return purchasing.abc_classes(cleaned.orders(spark, folder))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.plans.cleaning import cleaned
-from pitlake.plans.workshop import mechanics, workload
+from pitlake.plans.workshop import mechanics, status_history, workload
+from pitlake.sources.tables import read_messages
 
 
 def mechanic_benchmark(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +37,8 @@ def open_order_aging(spark: SparkSession, folder: str) -> DataFrame:
 def comeback_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """Likely rework: repairs that the same customer ordered again within thirty days."""
     return workload.comebacks(cleaned.orders(spark, folder))
+
+
+def order_status_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Where orders wait: each change of status in the messages, with the hours that it took."""
+    return status_history.status_flow(read_messages(spark, folder))

@@ -6,23 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.operators.ordered import Following, GroupSum, OrderedGroups, Previous, RunningSum
-from pitlake.plans.cleaning.messages import VERSION, valid_messages
+from pitlake.plans.cleaning.messages import VERSION, hours_between, valid_messages
 
 
 def status_history(messages: DataFrame) -> DataFrame:
-    """One row per unbroken run of an order's messages with the same status.
-
-    A run is represented by its first message, and lasts until the next run's first message.
-    """
-    distinct = valid_messages(messages).select("ordem_id", *VERSION, "status").distinct()
-    one, status = F.lit(1), F.struct("status")
-    runs = (
-        OrderedGroups.of(distinct, ["ordem_id"], VERSION)
-        .measure(before=Previous(status), place=RunningSum(one), sent=GroupSum(one))
-        .where(~F.col("before").eqNullSafe(status))
-        .measure(run_no=RunningSum(one), next=Following(F.struct("enviado_em", "place")))
-    )
-    return runs.rows.select(
+    """One row per unbroken run of an order's messages with the same status."""
+    return _runs(messages).select(
         "ordem_id",
         F.col("run_no").cast("int"),
         "status",
@@ -30,3 +19,31 @@ def status_history(messages: DataFrame) -> DataFrame:
         F.col("next.enviado_em").alias("valid_to"),
         (F.coalesce("next.place", F.col("sent") + 1) - F.col("place")).alias("messages"),
     )
+
+
+def status_flow(messages: DataFrame) -> DataFrame:
+    """How often orders pass from one status to another, and how long they stayed in the first."""
+    hours = hours_between("enviado_em", "next.enviado_em")
+    return (
+        _runs(messages)
+        .where(F.col("next").isNotNull())
+        .groupBy(F.col("status").alias("from_status"), F.col("next.status").alias("to_status"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.avg(hours).alias("mean_hours"),
+            F.max(hours).alias("max_hours"),
+        )
+    )
+
+
+def _runs(messages: DataFrame) -> DataFrame:
+    """The first message of each run. A run lasts until ``next``, the next run's first message."""
+    distinct = valid_messages(messages).select("ordem_id", *VERSION, "status").distinct()
+    one, status = F.lit(1), F.struct("status")
+    return (
+        OrderedGroups.of(distinct, ["ordem_id"], VERSION)
+        .measure(before=Previous(status), place=RunningSum(one), sent=GroupSum(one))
+        .where(~F.col("before").eqNullSafe(status))
+        .measure(run_no=RunningSum(one), next=Following(F.struct("enviado_em", "place", "status")))
+        .rows
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitlake.functions.months import month_number
+from pitlake.sources.keyed_batch import KeyedBatch
 from pitlake.sources.locations import child, read_note, write_note
 from pitlake.sources.parquet import (
     clustered_by_month,
@@ -82,15 +83,16 @@ class MonthlyTable:
         self, changes: DataFrame, stored: DataFrame, replaces: Comparison
     ) -> tuple[DataFrame, list[int]]:
         """The changes that take effect, and the months that they enter or leave."""
-        offered = store(changes.select(*self.schema.names), child(self.journal, "offered"))
+        changes = changes.select(*self.schema.names)
+        offered = KeyedBatch.stored(changes, self.key, child(self.journal, "offered"))
         row = F.struct(*self.schema.names)
-        rivals = stored.join(offered, self.key, "semi").select(
+        rivals = offered.matches(stored).select(
             self.key, row.alias("_old"), month_number().alias("_old_month")
         )
         touched = Observation()
         entered, left = F.collect_set(month_number()), F.collect_set("_old_month")
         accepted = store(
-            offered.join(rivals, self.key, "left")
+            offered.rows.join(rivals, self.key, "left")
             .where(F.col("_old_month").isNull() | replaces(row, F.col("_old")))
             .observe(touched, F.array_union(entered, left).alias("months"))
             .drop("_old", "_old_month"),

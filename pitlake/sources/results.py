@@ -14,6 +14,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# With the default null text, which is empty, the reader would not tell null from empty text. U+FFFF
+# is no character, so it stands for no value.
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\uffff"}
 
 
 def write_report(report: DataFrame, folder: str) -> int:
@@ -26,9 +29,7 @@ def write_report(report: DataFrame, folder: str) -> int:
 
 def read_report(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """A published report with its types. An empty field is null and ``""`` is empty text."""
-    # With the default null text, which is empty, the reader would not tell those two apart.
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue="\0null\0")
-    return reader.schema(schema).csv(folder)
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(folder)
 
 
 def read_numbered_report(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from pitlake.entities import ORDENS, Entity
 from pitlake.sources.locations import child
+from pitlake.sources.parquet import read_stored
 
 MESSAGE_SCHEMA = StructType(
     [
@@ -38,6 +39,17 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "arquivos", FILE_SCHEMA)
 
 
+def require_columns(spark: SparkSession, folder: str, entity: Entity) -> None:
+    """Refuse a table that lacks one of the entity's columns, which would be read as all null."""
+    location = table_location(folder, entity.name)
+    present = spark.read.parquet(location).columns
+    if missing := [name for name in entity.columns if name not in present]:
+        raise ValueError(f"{location} lacks the columns {', '.join(missing)}")
+
+
+def table_location(folder: str, name: str) -> str:
+    return child(folder, f"{name}.parquet")
+
+
 def _read(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    # Selecting by name fails on a missing column; imposing the schema would fill it with nulls.
-    return spark.read.parquet(child(folder, f"{name}.parquet")).select(*schema.names)
+    return read_stored(spark, schema, table_location(folder, name))

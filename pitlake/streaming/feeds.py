@@ -2,28 +2,39 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pitlake.sources.parquet import read_stored
 from pitlake.sources.workspace import new_folder
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_feed(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int
+) -> DataFrame:
+    """The rows of a feed as a stream, oldest files first."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def replay(table: DataFrame, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about that many batches, for backfills.
 
-    The rows are unchanged and dealt out evenly, so each batch is read by as many tasks as the table.
+    A file stream cannot take part of a file, so each split of the table is cut into consecutive
+    pieces. That needs no shuffle, and each batch is read by as many tasks as the table.
     """
-    spark, files_per_batch = table.sparkSession, max(table.rdd.getNumPartitions(), 1)
-    folder = new_folder(spark, "feed")
-    table.repartition(batches * files_per_batch).write.mode("append").parquet(folder)
-    return read_feed(spark, folder, table.schema, files_per_batch)
+    spark, folder = table.sparkSession, new_folder(table.sparkSession, "feed")
+    split_of_row = table.select(F.spark_partition_id().alias("split"))
+    rows, splits = split_of_row.agg(F.count("*"), F.count_distinct("split")).first()
+    rows_per_file = math.ceil(rows / (batches * max(splits, 1)))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, "append")
+    files = len(read_stored(spark, table.schema, folder).inputFiles())
+    return read_feed(spark, folder, table.schema, math.ceil(files / batches))
 
 
 def start_batches(

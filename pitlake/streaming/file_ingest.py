@@ -24,8 +24,7 @@ class LiveOrders(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = ORDERS.valid_rows(spark.createDataFrame([], ORDENS.raw_schema)).schema
-        journal = child(folder, "journal")
+        schema, journal = ORDENS.processed_schema, child(folder, "journal")
         self._table = MonthlyTable(spark, self.result_folder, journal, schema, ORDENS.key)
 
     def transform(self, source: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ class OrderTotals(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._versions = BatchLog(spark, child(folder, "versions"), current_versions)
+        self._versions = BatchLog(spark, child(folder, "versions"), "ordem_id", current_versions)
         self._totals = Snapshots(spark, child(folder, "totals"))
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ class OrderTotals(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         added = self._versions.append(batch.select(*self._tracked()), batch_id)
-        changes = replacements(self._versions, "ordem_id", added, batch_id)
+        changes = replacements(self._versions, added, batch_id)
         counters = {name: F.col(name) for name in headline.COUNTERS}
         totals = adjust_totals(self._totals.before(batch_id), changes, self.groups, counters)
         self.publish(self.report(self._totals.commit(totals, batch_id)))

@@ -13,9 +13,9 @@ from pitlake.operators.dedup import greatest_per_key
 from pitlake.operators.series import latest
 from pitlake.plans.cleaning.cleaners import ORDERS
 from pitlake.plans.cleaning.messages import VERSION
+from pitlake.sources.keyed_batch import KeyedBatch
 from pitlake.sources.locations import child
 from pitlake.sources.monthly_table import MonthlyTable
-from pitlake.sources.parquet import store
 from pitlake.streaming.live_table import LiveTable
 from pitlake.streaming.state import BatchLog, Snapshots
 
@@ -40,7 +40,7 @@ class LiveStalledOrders(LiveTable):
             raise ValueError("patience must be at least one day")
         super().__init__(spark, folder)
         self._patience = patience
-        self._days = BatchLog(spark, child(folder, "days"), _first_and_last_of_day)
+        self._days = BatchLog(spark, child(folder, "days"), "ordem_id", _first_and_last_of_day)
         self._clock = Snapshots(spark, child(folder, "clock"))
         schema, journal = StructType.fromDDL(_ALERT_COLUMNS), child(folder, "journal")
         self._alerts = MonthlyTable(spark, self.result_folder, journal, schema, "envio_id")
@@ -62,13 +62,13 @@ class LiveStalledOrders(LiveTable):
         self._alerts.create(self.spark.createDataFrame([], _ALERT_COLUMNS).limit(0))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        added, known = self._days.append(batch, batch_id), self._days.through(batch_id)
+        added, known = self._days.append(batch, batch_id).rows, self._days.through(batch_id)
         then, now = self._advance_clock(added, batch_id)
         deadline = F.col("enviado_em") + self._patience
         expiring = known.where(is_open() & (deadline >= then) & (deadline < now))
         affected = added.unionByName(expiring).select("ordem_id").dropna().distinct()
-        affected = store(affected, child(self.folder, "affected"))
-        days = known.join(affected, "ordem_id", "semi")
+        affected = KeyedBatch.stored(affected, "ordem_id", child(self.folder, "affected"))
+        days = affected.matches(known)
         # A message that raises no alert is offered without a month, which withdraws any it had.
         candidates = days.where(is_open()).select("envio_id").distinct()
         self._alerts.merge(candidates.join(self._silences(days, now), "envio_id", "left"))
@@ -84,10 +84,11 @@ class LiveStalledOrders(LiveTable):
 
     def _silences(self, days: DataFrame, now: Column) -> DataFrame:
         resumed_at = F.lead("first_sent").over(Window.partitionBy("ordem_id").orderBy("day"))
+        overdue = F.coalesce("resumed_at", now) > F.col("enviado_em") + self._patience
         return (
             _first_and_last_of_day(days)
             .withColumns({"resumed_at": resumed_at, "ano": F.year("day"), "mes": F.month("day")})
-            .where(is_open() & (F.coalesce("resumed_at", now) > F.col("enviado_em") + self._patience))
+            .where(is_open() & overdue)
             .withColumnRenamed("enviado_em", "silent_since")
         )
 

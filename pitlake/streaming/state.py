@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlake.sources.keyed_batch import KeyedBatch
 from pitlake.sources.locations import child
 from pitlake.sources.parquet import store
 
@@ -44,12 +45,13 @@ class Snapshots:
 class BatchLog:
     """A large table to which each batch only adds its own rows.
 
-    ``condense`` reduces rows to what is worth keeping, such as the last version of each key. It is
-    applied to each batch, and to the whole log once per ``cycle`` batches.
+    ``condense`` reduces rows to what is worth keeping, such as the last version of each ``key``.
+    It is applied to each batch, and to the whole log once per ``cycle`` batches.
     """
 
     spark: SparkSession
     folder: str
+    key: str
     condense: Callable[[DataFrame], DataFrame]
     cycle: int = 50
 
@@ -65,10 +67,10 @@ class BatchLog:
         cycles, place = divmod(batch_id, self.cycle)
         return self._read(cycles, place + 1)
 
-    def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def append(self, batch: DataFrame, batch_id: int) -> KeyedBatch:
         """Add a batch and return it as stored."""
         cycles, place = divmod(batch_id, self.cycle)
-        added = store(self.condense(batch), self._entry(place))
+        added = KeyedBatch.stored(self.condense(batch), self.key, self._entry(place))
         if place == self.cycle - 1:
             self._snapshots.commit(self.condense(self.through(batch_id)), cycles)
         return added
@@ -87,14 +89,13 @@ class BatchLog:
         return child(self.folder, f"batch-{place}")
 
 
-def replacements(log: BatchLog, key: str, added: DataFrame, batch_id: int) -> DataFrame:
+def replacements(log: BatchLog, added: KeyedBatch, batch_id: int) -> DataFrame:
     """For each key in a batch, its version until now with weight -1 and from now with weight 1.
 
-    ``log`` must condense to one row per key. It is only scanned; as long as the batch is within
-    Spark's broadcast limit, none of it is shuffled but the versions of the batch's own keys.
+    ``log`` must condense to one row per key.
     """
-    old = log.condense(log.before(batch_id).join(added, key, "semi"))
-    new = log.condense(old.unionByName(added))
+    old = log.condense(added.matches(log.before(batch_id)))
+    new = log.condense(old.unionByName(added.rows))
     return new.withColumn(WEIGHT, F.lit(1)).unionByName(old.withColumn(WEIGHT, F.lit(-1)))
 
 

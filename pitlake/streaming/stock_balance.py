@@ -21,7 +21,7 @@ class LiveStockBalance(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._copies = BatchLog(spark, child(folder, "copies"), MOVEMENTS.deduplicate)
+        self._copies = BatchLog(spark, child(folder, "copies"), "mov_id", MOVEMENTS.deduplicate)
         self._totals = Snapshots(spark, child(folder, "totals"))
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -29,11 +29,12 @@ class LiveStockBalance(LiveTable):
 
     def initialize(self, no_rows: DataFrame) -> None:
         self._copies.initialize(no_rows)
-        self._report(self._totals.initialize(_add_up(_effects(no_rows.withColumn(WEIGHT, F.lit(1))))))
+        no_totals = _add_up(_effects(no_rows.withColumn(WEIGHT, F.lit(1))))
+        self._report(self._totals.initialize(no_totals))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         added = self._copies.append(batch, batch_id)
-        changes = replacements(self._copies, "mov_id", added, batch_id)
+        changes = replacements(self._copies, added, batch_id)
         effects = store(_effects(changes), child(self.folder, "effects"))
         before = self._totals.before(batch_id)
         totals = _add_up(before.unionByName(effects))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -103,11 +104,11 @@ def test_a_lesser_copy_in_a_later_file_replaces_or_removes_an_order(follow):
 
 def test_the_batch_log_stays_right_and_small_across_compactions(spark, tmp_path):
     schema = "key string, version int"
-    log = BatchLog(spark, str(tmp_path), lambda rows: greatest_per_key(rows, ["key"]), cycle=2)
+    log = BatchLog(spark, str(tmp_path), "key", partial(greatest_per_key, keys=["key"]), cycle=2)
     log.initialize(spark.createDataFrame([("a", -1), ("seed", -1)], schema))
     for batch_id in [0, 1, 1, 2, 2, 3, 3, 4]:
         added = log.append(spark.createDataFrame([("a", batch_id)], schema), batch_id)
-        changes = replacements(log, "key", added, batch_id)
+        changes = replacements(log, added, batch_id)
         assert in_any_order(changes) == [("a", batch_id - 1, -1), ("a", batch_id, 1)]
     assert in_any_order(log.through(4)) == [("a", 3), ("a", 4), ("seed", -1)]
     assert len(list(tmp_path.iterdir())) == 4
