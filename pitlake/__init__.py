@@ -1 +1 @@
-"""A Spark data lake for a chain of car repair shops: raw CSV, processed Parquet, published results."""
+"""A Spark data lake for a chain of car repair shops: raw CSV to Parquet to published results."""

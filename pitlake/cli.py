@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitlake.entities import CLIENTES, ESTOQUE, ORDENS
 from pitlake.jobs import catalog, publish
 from pitlake.jobs.clean import clean_lake, quarantine
-from pitlake.jobs.landing import land_tables
+from pitlake.jobs.landing import land_deliveries, land_tables
 from pitlake.jobs.order_book import RevenueBook
 from pitlake.jobs.refresh import refresh_lake
 from pitlake.plans.dashboard.filters import Filters
@@ -82,6 +82,7 @@ def _parser() -> ArgumentParser:
         return command
 
     add("land", _land, "tables", "raw")
+    add("land-deliveries", _land_deliveries, "deliveries", "raw")
     clean = add("clean", _clean, "raw", "processed")
     add("analyze", _analyze, "processed", "results")
     refresh = add("refresh", _refresh, "raw", "processed", "results")
@@ -124,6 +125,11 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     _print_rows("raw", land_tables(spark, args.tables, args.raw))
 
 
+def _land_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Write delivered CSV files to a raw layer, setting aside those with a wrong header."""
+    _print_rows("raw", land_deliveries(spark, args.deliveries, args.raw))
+
+
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean the raw layer into the processed layer."""
     for name, counts in clean_lake(spark, args.raw, args.processed, args.by_month).items():

@@ -12,9 +12,8 @@ from pitlake.entities import Entity
 from pitlake.parallel import side_by_side
 from pitlake.plans.cleaning.cleaners import CLEANERS, Cleaner
 from pitlake.plans.quality.rejects import rejected_rows
-from pitlake.sources.counting import counted
 from pitlake.sources.locations import child, require_separate
-from pitlake.sources.parquet import store
+from pitlake.sources.parquet import store_counting
 from pitlake.sources.processed import write_processed
 from pitlake.sources.raw import read_raw
 
@@ -54,8 +53,7 @@ def quarantine(
     """Keep the raw rows that cleaning discards, with the reason, in a Parquet folder per entity."""
 
     def set_aside(cleaner: Cleaner) -> int:
-        rejects, count = counted(rejected_rows(read(cleaner.entity), cleaner))
-        store(rejects, child(target, cleaner.entity.name))
-        return count()
+        entity = cleaner.entity
+        return store_counting(rejected_rows(read(entity), cleaner), child(target, entity.name))
 
     return side_by_side(spark, set_aside, _BY_NAME)

@@ -1,4 +1,4 @@
-"""Land the four entities in the raw layer."""
+"""Land the four entities in the raw layer, from the chain's tables or from delivered files."""
 
 from __future__ import annotations
 
@@ -6,10 +6,15 @@ from pyspark.sql import SparkSession
 
 from pitlake.entities import ENTITIES, Entity
 from pitlake.parallel import side_by_side
-from pitlake.sources.locations import require_separate
+from pitlake.sources.deliveries import delivered_rows, read_deliveries, set_aside
+from pitlake.sources.locations import child, require_separate
+from pitlake.sources.parquet import store_counting
 from pitlake.sources.raw import write_raw
 from pitlake.sources.tables import read_entity, require_columns
 
+SET_ASIDE = "set_aside"
+_BY_NAME = {entity.name: entity for entity in ENTITIES}
+
 
 def land_tables(spark: SparkSession, tables: str, raw: str) -> dict[str, int]:
     """Copy a folder of raw tables to CSV folders, and return the rows written per entity."""
@@ -19,4 +24,20 @@ def land_tables(spark: SparkSession, tables: str, raw: str) -> dict[str, int]:
         require_columns(spark, tables, entity)
         return write_raw(read_entity(spark, tables, entity), raw, entity)
 
-    return side_by_side(spark, land, {entity.name: entity for entity in ENTITIES})
+    return side_by_side(spark, land, _BY_NAME)
+
+
+def land_deliveries(spark: SparkSession, deliveries: str, raw: str) -> dict[str, int]:
+    """Turn the outside shops' files into a raw layer that the cleaning job accepts.
+
+    Files that cannot be read are kept whole in the Parquet folder ``<raw>/set_aside``. The result
+    has the rows written per entity, and the number of those files.
+    """
+    require_separate(spark, deliveries=deliveries, raw=raw)
+    files = read_deliveries(spark, deliveries)
+
+    def land(entity: Entity) -> int:
+        return write_raw(delivered_rows(files, entity), raw, entity)
+
+    landed = side_by_side(spark, land, _BY_NAME)
+    return landed | {SET_ASIDE: store_counting(set_aside(files), child(raw, SET_ASIDE))}

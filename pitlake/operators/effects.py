@@ -20,19 +20,13 @@ def ridge_effects(
 
     With the levels eliminated this is a sparse linear system in the effects. It is solved by
     Jacobi-preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989), which
-    needs one pass per step. All vectors are tables; only two sums per step leave the cluster.
+    needs one pass per step. All vectors are tables; only three sums per step leave the cluster.
     """
     residual, scaled, image = F.col("residual"), F.col("scaled"), F.col("image")
     state = _starting_state(cells, penalty)
     first_norm = last_norm = step = None
     for _ in range(max_steps):
-        sums = Observation()
-        state = materialize(
-            _with_image(state.withColumn("scaled", residual / F.col("diagonal")), cells).observe(
-                sums, F.sum(residual * scaled).alias("norm"), F.sum(image * scaled).alias("bend")
-            )
-        )
-        norm, bend = sums.get["norm"] or 0.0, sums.get["bend"]
+        state, norm, bend = _preconditioned(state, cells, penalty)
         first_norm = first_norm or norm
         if norm <= tolerance**2 * first_norm:
             return state.select("subject", "effect")
@@ -67,6 +61,25 @@ def _starting_state(cells: DataFrame, penalty: float) -> DataFrame:
     return materialize(subjects).withColumns(zeros)
 
 
+def _preconditioned(
+    state: DataFrame, cells: DataFrame, penalty: float
+) -> tuple[DataFrame, float, float]:
+    """Set the ``scaled`` residual and its ``image``; also its products with residual and image.
+
+    The effects add up to 0, so ``scaled`` is centred. That takes out a common shift of all effects,
+    which only the penalty resists and which would be the slowest part to converge.
+    """
+    residual, scaled, image = F.col("residual"), F.col("scaled"), F.col("image")
+    seen = Observation()
+    centred_bend = F.sum(image * scaled) - penalty * F.avg(scaled) * F.sum(scaled)
+    sums = F.array(*map(F.zeroifnull, [F.sum(residual * scaled), centred_bend, F.avg(scaled)]))
+    state = _with_image(state.withColumn("scaled", residual / F.col("diagonal")), cells)
+    state = materialize(state.observe(seen, sums.alias("sums")))
+    norm, bend, shift = seen.get["sums"]
+    centred = {"scaled": scaled - shift, "image": image - penalty * shift}
+    return state.withColumns(centred), norm, bend
+
+
 def _with_image(state: DataFrame, cells: DataFrame) -> DataFrame:
     """Set ``image`` to the system's matrix times ``scaled``: what the levels do not absorb."""
     count = F.col("count")

@@ -25,9 +25,10 @@ def with_earlier(series: DataFrame, period: str, value: str, lags: Iterable[int]
     Periods that the series lacks are absent from the map, which is null if all are. Each value is
     sent ahead to the periods that look back on it, so no task has to hold the whole series.
     """
+    by_lag = F.map_from_entries(F.array_sort(F.collect_list(F.struct("lag", value))))
     sent_ahead = (
         series.select(period, value, F.explode(F.lit(list(lags))).alias("lag"))
         .groupBy((F.col(period) + F.col("lag")).alias(period))
-        .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("lag", value)))).alias("earlier"))
+        .agg(by_lag.alias("earlier"))
     )
     return series.join(sent_ahead, period, "left")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitlake.functions import money
@@ -25,7 +25,7 @@ _QUINTILES = {f"fifth_{fifths}": Fraction(fifths, 5) for fifths in range(1, 5)}
 def profiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One record per registered customer, including those who never had an order concluded."""
     visits = orders.where(is_concluded())
-    day_before = F.lag("data_entrada").over(Window.partitionBy("cliente_id").orderBy("data_entrada"))
+    day_before = F.lag("data_entrada").over(_visit_days())
     rhythm = (
         visits.groupBy("cliente_id", "data_entrada")
         .agg(F.count("*").alias("visits"), F.sum(money.cents("valor_total")).alias("cents"))
@@ -66,8 +66,8 @@ def profiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def recency_frequency_spend(orders: DataFrame) -> DataFrame:
     """Days since the last concluded order, their number and their sum, per customer."""
     visits = materialize(visits_by_customer(orders.where(is_concluded())))
-    recency = F.datediff(latest(visits, "ultima_visita"), "ultima_visita")
-    return visits.select("cliente_id", recency.alias("recency_days"), "total_visitas", "gasto_total")
+    recency = F.datediff(latest(visits, "ultima_visita"), "ultima_visita").alias("recency_days")
+    return visits.select("cliente_id", recency, "total_visitas", "gasto_total")
 
 
 def rfm_scores(orders: DataFrame) -> DataFrame:
@@ -94,7 +94,8 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
         beaten = (merits[name] > F.col("cuts")[name][cut] for cut in _QUINTILES)
         return sum((beats.cast("int") for beats in beaten), F.lit(1)).alias(name)
 
-    return customers.withColumn("cuts", cuts.scalar()).select(*customers.columns, *map(score, merits))
+    with_cuts = customers.withColumn("cuts", cuts.scalar())
+    return with_cuts.select(*customers.columns, *map(score, merits))
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def return_curve(orders: DataFrame) -> DataFrame:
     Meier, 1958), so recent years are not understated. Weeks in which no wait ends have no row.
     """
     day = F.col("data_entrada")
-    next_day = F.lead(day).over(Window.partitionBy("cliente_id").orderBy(day))
+    next_day = F.lead(day).over(_visit_days())
     waited = F.datediff(F.coalesce("next_day", latest(orders, "data_entrada")), day)
     weeks = Window.partitionBy("ano").orderBy("week")
     waiting = F.sum("ended").over(weeks.rowsBetween(Window.currentRow, Window.unboundedFollowing))
@@ -144,3 +145,8 @@ def return_curve(orders: DataFrame) -> DataFrame:
         .withColumn("waiting", waiting)
         .select("ano", "week", "waiting", "returned", (1 - still_away).alias("returned_share"))
     )
+
+
+def _visit_days() -> WindowSpec:
+    """A customer's history, for rows that have been reduced to one per day."""
+    return Window.partitionBy("cliente_id").orderBy("data_entrada")

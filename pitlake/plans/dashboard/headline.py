@@ -49,7 +49,8 @@ def compare_filters(orders: DataFrame, filter_sets: Mapping[str, Filters]) -> Da
         for place, filters in enumerate(filter_sets.values())
     }
     one_row_per_set = as_rows(
-        {"filter_set": F.lit(name), "sums": F.col(column)} for name, column in zip(filter_sets, sums)
+        {"filter_set": F.lit(name), "sums": F.col(column)}
+        for name, column in zip(filter_sets, sums)
     )
     return (
         orders.withColumns(order_counters())

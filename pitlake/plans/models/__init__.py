@@ -1 +1 @@
-"""Forecasts and scores. Each learns only from before its cut-off, so it can be judged on the rest."""
+"""Forecasts and scores. Each learns only from before its cut-off, and is judged on the rest."""

@@ -18,7 +18,7 @@ _PLAUSIBLE_PRICE_FACTOR = 4
 
 
 def predict_turnaround(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
-    """Whole days to promise for orders entered from the cut-off on, learnt from those that had left.
+    """Whole days to promise for orders from the cut-off on, learnt from those that had left.
 
     The fit is on log days, where service, mechanic and spare add up and the rare repair of months
     weighs little. It therefore aims at the median duration rather than the mean.

@@ -26,9 +26,8 @@ def recommend_services(orders: DataFrame, cutoff: date, places: int = 3) -> Data
     without affinity rank by popularity, so for a customer who owns k services only the k + places
     most popular of them can win: the result is exact without scoring every service for everyone.
     """
-    history = materialize(
-        purchases(orders).where(F.col("data_entrada") < cutoff).groupBy("cliente_id", "servico").count()
-    )
+    earlier = purchases(orders).where(F.col("data_entrada") < cutoff)
+    history = materialize(earlier.groupBy("cliente_id", "servico").count())
     services = materialize(_by_popularity(history))
     buyers = history.groupBy("cliente_id").agg(
         F.sum("count").alias("orders"), F.count("*").alias("owned")
@@ -59,7 +58,7 @@ def recommend_services(orders: DataFrame, cutoff: date, places: int = 3) -> Data
 
 
 def _by_popularity(history: DataFrame) -> DataFrame:
-    """Each service's ``share`` of the orders, and its place by that share as its ``item`` number."""
+    """Each service's ``share`` of the orders, and its place by that share as its ``item``."""
     behind = F.col("behind")
     totals = history.groupBy("servico").agg((-F.sum("count")).alias("behind"))
     ranked = OrderedGroups.of(totals, [], ["behind", "servico"]).measure(

@@ -1,4 +1,4 @@
-"""CSV files that outside shops deliver, held one per row: ``caminho``, ``recebido_em``, ``conteudo``.
+"""CSV files that outside shops deliver, one per row: ``caminho``, ``recebido_em``, ``conteudo``.
 
 Unlike the chain's own exports, a faulty delivery must not stop a run. Files with a wrong header
 are set aside, and ragged lines are read as far as they go and flagged.
@@ -6,10 +6,10 @@ are set aside, and ragged lines are read as far as they go and flagged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.entities import Entity
+from pitlake.entities import ENTITIES, Entity
 from pitlake.functions import csv_text, parsing
 from pitlake.sources.locations import qualified
 
@@ -52,10 +52,20 @@ def delivered_rows(files: DataFrame, entity: Entity) -> DataFrame:
     )
     malformed = F.size("fields") != len(entity.columns)
     return (
-        files.where(F.col("caminho").startswith(f"{entity.name}/"))
-        .where(csv_text.first_line(content) == header)
+        files.where(_belongs_to(entity))
         .select("caminho", F.explode_outer(csv_text.lines(content)).alias("line"))
         .where(csv_text.holds_data(line, header))
         .select("caminho", csv_text.fields(line).alias("fields"))
         .select("caminho", *by_position, malformed.alias("malformed"))
     )
+
+
+def set_aside(files: DataFrame) -> DataFrame:
+    """The files that no entity reads: empty ones, and those with a wrong header or folder."""
+    readable = F.array_contains(F.array(*map(_belongs_to, ENTITIES)), True)
+    return files.where(~readable.eqNullSafe(True))
+
+
+def _belongs_to(entity: Entity) -> Column:
+    in_folder = F.col("caminho").startswith(f"{entity.name}/")
+    return in_folder & (csv_text.first_line(F.col("conteudo")) == entity.header)

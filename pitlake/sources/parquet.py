@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitlake.functions.months import month_number
+from pitlake.sources.counting import counted
 from pitlake.sources.locations import child
 
 
@@ -21,6 +22,13 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
     return read_stored(rows.sparkSession, rows.schema, folder)
 
 
+def store_counting(rows: DataFrame, folder: str) -> int:
+    """Replace a table with these rows and return their number."""
+    rows, count = counted(rows)
+    rows.write.parquet(folder, "overwrite")
+    return count()
+
+
 def clustered_by_month(rows: DataFrame) -> DataFrame:
     """Few files per month, yet a busy month is still written by many tasks."""
     return rows.hint("rebalance", "ano", "mes")

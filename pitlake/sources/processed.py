@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pitlake.entities import Entity
 from pitlake.sources.counting import counted
 from pitlake.sources.locations import child
-from pitlake.sources.parquet import clustered_by_month, overwrite_by_month, read_stored
+from pitlake.sources.parquet import (
+    clustered_by_month,
+    overwrite_by_month,
+    read_stored,
+    store_counting,
+)
 
 
 def write_processed(rows: DataFrame, processed: str, entity: Entity, by_month: bool = False) -> int:
@@ -17,12 +22,10 @@ def write_processed(rows: DataFrame, processed: str, entity: Entity, by_month: b
     more shuffle here, and lets every later query about a period skip the other months' files.
     """
     folder = child(processed, entity.name)
-    if by_month and entity.has_months:
-        rows, count = counted(clustered_by_month(rows))
-        overwrite_by_month(rows, folder)
-    else:
-        rows, count = counted(rows)
-        rows.write.parquet(folder, "overwrite")
+    if not (by_month and entity.has_months):
+        return store_counting(rows, folder)
+    rows, count = counted(clustered_by_month(rows))
+    overwrite_by_month(rows, folder)
     return count()
 
 

@@ -9,14 +9,14 @@ from pyspark.sql.types import StructType
 from pitlake.sources.counting import counted
 
 _DIALECT = {
-    "header": True,
+    "header": "true",
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 # With the default null text, which is empty, the reader would not tell null from empty text. U+FFFF
 # is no character, so it stands for no value.
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\uffff"}
+READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "\uffff"}
 
 
 def write_report(report: DataFrame, folder: str) -> int:

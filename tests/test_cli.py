@@ -47,14 +47,24 @@ def test_from_tables_to_results_cards_and_merged_orders(spark, tmp_path, run):
     assert tuples(spark.read.parquet(str(tmp_path / "answer"))) == [(3, 100.0, 450.0, 150.0)]
 
 
-def test_delivered_files_are_audited_and_streamed(spark, tmp_path, run):
+def test_the_cube_replaces_the_last_one_in_its_target(spark, tmp_path, run):
+    spark.range(99).write.parquet(str(tmp_path / "cube"))
+    run("query dashboard_cube --tables @tables --target @cube")
+    assert spark.read.parquet(str(tmp_path / "cube")).count() == 12
+
+
+def test_delivered_files_are_audited_landed_and_streamed(spark, tmp_path, run):
     (tmp_path / "inbox" / "ordens").mkdir(parents=True)
     text = f"{ORDENS.header}\n{','.join(order('1'))}\n"
     (tmp_path / "inbox" / "ordens" / "a.csv").write_text(text, encoding="utf-8")
     (tmp_path / "inbox" / "ordens" / "b.csv").write_text("wrong\n")
     assert "bad_header" in run("audit --deliveries @inbox")
+    assert "raw/ordens: 1 rows" in run("land-deliveries --deliveries @inbox --raw @raw")
+    set_aside = spark.read.parquet(str(tmp_path / "raw" / "set_aside"))
+    assert tuples(set_aside.select("caminho", "conteudo")) == [("ordens/b.csv", "wrong\n")]
     run("stream files --feed @inbox --target @live")
-    assert tuples(spark.read.parquet(str(tmp_path / "live" / "result")).select("ordem_id")) == [("1",)]
+    live = spark.read.parquet(str(tmp_path / "live" / "result"))
+    assert tuples(live.select("ordem_id")) == [("1",)]
 
 
 @pytest.mark.parametrize(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from pitlake.entities import ORDENS
@@ -73,6 +75,36 @@ def test_a_refresh_into_its_own_input_writes_nothing(spark, tmp_path):
     assert not Path(processed).exists()
 
 
+def test_a_table_that_lacks_a_column_is_not_landed(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables")
+    pq.write_table(pa.table({"peca_id": ["P1"]}), f"{tables}/pecas.parquet")
+    with pytest.raises(ValueError, match="pecas.parquet lacks the columns nome, categoria"):
+        land_tables(spark, tables, str(tmp_path / "raw"))
+
+
+def test_registered_tables_serve_other_sessions_and_follow_a_refresh(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE shop LOCATION '{tmp_path}/database'")
+    question = (
+        "SELECT mes, ordem_id, receita_total "
+        "FROM shop.ordens JOIN shop.receita_mensal USING (ano, mes)"
+    )
+    for month, by_month in enumerate([False, True, True], start=1):
+        layers = land(spark, tmp_path, order("1", data_entrada=f"2024-{month}-05"))
+        refresh_lake(spark, *layers, by_month=by_month)
+        assert len(catalog.register_tables(spark, *layers[1:], "shop")) == 10
+        assert tuples(spark.newSession().sql(question)) == [(month, "1", 100.0)]
+
+
+def test_registering_never_drops_a_managed_table(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE taken LOCATION '{tmp_path}/database'")
+    spark.range(3).write.saveAsTable("taken.clientes")
+    raw, processed, results = land(spark, tmp_path, order("1"))
+    clean_lake(spark, raw, processed)
+    with pytest.raises(ValueError, match="taken.clientes is not an external table"):
+        catalog.register_tables(spark, processed, results, "taken")
+    assert spark.table("taken.clientes").count() == 3
+
+
 @pytest.fixture
 def book(spark, tmp_path) -> RevenueBook:
     book = RevenueBook(spark, str(tmp_path))

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from pitlake.operators.components import linked_groups
 from pitlake.operators.effects import ridge_effects
-from pitlake.operators.ordered import Following, GroupSum, OrderedGroups, Previous, RunningSum
+from pitlake.operators.ordered import (
+    Following,
+    GroupSum,
+    OrderedGroups,
+    Previous,
+    RunningMax,
+    RunningSum,
+)
 from pitlake.operators.ranks import exact_quantiles, with_rank
 from pitlake.operators.skew import SALT, asof_join, balanced_join, salt_hot_keys
 from pitlake.sources.workspace import materialize
@@ -40,6 +47,12 @@ def test_only_hot_keys_are_salted_and_evenly(rows):
     assert in_any_order(partners) == in_any_order(list(shares))
 
 
+def test_exact_copies_of_one_row_are_spread_too(at_scale):
+    copies = at_scale.range(4000, numPartitions=40).select(F.lit("hot").alias("key"))
+    salted, _ = salt_hot_keys(copies, copies.distinct(), ["key"], rows_per_salt=200)
+    assert max(Counter(tuples(salted)).values()) <= 800
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_balanced_join_equals_the_plain_join(at_scale, rows, how):
     partners = at_scale.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, n int")
@@ -70,12 +83,16 @@ def test_ordered_groups_equal_plain_windows(rows, keys):
     # The filter empties whole slices, which what is carried has to jump.
     kept = ~value.between(5, 24)
     measured = groups.where(kept).measure(
-        a=RunningSum(value), b=GroupSum(value), c=Previous(wrapped), d=Following(wrapped)
+        a=RunningSum(value),
+        b=GroupSum(value),
+        c=Previous(wrapped),
+        d=Following(wrapped),
+        e=RunningMax(F.col("id")),
     )
     group = Window.partitionBy(F.lit(0), *keys)
     ordered = group.orderBy("value", "id")
     windows = [F.sum(value).over(ordered), F.sum(value).over(group)]
-    windows += [F.lag(wrapped).over(ordered), F.lead(wrapped).over(ordered)]
+    windows += [of.over(ordered) for of in (F.lag(wrapped), F.lead(wrapped), F.max("id"))]
     assert in_any_order(measured.rows) == in_any_order(rows.where(kept).select("*", *windows))
 
 

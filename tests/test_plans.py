@@ -14,6 +14,8 @@ from pitlake.plans.dashboard import cards
 from pitlake.plans.dashboard.filters import Filters
 from pitlake.plans.dashboard.queries import cards_filtered
 from pitlake.plans.results.queries import top_mecanicos
+from pitlake.sources.keyed_batch import KeyedBatch
+from pitlake.sources.workspace import materialize
 from tests.rows import clean, order
 from tests.support import tuples
 
@@ -57,3 +59,10 @@ def test_a_period_opens_only_the_files_of_its_months(spark, tmp_path):
     february.write_bytes(b"not Parquet")
     period = Filters(since=date(2024, 3, 15), until=date(2024, 4, 10))
     assert tuples(cards.kpis(book.orders(), period)) == [(2, 100.0, 200.0, 100.0)]
+
+
+def test_a_batch_looks_up_its_keys_within_their_range(spark, tmp_path, plan_of):
+    table = materialize(spark.range(100))
+    batch = KeyedBatch.stored(spark.range(40, 61, 20), "id", str(tmp_path))
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,60)" in plan_of(batch.matches(table))
+    assert sorted(tuples(batch.matches(table))) == [(40,), (60,)]
