@@ -34,7 +34,7 @@ def _one_per_key(
 def mark_chosen(rows: DataFrame, key: str) -> DataFrame:
     """Every row, with ``chosen`` true for the one least row of each non-null key.
 
-    Copies first compete within their input split, and only the winners of the splits meet, so the
+    Copies first compete within their partition, and only the winners of the partitions meet, so the
     copies of a hot key are never gathered in one task.
     """
     others = [name for name in rows.columns if name != key]

@@ -11,6 +11,8 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlake.operators.costs import fits_broadcast, reusable
+
 SALT = "_salt"
 ROWS_PER_SALT = 20_000
 # Bounds the broadcast list of hot keys to about a megabyte. Lighter keys are joined unsalted.
@@ -30,7 +32,7 @@ def salt_hot_keys(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most_shares = F.lit(partitions * _SALTS_PER_PARTITION)
     shares = F.least(F.ceil(F.col("count") / rows_per_salt), most_shares)
-    key_hash = F.xxhash64(*keys)
+    rows, key_hash = reusable(rows), F.xxhash64(*keys)
     hot = (
         rows.groupBy(key_hash.alias("_key_hash"))
         .count()
@@ -53,12 +55,6 @@ def salt_hot_keys(
     )
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size for the rows is within ``autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def balanced_join(
     rows: DataFrame,
     partners: DataFrame,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions.status import is_concluded
+from pitlake.operators.costs import reusable
 from pitlake.operators.ordered import Following, OrderedGroups
 from pitlake.operators.skew import balanced_join
 from pitlake.sources.workspace import materialize
@@ -64,7 +65,7 @@ def cross_sell(orders: DataFrame) -> DataFrame:
 def transitions(orders: DataFrame) -> DataFrame:
     """How often one service is directly followed by another at the same customer, and how soon."""
     visits = purchases(orders).select("cliente_id", "data_entrada", "ordem_id", "servico")
-    histories = OrderedGroups.of(visits, ["cliente_id"], ["data_entrada", "ordem_id"])
+    histories = OrderedGroups.of(reusable(visits), ["cliente_id"], ["data_entrada", "ordem_id"])
     steps = materialize(
         histories.measure(next=Following(F.struct("servico", "data_entrada")))
         .rows.where(F.col("next").isNotNull())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitlake.functions import money
 from pitlake.functions.status import is_concluded
+from pitlake.operators.costs import reusable
 from pitlake.operators.frames import as_rows
 from pitlake.operators.ranks import exact_quantiles
 from pitlake.operators.series import latest
@@ -24,7 +25,10 @@ _QUINTILES = {f"fifth_{fifths}": Fraction(fifths, 5) for fifths in range(1, 5)}
 
 def profiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One record per registered customer, including those who never had an order concluded."""
-    visits = orders.where(is_concluded())
+    facts = reusable(
+        orders.select("cliente_id", "servico", "status", "data_entrada", "valor_total")
+    )
+    visits = facts.where(is_concluded())
     day_before = F.lag("data_entrada").over(_visit_days())
     rhythm = (
         visits.groupBy("cliente_id", "data_entrada")
@@ -56,7 +60,7 @@ def profiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
             money.reais("cents").alias("gasto_total"),
             "primeira_visita",
             "ultima_visita",
-            F.datediff(latest(orders, "data_entrada"), "ultima_visita").alias("days_since_visit"),
+            F.datediff(latest(facts, "data_entrada"), "ultima_visita").alias("days_since_visit"),
             "longest_gap_days",
             "favourite_service",
         )
@@ -129,13 +133,14 @@ def return_curve(orders: DataFrame) -> DataFrame:
     Meier, 1958), so recent years are not understated. Weeks in which no wait ends have no row.
     """
     day = F.col("data_entrada")
+    facts = reusable(orders.select("cliente_id", "status", day))
     next_day = F.lead(day).over(_visit_days())
-    waited = F.datediff(F.coalesce("next_day", latest(orders, "data_entrada")), day)
+    waited = F.datediff(F.coalesce("next_day", latest(facts, "data_entrada")), day)
     weeks = Window.partitionBy("ano").orderBy("week")
     waiting = F.sum("ended").over(weeks.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     still_away = F.product(1 - F.col("returned") / F.col("waiting")).over(weeks)
     return (
-        orders.where(is_concluded())
+        facts.where(is_concluded())
         .select("cliente_id", day)
         .distinct()
         .withColumn("next_day", next_day)

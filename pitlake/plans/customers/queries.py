@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitlake.operators.costs import reusable
 from pitlake.plans.cleaning import cleaned
 from pitlake.plans.customers import baskets, identity, lookalikes, loyalty
 
@@ -45,7 +46,7 @@ def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_fuzzy_match(spark: SparkSession, folder: str) -> DataFrame:
     """Likely duplicates that contact details miss: nearly the same name, same city or vehicle."""
-    customers = cleaned.customers(spark, folder)
+    customers = reusable(cleaned.customers(spark, folder))
     return lookalikes.find_lookalikes(customers, identity.identity_groups(customers))
 
 

@@ -23,7 +23,7 @@ _OLDEST_QUARTER = 42
 def forecast_revenue(orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Expected revenue of each day as weekday factor times month factor times steady growth."""
     day, cents = F.col("data_entrada"), F.col("cents")
-    daily = daily_cents(orders)
+    daily = materialize(daily_cents(orders))
     calendar = daily.agg(F.sequence(F.least(F.min(day), F.lit(first_day)), F.lit(last_day)))
     days = materialize(
         calendar.toDF("days")

@@ -2,28 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlake.entities import Entity
 from pitlake.functions import money
 from pitlake.functions.status import is_concluded, reads_as_concluded
+from pitlake.operators.frames import as_rows
 from pitlake.plans.cleaning.cleaners import Cleaner
 
 
-def orphans(rows: DataFrame, column: str, raw_register: DataFrame, cleaner: Cleaner) -> DataFrame:
-    """The ids in a column that the cleaned register lacks: ``rejected`` by it, or ``unknown``."""
-    mentions = (
-        rows.dropna(subset=column)
-        .groupBy(F.col(column).alias("missing_id"))
+def references(rows: DataFrame, entity: Entity, registers: Mapping[str, Entity]) -> DataFrame:
+    """How many rows name each ``id``, for each column that points into a register."""
+    pointers = (
+        {"relation": F.lit(f"{entity.name}.{name}"), "register": F.lit(to.name), "id": F.col(name)}
+        for name, to in registers.items()
+    )
+    return (
+        rows.select(as_rows(pointers))
+        .dropna(subset="id")
+        .groupBy("relation", "register", "id")
         .agg(F.count("*").alias("referring_rows"))
     )
-    register = cleaner.typed(cleaner.deduplicate(raw_register)).select(
-        F.col(cleaner.entity.key).alias("missing_id"), cleaner.broken_rule().isNull().alias("kept")
+
+
+def register_ids(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
+    """Each ``id`` of a raw register, and whether cleaning ``kept`` it."""
+    return cleaner.typed(cleaner.deduplicate(raw)).select(
+        F.lit(cleaner.entity.name).alias("register"),
+        F.col(cleaner.entity.key).alias("id"),
+        cleaner.broken_rule().isNull().alias("kept"),
     )
+
+
+def orphans(named: DataFrame, registered: DataFrame) -> DataFrame:
+    """The named ids that the cleaned registers lack: ``rejected`` by cleaning, or ``unknown``."""
     cause = F.when(F.col("kept").isNull(), "unknown").when(~F.col("kept"), "rejected")
     return (
-        mentions.join(register, "missing_id", "left")
-        .select("missing_id", "referring_rows", cause.alias("cause"))
+        named.join(registered, ["register", "id"], "left")
+        .select("relation", F.col("id").alias("missing_id"), "referring_rows", cause.alias("cause"))
         .dropna(subset="cause")
     )
 

@@ -7,21 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.entities import ENTITIES, ORDENS
+from pitlake.entities import CLIENTES, ENTITIES, ESTOQUE, ORDENS, PECAS
 from pitlake.operators.frames import union_all
 from pitlake.parallel import side_by_side
 from pitlake.plans.cleaning import cleaned
-from pitlake.plans.cleaning.cleaners import CLEANERS, CUSTOMERS, MOVEMENTS, ORDERS, SPARES, Cleaner
+from pitlake.plans.cleaning.cleaners import CLEANERS, CUSTOMERS, SPARES, Cleaner
 from pitlake.plans.quality import consistency, file_audit, lateness, profiles, rejects, spellings
 from pitlake.sources.deliveries import delivered_rows
 from pitlake.sources.tables import read_entity, read_files, read_messages
 
-# Which column of which entity points into which register.
-_RELATIONS = [
-    (ORDERS, "cliente_id", CUSTOMERS),
-    (ORDERS, "peca_utilizada", SPARES),
-    (MOVEMENTS, "peca_id", SPARES),
-]
+# The columns that point into a register.
+_ORDER_REFERENCES = {"cliente_id": CLIENTES, "peca_utilizada": PECAS}
+_MOVEMENT_REFERENCES = {"peca_id": PECAS}
 # The free-text columns of an order by which the reports group.
 _ORDER_LABELS = ["mecanico", "servico", "status", "pagamento"]
 
@@ -55,14 +52,15 @@ def duplicate_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and spares that orders and movements name but the cleaned registers lack."""
-
-    def orphans(source: Cleaner, column: str, register: Cleaner) -> DataFrame:
-        rows = source.clean(read_entity(spark, folder, source.entity))
-        raw_register = read_entity(spark, folder, register.entity)
-        relation = F.lit(f"{source.entity.name}.{column}").alias("relation")
-        return consistency.orphans(rows, column, raw_register, register).select(relation, "*")
-
-    return union_all(orphans(*relation) for relation in _RELATIONS)
+    named = [
+        consistency.references(cleaned.orders(spark, folder), ORDENS, _ORDER_REFERENCES),
+        consistency.references(cleaned.movements(spark, folder), ESTOQUE, _MOVEMENT_REFERENCES),
+    ]
+    registered = [
+        consistency.register_ids(read_entity(spark, folder, cleaner.entity), cleaner)
+        for cleaner in (CUSTOMERS, SPARES)
+    ]
+    return consistency.orphans(union_all(named), union_all(registered))
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

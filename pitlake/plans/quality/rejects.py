@@ -13,19 +13,23 @@ from pitlake.sources.workspace import materialize
 
 
 def rejected_rows(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
-    """Every discarded raw row, repeats included, with the first ``reason`` that applies."""
-    entity = cleaner.entity
-    marked = mark_chosen(cleaner.blanks_as_null(raw.select(*entity.columns)), entity.key)
-    reason = (
-        F.when(F.col(entity.key).isNull(), "null_key")
-        .when(~F.col("chosen"), "duplicate_key")
-        .otherwise(cleaner.broken_rule())
-    )
-    return (
-        cleaner.typed(marked.withColumn("raw", F.struct(*entity.columns)))
-        .select("raw.*", reason.alias("reason"))
-        .dropna(subset="reason")
+    """Every discarded raw row, repeats included, with the first ``reason`` that applies.
+
+    A valid row that has its key to itself is kept, so only the few others are ranked.
+    """
+    key, columns = cleaner.entity.key, cleaner.entity.columns
+    rows = cleaner.blanks_as_null(raw.select(*columns))
+    flagged = balanced_join(rows, _repeated_keys(rows, key), [key], "left")
+    keyless, broken = F.col(key).isNull(), F.col("broken")
+    suspects = (
+        cleaner.typed(flagged.withColumn("raw", F.struct(*columns)))
+        .withColumn("broken", cleaner.broken_rule())
+        .where(keyless | F.col("repeated") | broken.isNotNull())
+        .select("raw.*", broken)
     )
+    reason = F.when(keyless, "null_key").when(~F.col("chosen"), "duplicate_key").otherwise(broken)
+    judged = mark_chosen(suspects, key).select(*columns, reason.alias("reason"))
+    return judged.dropna(subset="reason")
 
 
 def funnel(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
@@ -69,7 +73,9 @@ def key_conflicts(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
         value = F.coalesce(F.col("raw")[name], F.lit(""))
         return F.when(F.min(value) != F.max(value), name)
 
-    versions = _repeated(cleaner.keyed_rows(raw), entity.key).groupBy(*entity.columns).count()
+    rows = cleaner.keyed_rows(raw)
+    copies = balanced_join(rows, _repeated_keys(rows, entity.key), [entity.key], "semi")
+    versions = copies.groupBy(*entity.columns).count()
     return (
         cleaner.typed(versions.withColumn("raw", F.struct(*others)))
         .withColumn("valid", cleaner.broken_rule().isNull())
@@ -83,7 +89,7 @@ def key_conflicts(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
     )
 
 
-def _repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key comes more than once. Few do, and the key column alone tells which."""
-    keys = materialize(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
-    return balanced_join(rows, keys, [key], "semi")
+def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that come more than once. Few do, and the key column alone tells which."""
+    keys = rows.groupBy(key).agg((F.count("*") > 1).alias("repeated"))
+    return materialize(keys.where("repeated"))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from pitlake.functions import money
 from pitlake.functions.status import is_concluded
+from pitlake.operators.costs import reusable
 from pitlake.operators.ranks import exact_quantiles
 from pitlake.operators.skew import balanced_join
-from pitlake.sources.workspace import materialize
 
 _QUARTILES = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
 
@@ -19,7 +19,7 @@ _QUARTILES = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
 def price_outliers(orders: DataFrame, factor: int = 3) -> DataFrame:
     """Orders priced more than ``factor`` times beyond the quartiles of their service and year."""
     group, price = ["servico", "ano"], F.col("valor_servico")
-    prices = materialize(orders.select("ordem_id", *group, price).dropna(subset="servico"))
+    prices = reusable(orders.select("ordem_id", *group, price).dropna(subset="servico"))
     quartiles = exact_quantiles(prices, group, "valor_servico", _QUARTILES)
     q1, q3 = F.col("q1"), F.col("q3")
     too_high = (price > q3) & money.exceeds(price, factor, q3)

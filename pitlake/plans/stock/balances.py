@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlake.functions.months import month_number, year_and_month
+from pitlake.sources.workspace import materialize
 
 
 def units_in() -> Column:
@@ -91,9 +92,8 @@ def monthly_valuation(spares: DataFrame, movements: DataFrame) -> DataFrame:
         .agg(F.sum("quantidade_signed").alias("net"))
         .join(spares.select("peca_id", "categoria", "preco_custo"), "peca_id")
     )
-    horizon = monthly.agg(F.struct(F.min("month").alias("since"), F.max("month").alias("until")))
     history, balance = Window.partitionBy("peca_id").orderBy("month"), F.col("balance")
-    spans = (
+    spans = materialize(
         monthly.withColumn("balance", F.greatest(F.sum("net").over(history), F.lit(0)))
         .withColumn("until", F.lead("month").over(history) - 1)
         .groupBy("categoria", F.col("month").alias("since"), "until")
@@ -102,13 +102,14 @@ def monthly_valuation(spares: DataFrame, movements: DataFrame) -> DataFrame:
             F.sum(balance).alias("units"),
             F.sum(balance * F.col("preco_custo")).alias("stock_value"),
         )
-        .withColumn("horizon", horizon.scalar())
     )
+    all_months = spans.agg(F.sequence(F.min("since"), F.max("since"))).scalar()
     # Every category has a span that is still open. It lists all months, so that none is missing.
-    months = F.coalesce(F.sequence("since", "until"), F.sequence("horizon.since", "horizon.until"))
+    months = F.coalesce(F.sequence("since", "until"), all_months)
     held = F.col("month") >= F.col("since")
     return (
-        spans.withColumn("month", F.explode(months))
+        spans.withColumn("months", months)
+        .withColumn("month", F.explode("months"))
         .groupBy("categoria", *year_and_month(F.col("month")))
         .agg(
             *(

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlake.operators.costs import reusable
 from pitlake.operators.ordered import OrderedGroups, RunningSum
 from pitlake.operators.series import latest
 from pitlake.operators.skew import asof_join
 from pitlake.plans.stock.balances import issues
-from pitlake.sources.workspace import materialize
 
 _BEYOND_ALL_UNITS = 2**63 - 1
 
@@ -21,7 +21,7 @@ def fifo_aging(movements: DataFrame) -> DataFrame:
     first day on which the units issued reach the number of its last unit.
     """
     receipt = ["mov_id", "peca_id", "data", "quantidade"]
-    dated = materialize(movements.dropna(subset="data").select(*receipt, "quantidade_signed"))
+    dated = reusable(movements.dropna(subset="data").select(*receipt, "quantidade_signed"))
     receipts = dated.where(F.col("quantidade_signed") > 0).select(*receipt)
     numbered = OrderedGroups.of(receipts, ["peca_id"], ["data", "mov_id"]).measure(
         last_unit=RunningSum(F.col("quantidade"))

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from pitlake.functions import money
 from pitlake.functions.status import RECEIPT, WAITING_FOR_SPARE, is_concluded
+from pitlake.operators.costs import reusable
 from pitlake.operators.ordered import GroupSum, OrderedGroups, RunningSum
 from pitlake.operators.series import latest
 from pitlake.operators.skew import balanced_join
 from pitlake.plans.results.summaries import use_by_spare
-from pitlake.plans.stock.balances import issues
+from pitlake.plans.stock.balances import issues, units_out
+from pitlake.sources.workspace import materialize
 
 # A spare is in the first class whose percentage of revenue the spares before it have not reached.
 ABC_PERCENT = {"A": 80, "B": 95}
@@ -26,11 +28,12 @@ def critical_spares(
 ) -> DataFrame:
     """Spares whose stock would not last ``cover_days`` at the demand of the recent days."""
     recent_units = f"units_{recent_days}d"
+    facts = reusable(movements.select("peca_id", "data", "quantidade_signed"))
     demand = (
-        issues(movements)
-        .where(F.col("data") > F.date_sub(latest(movements, "data"), recent_days))
+        issues(facts)
+        .where(F.col("data") > F.date_sub(latest(facts, "data"), recent_days))
         .groupBy("peca_id")
-        .agg(F.sum("quantidade").alias(recent_units))
+        .agg(F.sum(units_out()).alias(recent_units))
     )
     waiting = (
         orders.where(F.col("status") == WAITING_FOR_SPARE)
@@ -57,11 +60,16 @@ def critical_spares(
 
 def dead_stock(spares: DataFrame, movements: DataFrame, idle_days: int = 365) -> DataFrame:
     """Spares on hand that were not issued in the ``idle_days`` up to the latest movement."""
-    last_issues = issues(movements).groupBy("peca_id").agg(F.max("data").alias("last_issue"))
+    last_days = materialize(
+        movements.groupBy("peca_id").agg(
+            F.max("data").alias("last_movement"),
+            F.max(F.when(units_out() > 0, F.col("data"))).alias("last_issue"),
+        )
+    )
     on_hand, idle = F.col("estoque_atual"), F.col("idle_days")
     return (
         spares.where(on_hand > 0)
-        .join(last_issues, "peca_id", "left")
+        .join(last_days, "peca_id", "left")
         .select(
             "peca_id",
             "categoria",
@@ -69,7 +77,7 @@ def dead_stock(spares: DataFrame, movements: DataFrame, idle_days: int = 365) ->
             on_hand.alias("on_hand"),
             (on_hand * F.col("preco_custo")).alias("stock_value"),
             "last_issue",
-            F.datediff(latest(movements, "data"), "last_issue").alias("idle_days"),
+            F.datediff(latest(last_days, "last_movement"), "last_issue").alias("idle_days"),
         )
         .where(idle.isNull() | (idle >= idle_days))
     )
@@ -99,7 +107,7 @@ def abc_classes(orders: DataFrame) -> DataFrame:
 
 def supplier_purchases(spares: DataFrame, movements: DataFrame) -> DataFrame:
     """Each supplier's deliveries per year at catalogue prices, and the spares only it delivered."""
-    deliveries = (
+    deliveries = materialize(
         movements.where(F.col("tipo") == RECEIPT)
         .dropna(subset=["fornecedor", "data"])
         .groupBy("peca_id", "ano", "fornecedor")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitlake.functions import money
 from pitlake.functions.status import CANCELLED, is_concluded, is_open
+from pitlake.operators.costs import reusable
 from pitlake.operators.frames import as_rows
 from pitlake.operators.series import latest
 from pitlake.operators.skew import asof_join
@@ -44,9 +45,12 @@ def peak_load(orders: DataFrame) -> DataFrame:
 
 def backlog_by_age(orders: DataFrame) -> DataFrame:
     """Unfinished orders by status and age, as of the latest day on which any order came in."""
+    facts = reusable(
+        orders.select("status", "cliente_id", "data_entrada", "data_saida", "valor_total")
+    )
     return (
-        orders.where(is_open())
-        .withColumn("today", latest(orders, "data_entrada"))
+        facts.where(is_open())
+        .withColumn("today", latest(facts, "data_entrada"))
         .groupBy("status", _age_band(F.datediff("today", "data_entrada")).alias("age_band"))
         .agg(
             F.count("*").alias("total_ordens"),
@@ -66,7 +70,8 @@ def _age_band(age: Column) -> Column:
 def comebacks(orders: DataFrame, within_days: int = 30) -> DataFrame:
     """Concluded orders whose customer soon came back for the same service, with that next order."""
     same_work = ["cliente_id", "servico"]
-    with_service = orders.dropna(subset="servico")
+    facts = ["ordem_id", *same_work, "mecanico", "status", "data_entrada", "data_saida"]
+    with_service = reusable(orders.dropna(subset="servico").select(*facts))
     arrivals = with_service.groupBy(*same_work, F.col("data_entrada").alias("back_on")).agg(
         F.min("ordem_id").alias("comeback_id")
     )

@@ -27,7 +27,8 @@ def write_raw(rows: DataFrame, raw: str, entity: Entity) -> int:
     """Replace the entity's folder with these rows, values unchanged; return their number."""
     folder = child(raw, entity.name)
     written = Observation()
-    has_line_break = F.concat_ws("", *entity.columns).rlike(r"[\r\n]")
+    text = F.concat_ws("", *entity.columns)
+    has_line_break = text.contains("\n") | text.contains("\r")
     observed = rows.select(*entity.columns).observe(
         written, F.count("*").alias("rows"), F.count_if(has_line_break).alias("multiline")
     )
