@@ -6,6 +6,8 @@ each cast is guarded by the pattern of what may be read.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,9 +28,9 @@ def empty_as_null(text: Column) -> Column:
 
 def number(text: Column) -> Column:
     """A finite decimal with a point, perhaps signed, padded or in exponent form."""
-    value = text.try_cast("double")
-    readable = matches(text, rf"\s*{NUMBER_PATTERN}\s*") & (F.abs(value) < float("inf"))
-    return F.when(readable, value)
+    value = F.when(matches(text, rf"\s*{NUMBER_PATTERN}\s*"), text.try_cast("double"))
+    # The remainder turns an overflow into NaN and nothing else; a test would parse the text twice.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def whole(text: Column) -> Column:
