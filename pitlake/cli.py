@@ -56,6 +56,7 @@ _STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, in a new session or in the one that is already active."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():

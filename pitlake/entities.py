@@ -31,6 +31,7 @@ class Entity:
 
     @property
     def has_months(self) -> bool:
+        """Whether processed rows have ``ano`` and ``mes``, by which they can be partitioned."""
         return "mes" in self.processed_types
 
     @property

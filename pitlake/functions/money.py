@@ -20,6 +20,12 @@ def cents(amount: Column | str) -> Column:
     return F.rint((F.col(amount) if isinstance(amount, str) else amount) * 100)
 
 
+def exact_cents(whole_cents: Column) -> Column:
+    """Whole cents as a decimal, for sums that are also subtracted from; null beyond 30 digits."""
+    wide = "decimal(30,0)"
+    return F.coalesce(whole_cents.try_cast("bigint").cast(wide), whole_cents.try_cast(wide))
+
+
 def reais(whole_cents: Column | str) -> Column:
     """Whole cents back as an amount; a missing figure counts as 0."""
     return F.zeroifnull(whole_cents) / 100
@@ -41,6 +47,7 @@ def mean(amount: Column | str) -> Column:
 
 
 def mean_of_cents(whole_cents: Column, count: Column) -> Column:
+    """A sum of cents shared out and rounded to the cent, as an amount; null for a count of 0."""
     return rounded_ratio(whole_cents, count, places=0) / 100
 
 

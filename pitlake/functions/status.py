@@ -28,4 +28,5 @@ def reads_as_concluded() -> Column:
 
 
 def is_open() -> Column:
+    """Whether the vehicle is still being worked on or waiting for a spare."""
     return F.col("status").isin(IN_PROGRESS, WAITING_FOR_SPARE)

@@ -12,6 +12,7 @@ from pitlake.sources.results import READ_OPTIONS, read_report
 
 
 def processed_tables(spark: SparkSession, processed: str) -> dict[str, DataFrame]:
+    """The four processed entities by name."""
     return {entity.name: read_processed(spark, processed, entity) for entity in ENTITIES}
 
 

@@ -21,6 +21,8 @@ _BY_NAME = {cleaner.entity.name: cleaner for cleaner in CLEANERS}
 
 
 class RowCounts(NamedTuple):
+    """An entity's raw rows, repeats included, and the rows that cleaning kept of them."""
+
     rows_read: int
     rows_written: int
 

@@ -46,6 +46,7 @@ class OrderBook:
         return self._table.merge(current_versions(valid_messages(messages)), _is_newer)
 
     def orders(self) -> DataFrame:
+        """The current orders; the version columns are null until a message changes one."""
         return self._table.read()
 
 
@@ -62,6 +63,7 @@ class RevenueBook(OrderBook):
         overwrite_by_month(monthly_revenue(self.orders()), self._revenue_folder)
 
     def revenue(self) -> DataFrame:
+        """The stored monthly revenue, equal to what recomputing it from the orders would give."""
         schema = monthly_revenue(self.orders()).schema
         return read_stored(self._table.spark, schema, self._revenue_folder).select(*schema.names)
 

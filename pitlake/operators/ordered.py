@@ -123,6 +123,7 @@ class OrderedGroups:
         return self.sliced.drop("_slice")
 
     def where(self, condition: Column) -> OrderedGroups:
+        """Drop rows but keep the slices, so that further measures need no new ones."""
         return replace(self, sliced=self.sliced.where(condition))
 
     def measure(self, **measures: Measure) -> OrderedGroups:

@@ -67,6 +67,9 @@ def balanced_join(
     Partners within the session's broadcast limit are sent to the rows, which then stay where they
     are. Larger ones are met in a shuffle in which the hot keys are salted.
     """
+    if not fits_broadcast(partners):
+        # A summary of a large table is taken to be large too, until it is stored and measured.
+        partners = reusable(partners)
     if fits_broadcast(partners):
         return rows.join(F.broadcast(partners), keys, how)
     rows, partners = salt_hot_keys(rows, partners, keys, rows_per_salt)

@@ -15,18 +15,22 @@ from pitlake.sources.tables import read_entity, table_location
 
 
 def customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned ``clientes``."""
     return _load(spark, folder, CUSTOMERS)
 
 
 def spares(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned ``pecas``."""
     return _load(spark, folder, SPARES)
 
 
 def orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned ``ordens``."""
     return _load(spark, folder, ORDERS)
 
 
 def movements(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned ``estoque``."""
     return _load(spark, folder, MOVEMENTS)
 
 

@@ -38,6 +38,7 @@ class Cleaner:
         return self.valid_rows(self.deduplicate(raw))
 
     def blanks_as_null(self, raw: DataFrame) -> DataFrame:
+        """The raw rows with empty text as null, since CSV cannot tell the two apart."""
         return raw.withColumns(self._without_blanks)
 
     def keyed_rows(self, raw: DataFrame) -> DataFrame:

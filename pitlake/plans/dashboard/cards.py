@@ -24,11 +24,13 @@ def kpis(orders: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
 
 
 def monthly_revenue(orders: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
+    """Revenue, volume and mean ticket of each month that has a concluded order."""
     months = summaries.by_month(_concluded(orders, filters))
     return months.select("ano", "mes", "receita_total", "total_ordens", "ticket_medio")
 
 
 def monthly_mix(orders: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
+    """Each month's labour and spares. Spares count as charged, even where none is named."""
     labour = money.rounded_total(F.col("valor_servico")).alias("receita_servicos")
     spares = money.rounded_total(F.zeroifnull("valor_peca")).alias("receita_pecas")
     months = _concluded(orders, filters).groupBy("ano", "mes").agg(labour, spares)
@@ -36,26 +38,31 @@ def monthly_mix(orders: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
 
 
 def top_services(orders: DataFrame, filters: Filters = NO_FILTERS, places: int = 20) -> DataFrame:
+    """The services with the most concluded revenue."""
     ranking = summaries.by_revenue(_concluded(orders, filters), "servico")
     return ranking.limit(places).drop("media_dias")
 
 
 def top_mechanics(orders: DataFrame, filters: Filters = NO_FILTERS, places: int = 10) -> DataFrame:
+    """The mechanics with the most concluded revenue."""
     ranking = summaries.by_revenue(_concluded(orders, filters), "mecanico")
     return ranking.limit(places).drop("media_dias")
 
 
 def payment_methods(orders: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
+    """Concluded orders and revenue per payment method, most used first."""
     methods = summaries.by_volume(_concluded(orders, filters), "pagamento")
     return methods.select("pagamento", "total_ordens", "receita_total")
 
 
 def top_customers(orders: DataFrame, filters: Filters = NO_FILTERS, places: int = 20) -> DataFrame:
+    """The customers with the most concluded visits, then the most spend."""
     visits = summaries.visits_by_customer(_concluded(orders, filters))
     return summaries.most_loyal(visits.drop("ticket_medio"), places)
 
 
 def top_spares(orders: DataFrame, filters: Filters = NO_FILTERS, places: int = 20) -> DataFrame:
+    """The spares named most often. Unlike the published result, only concluded orders count."""
     uses = summaries.use_by_spare(_concluded(orders, filters))
     return summaries.most_used(uses, places).withColumnRenamed("peca_utilizada", "peca")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pitlake.functions import money
 from pitlake.functions.status import reads_as_concluded
 from pitlake.operators.frames import aliased, as_rows
-from pitlake.plans.dashboard.filters import Filters
+from pitlake.plans.dashboard.filters import NO_FILTERS, Filters
 
 COUNTERS = ["total_ordens", "ordens_concluidas", "concluded_cents"]
 
@@ -78,3 +79,21 @@ def cube(orders: DataFrame) -> DataFrame:
         .agg(*aliased({**in_subset, **counter_sums()}))
         .select(*flags, *dimensions, "total_ordens", *figures())
     )
+
+
+def kpis_from_cube(stored: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
+    """The figures under any filters, from a stored ``cube``. A period must be of whole months."""
+    borders = [filters.since, filters.until and filters.until + timedelta(days=1)]
+    if any(border and border.day != 1 for border in borders):
+        raise ValueError("the cube answers only for periods of whole months")
+    month = F.col("month_start")
+    return (
+        stored.where(F.col("by_month") == any(borders))
+        .where(F.col("by_mechanic") == (filters.mechanic is not None))
+        .where(F.col("by_status") == (filters.status is not None))
+        .withColumns({"data_entrada": month, "ano": F.year(month), "mes": F.month(month)})
+        .where(filters.condition())
+        .withColumn("concluded_cents", money.cents("receita_concluida"))
+        .agg(*aliased(counter_sums()))
+        .select(*figures())
+    )

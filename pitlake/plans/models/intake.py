@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.functions.status import CANCELLED, CONCLUDED, is_concluded
+from pitlake.functions.status import CANCELLED, CONCLUDED, is_concluded, is_open
+from pitlake.operators.costs import reusable
 from pitlake.operators.skew import balanced_join
 from pitlake.plans.models.learning import fit_linear_model, with_group_effect
 from pitlake.sources.workspace import materialize
@@ -18,64 +19,82 @@ _PLAUSIBLE_PRICE_FACTOR = 4
 
 
 def predict_turnaround(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
-    """Whole days to promise for orders from the cut-off on, learnt from those that had left.
+    """Whole days to promise for orders from the cut-off on, learnt from those that had left."""
+    left_before, entered_since = F.col("data_saida") < cutoff, F.col("data_entrada") >= cutoff
+    cases = _cases(orders.where(is_concluded()), known=left_before, wanted=entered_since)
+    return _durations(cases, customers).select("ordem_id", "dias_servico", "predicted_days")
+
+
+def score_cancellation(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
+    """The chance of cancellation of settled orders from the cut-off on, learnt from earlier."""
+    earlier = F.col("data_entrada") < cutoff
+    cases = _cases(orders.where(_is_settled()), known=earlier, wanted=~earlier)
+    return _risks(cases, customers).select("ordem_id", "cancelled", "probability")
+
+
+def outlook_for_open_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Both predictions for every unfinished order, learnt from all the settled ones."""
+    orders, customers = reusable(orders), reusable(customers.select("cliente_id", "ano_veiculo"))
+    durations = _durations(_cases(orders, known=is_concluded(), wanted=is_open()), customers)
+    risks = _risks(_cases(orders, known=_is_settled(), wanted=is_open()), customers)
+    return durations.select("ordem_id", "servico", "data_entrada", "predicted_days").join(
+        risks.select("ordem_id", F.col("probability").alias("cancellation_probability")), "ordem_id"
+    )
+
+
+def _is_settled() -> Column:
+    return F.col("status").isin(CONCLUDED, CANCELLED)
+
+
+def _cases(orders: DataFrame, known: Column, wanted: Column) -> DataFrame:
+    """The orders to learn from, marked as ``known``, and the others to predict for."""
+    return orders.where(known | wanted).withColumn("known", known)
+
+
+def _durations(cases: DataFrame, customers: DataFrame) -> DataFrame:
+    """The ``predicted_days`` of the cases that are not known.
 
     The fit is on log days, where service, mechanic and spare add up and the rare repair of months
     weighs little. It therefore aims at the median duration rather than the mean.
     """
-    known, upcoming = F.col("data_saida") < cutoff, F.col("data_entrada") >= cutoff
     log_days, service, mechanic = F.col("log_days"), F.col("service"), F.col("mechanic")
-    rows = _with_vehicle(
-        orders.where(is_concluded()),
-        customers,
-        "mecanico",
-        "dias_servico",
-        F.when(known, F.log1p("dias_servico")).alias("log_days"),
-    )
+    known_log_days = F.when(F.col("known"), F.log1p("dias_servico")).alias("log_days")
+    rows = _with_vehicle(cases, customers, "mecanico", "dias_servico", known_log_days)
     usual = rows.agg(F.zeroifnull(F.avg(log_days))).first()[0]
     rows = with_group_effect(rows, "servico", log_days - usual, "service")
     rows = materialize(with_group_effect(rows, "mecanico", log_days - usual - service, "mechanic"))
     with_spare = F.col("has_spare").cast("int")
     features = [service, mechanic, service * mechanic, service * with_spare, *_circumstances()]
-    predict = fit_linear_model(rows.dropna(subset="log_days"), features, log_days, "gaussian")
+    predict = fit_linear_model(rows.where("known"), features, log_days, "gaussian")
     days = F.greatest(F.round(F.expm1("prediction")), F.lit(0.0))
-    return predict(rows.where(upcoming)).select(
-        "ordem_id", "dias_servico", days.alias("predicted_days")
-    )
+    return predict(rows.where("NOT known")).withColumn("predicted_days", days)
 
 
-def score_cancellation(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
-    """The chance of cancellation of settled orders from the cut-off on, learnt from earlier ones.
+def _risks(cases: DataFrame, customers: DataFrame) -> DataFrame:
+    """The ``probability`` of cancellation of the cases that are not known.
 
     What counts is how large the quote is and how dear it is for that service.
     """
-    known, labour = F.col("data_entrada") < cutoff, F.log("valor_servico")
-    rows = _with_vehicle(
-        orders.where(F.col("status").isin(CONCLUDED, CANCELLED)),
-        customers,
-        "valor_servico",
-        "valor_peca",
-        (F.col("status") == CANCELLED).alias("cancelled"),
-    )
-    usual_prices = rows.where(known).groupBy("servico").agg(F.avg(labour).alias("usual"))
+    labour, cancelled = F.log("valor_servico"), (F.col("status") == CANCELLED).alias("cancelled")
+    rows = _with_vehicle(cases, customers, "valor_servico", "valor_peca", cancelled)
+    usual_prices = rows.where("known").groupBy("servico").agg(F.avg(labour).alias("usual"))
     rows = materialize(balanced_join(rows, usual_prices, ["servico"], "left"))
     usual = F.coalesce("usual", labour)
     plausible = F.abs(labour - usual) < math.log(_PLAUSIBLE_PRICE_FACTOR)
     markup = F.when(plausible, labour - usual).otherwise(0.0)
     quote = F.exp(usual + markup) / 2 + F.abs(F.zeroifnull("valor_peca")) / 2
     features = [usual, markup, F.log1p(quote), *_circumstances()]
-    predict = fit_linear_model(rows.where(known), features, F.col("cancelled"), "binomial")
-    return predict(rows.where(~known)).select(
-        "ordem_id", "cancelled", F.col("prediction").alias("probability")
-    )
+    predict = fit_linear_model(rows.where("known"), features, F.col("cancelled"), "binomial")
+    return predict(rows.where("NOT known")).withColumnRenamed("prediction", "probability")
 
 
-def _with_vehicle(orders: DataFrame, customers: DataFrame, *columns: Column | str) -> DataFrame:
-    """The orders' common facts and the given columns, stored, with the vehicle's year if known."""
+def _with_vehicle(cases: DataFrame, customers: DataFrame, *columns: Column | str) -> DataFrame:
+    """The cases' common facts and the given columns, stored, with the vehicle's year if known."""
     has_spare = F.col("peca_utilizada").isNotNull().alias("has_spare")
-    facts = orders.select("ordem_id", "cliente_id", "servico", "data_entrada", has_spare, *columns)
+    common = ["ordem_id", "cliente_id", "servico", "data_entrada", "known", has_spare]
     vehicles = customers.select("cliente_id", "ano_veiculo")
-    return materialize(balanced_join(facts, vehicles, ["cliente_id"], "left").drop("cliente_id"))
+    facts = balanced_join(cases.select(*common, *columns), vehicles, ["cliente_id"], "left")
+    return materialize(facts.drop("cliente_id"))
 
 
 def _circumstances() -> list[Column]:

@@ -10,6 +10,7 @@ outlook is joined back.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,9 +107,8 @@ def _outlooks(histories: DataFrame, horizon: int, discount: float) -> DataFrame:
     counted = histories.groupBy(*_PATTERN).count().collect()
     patterns = np.array(sorted(counted), dtype=int).reshape(-1, 4)
     outlook = _still_there(*patterns.T[:, :, None]) @ _future_if_there(horizon, discount)
-    rows = [(*key, *values) for key, values in zip(patterns[:, :3].tolist(), outlook.tolist())]
-    columns = [f"{name} int" for name in _PATTERN] + [f"{name} double" for name in _OUTLOOK]
-    return histories.sparkSession.createDataFrame(rows, ", ".join(columns))
+    table = pa.table([*patterns.T[:3], *outlook.T], names=[*_PATTERN, *_OUTLOOK])
+    return histories.sparkSession.createDataFrame(table)
 
 
 def _still_there(

@@ -58,6 +58,13 @@ def cancellation_risk(spark: SparkSession, folder: str, cutoff: date = YEAR_STAR
     )
 
 
+def open_order_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each unfinished order should take, and the chance that it is cancelled."""
+    return intake.outlook_for_open_orders(
+        cleaned.orders(spark, folder), cleaned.customers(spark, folder)
+    )
+
+
 def service_recommendations(
     spark: SparkSession, folder: str, cutoff: date = YEAR_START
 ) -> DataFrame:

@@ -12,18 +12,22 @@ _SPARE_DETAILS = ["peca_id", "nome", "categoria", "preco_custo", "preco_venda",
 
 
 def revenue_by_service(orders: DataFrame) -> DataFrame:
+    """Every service by revenue, with its volume, mean ticket and mean duration."""
     return summaries.by_revenue(orders.where(is_concluded()), "servico")
 
 
 def monthly_revenue(orders: DataFrame) -> DataFrame:
+    """Volume, revenue and mean ticket by month of entry; months without orders have no row."""
     return summaries.by_month(orders.where(is_concluded())).drop("media_dias")
 
 
 def top_mechanics(orders: DataFrame, places: int = 10) -> DataFrame:
+    """The mechanics who brought in the most. Orders without a mechanic rank as one."""
     return summaries.by_revenue(orders.where(is_concluded()), "mecanico").limit(places)
 
 
 def payment_methods(orders: DataFrame) -> DataFrame:
+    """Every payment method by volume, with its revenue and mean ticket."""
     return summaries.by_volume(orders.where(is_concluded()), "pagamento").drop("media_dias")
 
 

@@ -29,6 +29,7 @@ def revenue_by(orders: DataFrame, *keys: str) -> DataFrame:
 
 
 def visits_by_customer(orders: DataFrame) -> DataFrame:
+    """Each customer's orders, spend, mean ticket, and first and last day of entry."""
     return orders.groupBy("cliente_id").agg(
         F.count("*").alias("total_visitas"),
         money.total("valor_total").alias("gasto_total"),
@@ -39,6 +40,7 @@ def visits_by_customer(orders: DataFrame) -> DataFrame:
 
 
 def use_by_spare(orders: DataFrame) -> DataFrame:
+    """The orders that name each spare, and what they charged for it."""
     return (
         orders.dropna(subset="peca_utilizada")
         .groupBy("peca_utilizada")
@@ -50,22 +52,27 @@ def use_by_spare(orders: DataFrame) -> DataFrame:
 
 
 def by_revenue(orders: DataFrame, key: str) -> DataFrame:
+    """The groups, highest revenue first."""
     return revenue_by(orders, key).orderBy(F.desc("receita_total"), key)
 
 
 def by_volume(orders: DataFrame, key: str) -> DataFrame:
+    """The groups, most orders first."""
     return revenue_by(orders, key).orderBy(F.desc("total_ordens"), key)
 
 
 def by_month(orders: DataFrame) -> DataFrame:
+    """The months, in calendar order."""
     return revenue_by(orders, "ano", "mes").orderBy("ano", "mes")
 
 
 def most_loyal(visits: DataFrame, places: int) -> DataFrame:
+    """The first places among ``visits_by_customer``: by visits, then by spend."""
     ranking = [F.desc("total_visitas"), F.desc("gasto_total"), "cliente_id"]
     return visits.orderBy(*ranking).limit(places)
 
 
 def most_used(uses: DataFrame, places: int) -> DataFrame:
+    """The first places among ``use_by_spare``: by orders, then by revenue."""
     ranking = [F.desc("total_uso"), F.desc_nulls_last("receita_pecas"), "peca_utilizada"]
     return uses.orderBy(*ranking).limit(places)

@@ -14,10 +14,12 @@ from pitlake.sources.workspace import materialize
 
 
 def units_in() -> Column:
+    """What a movement adds to the stock; 0 for an issue."""
     return F.greatest("quantidade_signed", F.lit(0))
 
 
 def units_out() -> Column:
+    """What a movement takes from the stock, as a positive number; 0 for a receipt."""
     return F.greatest(-F.col("quantidade_signed"), F.lit(0))
 
 

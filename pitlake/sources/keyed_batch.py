@@ -12,6 +12,8 @@ from pitlake.sources.parquet import store
 
 @dataclass(frozen=True, eq=False)
 class KeyedBatch:
+    """The stored rows, and the condition that a key lies within the range of theirs."""
+
     rows: DataFrame
     key: str
     in_key_range: Column

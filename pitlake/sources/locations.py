@@ -28,6 +28,7 @@ def read_note(spark: SparkSession, location: str) -> str:
 
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Create or replace a small control file."""
     file_system, path = resolve(spark, location)
     with closing(file_system.create(path)) as stream:
         stream.write(text.encode())

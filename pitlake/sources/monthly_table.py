@@ -25,6 +25,7 @@ Comparison = Callable[[Column, Column], Column]
 
 
 def differs(new: Column, old: Column) -> Column:
+    """The default rule of a merge: any change replaces the stored row."""
     return ~new.eqNullSafe(old)
 
 

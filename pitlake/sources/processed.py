@@ -30,4 +30,5 @@ def write_processed(rows: DataFrame, processed: str, entity: Entity, by_month: b
 
 
 def read_processed(spark: SparkSession, processed: str, entity: Entity) -> DataFrame:
+    """The entity's processed rows, whether or not they are stored by month."""
     return read_stored(spark, entity.processed_schema, child(processed, entity.name))

@@ -26,6 +26,7 @@ FILE_SCHEMA = StructType(
 
 
 def read_entity(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
+    """The entity's raw rows, every column as text."""
     return _read(spark, folder, entity.name, entity.raw_schema)
 
 

@@ -37,9 +37,11 @@ class LiveTable(ABC):
         return self.read()
 
     def read(self) -> DataFrame:
+        """The table as of the last batch."""
         return self.spark.read.parquet(self.result_folder)
 
     def publish(self, result: DataFrame) -> None:
+        """Replace the whole table, which suits summaries."""
         result.write.parquet(self.result_folder, "overwrite")
 
     @abstractmethod

@@ -18,12 +18,15 @@ from pitlake.plans.cleaning.messages import (
 )
 from pitlake.plans.dashboard import headline
 from pitlake.sources.locations import child
+from pitlake.sources.parquet import store
 from pitlake.streaming.live_table import LiveTable
 from pitlake.streaming.state import BatchLog, Snapshots, adjust_totals, replacements
 
+_CENTS = "concluded_cents"
+
 
 class OrderTotals(LiveTable):
-    """Keeps the headline counters per group; a message moves its order from one group to another."""
+    """Keeps the headline counters per group; a message may move its order to another group."""
 
     groups: list[str]
 
@@ -40,7 +43,7 @@ class OrderTotals(LiveTable):
         changes = replacements(self._versions, added, batch_id)
         counters = {name: F.col(name) for name in headline.COUNTERS}
         totals = adjust_totals(self._totals.before(batch_id), changes, self.groups, counters)
-        self.publish(self.report(self._totals.commit(totals, batch_id)))
+        self._publish_totals(self._totals.commit(totals, batch_id))
 
     @abstractmethod
     def report(self, totals: DataFrame) -> DataFrame:
@@ -49,10 +52,16 @@ class OrderTotals(LiveTable):
     def _start_from(self, versions: DataFrame) -> None:
         stored = self._versions.initialize(versions.select(*self._tracked()))
         totals = stored.groupBy(*self.groups).agg(*aliased(headline.counter_sums()))
-        self.publish(self.report(self._totals.initialize(totals)))
+        self._publish_totals(self._totals.initialize(totals))
+
+    def _publish_totals(self, totals: DataFrame) -> None:
+        self.publish(self.report(totals.withColumn(_CENTS, F.col(_CENTS).cast("double"))))
 
     def _tracked(self) -> list[Column | str]:
-        return ["ordem_id", *VERSION, *self.groups, *aliased(headline.order_counters())]
+        counters = headline.order_counters()
+        # In doubles, a wildly mistyped amount would leave its mark on a total once taken out again.
+        counters[_CENTS] = money.exact_cents(counters[_CENTS])
+        return ["ordem_id", *VERSION, *self.groups, *aliased(counters)]
 
 
 class LiveKpis(OrderTotals):
@@ -102,4 +111,7 @@ class LiveRevenueByState(OrderTotals):
         )
 
     def _with_state(self, messages: DataFrame) -> DataFrame:
-        return balanced_join(messages, self._states, ["cliente_id"], "left")
+        # Cutting the register down first spares each batch a shuffle of all of it.
+        named = self._states.join(messages.select("cliente_id").distinct(), "cliente_id", "semi")
+        states = store(named, child(self.folder, "states"))
+        return balanced_join(messages, states, ["cliente_id"], "left")

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from pitlake.functions.status import is_open
 from pitlake.operators.dedup import greatest_per_key
-from pitlake.operators.series import latest
 from pitlake.plans.cleaning.cleaners import ORDERS
 from pitlake.plans.cleaning.messages import VERSION
 from pitlake.sources.keyed_batch import KeyedBatch
@@ -64,8 +63,10 @@ class LiveStalledOrders(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         added, known = self._days.append(batch, batch_id).rows, self._days.through(batch_id)
         then, now = self._advance_clock(added, batch_id)
-        deadline = F.col("enviado_em") + self._patience
-        expiring = known.where(is_open() & (deadline >= then) & (deadline < now))
+        sent, since, until = F.col("enviado_em"), then - self._patience, now - self._patience
+        # The days are implied, but they are what the Parquet scan can skip by.
+        expiring = known.where(F.col("day").between(since.cast("date"), until.cast("date")))
+        expiring = expiring.where(is_open() & (sent >= since) & (sent < until))
         affected = added.unionByName(expiring).select("ordem_id").dropna().distinct()
         affected = KeyedBatch.stored(affected, "ordem_id", child(self.folder, "affected"))
         days = affected.matches(known)
@@ -77,10 +78,14 @@ class LiveStalledOrders(LiveTable):
         return self._alerts.read().drop("ano", "mes")
 
     def _advance_clock(self, added: DataFrame, batch_id: int) -> tuple[Column, Column]:
-        before = self._clock.before(batch_id)
-        seen = before.unionByName(added.select("enviado_em"))
-        after = self._clock.commit(seen.agg(F.max("enviado_em").alias("enviado_em")), batch_id)
-        return latest(before, "enviado_em"), latest(after, "enviado_em")
+        """The feed's time before and after the batch, as constants."""
+        before = self._clock.before(batch_id).withColumn("then", F.col("enviado_em"))
+        seen = before.unionByName(added, allowMissingColumns=True)
+        clock = seen.agg(F.max("then").alias("then"), F.max("enviado_em").alias("enviado_em"))
+        times = self._clock.commit(clock, batch_id).first()
+        # As text, since Spark would read a Python datetime in the machine's time zone.
+        then, now = (F.lit(time and time.isoformat()).cast("timestamp_ntz") for time in times)
+        return then, now
 
     def _silences(self, days: DataFrame, now: Column) -> DataFrame:
         resumed_at = F.lead("first_sent").over(Window.partitionBy("ordem_id").orderBy("day"))

@@ -29,15 +29,18 @@ class Snapshots:
     folder: str
 
     def initialize(self, rows: DataFrame) -> DataFrame:
+        """Store what step 0 starts from."""
         return self.commit(rows, step=-1)
 
     def before(self, step: int) -> DataFrame:
-        return self.spark.read.parquet(self.location(step - 1))
+        """The table as the step before left it."""
+        return self.spark.read.parquet(self._location(step - 1))
 
     def commit(self, rows: DataFrame, step: int) -> DataFrame:
-        return store(rows, self.location(step))
+        """Store a step's outcome and return it as stored."""
+        return store(rows, self._location(step))
 
-    def location(self, step: int) -> str:
+    def _location(self, step: int) -> str:
         return child(self.folder, "odd" if step % 2 else "even")
 
 
@@ -46,47 +49,51 @@ class BatchLog:
     """A large table to which each batch only adds its own rows.
 
     ``condense`` reduces rows to what is worth keeping, such as the last version of each ``key``.
-    It is applied to each batch, and to the whole log once per ``cycle`` batches.
+    It is applied to each batch, and whenever ``fan_in`` folders of one tier are merged into one of
+    the next. So the folders stay few, a row is rewritten rarely, and the initial rows never.
     """
 
     spark: SparkSession
     folder: str
     key: str
     condense: Callable[[DataFrame], DataFrame]
-    cycle: int = 50
+    fan_in: int = 16
 
     def initialize(self, rows: DataFrame) -> DataFrame:
-        return self._snapshots.initialize(rows)
+        """Store the rows that are there before the first batch, even if there are none."""
+        return store(rows, child(self.folder, "initial"))
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows of all earlier batches."""
-        return self._read(*divmod(batch_id, self.cycle))
+        # One scan rather than a union: Spark 4.1 pushes a semi join into each side of a union, and
+        # may then skip a shuffle that grouping the result needs.
+        return self.spark.read.parquet(child(self.folder, "initial"), *self._parts(batch_id))
 
     def through(self, batch_id: int) -> DataFrame:
         """The rows of all earlier batches and of this one, once it is added."""
-        cycles, place = divmod(batch_id, self.cycle)
-        return self._read(cycles, place + 1)
+        return self.before(batch_id + 1)
 
     def append(self, batch: DataFrame, batch_id: int) -> KeyedBatch:
         """Add a batch and return it as stored."""
-        cycles, place = divmod(batch_id, self.cycle)
-        added = KeyedBatch.stored(self.condense(batch), self.key, self._entry(place))
-        if place == self.cycle - 1:
-            self._snapshots.commit(self.condense(self.through(batch_id)), cycles)
+        own = self._part(0, batch_id % self.fan_in)
+        added = KeyedBatch.stored(self.condense(batch), self.key, own)
+        present, wanted = self._parts(batch_id) | {own}, self._parts(batch_id + 1)
+        if wanted != present:
+            (merged,) = wanted - present
+            store(self.condense(self.spark.read.parquet(*present - wanted)), merged)
         return added
 
-    @property
-    def _snapshots(self) -> Snapshots:
-        return Snapshots(self.spark, self.folder)
-
-    def _read(self, cycles: int, entries: int) -> DataFrame:
-        # One scan rather than a union: Spark 4.1 pushes a semi join into each side of a union, and
-        # may then skip a shuffle that grouping the result needs.
-        recent = map(self._entry, range(entries))
-        return self.spark.read.parquet(self._snapshots.location(cycles - 1), *recent)
-
-    def _entry(self, place: int) -> str:
-        return child(self.folder, f"batch-{place}")
+    def _parts(self, batches: int) -> set[str]:
+        """The folders that hold so many batches: per tier, as many as that digit of the number."""
+        parts, tier = set(), 0
+        while batches:
+            batches, digit = divmod(batches, self.fan_in)
+            parts.update(self._part(tier, place) for place in range(digit))
+            tier += 1
+        return parts
+
+    def _part(self, tier: int, place: int) -> str:
+        return child(self.folder, f"tier{tier}-{place}")
 
 
 def replacements(log: BatchLog, added: KeyedBatch, batch_id: int) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.operators.skew import balanced_join
 from pitlake.plans.cleaning.cleaners import MOVEMENTS
 from pitlake.plans.stock.balances import units_in, units_out
+from pitlake.sources.keyed_batch import KeyedBatch
 from pitlake.sources.locations import child
-from pitlake.sources.parquet import store
 from pitlake.streaming.live_table import LiveTable
 from pitlake.streaming.state import WEIGHT, BatchLog, Snapshots, replacements
 
@@ -17,11 +16,16 @@ _SUMS = ["movements", "units_in", "units_out"]
 
 
 class LiveStockBalance(LiveTable):
-    """Each spare's movements, units and balance, as cleaning all movements so far would give."""
+    """Each spare's movements, units and balance, as cleaning all movements so far would give.
+
+    A batch finds out which copies it displaces, books the net effect on each spare and day in a
+    ledger, and adds it to the totals.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._copies = BatchLog(spark, child(folder, "copies"), "mov_id", MOVEMENTS.deduplicate)
+        self._ledger = BatchLog(spark, child(folder, "ledger"), "peca_id", _net_per_day)
         self._totals = Snapshots(spark, child(folder, "totals"))
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -29,57 +33,58 @@ class LiveStockBalance(LiveTable):
 
     def initialize(self, no_rows: DataFrame) -> None:
         self._copies.initialize(no_rows)
-        no_totals = _add_up(_effects(no_rows.withColumn(WEIGHT, F.lit(1))))
-        self._report(self._totals.initialize(no_totals))
+        no_entries = _entries(no_rows.withColumn(WEIGHT, F.lit(1)))
+        self._ledger.initialize(_net_per_day(no_entries))
+        self._report(self._totals.initialize(_add_up(no_entries)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        added = self._copies.append(batch, batch_id)
-        changes = replacements(self._copies, added, batch_id)
-        effects = store(_effects(changes), child(self.folder, "effects"))
+        changes = replacements(self._copies, self._copies.append(batch, batch_id), batch_id)
+        booked = self._ledger.append(_entries(changes), batch_id).rows
         before = self._totals.before(batch_id)
-        totals = _add_up(before.unionByName(effects))
+        totals = _add_up(before.unionByName(booked))
 
-        # A maximum cannot be subtracted from: where the last day lost a movement, look it up anew.
-        withdrawn = effects.where(F.col("movements") < 0)
-        in_doubt = withdrawn.join(before, ["peca_id", "last_movement"]).select("peca_id")
-        if not in_doubt.isEmpty():
-            in_doubt = store(in_doubt, child(self.folder, "in_doubt"))
-            totals = _with_last_days_redone(totals, in_doubt, self._copies.through(batch_id))
-        self._report(self._totals.commit(totals, batch_id))
+        # A maximum cannot be subtracted from: where the last day lost a movement, ask the ledger.
+        withdrawn = booked.where(F.col("movements") < 0)
+        in_doubt = withdrawn.join(before, ["peca_id", "data"]).select("peca_id")
+        in_doubt = KeyedBatch.stored(in_doubt, "peca_id", child(self.folder, "in_doubt"))
+        redone = _add_up(_net_per_day(in_doubt.matches(self._ledger.through(batch_id))))
+        self._report(self._totals.commit(_with_last_days(totals, redone), batch_id))
 
     def _report(self, totals: DataFrame) -> None:
         balance = (F.col("units_in") - F.col("units_out")).alias("balance")
-        self.publish(totals.select("peca_id", *_SUMS, balance, "last_movement"))
+        last_movement = F.col("data").alias("last_movement")
+        self.publish(totals.select("peca_id", *_SUMS, balance, last_movement))
 
 
-def _effects(changes: DataFrame) -> DataFrame:
-    """The net effect of weighted raw movements on each spare and day; repeats cancel out."""
+def _entries(changes: DataFrame) -> DataFrame:
+    """What each weighted raw movement adds to its spare and day, or takes from them."""
     weight = F.col(WEIGHT)
-    return (
-        MOVEMENTS.valid_rows(changes)
-        .groupBy("peca_id", F.col("data").alias("last_movement"))
-        .agg(
-            F.sum(weight).alias("movements"),
-            F.sum(weight * units_in()).alias("units_in"),
-            F.sum(weight * units_out()).alias("units_out"),
-        )
+    return MOVEMENTS.valid_rows(changes).select(
+        "peca_id",
+        "data",
+        weight.alias("movements"),
+        (weight * units_in()).alias("units_in"),
+        (weight * units_out()).alias("units_out"),
     )
 
 
+def _net_per_day(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("peca_id", "data").agg(*_sums())
+
+
 def _add_up(parts: DataFrame) -> DataFrame:
-    last_day = F.max(F.when(F.col("movements") > 0, F.col("last_movement")))
-    sums = (F.sum(name).alias(name) for name in _SUMS)
-    totals = parts.groupBy("peca_id").agg(*sums, last_day.alias("last_movement"))
+    """The sums of each spare that still has a movement, with the last day on which it has one."""
+    last_day = F.max(F.when(F.col("movements") > 0, F.col("data")))
+    totals = parts.groupBy("peca_id").agg(last_day.alias("data"), *_sums())
     return totals.where(F.col("movements") > 0)
 
 
-def _with_last_days_redone(totals: DataFrame, spares: DataFrame, copies: DataFrame) -> DataFrame:
-    ever_named = balanced_join(copies.select("peca_id", "mov_id"), spares, ["peca_id"], "semi")
-    current = MOVEMENTS.clean(copies.join(ever_named, "mov_id", "semi"))
-    last_days = current.groupBy("peca_id").agg(F.struct(F.max("data").alias("day")).alias("redone"))
-    redone = F.col("redone")
-    return (
-        totals.join(last_days.join(spares, "peca_id", "semi"), "peca_id", "left")
-        .withColumn("last_movement", F.nvl2(redone, redone["day"], F.col("last_movement")))
-        .drop("redone")
-    )
+def _with_last_days(totals: DataFrame, redone: DataFrame) -> DataFrame:
+    # In a struct, so that a last day that has become null also replaces the old one.
+    last_days = redone.select("peca_id", F.struct("data").alias("redone"))
+    last_day = F.coalesce("redone", F.struct("data"))["data"]
+    return totals.join(last_days, "peca_id", "left").withColumn("data", last_day).drop("redone")
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _SUMS]

@@ -16,16 +16,19 @@ from pitlake.entities import ENTITIES, ORDENS
 
 ODD_TEXT = [
     *(None, "", "   ", " padded ", "tab\t", "\N{NO-BREAK SPACE}x", "a,b", 'say "hi"', '"', '""'),
-    *("back\\slash\\", '\\"', "#first", "null", "\N{WRENCH}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}"),
+    *("back\\slash\\", '\\"', "#first", "null"),
+    *("\N{WRENCH}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}"),
     *("two\nlines", "d'oeste-MIRIM  do sul"),
 ]
 ODD_NUMBERS = [
-    *(None, "", "0", "-0.0", "-250.00", "1.005", "0.005", "-0.005", "2.675", ".5", "5.", "+7", "1.25E+02"),
-    *("\t12 ", "12,50", "R$ 9.00", "NaN", "Infinity", "1e999", "12d", "0x10", "1_0", "2000000451873"),
+    *(None, "", "0", "-0.0", "-250.00", "1.005", "0.005", "-0.005", "2.675"),
+    *(".5", "5.", "+7", "1.25E+02", "\t12 "),
+    *("12,50", "R$ 9.00", "NaN", "Infinity", "1e999", "12d", "0x10", "1_0", "2000000451873"),
 ]
 ODD_DATES = [
     *(None, "", "2024", "2024-3", "2024-3-7", " 2024-03-07\t", "2024-03-07T10:00", "2024-03-07 x"),
-    *("2024-02-30", "07/03/2024", "20240307", "20240-01-01", "+2024-01-01", "0000-01-01", "2024-03-07x"),
+    *("2024-02-30", "07/03/2024", "20240307"),
+    *("20240-01-01", "+2024-01-01", "0000-01-01", "2024-03-07x"),
 ]
 STATUSES = [
     *["Concluído"] * 12,
@@ -50,7 +53,8 @@ class Shop:
         return self.pick(f"{prefix}{0 if hot else self.random.randrange(count)}")
 
     def day(self) -> date:
-        return date(2024, 1, 1) + timedelta(self.random.choice([0, 60, 330, 500, 610]) + self.steps(40))
+        season = self.random.choice([0, 60, 330, 500, 610])
+        return date(2024, 1, 1) + timedelta(season + self.steps(40))
 
     def steps(self, below: int) -> int:
         return self.random.randrange(below)
@@ -111,7 +115,10 @@ class Shop:
     def messages(self, count: int) -> list[list]:
         """Sent on a twelve-hour grid, so that ties and silences of exactly three days occur."""
         start = datetime(2026, 1, 20)
-        sent = [[n, start + timedelta(hours=12 * self.steps(50)), *self.ordens(120)] for n in range(count)]
+        sent = [
+            [number, start + timedelta(hours=12 * self.steps(50)), *self.ordens(120)]
+            for number in range(count)
+        ]
         return sent + self.random.choices(sent, k=count // 5) + [sent[0]] * (count // 2)
 
     def files(self, count: int) -> list[list]:
@@ -120,13 +127,16 @@ class Shop:
             entity = self.random.choice([*ENTITIES, ORDENS, ORDENS, ORDENS])
             draw = (lambda: self.ordens(60)) if entity is ORDENS else getattr(self, entity.name)
             lines = [self._line(draw(), entity.header) for _ in range(self.steps(25))]
-            wrong = [entity.header.replace(",", ";"), entity.header + ",obs", entity.header.upper(), ""]
+            header = entity.header
+            wrong = [header.replace(",", ";"), header + ",obs", header.upper(), ""]
             text = self.pick("\n", odd=["\r\n"]).join([self.pick(entity.header, odd=wrong), *lines])
-            text = self.pick("", odd=["\N{BYTE ORDER MARK}"]) + text + self.random.choice(["", "\n"])
+            text = self.pick("", odd=["\N{BYTE ORDER MARK}"]) + text
+            text += self.random.choice(["", "\n"])
             folder = self.pick(f"{entity.name}/", odd=["other/", "ordens"])
             for copy in range(self.random.choice([1, 1, 1, 3])):
                 landed = datetime(2025, 1, 1 + self.steps(2))
-                files.append([f"{folder}{number}-{copy}.csv", landed, self.pick(text, odd=[None, ""])])
+                content = self.pick(text, odd=[None, ""])
+                files.append([f"{folder}{number}-{copy}.csv", landed, content])
         return files
 
     def _line(self, values: list, header: str) -> str:
@@ -150,8 +160,10 @@ def write_tables(folder: Path, **tables: list) -> str:
     """Write all six tables; those not given are empty."""
     columns = {entity.name: [(name, pa.string()) for name in entity.columns] for entity in ENTITIES}
     moment = pa.timestamp("us")
-    columns["ordens_envios"] = [("envio_id", pa.int64()), ("enviado_em", moment), *columns["ordens"]]
-    columns["arquivos"] = [("caminho", pa.string()), ("recebido_em", moment), ("conteudo", pa.string())]
+    version = [("envio_id", pa.int64()), ("enviado_em", moment)]
+    columns["ordens_envios"] = [*version, *columns["ordens"]]
+    text = pa.string()
+    columns["arquivos"] = [("caminho", text), ("recebido_em", moment), ("conteudo", text)]
     folder.mkdir(parents=True, exist_ok=True)
     for name, fields in columns.items():
         schema = pa.schema(fields)

@@ -59,7 +59,9 @@ def test_orders_get_total_duration_and_month(spark):
 
 def test_only_the_exact_word_makes_a_movement_an_issue(spark):
     kinds = [" Saída ", "SAÍDA", unicodedata.normalize("NFD", "Saída"), "Ajuste", None]
-    rows = [movement(str(n), tipo=kind, quantidade="2.9", data="ontem") for n, kind in enumerate(kinds)]
+    rows = [
+        movement(str(n), tipo=kind, quantidade="2.9", data="ontem") for n, kind in enumerate(kinds)
+    ]
     kept = clean(spark, MOVEMENTS, [*rows, movement("half", quantidade="0.5")])
     assert in_any_order(kept.select("mov_id", "quantidade_signed", "ano")) == [
         (str(n), signed, None) for n, signed in enumerate([-2, 2, 2, 2, 2])
@@ -84,7 +86,8 @@ def test_the_least_copy_wins_by_code_point_with_nulls_first(spark, step):
 def test_a_bad_copy_can_evict_a_good_one_and_is_reported(spark):
     rows = raw(spark, ORDENS, [order("1"), order("1"), order("1", valor_servico="-1")])
     assert ORDERS.clean(rows).isEmpty()
-    assert tuples(rejects.key_conflicts(rows, ORDERS)) == [("ordens", "1", 3, 2, "valor_servico", True)]
+    conflicts = rejects.key_conflicts(rows, ORDERS)
+    assert tuples(conflicts) == [("ordens", "1", 3, 2, "valor_servico", True)]
 
 
 @pytest.mark.parametrize("cleaner", CLEANERS, ids=lambda cleaner: cleaner.entity.name)
@@ -93,4 +96,5 @@ def test_quarantined_and_kept_rows_make_up_the_raw_table(spark, cleaner):
     rows = raw(spark, entity, awkward_tables(seed=2)[entity.name])
     kept = cleaner.deduplicate(rows).join(cleaner.clean(rows), entity.key, "semi")
     quarantined = rejects.rejected_rows(rows, cleaner).drop("reason")
-    assert in_any_order(tuples(kept) + tuples(quarantined)) == in_any_order(cleaner.blanks_as_null(rows))
+    accounted_for = tuples(kept) + tuples(quarantined)
+    assert in_any_order(accounted_for) == in_any_order(cleaner.blanks_as_null(rows))

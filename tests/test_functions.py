@@ -60,7 +60,9 @@ def test_parsers_read_what_the_exports_mean_and_nothing_else(spark, parse, reada
 def test_row_amounts_round_like_exact_fractions(spark):
     draw = random.Random(1)
     pairs = [("1.005", "0"), ("2.675", "0"), ("0.001", "-0.006"), ("8", "8.0004"), ("1.6", "1.61")]
-    pairs += [(f"{draw.randrange(1, 4000) / 200}", f"{draw.randrange(9000) / 200}") for _ in range(3000)]
+    pairs += [
+        (f"{draw.randrange(1, 4000) / 200}", f"{draw.randrange(9000) / 200}") for _ in range(3000)
+    ]
     rows = spark.createDataFrame([tuple(map(float, pair)) for pair in pairs], "a double, b double")
     margin = F.when(rows.b >= rows.a, money.margin_percent(rows.a, rows.b))
     exact = [tuple(map(Fraction, pair)) for pair in pairs]
@@ -73,12 +75,18 @@ def test_row_amounts_round_like_exact_fractions(spark):
 def test_totals_and_means_are_exact_in_any_partitioning(spark, partitions):
     draw = random.Random(2)
     groups = [[100, 101], [-100, -101]]
-    groups += [[draw.randrange(-(10**4), 10**9) for _ in range(draw.choice([2, 4, 9]))] for _ in range(500)]
+    sizes = (draw.choice([2, 4, 9]) for _ in range(500))
+    groups += [[draw.randrange(-(10**4), 10**9) for _ in range(size)] for size in sizes]
     amounts = [(key, n / 100, n / 1000) for key, group in enumerate(groups) for n in group]
     rows = spark.createDataFrame(amounts, "key int, rounded double, fine double")
     figures = [money.total("rounded"), money.mean("rounded"), money.rounded_total(rows.fine)]
     assert sorted(tuples(rows.repartition(partitions).groupBy("key").agg(*figures))) == [
-        (key, sum(g) / 100, half_away(Fraction(sum(g), 100 * len(g))), half_away(Fraction(sum(g), 1000)))
+        (
+            key,
+            sum(g) / 100,
+            half_away(Fraction(sum(g), 100 * len(g))),
+            half_away(Fraction(sum(g), 1000)),
+        )
         for key, g in enumerate(groups)
     ]
 
@@ -103,11 +111,16 @@ def test_fields_come_back_from_any_well_quoted_line(spark, records):
 
 def test_lines_end_in_lf_or_crlf_after_one_byte_order_mark(spark):
     mark = "\N{BYTE ORDER MARK}"
-    files = {f"{mark}h\r\na\nb": ["h", "a", "b"], f"{mark}{mark}h": [f"{mark}h"], "h\rx\n": ["h\rx", ""]}
+    files = {
+        f"{mark}h\r\na\nb": ["h", "a", "b"],
+        f"{mark}{mark}h": [f"{mark}h"],
+        "h\rx\n": ["h\rx", ""],
+    }
     assert applied(spark, csv_text.lines, files) == files
     assert applied(spark, csv_text.first_line, files) == {k: lines[0] for k, lines in files.items()}
 
 
 def test_folding_ignores_case_accents_and_punctuation(spark):
-    expected = {" São  d'Água ": "SAO D AGUA", "Sa\N{COMBINING TILDE}o": "SAO", " - ": None, None: None}
+    expected = {" São  d'Água ": "SAO D AGUA", "Sa\N{COMBINING TILDE}o": "SAO"}
+    expected |= {" - ": None, None: None}
     assert applied(spark, folded, expected) == expected

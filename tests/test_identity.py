@@ -50,7 +50,8 @@ def test_details_link_through_chains_but_placeholders_do_not(spark):
 
 def test_the_groups_of_the_sample_equal_brute_force(spark, processed):
     folder = processed("sf0.01")
-    expected = [(key, min(group), len(group)) for group in brute_force_groups(folder) for key in group]
+    groups = brute_force_groups(folder)
+    expected = [(key, min(group), len(group)) for group in groups for key in group]
     assert in_any_order(identity_groups(cleaned.customers(spark, folder))) == in_any_order(expected)
 
 
@@ -69,7 +70,8 @@ def test_one_slip_in_the_name_and_one_shared_trait_make_a_match(at_scale):
     ]
     customers = clean(at_scale, CUSTOMERS, rows)
     matches = find_lookalikes(customers, as_strangers(customers))
-    assert in_any_order(matches.select("cliente_id", "matched_id", "name_distance", "evidence")) == [
+    found = matches.select("cliente_id", "matched_id", "name_distance", "evidence")
+    assert in_any_order(found) == [
         ("accents", "a", 0, "city"),
         ("dropped", "a", 1, "plate"),
         ("swapped", "a", 2, "vehicle"),

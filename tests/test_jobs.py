@@ -37,7 +37,8 @@ def files(folder: Path) -> dict[Path, bytes]:
 
 def test_a_refresh_after_a_stop_leaves_nothing_stale(spark, tmp_path):
     refresh_lake(spark, *land(spark, tmp_path, order("old", servico="Stale")))
-    layers = land(spark, tmp_path, order("1"), order("1"), order("2"), order("3", valor_servico="0"))
+    orders = [order("1"), order("1"), order("2"), order("3", valor_servico="0")]
+    layers = land(spark, tmp_path, *orders)
     raw_files = files(tmp_path / "raw")
 
     def stop(layer, rows):
@@ -56,7 +57,11 @@ def test_a_refresh_after_a_stop_leaves_nothing_stale(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "header",
-    [ORDENS.header.replace("mecanico,servico", "servico,mecanico"), f"{ORDENS.header},obs", "ordem_id"],
+    [
+        ORDENS.header.replace("mecanico,servico", "servico,mecanico"),
+        f"{ORDENS.header},obs",
+        "ordem_id",
+    ],
 )
 def test_a_wrong_header_is_refused_and_the_last_output_kept(spark, tmp_path, header):
     raw, processed, _ = land(spark, tmp_path, order("1"), order("1"), order(None))
@@ -137,7 +142,8 @@ def test_a_correction_rewrites_only_the_months_it_leaves_and_enters(spark, tmp_p
 
 def test_replayed_older_and_invalid_messages_change_nothing(spark, book):
     send(spark, book, MOVE)
-    older, lower_id, invalid = message(8, 9, "jan"), message(6, 10, "jan"), message(9, 11, "jan", cliente_id="")
+    older, lower_id = message(8, 9, "jan"), message(6, 10, "jan")
+    invalid = message(9, 11, "jan", cliente_id="")
     assert send(spark, book, MOVE, invalid) == send(spark, book, older, lower_id) == []
     assert state(book) == MOVED
 
@@ -159,4 +165,6 @@ def test_a_merge_that_stops_while_replacing_months_is_completed(spark, tmp_path,
 
     reopened = RevenueBook(spark, str(tmp_path))
     send(spark, reopened, message(1, 0, "new"))
-    assert state(reopened) == ([("jan", 1, None), ("mar", 3, None), ("new", 1, 1)], [(1, 200.0), (3, 100.0)])
+    orders, revenue = state(reopened)
+    assert orders == [("jan", 1, None), ("mar", 3, None), ("new", 1, 1)]
+    assert revenue == [(1, 200.0), (3, 100.0)]

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from pitlake.functions.status import is_open
 from pitlake.plans.cleaning import cleaned
 from pitlake.plans.cleaning.cleaners import MOVEMENTS, ORDERS
 from pitlake.plans.models import forecasts, intake, lifetime_value, queries, retention
@@ -38,7 +39,8 @@ def test_the_revenue_forecast_beats_last_years_mean(spark, processed, scale, all
     orders = concluded_orders(processed(scale))
     last_year = orders[orders.data_entrada.between(date(2024, 7, 1), date(2025, 6, 30))]
     days = queries.revenue_forecast(spark, processed(scale)).toPandas()
-    actual = orders.groupby("data_entrada").valor_total.sum().reindex(days.data_entrada, fill_value=0)
+    daily = orders.groupby("data_entrada").valor_total.sum()
+    actual = daily.reindex(days.data_entrada, fill_value=0)
     assert sorted(days.data_entrada) == list(pd.date_range(MID_YEAR, YEAR_END).date)
     assert days.receita_total.tolist() == pytest.approx(actual.tolist())
     baseline = error(last_year.valor_total.sum() / 365, days.receita_total)
@@ -46,7 +48,8 @@ def test_the_revenue_forecast_beats_last_years_mean(spark, processed, scale, all
 
 
 def test_the_demand_forecast_beats_the_previous_quarter(spark, sample):
-    issues = pd.read_parquet(f"{sample}/estoque").dropna(subset="data").query("quantidade_signed < 0")
+    dated = pd.read_parquet(f"{sample}/estoque").dropna(subset="data")
+    issues = dated.query("quantidade_signed < 0")
     spares = queries.spares_demand_forecast(spark, sample).toPandas().set_index("peca_id")
     assert set(spares.index) == set(issues[issues.data < LAST_QUARTER].peca_id)
     for column, months in {"previous_units": [7, 8, 9], "actual_units": [10, 11, 12]}.items():
@@ -61,7 +64,8 @@ def test_a_new_busy_spare_is_not_diluted_by_the_years_before_it(spark):
     def issue(spare: str, day: str, copy: int) -> tuple:
         return movement(f"{spare}{day}{copy}", peca_id=spare, tipo="Saída", data=day)
 
-    rows = [issue("old", f"{2023 + n // 4}-{1 + 3 * (n % 4)}", k) for n in range(11) for k in range(20)]
+    quarters = [f"{2023 + n // 4}-{1 + 3 * (n % 4)}" for n in range(11)]
+    rows = [issue("old", quarter, k) for quarter in quarters for k in range(20)]
     rows += [issue("new", "2025-8", k) for k in range(20)]
     demand = forecasts.forecast_demand(clean(spark, MOVEMENTS, rows), LAST_QUARTER)
     assert demand.where("peca_id = 'new'").first().forecast_units > 10
@@ -82,7 +86,8 @@ def test_returning_customers_are_ranked_and_calibrated(spark, sample):
     orders = concluded_orders(sample)
     scored = queries.customer_return_model(spark, sample).toPandas()
     back = orders[orders.data_entrada.between(MID_YEAR, YEAR_END)].cliente_id
-    assert sorted(scored.cliente_id) == sorted(set(orders[orders.data_entrada < MID_YEAR].cliente_id))
+    earlier = set(orders[orders.data_entrada < MID_YEAR].cliente_id)
+    assert sorted(scored.cliente_id) == sorted(earlier)
     assert scored.returned.equals(scored.cliente_id.isin(back))
     assert area_under_roc(scored.probability, scored.returned) >= 0.82
     assert scored.probability.mean() == pytest.approx(scored.returned.mean(), abs=0.08)
@@ -92,7 +97,8 @@ def test_promised_days_beat_the_median(spark, sample):
     orders = concluded_orders(sample)
     scored = queries.turnaround_model(spark, sample).toPandas()
     assert sorted(scored.ordem_id) == sorted(orders[orders.data_entrada >= YEAR_START].ordem_id)
-    baseline = error(orders[orders.data_saida < YEAR_START].dias_servico.median(), scored.dias_servico)
+    median = orders[orders.data_saida < YEAR_START].dias_servico.median()
+    baseline = error(median, scored.dias_servico)
     assert error(scored.predicted_days, scored.dias_servico) <= 0.75 * baseline
 
 
@@ -103,10 +109,31 @@ def test_cancellations_are_ranked_and_calibrated(spark, sample):
     assert scored.probability.mean() == pytest.approx(scored.cancelled.mean(), abs=0.03)
 
 
+def test_open_orders_get_an_outlook_that_comes_true(spark, sample):
+    orders, recent = cleaned.orders(spark, sample), F.col("data_entrada") >= YEAR_START
+    reopened = orders.withColumns(
+        {
+            "status": F.when(recent, "Em andamento").otherwise(F.col("status")),
+            "dias_servico": F.when(recent, 0).otherwise(F.col("dias_servico")),
+        }
+    )
+    outlook = intake.outlook_for_open_orders(reopened, cleaned.customers(spark, sample)).toPandas()
+    assert len(outlook) == reopened.where(is_open()).count()
+
+    truth = outlook.merge(pd.read_parquet(f"{sample}/ordens"), on="ordem_id")
+    settled = truth[truth.status.isin(["Concluído", "Cancelado"])]
+    assert area_under_roc(settled.cancellation_probability, settled.status == "Cancelado") >= 0.66
+    done = truth[truth.status == "Concluído"]
+    baseline = error(done.dias_servico.median(), done.dias_servico)
+    assert error(done.predicted_days, done.dias_servico) <= 0.75 * baseline
+
+
 def test_recommendations_hit_more_often_than_the_best_sellers(spark, sample):
     orders = concluded_orders(sample).dropna(subset="servico")
     past = orders.data_entrada < YEAR_START
-    owned, later = (set(zip(part.cliente_id, part.servico)) for part in (orders[past], orders[~past]))
+    owned, later = (
+        set(zip(part.cliente_id, part.servico)) for part in (orders[past], orders[~past])
+    )
     buyers = orders[past].groupby("servico").cliente_id.nunique()
     popular = sorted(buyers.index, key=lambda service: (-buyers[service], service))
     baseline = {
@@ -114,7 +141,8 @@ def test_recommendations_hit_more_often_than_the_best_sellers(spark, sample):
         for buyer in set(orders[past].cliente_id)
         for offer in [(buyer, service) for service in popular if (buyer, service) not in owned][:3]
     }
-    offers = {(row.cliente_id, row.servico) for row in queries.service_recommendations(spark, sample).collect()}
+    recommended = queries.service_recommendations(spark, sample).collect()
+    offers = {(row.cliente_id, row.servico) for row in recommended}
     assert len(offers) == len(baseline) and not offers & owned
     assert len(offers & later) >= 1.08 * len(baseline & later)
 
@@ -180,5 +208,6 @@ def test_adjusted_days_equal_a_dense_fit_of_the_sample(spark, sample):
     design = np.hstack([mechanics, pd.get_dummies(orders.servico, dtype=float)])
     penalty = np.diag(10.0 * (np.arange(design.shape[1]) < mechanics.shape[1]))
     fit = np.linalg.solve(design.T @ design + penalty, design.T @ orders.dias_servico)
-    rated = {row.mecanico: row.adjusted_days for row in mechanic_adjusted_days(spark, sample).collect()}
+    ratings = mechanic_adjusted_days(spark, sample).collect()
+    rated = {row.mecanico: row.adjusted_days for row in ratings}
     assert rated == pytest.approx(dict(zip(mechanics, orders.dias_servico.mean() + fit)), rel=1e-9)

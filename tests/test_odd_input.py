@@ -30,7 +30,9 @@ def folders(tmp_path_factory) -> dict[str, str]:
         "unseen": {"ordens": [future], "estoque": [movement("1", tipo="Saída", data="2025-11-01")]},
         "empty": {},
     }
-    return {name: write_tables(tmp_path_factory.mktemp(name), **rows) for name, rows in tables.items()}
+    return {
+        name: write_tables(tmp_path_factory.mktemp(name), **rows) for name, rows in tables.items()
+    }
 
 
 @pytest.mark.parametrize("name", sorted(all_queries().keys() - WITH_SQL))

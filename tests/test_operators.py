@@ -40,7 +40,8 @@ def rows(at_scale):
 
 
 def test_only_hot_keys_are_salted_and_evenly(rows):
-    salted, partners = salt_hot_keys(rows, rows.select("key").distinct(), ["key"], rows_per_salt=150)
+    keys = rows.select("key").distinct()
+    salted, partners = salt_hot_keys(rows, keys, ["key"], rows_per_salt=150)
     shares = Counter(tuples(salted.select("key", SALT)))
     assert max(shares.values()) < 200
     assert {key for key, salt in shares if salt} == {"hot"}
@@ -55,23 +56,28 @@ def test_exact_copies_of_one_row_are_spread_too(at_scale):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_balanced_join_equals_the_plain_join(at_scale, rows, how):
-    partners = at_scale.createDataFrame([("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, n int")
+    numbered = [("hot", 1), ("hot", 2), ("a", 3), (None, 4)]
+    partners = at_scale.createDataFrame(numbered, "key string, n int")
     balanced = balanced_join(rows, partners, ["key"], how, rows_per_salt=20)
     assert in_any_order(balanced) == in_any_order(rows.join(partners, "key", how))
 
 
 @pytest.mark.parametrize("direction", ["backward", "forward"])
 def test_asof_join_finds_the_nearest_event(at_scale, rows, direction):
-    events = [(key, at, None if at == 12 else f"{key}{at}") for key in ("hot", "a") for at in (5, 12, 20)]
+    events = [
+        (key, at, None if at == 12 else f"{key}{at}") for key in ("hot", "a") for at in (5, 12, 20)
+    ]
     sign = 1 if direction == "forward" else -1
 
     def nearest(key: str, value: int) -> tuple:
-        reachable = [event[1:] for event in events if event[0] == key and sign * (event[1] - value) >= 0]
+        own = [event[1:] for event in events if event[0] == key]
+        reachable = [event for event in own if sign * (event[0] - value) >= 0]
         return min(reachable, key=lambda event: abs(event[0] - value), default=(None, None))
 
     marks = at_scale.createDataFrame(events, "key string, at int, label string")
     joined = asof_join(rows.dropna(), marks, ["key"], "value", "at", direction, rows_per_salt=20)
-    assert in_any_order(joined) == in_any_order([row + nearest(row[0], row[2]) for row in ROWS if row[0]])
+    expected = [row + nearest(row[0], row[2]) for row in ROWS if row[0]]
+    assert in_any_order(joined) == in_any_order(expected)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -101,8 +107,10 @@ def test_quantiles_are_the_values_at_their_places(rows):
     expected = []
     for key in {row[0] for row in ROWS}:
         values = sorted(row[2] for row in ROWS if row[0] == key)
-        expected.append((key, *(values[math.ceil(f * len(values)) - 1] for f in fractions.values())))
-    assert in_any_order(exact_quantiles(rows, ["key"], "value", fractions)) == in_any_order(expected)
+        places = (math.ceil(fraction * len(values)) for fraction in fractions.values())
+        expected.append((key, *(values[place - 1] for place in places)))
+    quantiles = exact_quantiles(rows, ["key"], "value", fractions)
+    assert in_any_order(quantiles) == in_any_order(expected)
 
 
 def test_ties_share_a_rank(rows):
@@ -124,7 +132,8 @@ def test_linked_groups_follow_long_chains_and_crowded_links(at_scale):
 
 def test_ridge_effects_equal_dense_least_squares(spark):
     draw = random.Random(5)
-    seen = [(subject, draw.randrange(subject // 3, 4)) for subject in range(8) for _ in range(3 + 9 * subject)]
+    subjects = [subject for subject in range(8) for _ in range(3 + 9 * subject)]
+    seen = [(subject, draw.randrange(subject // 3, 4)) for subject in subjects]
     seen += [(8, 4)]
     outcomes = [draw.randrange(5) + subject + 2 * stratum for subject, stratum in seen]
     design = np.array([np.eye(14)[subject] + np.eye(14)[9 + stratum] for subject, stratum in seen])

@@ -33,7 +33,7 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, flags=re.MULTILINE)
 
 
-def test_cleaning_shuffles_once_after_combining_and_parses_each_value_once(spark, data_dir, plan_of):
+def test_cleaning_combines_then_shuffles_once_and_parses_each_value_once(spark, data_dir, plan_of):
     plan = plan_of(clean_ordens(spark, str(data_dir / "sf0.001")))
     assert operators(plan).count("Exchange") == 1
     assert "partial_min" in plan

@@ -32,7 +32,7 @@ def test_active_customers_are_within_five_percent(spark, sample):
 
 def test_every_pair_of_quarters_is_within_five_percent(spark, sample):
     orders = concluded_orders(sample)
-    quarter = orders.data_entrada.map(lambda day: date(day.year, day.month - (day.month - 1) % 3, 1))
+    quarter = orders.data_entrada.map(lambda day: date(day.year, (day.month - 1) // 3 * 3 + 1, 1))
     seen = orders.groupby(quarter).cliente_id.agg(set)
     estimates = sorted(tuples(queries.approx_returning_customers(spark, sample)))
     assert [row[:2] for row in estimates] == list(combinations(seen.index, 2))
@@ -45,13 +45,14 @@ def test_quantiles_are_values_of_about_the_right_rank(spark, sample):
     groups = concluded_orders(sample).fillna({"servico": "none"}).groupby(["servico", "ano"])
     estimates = tuples(queries.approx_ticket_quantiles(spark, sample))
     assert len(estimates) == groups.ngroups
-    wanted = [("valor_total", 0.5), ("valor_total", 0.9), ("valor_total", 0.99), ("dias_servico", 0.9)]
+    wanted = [*(("valor_total", level) for level in (0.5, 0.9, 0.99)), ("dias_servico", 0.9)]
     for service, year, count, *quantiles in estimates:
         group = groups.get_group(("none" if service is None else service, year))
         assert count == len(group)
         for (column, level), value in zip(wanted, quantiles):
             assert value in group[column].to_numpy()
-            assert (group[column] < value).mean() - 0.005 <= level <= (group[column] <= value).mean() + 0.005
+            below, up_to = (group[column] < value).mean(), (group[column] <= value).mean()
+            assert below - 0.005 <= level <= up_to + 0.005
 
 
 def test_frequent_spares_are_all_found(spark, sample):

@@ -36,7 +36,8 @@ def test_raw_values_survive_landing(spark, tmp_path_factory, alphabet, data):
 def test_a_large_raw_file_is_read_by_many_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    write_raw(raw(session, PECAS, [spare(str(n)) for n in range(500)]).coalesce(1), str(tmp_path), PECAS)
+    spares = raw(session, PECAS, [spare(str(n)) for n in range(500)])
+    write_raw(spares.coalesce(1), str(tmp_path), PECAS)
     rows = read_raw(session, str(tmp_path), PECAS)
     assert not (tmp_path / "pecas" / MULTILINE_MARKER).exists()
     assert rows.rdd.getNumPartitions() > 4
@@ -51,7 +52,8 @@ def test_a_report_is_one_ordered_file_that_keeps_its_values(at_scale, tmp_path):
 
     (file,) = tmp_path.glob("*.csv")
     text = file.read_text(encoding="utf-8")
-    assert text.startswith("n,label,amount\n") and ",33971225.51\n" in text and ",10000000\n" in text
+    assert text.startswith("n,label,amount\n")
+    assert ",33971225.51\n" in text and ",10000000\n" in text
     assert tuples(read_numbered_report(at_scale, str(tmp_path), report.schema)) == [
         (*row, line_no) for line_no, row in enumerate(reversed(rows), start=1)
     ]
@@ -66,7 +68,9 @@ def test_delivered_files_are_read_from_a_folder(spark, tmp_path):
     assert tuples(rows) == [("ordens/good.csv", "1", 'C,"1"', "Zé", *[None] * 8, True)]
 
 
-@pytest.mark.parametrize("other", ["{}/lake", "{}/lake/", "file:{}/x/../lake", "{}/lake/ordens", "{}"])
+@pytest.mark.parametrize(
+    "other", ["{}/lake", "{}/lake/", "file:{}/x/../lake", "{}/lake/ordens", "{}"]
+)
 def test_overlapping_locations_are_refused_however_they_are_spelt(spark, tmp_path: Path, other):
     require_separate(spark, raw=f"{tmp_path}/lake", processed=f"{tmp_path}/lake2")
     with pytest.raises(ValueError, match="overlap"):

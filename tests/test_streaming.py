@@ -62,6 +62,13 @@ def test_a_correction_moves_an_order_between_mechanics(spark, follow):
     assert deliver(message(2, 4, "2", status="Cancelado")) == expected
 
 
+def test_a_corrected_typo_leaves_no_trace_in_the_totals(spark, follow):
+    exported = clean(spark, ORDERS, [order("1"), order("2", valor_servico="1e25")])
+    deliver = follow(LiveKpis, MESSAGE_SCHEMA, exported)
+    _, total = deliver(message(1, 0, "2", valor_servico="1.25"))
+    assert total == ("total", None, 2, 2, 100.0, 101.25, 50.63)
+
+
 def test_revenue_leaves_a_state_when_the_customer_is_corrected(spark, follow):
     deliver = follow(LiveRevenueByState, MESSAGE_SCHEMA, clean(spark, CUSTOMERS, [customer("C1")]))
     assert deliver(message(1, 0, "1")) == [(date(2024, 1, 10), "QA", 1, 100.0)]
@@ -102,21 +109,23 @@ def test_a_lesser_copy_in_a_later_file_replaces_or_removes_an_order(follow):
     assert [(row[0], *row[-2:]) for row in deliver(lesser)] == [("1", 2023, 6)]
 
 
-def test_the_batch_log_stays_right_and_small_across_compactions(spark, tmp_path):
+def test_the_batch_log_merges_batches_and_leaves_the_initial_rows_alone(spark, tmp_path):
     schema = "key string, version int"
-    log = BatchLog(spark, str(tmp_path), "key", partial(greatest_per_key, keys=["key"]), cycle=2)
+    log = BatchLog(spark, str(tmp_path), "key", partial(greatest_per_key, keys=["key"]), fan_in=2)
     log.initialize(spark.createDataFrame([("a", -1), ("seed", -1)], schema))
     for batch_id in [0, 1, 1, 2, 2, 3, 3, 4]:
         added = log.append(spark.createDataFrame([("a", batch_id)], schema), batch_id)
         changes = replacements(log, added, batch_id)
         assert in_any_order(changes) == [("a", batch_id - 1, -1), ("a", batch_id, 1)]
-    assert in_any_order(log.through(4)) == [("a", 3), ("a", 4), ("seed", -1)]
-    assert len(list(tmp_path.iterdir())) == 4
+    assert in_any_order(log.through(4)) == [("a", -1), ("a", 3), ("a", 4), ("seed", -1)]
+    folders = sorted(path.name for path in tmp_path.iterdir())
+    assert folders == ["initial", "tier0-0", "tier0-1", "tier1-0", "tier2-0"]
 
 
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
     batches = []
     stream = replay(spark.range(100, numPartitions=2), batches=3)
-    start_batches(stream, lambda rows, _: batches.append(rows.collect()), str(tmp_path)).awaitTermination()
+    query = start_batches(stream, lambda rows, _: batches.append(rows.collect()), str(tmp_path))
+    query.awaitTermination()
     assert len(batches) == 3
     assert sorted(row.id for batch in batches for row in batch) == list(range(100))
