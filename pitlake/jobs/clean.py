@@ -12,8 +12,9 @@ from pitlake.entities import Entity
 from pitlake.parallel import side_by_side
 from pitlake.plans.cleaning.cleaners import CLEANERS, Cleaner
 from pitlake.plans.quality.rejects import rejected_rows
+from pitlake.sources.counting import write_counted
 from pitlake.sources.locations import child, require_separate
-from pitlake.sources.parquet import store_counting
+from pitlake.sources.parquet import overwrite
 from pitlake.sources.processed import write_processed
 from pitlake.sources.raw import read_raw
 
@@ -55,7 +56,7 @@ def quarantine(
     """Keep the raw rows that cleaning discards, with the reason, in a Parquet folder per entity."""
 
     def set_aside(cleaner: Cleaner) -> int:
-        entity = cleaner.entity
-        return store_counting(rejected_rows(read(entity), cleaner), child(target, entity.name))
+        rejects = rejected_rows(read(cleaner.entity), cleaner)
+        return write_counted(rejects, child(target, cleaner.entity.name), overwrite)
 
     return side_by_side(spark, set_aside, _BY_NAME)

@@ -6,9 +6,10 @@ from pyspark.sql import SparkSession
 
 from pitlake.entities import ENTITIES, Entity
 from pitlake.parallel import side_by_side
+from pitlake.sources.counting import write_counted
 from pitlake.sources.deliveries import delivered_rows, read_deliveries, set_aside
 from pitlake.sources.locations import child, require_separate
-from pitlake.sources.parquet import store_counting
+from pitlake.sources.parquet import overwrite
 from pitlake.sources.raw import write_raw
 from pitlake.sources.tables import read_entity, require_columns
 
@@ -40,4 +41,4 @@ def land_deliveries(spark: SparkSession, deliveries: str, raw: str) -> dict[str,
         return write_raw(delivered_rows(files, entity), raw, entity)
 
     landed = side_by_side(spark, land, _BY_NAME)
-    return landed | {SET_ASIDE: store_counting(set_aside(files), child(raw, SET_ASIDE))}
+    return landed | {SET_ASIDE: write_counted(set_aside(files), child(raw, SET_ASIDE), overwrite)}

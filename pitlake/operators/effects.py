@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -9,8 +11,16 @@ from pitlake.operators.skew import balanced_join
 from pitlake.sources.workspace import materialize
 
 
+class _Sums(NamedTuple):
+    """The residual's squared size, the curvature along it, and the observations' squared size."""
+
+    norm: float
+    bend: float
+    scale: float
+
+
 def ridge_effects(
-    cells: DataFrame, penalty: float, tolerance: float = 1e-10, max_steps: int = 500
+    cells: DataFrame, penalty: float, tolerance: float = 1e-11, max_steps: int = 500
 ) -> DataFrame:
     """The ``effect`` of each ``subject``, allowing for a free level of each ``stratum``.
 
@@ -20,29 +30,17 @@ def ridge_effects(
 
     With the levels eliminated this is a sparse linear system in the effects. It is solved by
     Jacobi-preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989), which
-    needs one pass per step. All vectors are tables; only three sums per step leave the cluster.
+    needs one pass per step. All vectors are tables; only a few sums per step leave the cluster.
     """
-    residual, scaled, image = F.col("residual"), F.col("scaled"), F.col("image")
     state = _starting_state(cells, penalty)
-    first_norm = last_norm = step = None
+    last_norm = step = None
     for _ in range(max_steps):
-        state, norm, bend = _preconditioned(state, cells, penalty)
-        first_norm = first_norm or norm
-        if norm <= tolerance**2 * first_norm:
+        state, (norm, bend, scale) = _preconditioned(state, cells, penalty)
+        if norm <= tolerance**2 * scale:
             return state.select("subject", "effect")
         momentum = norm / last_norm if last_norm else 0.0
         step = norm / (bend - momentum * norm / step) if step else norm / bend
-        last_norm = norm
-        direction = scaled + momentum * F.col("direction")
-        direction_image = image + momentum * F.col("direction_image")
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + step * direction,
-                "residual": residual - step * direction_image,
-                "direction": direction,
-                "direction_image": direction_image,
-            }
-        )
+        state, last_norm = _advanced(state, momentum, step), norm
     raise RuntimeError(f"the effects did not converge in {max_steps} steps")
 
 
@@ -53,6 +51,7 @@ def _starting_state(cells: DataFrame, penalty: float) -> DataFrame:
         balanced_join(cells, means, ["stratum"])
         .groupBy("subject")
         .agg(
+            F.sum("total").alias("total"),
             (F.sum("count") + float(penalty)).alias("diagonal"),
             F.sum(F.col("total") - F.col("count") * F.col("mean")).alias("residual"),
         )
@@ -61,23 +60,25 @@ def _starting_state(cells: DataFrame, penalty: float) -> DataFrame:
     return materialize(subjects).withColumns(zeros)
 
 
-def _preconditioned(
-    state: DataFrame, cells: DataFrame, penalty: float
-) -> tuple[DataFrame, float, float]:
-    """Set the ``scaled`` residual and its ``image``; also its products with residual and image.
+def _preconditioned(state: DataFrame, cells: DataFrame, penalty: float) -> tuple[DataFrame, _Sums]:
+    """Set the ``scaled`` residual and its ``image``, taking the sums while they are stored.
 
     The effects add up to 0, so ``scaled`` is centred. That takes out a common shift of all effects,
     which only the penalty resists and which would be the slowest part to converge.
     """
     residual, scaled, image = F.col("residual"), F.col("scaled"), F.col("image")
+    measures = [
+        F.avg(scaled),
+        F.sum(residual * scaled),
+        F.sum(image * scaled) - penalty * F.avg(scaled) * F.sum(scaled),
+        F.sum(F.col("total") ** 2 / F.col("diagonal")),
+    ]
     seen = Observation()
-    centred_bend = F.sum(image * scaled) - penalty * F.avg(scaled) * F.sum(scaled)
-    sums = F.array(*map(F.zeroifnull, [F.sum(residual * scaled), centred_bend, F.avg(scaled)]))
     state = _with_image(state.withColumn("scaled", residual / F.col("diagonal")), cells)
-    state = materialize(state.observe(seen, sums.alias("sums")))
-    norm, bend, shift = seen.get["sums"]
+    state = materialize(state.observe(seen, F.array(*map(F.zeroifnull, measures)).alias("all")))
+    shift, *sums = seen.get["all"]
     centred = {"scaled": scaled - shift, "image": image - penalty * shift}
-    return state.withColumns(centred), norm, bend
+    return state.withColumns(centred), _Sums(*sums)
 
 
 def _with_image(state: DataFrame, cells: DataFrame) -> DataFrame:
@@ -95,3 +96,17 @@ def _with_image(state: DataFrame, cells: DataFrame) -> DataFrame:
     )
     image = F.col("diagonal") * F.col("scaled") - F.col("absorbed")
     return state.join(absorbed, "subject").withColumn("image", image).drop("absorbed")
+
+
+def _advanced(state: DataFrame, momentum: float, step: float) -> DataFrame:
+    """Move the effects along the scaled residual plus a part of the last direction."""
+    direction = F.col("scaled") + momentum * F.col("direction")
+    direction_image = F.col("image") + momentum * F.col("direction_image")
+    return state.withColumns(
+        {
+            "effect": F.col("effect") + step * direction,
+            "residual": F.col("residual") - step * direction_image,
+            "direction": direction,
+            "direction_image": direction_image,
+        }
+    )

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+_log = logging.getLogger(__name__)
 
-def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-    """The same rows, and a function that tells their number once they have been written."""
+
+def write_counted(rows: DataFrame, folder: str, write: Callable[[DataFrame, str], None]) -> int:
+    """Have ``write`` put the rows in the folder, then log and return their number."""
     seen = Observation()
-    return rows.observe(seen, F.count("*").alias("rows")), lambda: seen.get["rows"]
+    write(rows.observe(seen, F.count("*").alias("rows")), folder)
+    written = seen.get["rows"]
+    _log.info("wrote %d rows to %s", written, folder)
+    return written

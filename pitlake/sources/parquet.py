@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitlake.functions.months import month_number
-from pitlake.sources.counting import counted
 from pitlake.sources.locations import child
 
 
@@ -16,17 +15,14 @@ def read_stored(spark: SparkSession, schema: StructType, *folders: str) -> DataF
     return spark.read.schema(schema).parquet(*folders)
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace a table with these rows and return the stored table."""
+def overwrite(rows: DataFrame, folder: str) -> None:
     rows.write.parquet(folder, "overwrite")
-    return read_stored(rows.sparkSession, rows.schema, folder)
 
 
-def store_counting(rows: DataFrame, folder: str) -> int:
-    """Replace a table with these rows and return their number."""
-    rows, count = counted(rows)
-    rows.write.parquet(folder, "overwrite")
-    return count()
+def store(rows: DataFrame, folder: str) -> DataFrame:
+    """Replace a table with these rows and return the stored table."""
+    overwrite(rows, folder)
+    return read_stored(rows.sparkSession, rows.schema, folder)
 
 
 def clustered_by_month(rows: DataFrame) -> DataFrame:

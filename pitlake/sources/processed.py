@@ -5,14 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.entities import Entity
-from pitlake.sources.counting import counted
+from pitlake.sources.counting import write_counted
 from pitlake.sources.locations import child
-from pitlake.sources.parquet import (
-    clustered_by_month,
-    overwrite_by_month,
-    read_stored,
-    store_counting,
-)
+from pitlake.sources.parquet import clustered_by_month, overwrite, overwrite_by_month, read_stored
 
 
 def write_processed(rows: DataFrame, processed: str, entity: Entity, by_month: bool = False) -> int:
@@ -22,11 +17,9 @@ def write_processed(rows: DataFrame, processed: str, entity: Entity, by_month: b
     more shuffle here, and lets every later query about a period skip the other months' files.
     """
     folder = child(processed, entity.name)
-    if not (by_month and entity.has_months):
-        return store_counting(rows, folder)
-    rows, count = counted(clustered_by_month(rows))
-    overwrite_by_month(rows, folder)
-    return count()
+    if by_month and entity.has_months:
+        return write_counted(clustered_by_month(rows), folder, overwrite_by_month)
+    return write_counted(rows, folder, overwrite)
 
 
 def read_processed(spark: SparkSession, processed: str, entity: Entity) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.entities import Entity
+from pitlake.sources.counting import write_counted
 from pitlake.sources.locations import child, exists, write_note
 
 # Quotes are doubled, backslashes are ordinary, padding is data and an empty field is null.
@@ -26,16 +27,14 @@ MULTILINE_MARKER = "_MULTILINE"
 def write_raw(rows: DataFrame, raw: str, entity: Entity) -> int:
     """Replace the entity's folder with these rows, values unchanged; return their number."""
     folder = child(raw, entity.name)
-    written = Observation()
+    seen = Observation()
     text = F.concat_ws("", *entity.columns)
-    has_line_break = text.contains("\n") | text.contains("\r")
-    observed = rows.select(*entity.columns).observe(
-        written, F.count("*").alias("rows"), F.count_if(has_line_break).alias("multiline")
-    )
-    observed.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder, "overwrite")
-    if written.get["multiline"]:
+    multiline = F.count_if(text.contains("\n") | text.contains("\r")).alias("multiline")
+    observed = rows.select(*entity.columns).observe(seen, multiline)
+    written = write_counted(observed, folder, _overwrite)
+    if seen.get["multiline"]:
         write_note(rows.sparkSession, child(folder, MULTILINE_MARKER), "")
-    return written.get["rows"]
+    return written
 
 
 def read_raw(spark: SparkSession, raw: str, entity: Entity) -> DataFrame:
@@ -48,3 +47,7 @@ def read_raw(spark: SparkSession, raw: str, entity: Entity) -> DataFrame:
     multiline = exists(spark, child(folder, MULTILINE_MARKER))
     reader = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=multiline)
     return reader.schema(entity.raw_schema).csv(folder)
+
+
+def _overwrite(rows: DataFrame, folder: str) -> None:
+    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder, "overwrite")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitlake.sources.counting import counted
+from pitlake.sources.counting import write_counted
 
 _DIALECT = {
     "header": "true",
@@ -22,9 +22,8 @@ READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "\uffff"}
 def write_report(report: DataFrame, folder: str) -> int:
     """Replace the folder with one file holding the report's rows in order; return their number."""
     amounts = {name: _plain_digits(F.col(name)) for name, kind in report.dtypes if kind == "double"}
-    lines, count = counted(report.coalesce(1).withColumns(amounts))
-    lines.write.options(**_DIALECT).csv(folder, "overwrite")
-    return count()
+    # A report ends in an aggregation, so only its finished rows pass through the one task.
+    return write_counted(report.coalesce(1).withColumns(amounts), folder, _overwrite)
 
 
 def read_report(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -39,6 +38,10 @@ def read_numbered_report(spark: SparkSession, folder: str, schema: StructType |
     return read_report(spark, folder, schema).withColumn("line_no", line_no)
 
 
+def _overwrite(lines: DataFrame, folder: str) -> None:
+    lines.write.options(**_DIALECT).csv(folder, "overwrite")
+
+
 def _plain_digits(amount: Column) -> Column:
     """Spreadsheets should see ``33971225.51`` where Spark would write ``3.397122551E7``."""
     digits = F.regexp_replace(amount.try_cast("decimal(38,10)").cast("string"), r"\.?0*\z", "")

@@ -147,3 +147,12 @@ def test_ridge_effects_equal_dense_least_squares(spark):
     )
     effects = dict(tuples(ridge_effects(cells, penalty=10)))
     assert effects == pytest.approx(dict(enumerate(solution[:9])), abs=1e-9)
+
+
+@pytest.mark.parametrize("second_subject", [0, 1])
+def test_subjects_with_strata_of_their_own_have_no_effect(spark, second_subject):
+    # These means are not exact in binary, so the residuals are rounding noise rather than 0.
+    cells = [(0, 0, 49, 1), (second_subject, 1, 49, 4)]
+    cells = spark.createDataFrame(cells, "subject int, stratum int, count long, total long")
+    effects = ridge_effects(materialize(cells), penalty=10, max_steps=3)
+    assert {effect for _, effect in tuples(effects)} == {0.0}
