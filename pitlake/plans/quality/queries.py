@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitlake.entities import CLIENTES, ENTITIES, ESTOQUE, ORDENS, PECAS
 from pitlake.operators.frames import union_all

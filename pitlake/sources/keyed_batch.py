@@ -20,16 +20,24 @@ class KeyedBatch:
 
     @classmethod
     def stored(cls, rows: DataFrame, key: str, folder: str) -> KeyedBatch:
-        """Replace the folder with the rows, noting their least and greatest key on the way."""
-        ends = Observation()
-        rows = store(rows.observe(ends, F.min(key).alias("low"), F.max(key).alias("high")), folder)
-        return cls(rows, key, F.col(key).between(ends.get["low"], ends.get["high"]))
+        """Replace the folder with the rows, noting their least and greatest keys on the way."""
+        # Padded ids sort before all others, so a single one would stretch a common range.
+        padded = F.col(key).cast("string") < "0"
+        seen = Observation()
+        ends = _ends(F.when(padded, F.col(key))), _ends(F.when(~padded, F.col(key)))
+        rows = store(rows.observe(seen, F.array(*ends).alias("ranges")), folder)
+        among_padded, among_plain = (F.col(key).between(*pair) for pair in seen.get["ranges"])
+        return cls(rows, key, among_padded | among_plain)
 
     def matches(self, table: DataFrame) -> DataFrame:
         """The table's rows that have one of the batch's keys.
 
-        The key range reaches the Parquet scan. As ids are handed out in order and changes concern
-        recent ones, that skips most of the table unread. The rest is not shuffled either, as long
-        as the keys are within Spark's broadcast limit.
+        The key range reaches the Parquet scan. Ids are handed out in order, so in files sorted by
+        key that skips all pages from before the batch's oldest id. The rest is not shuffled either,
+        as long as the keys are within Spark's broadcast limit.
         """
         return table.where(self.in_key_range).join(self.rows, self.key, "semi")
+
+
+def _ends(values: Column) -> Column:
+    return F.array(F.min(values), F.max(values))

@@ -51,7 +51,7 @@ class MonthlyTable:
     def create(self, rows: DataFrame) -> None:
         """Start the table afresh with these rows."""
         self._note_pending([])
-        overwrite_by_month(clustered_by_month(rows), self.folder)
+        self._write(rows, self.folder)
 
     def merge(self, changes: DataFrame, replaces: Comparison = differs) -> list[int]:
         """Apply one changed row per key, and return the numbers of the months rewritten.
@@ -64,8 +64,8 @@ class MonthlyTable:
         accepted, months = self._accept(changes, stored, replaces)
         if months:
             staying = stored.where(month_number().isin(months)).join(accepted, self.key, "anti")
-            rewritten = clustered_by_month(staying.unionByName(accepted.dropna(subset="ano")))
-            overwrite_by_month(rewritten, child(self.journal, "months"))
+            rewritten = staying.unionByName(accepted.dropna(subset="ano"))
+            self._write(rewritten, child(self.journal, "months"))
             self._note_pending(months)
             self.recover()
         return months
@@ -101,6 +101,10 @@ class MonthlyTable:
         )
         return accepted, sorted(touched.get["months"])
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        in_key_order = clustered_by_month(rows).sortWithinPartitions("ano", "mes", self.key)
+        overwrite_by_month(in_key_order, folder)
+
     def _read(self, folder: str) -> DataFrame:
         return read_stored(self.spark, self.schema, folder).select(*self.schema.names)
 

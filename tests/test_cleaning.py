@@ -1,3 +1,5 @@
+"""Each cleaning rule at its edges. The corrupted values are made up for the tests."""
+
 from __future__ import annotations
 
 import unicodedata

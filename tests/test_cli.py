@@ -1,3 +1,5 @@
+"""The command line, from raw tables to results."""
+
 from __future__ import annotations
 
 import shlex

@@ -1,3 +1,5 @@
+"""Parsing, money and text expressions. The corrupted values are made up for the tests."""
+
 from __future__ import annotations
 
 import csv

@@ -66,3 +66,9 @@ def test_a_batch_looks_up_its_keys_within_their_range(spark, tmp_path, plan_of):
     batch = KeyedBatch.stored(spark.range(40, 61, 20), "id", str(tmp_path))
     assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,60)" in plan_of(batch.matches(table))
     assert sorted(tuples(batch.matches(table))) == [(40,), (60,)]
+
+
+def test_a_padded_id_does_not_stretch_the_range_of_a_batch(spark, tmp_path):
+    table = spark.createDataFrame([" O1", " O8", "O1", "O7", "O8", "O9"], "string").toDF("id")
+    batch = KeyedBatch.stored(table.where("id IN (' O8', 'O7', 'O9')"), "id", str(tmp_path))
+    assert sorted(tuples(table.where(batch.in_key_range))) == [(" O8",), ("O7",), ("O8",), ("O9",)]
