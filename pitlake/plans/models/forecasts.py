@@ -24,13 +24,8 @@ def forecast_revenue(orders: DataFrame, first_day: date, last_day: date) -> Data
     """Expected revenue of each day as weekday factor times month factor times steady growth."""
     day, cents = F.col("data_entrada"), F.col("cents")
     daily = materialize(daily_cents(orders))
-    calendar = daily.agg(F.sequence(F.least(F.min(day), F.lit(first_day)), F.lit(last_day)))
-    days = materialize(
-        calendar.toDF("days")
-        .select(F.explode("days").alias("data_entrada"))
-        .join(daily, "data_entrada", "left")
-        .fillna(0)
-    )
+    calendar = _calendar(daily, first_day, last_day)
+    days = materialize(calendar.join(daily, "data_entrada", "left").fillna(0))
     past, takings = days.where(day < first_day), F.greatest(cents, F.lit(0))
     usual = past.agg(F.zeroifnull(F.avg(takings))).first()[0]
     features = [
@@ -47,6 +42,20 @@ def forecast_revenue(orders: DataFrame, first_day: date, last_day: date) -> Data
     )
 
 
+def _calendar(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The days to forecast, and the earlier days of all months with revenue.
+
+    Months without any are no evidence: one mistyped year would otherwise add decades of them.
+    """
+    day, month = F.col("data_entrada"), F.col("month")
+    months = daily.where(day < first_day).select(F.trunc(day, "month").alias("month")).distinct()
+    past = months.select(F.explode(F.sequence(month, F.last_day(month))).alias("data_entrada"))
+    ahead = daily.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
+    return past.where(day < first_day).union(
+        ahead.select(F.date_add(F.lit(first_day), F.col("id").cast("int")))
+    )
+
+
 def forecast_demand(movements: DataFrame, first_month: date) -> DataFrame:
     """The units of each spare expected to be issued in the three months from ``first_month``.
 

@@ -31,12 +31,14 @@ _VISIT, _LEAVE = (
 _FITTING_STEPS = 300
 # A customer's mean ticket is blended with this many orders at the overall mean.
 _PRIOR_ORDERS = 5
+# A month with less than this share of the busiest month's orders holds only stray dates.
+_REAL_MONTH_SHARE = 0.01
 
 
 def lifetime_values(
     orders: DataFrame, customers: DataFrame, horizon_months: int = 240, yearly_discount: float = 0.1
 ) -> DataFrame:
-    """One row per customer with a concluded order, as of the last month that has any.
+    """One row per customer with a concluded order, as of the last month of real business.
 
     ``expected_value`` is the discounted future spend and ``value_stddev`` its standard deviation.
     One customer in ten should end below ``value_low``, and one in ten above ``value_high``.
@@ -74,7 +76,7 @@ def _histories(orders: DataFrame) -> DataFrame:
         .groupBy("cliente_id", month_number().alias("month"))
         .agg(F.count("*").alias("orders"), money.total("valor_total").alias("spend"))
     )
-    age = F.least(latest(months, "month") - F.col("month"), F.lit(_MEMORY_MONTHS))
+    age = F.least(F.greatest(_present(months) - F.col("month"), F.lit(0)), F.lit(_MEMORY_MONTHS))
     return (
         months.withColumn("age", age)
         .groupBy("cliente_id")
@@ -90,6 +92,13 @@ def _histories(orders: DataFrame) -> DataFrame:
     )
 
 
+def _present(months: DataFrame) -> Column:
+    """The last month of real business; a mistyped year must not make everyone look long gone."""
+    volumes = materialize(months.groupBy("month").agg(F.sum("orders").alias("orders")))
+    busiest = volumes.agg(F.max("orders")).scalar()
+    return latest(volumes.where(F.col("orders") >= busiest * _REAL_MONTH_SHARE), "month")
+
+
 def _monthly_spend(histories: DataFrame) -> tuple[Column, float]:
     """A customer's expected spend in a month with a visit, and its usual relative variance."""
     spend, orders = F.greatest("gasto_total", F.lit(0.0)), F.col("total_visitas")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from datetime import date
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -67,7 +68,8 @@ def segment_customers(orders: DataFrame, segments: int = 5, attempts: int = 4) -
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     measures = ["recency_days", "total_visitas", "gasto_total"]
-    point = _standardized(customers, [F.log1p(F.greatest(name, F.lit(0))) for name in measures])
+    finite = (F.least(F.greatest(name, F.lit(0)), F.lit(sys.float_info.max)) for name in measures)
+    point = _standardized(customers, [F.log1p(value) for value in finite])
     centre = feature_vector([F.avg(axis) for axis in point])
     cells = materialize(
         customers.groupBy(*(F.floor(axis * _CELLS_PER_DEVIATION) for axis in point))

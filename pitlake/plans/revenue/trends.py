@@ -13,32 +13,39 @@ from pitlake.functions import money
 from pitlake.functions.months import month_number
 from pitlake.functions.status import is_concluded
 from pitlake.operators.frames import aliased, as_rows
-from pitlake.operators.series import fill_days, with_earlier
+from pitlake.operators.series import fill_days, latest, with_earlier
 from pitlake.plans.dashboard import headline
 from pitlake.sources.workspace import materialize
 
 
 def daily_kpis(orders: DataFrame) -> DataFrame:
-    """Orders, conclusions and revenue of every calendar day, with trailing 7 and 28 days."""
+    """Orders, conclusions and revenue of every calendar day, with trailing 7 and 28 days.
+
+    Each day with orders sends its revenue ahead to the days that look back on it, so the empty
+    centuries that one mistyped year opens up are listed but never summed over.
+    """
     daily = materialize(
         orders.withColumns(headline.order_counters())
         .groupBy("data_entrada")
         .agg(*aliased(headline.counter_sums()))
     )
 
-    def trailing(days: int) -> Column:
-        within = F.map_values(F.map_filter("earlier", lambda lag, _: lag < days))
-        return money.reais(F.aggregate(within, F.lit(0.0), lambda total, day: total + day))
+    def trailing(counter: str, days: int) -> Column:
+        return F.sum(F.when(F.col("lag") < days, F.col(counter)))
 
-    calendar = fill_days(daily, "data_entrada")
-    return with_earlier(calendar, "data_entrada", "concluded_cents", range(28)).select(
-        "data_entrada",
-        "total_ordens",
-        "ordens_concluidas",
-        money.reais("concluded_cents").alias("receita_concluida"),
-        trailing(7).alias("revenue_7d"),
-        trailing(28).alias("revenue_28d"),
+    figures = (
+        daily.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(27))))
+        .groupBy(F.date_add("data_entrada", "lag").alias("data_entrada"))
+        .agg(
+            trailing("total_ordens", 1).alias("total_ordens"),
+            trailing("ordens_concluidas", 1).alias("ordens_concluidas"),
+            money.reais(trailing("concluded_cents", 1)).alias("receita_concluida"),
+            money.reais(trailing("concluded_cents", 7)).alias("revenue_7d"),
+            money.reais(trailing("concluded_cents", 28)).alias("revenue_28d"),
+        )
+        .where(F.col("data_entrada") <= latest(daily, "data_entrada"))
     )
+    return fill_days(figures, "data_entrada")
 
 
 def daily_cents(orders: DataFrame) -> DataFrame:

@@ -82,6 +82,14 @@ def test_segments_are_tight(spark, sample):
     assert distances[customers.index, customers.segment].sum() <= 0.3 * points.size
 
 
+def test_a_spend_that_overflows_gets_a_segment_of_its_own(spark):
+    prices = {"a": "1", "b": "1", "typo": "1e308"}
+    rows = [order(who, cliente_id=who, valor_servico=price) for who, price in prices.items()]
+    segmented = retention.segment_customers(clean(spark, ORDERS, rows)).collect()
+    segments = {row.cliente_id: row.segment for row in segmented}
+    assert segments["a"] == segments["b"] != segments["typo"]
+
+
 def test_returning_customers_are_ranked_and_calibrated(spark, sample):
     orders = concluded_orders(sample)
     scored = queries.customer_return_model(spark, sample).toPandas()
@@ -202,6 +210,18 @@ def test_outcomes_after_the_cutoff_do_not_move_the_predictions(spark, processed,
     assert altered and altered == pytest.approx({key: real[key] for key in altered})
 
 
+def test_mistyped_years_barely_move_the_forecast_and_the_lifetime_values(spark, sample):
+    orders, customers = cleaned.orders(spark, sample), cleaned.customers(spark, sample)
+    typos = clean(spark, ORDERS, [order(year, data_entrada=year) for year in ("1924", "2205")])
+
+    def totals(rows) -> list[float]:
+        forecast = forecasts.forecast_revenue(rows, MID_YEAR, YEAR_END).agg(F.sum("forecast"))
+        values = lifetime_value.lifetime_values(rows, customers).agg(F.sum("expected_value"))
+        return [*forecast.first(), *values.first()]
+
+    assert totals(orders.unionByName(typos)) == pytest.approx(totals(orders), rel=0.02)
+
+
 def test_adjusted_days_equal_a_dense_fit_of_the_sample(spark, sample):
     orders = concluded_orders(sample).dropna(subset=["mecanico", "servico"])
     mechanics = pd.get_dummies(orders.mecanico, dtype=float)
