@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,16 +12,16 @@ from pitlake.sources.parquet import read_stored
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only one machine can do without the setting."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.startswith("local"):
-        return tempfile.gettempdir()
-    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    """The folder that all executors can reach: the configured one, else one in the warehouse."""
+    return (
+        spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or child(spark.conf.get("spark.sql.warehouse.dir"), "_working")
+    )
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -40,4 +40,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "table")
     rows.write.mode("append").parquet(folder)
-    return read_stored(rows.sparkSession, rows.schema, folder)
+    stored = read_stored(rows.sparkSession, rows.schema, folder)
+    _own_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again. Other tables are left alone."""
+    for table in tables:
+        if folder := _own_folders.pop(table, None):
+            file_system, path = resolve(table.sparkSession, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)

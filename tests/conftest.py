@@ -14,8 +14,8 @@ from tests.support import large_table_session, start_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return start_session()
+def spark(tmp_path_factory):
+    return start_session(tmp_path_factory.mktemp("shared"))
 
 
 @pytest.fixture(scope="session")

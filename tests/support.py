@@ -19,8 +19,9 @@ class Stopped(Exception):
     """Stands for a crash at a chosen point."""
 
 
-def start_session() -> SparkSession:
+def start_session(shared_folder: Path) -> SparkSession:
     settings = {
+        "spark.checkpoint.dir": str(shared_folder),
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
