@@ -46,6 +46,22 @@ def portions(
             yield batch[span]
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """Recut batches that are sorted by numeric keys, so that no group is parted.
+
+    The caller must have bounded the size of a group.
+    """
+    held = []
+    for batch in filter(len, batches):
+        table = pa.Table.from_batches([*held, batch])
+        last = run_starts(*(table[key].to_numpy() for key in keys))[-1]
+        if last:
+            yield table[:last]
+        held = table[last:].to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def as_strings(texts: pa.Array) -> list[str]:
     return texts.fill_null("").to_pylist()
 
