@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 
 from pitlake.llm.batches import as_strings, ragged_range, with_computed
 
-# The pattern that the public byte-level vocabularies were trained with.
+# The pattern that the public byte-level vocabularies were trained with. What counts as a letter
+# follows the Unicode version of the regex package, so pin that where token ids must not change.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # One merge per round takes quadratic time, so longer pieces make the same merges from a heap.
 WIDEST_MATRIX = 1024

@@ -11,11 +11,14 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.llm import bpe, personal_data, secret_scan
-from pitlake.llm.expressions import text_or_empty
+from pitlake.llm import bpe, personal_data, quality_classifier, secret_scan
+from pitlake.llm.embedding_dedup import near_duplicate_vectors
+from pitlake.llm.expressions import text_or_empty, words
 from pitlake.llm.mixing import cycled_weights, plan_mix
 from pitlake.llm.quality_rules import clean_lines
 from pitlake.llm.sharding import assign_shards
+from pitlake.llm.simhash import near_duplicate_groups
+from pitlake.llm.substrings import remove_repeats
 from pitlake.sources.tables import table_location
 
 SHARDS = 40
@@ -51,6 +54,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *_span_report(F.col("secrets"), secret_scan.KNOWN_FORMS))
 
 
+def lattice_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, its group, and whether it leads that."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its token ids and of what they decode to."""
     return tokenized(_texts(spark, folder), tokenizer_dir).drop("token_ids")
@@ -68,11 +76,33 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to 13-word windows that an earlier one already has."""
+    kept_words = F.array_join(words(F.col("kept_text")), " ")
+    return remove_repeats(_texts(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", _sha256(kept_words).alias("kept_sha256")
+    )
+
+
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text statistics, the lines that cleaning removes, and whether it is kept."""
     return clean_lines(_texts(spark, folder)).drop("text", "clean_text")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, as learnt from the labels outside a held-out third of the ids."""
+    docs = _texts(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    model = quality_classifier.train(docs, labels.selectExpr("doc_id", "quality AS label"))
+    return quality_classifier.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def pareto_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken from each document when the sources weigh 1, 2 and 3 in turn."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
@@ -88,6 +118,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *report)
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and the least id that it reaches in steps of up to 3 bits."""
+    groups = near_duplicate_groups(_texts(spark, folder))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
