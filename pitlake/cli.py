@@ -160,7 +160,7 @@ def _load_orders(spark: SparkSession, args: Namespace) -> None:
 def _merge_orders(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of messages into the updatable table of orders."""
     months = RevenueBook(spark, args.target).apply(spark.read.parquet(args.messages))
-    print(f"{len(months)} months rewritten")
+    print(f"{len(months)} months updated")
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:

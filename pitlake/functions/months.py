@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MONTH = ("ano", "mes")
+
 
 def month_number() -> Column:
     """The ``ano`` and ``mes`` of a row as a number that grows by 1 from month to month."""

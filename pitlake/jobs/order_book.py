@@ -4,26 +4,20 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.entities import ORDENS
+from pitlake.functions.months import MONTH, month_number
 from pitlake.plans.cleaning.messages import (
-    VERSION,
     as_first_versions,
     current_versions,
+    newer_version,
     valid_messages,
 )
 from pitlake.plans.results.reports import monthly_revenue
+from pitlake.sources.keyed_table import ROWS_PER_FILE, KeyedTable
 from pitlake.sources.locations import child
-from pitlake.sources.monthly_table import MonthlyTable
 from pitlake.sources.parquet import overwrite_by_month, read_stored, replace_months
-from pitlake.sources.tables import MESSAGE_SCHEMA
-
-_VERSIONED_ORDER = StructType(
-    [*ORDENS.processed_schema, MESSAGE_SCHEMA["envio_id"], MESSAGE_SCHEMA["enviado_em"]]
-)
 
 
 class OrderBook:
@@ -33,17 +27,20 @@ class OrderBook:
     repeated and replayed messages harmless.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rows_per_file: int = ROWS_PER_FILE):
         table, journal = child(folder, ORDENS.name), child(folder, "journal")
-        self._table = MonthlyTable(spark, table, journal, _VERSIONED_ORDER, ORDENS.key)
+        self._table = KeyedTable(
+            spark, table, journal, [ORDENS.key], MONTH, rows_per_file=rows_per_file
+        )
 
     def load(self, orders: DataFrame) -> None:
         """Start afresh from the cleaned export."""
         self._table.create(as_first_versions(orders))
 
     def apply(self, messages: DataFrame) -> list[int]:
-        """Merge a batch of raw messages, and return the numbers of the months rewritten."""
-        return self._table.merge(current_versions(valid_messages(messages)), _is_newer)
+        """Merge a batch of raw messages, and return the numbers of the months touched."""
+        changes = self._table.merge(current_versions(valid_messages(messages)), newer_version)
+        return _month_numbers(changes.partitions)
 
     def orders(self) -> DataFrame:
         """The current orders; the version columns are null until a message changes one."""
@@ -51,11 +48,11 @@ class OrderBook:
 
 
 class RevenueBook(OrderBook):
-    """An order book that also restates ``<folder>/receita_mensal`` for each month it rewrites."""
+    """An order book that also restates ``<folder>/receita_mensal`` for each month it touches."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._table = replace(self._table, after_rewrite=self._restate)
+    def __init__(self, spark: SparkSession, folder: str, rows_per_file: int = ROWS_PER_FILE):
+        super().__init__(spark, folder, rows_per_file)
+        self._table = replace(self._table, after_merge=self._restate)
         self._revenue_folder = child(folder, "receita_mensal")
 
     def load(self, orders: DataFrame) -> None:
@@ -67,10 +64,11 @@ class RevenueBook(OrderBook):
         schema = monthly_revenue(self.orders()).schema
         return read_stored(self._table.spark, schema, self._revenue_folder).select(*schema.names)
 
-    def _restate(self, orders: DataFrame, months: list[int]) -> None:
+    def _restate(self, partitions: list[list[int]]) -> None:
+        months = _month_numbers(partitions)
+        orders = self.orders().where(month_number().isin(months))
         replace_months(monthly_revenue(orders), self._revenue_folder, months)
 
 
-def _is_newer(new: Column, old: Column) -> Column:
-    new_version, old_version = (F.struct(*(row[name] for name in VERSION)) for row in (new, old))
-    return new_version > old_version
+def _month_numbers(partitions: list[list[int]]) -> list[int]:
+    return [year * 12 + month - 1 for year, month in partitions]

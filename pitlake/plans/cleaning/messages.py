@@ -30,6 +30,12 @@ def current_versions(versions: DataFrame) -> DataFrame:
     return newest.select(*versions.columns)
 
 
+def newer_version(one: Column, other: Column) -> Column:
+    """Of two versions of an order as structs, the one sent later."""
+    one_sent, other_sent = (F.struct(*(row[name] for name in VERSION)) for row in (one, other))
+    return F.when(one_sent > other_sent, one).otherwise(other)
+
+
 def hours_between(earlier: str, later: str) -> Column:
     """The hours from one sending time to another on the shops' clock, with their fraction."""
     return (F.col(later) - F.col(earlier)).cast("decimal(20,6)").cast("double") / 3600

@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.sources.parquet import store
 
+# Ids that differ only in their last four digits form a block.
+_BLOCK = r"[0-9]{1,4}\s*\z"
+# A batch in more blocks than this is all over the table, and leaves nothing to skip.
+_MAX_BLOCKS = 10_000
+_MAX_RANGES = 16
+
 
 @dataclass(frozen=True, eq=False)
 class KeyedBatch:
-    """The stored rows, and the condition that a key lies within the range of theirs."""
+    """The stored rows, and the condition that a key lies in one of a few ranges around theirs."""
 
     rows: DataFrame
     key: str
@@ -20,24 +29,30 @@ class KeyedBatch:
 
     @classmethod
     def stored(cls, rows: DataFrame, key: str, folder: str) -> KeyedBatch:
-        """Replace the folder with the rows, noting their least and greatest keys on the way."""
-        # Padded ids sort before all others, so a single one would stretch a common range.
-        padded = F.col(key).cast("string") < "0"
-        seen = Observation()
-        ends = _ends(F.when(padded, F.col(key))), _ends(F.when(~padded, F.col(key)))
-        rows = store(rows.observe(seen, F.array(*ends).alias("ranges")), folder)
-        among_padded, among_plain = (F.col(key).between(*pair) for pair in seen.get["ranges"])
-        return cls(rows, key, among_padded | among_plain)
+        """Replace the folder with the rows, and find the ranges that their keys cluster in."""
+        rows = store(rows, folder)
+        blocks = rows.dropna(subset=key).groupBy(F.regexp_replace(key, _BLOCK, "").alias("block"))
+        ends = blocks.agg(F.min(key), F.max(key)).drop("block").limit(_MAX_BLOCKS).collect()
+        ranges = (F.col(key).between(*pair) for pair in _joined(sorted(ends)))
+        return cls(rows, key, reduce(or_, ranges, F.lit(len(ends) == _MAX_BLOCKS)))
 
     def matches(self, table: DataFrame) -> DataFrame:
         """The table's rows that have one of the batch's keys.
 
-        The key range reaches the Parquet scan. Ids are handed out in order, so in files sorted by
-        key that skips all pages from before the batch's oldest id. The rest is not shuffled either,
-        as long as the keys are within Spark's broadcast limit.
+        The ranges reach the Parquet scan, which in files sorted by key skips the pages between
+        them. The rest is not shuffled either, as long as the keys are within the broadcast limit.
         """
         return table.where(self.in_key_range).join(self.rows, self.key, "semi")
 
 
-def _ends(values: Column) -> Column:
-    return F.array(F.min(values), F.max(values))
+def _joined(ranges: list[tuple]) -> list[tuple]:
+    """Join sorted ranges across all but the widest gaps, where the keys agree on the least."""
+
+    def agreement(at: int) -> int:
+        return len(commonprefix([str(ranges[at - 1][1]), str(ranges[at][0])])) if at else -1
+
+    starts = sorted(sorted(range(len(ranges)), key=agreement)[:_MAX_RANGES])
+    return [
+        (ranges[start][0], max(high for _, high in ranges[start:end]))
+        for start, end in zip(starts, [*starts[1:], None])
+    ]

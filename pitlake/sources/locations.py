@@ -28,10 +28,22 @@ def read_note(spark: SparkSession, location: str) -> str:
 
 
 def write_note(spark: SparkSession, location: str, text: str) -> None:
-    """Create or replace a small control file."""
-    file_system, path = resolve(spark, location)
+    """Create or replace a small control file. Readers find the old text or the whole new one."""
+    draft = f"{location}.draft"
+    file_system, path = resolve(spark, draft)
     with closing(file_system.create(path)) as stream:
         stream.write(text.encode())
+    replace_file(spark, draft, location)
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Put a file's new version in its place, in one step where the file system allows that."""
+    hadoop, (file_system, path) = spark._jvm.org.apache.hadoop.fs, resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(hadoop.Path(source), path, options)
 
 
 def require_separate(spark: SparkSession, **locations: str) -> None:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.entities import ORDENS
+from pitlake.functions.months import MONTH
 from pitlake.plans.cleaning.cleaners import ORDERS
 from pitlake.sources.deliveries import delivered_rows
-from pitlake.sources.locations import child
-from pitlake.sources.monthly_table import MonthlyTable
 from pitlake.streaming.live_table import LiveTable
 
 
@@ -17,15 +16,14 @@ class LiveOrders(LiveTable):
     """The processed orders of all files delivered so far.
 
     The batch job's deduplication runs as a streaming aggregate, so Spark's state store holds the
-    least copy of every order. A batch rewrites only the months in which a stored row changes.
+    least copy of every order. A batch rewrites only the files in which a stored row changes.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema, journal = ORDENS.processed_schema, child(folder, "journal")
-        self._table = MonthlyTable(spark, self.result_folder, journal, schema, ORDENS.key)
+        self._table = self.keyed_table("result", ORDENS.key, partition_by=MONTH)
 
     def transform(self, source: DataFrame) -> DataFrame:
         chosen = ORDERS.typed(ORDERS.deduplicate(delivered_rows(source, ORDENS)))

@@ -7,51 +7,57 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.status import reads_as_concluded
 from pitlake.plans.cleaning.cleaners import ORDERS
+from pitlake.sources.locations import child
+from pitlake.sources.parquet import store
 from pitlake.streaming.live_table import LiveTable
+from pitlake.streaming.snapshots import BEFORE_FIRST
+
+_MESSAGE_COUNTS = ["messages", "invalid_messages", "concluded_messages"]
 
 
 class LiveHourlyActivity(LiveTable):
     """Deliveries, different messages, invalid ones and conclusions per hour of sending.
 
-    Spark's state store remembers the message ids. The result has one row per hour, so it is
-    published whole after each batch.
+    One streaming aggregate holds a row per message and a row per hour, and combines a storm of
+    redeliveries before the shuffle. The hourly table adds the messages that a batch saw first.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
 
     def transform(self, source: DataFrame) -> DataFrame:
-        sent, valid = F.col("enviado_em"), F.col("valid")
+        sent, valid = F.col("enviado_em"), F.isnotnull("ordem_id") & ORDERS.broken_rule().isNull()
         # Built from the clock's fields, as date_trunc would go through the session's time zone.
         hour_start = F.make_timestamp_ntz(
             F.year(sent), F.month(sent), F.day(sent), F.hour(sent), F.lit(0), F.lit(0)
         )
-        deliveries = ORDERS.typed(ORDERS.blanks_as_null(source)).select(
-            "envio_id",
-            hour_start.alias("hour_start"),
-            (F.col("ordem_id").isNotNull() & ORDERS.broken_rule().isNull()).alias("valid"),
-            F.trim("status").alias("status"),
-        )
-        # Streaming deduplication has no map-side step, so a storm of redeliveries is first thinned
-        # to one per input split.
-        first_deliveries = (
-            deliveries.withColumn("split", F.spark_partition_id())
-            .dropDuplicates(["envio_id", "split"])
-            .dropDuplicates(["envio_id"])
-        )
+        message = F.struct("envio_id", valid.alias("valid"), reads_as_concluded().alias("concluded"))
+        # In a stream this is the time of the batch, which stays the same if the batch is repeated.
+        batch_time = F.current_timestamp()
         return (
-            source.select(hour_start.alias("hour_start"))
-            .unionByName(first_deliveries, allowMissingColumns=True)
-            .groupBy("hour_start")
-            .agg(
-                F.count_if(F.col("envio_id").isNull()).alias("deliveries"),
-                F.count("envio_id").alias("messages"),
-                F.count_if(~valid).alias("invalid_messages"),
-                F.count_if(valid & reads_as_concluded()).alias("concluded_messages"),
-            )
+            ORDERS.typed(ORDERS.blanks_as_null(source))
+            .withColumns({"status": F.trim("status"), "hour_start": hour_start, "seen": batch_time})
+            .select("hour_start", "seen", F.explode(F.array(message, F.lit(None))).alias("message"))
+            .groupBy("hour_start", "message")
+            .agg(F.count("*").alias("deliveries"), (F.min("seen") == F.max("seen")).alias("is_new"))
         )
 
     def initialize(self, no_rows: DataFrame) -> None:
-        self.publish(no_rows)
+        self.summary.commit(_per_hour(no_rows), BEFORE_FIRST)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.publish(batch)
+        # Spark's state moves on only if the batch is computed, even one that is already published.
+        news = store(_per_hour(batch), child(self.folder, "news"))
+        hours = self.summary.before(batch_id).unionByName(news).groupBy("hour_start")
+        sums = (F.sum(name).alias(name) for name in _MESSAGE_COUNTS)
+        self.summary.commit(hours.agg(F.max("deliveries").alias("deliveries"), *sums), batch_id)
+
+
+def _per_hour(updates: DataFrame) -> DataFrame:
+    """All of an hour's deliveries so far, which its own row has, and its new messages."""
+    is_new, valid = F.col("is_new"), F.col("message.valid")
+    return updates.groupBy("hour_start").agg(
+        F.max("deliveries").alias("deliveries"),
+        F.count_if(is_new & F.isnotnull("message")).alias("messages"),
+        F.count_if(is_new & ~valid).alias("invalid_messages"),
+        F.count_if(is_new & valid & F.col("message.concluded")).alias("concluded_messages"),
+    )

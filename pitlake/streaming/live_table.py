@@ -5,16 +5,30 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitlake.operators.frames import as_rows
+from pitlake.session import settings_held
+from pitlake.sources.keyed_table import Changes, KeyedTable
 from pitlake.sources.locations import child, exists
 from pitlake.streaming.feeds import start_batches
+from pitlake.streaming.snapshots import Snapshots
+
+# Nothing is dropped for lateness, so the state must be able to outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class LiveTable(ABC):
     """A Parquet table in ``<folder>/result`` that a stream keeps up to date.
 
     The checkpoint and all state lie beside it, so a stopped stream resumes from the folder alone.
+    A summary is published whole, through ``Snapshots``; a larger table is merged into.
     """
 
     output_mode = "append"
@@ -22,14 +36,15 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.result_folder = child(folder, "result")
+        self.summary = Snapshots(spark, child(folder, "result"))
 
     def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream; see ``start_batches`` for ``every``."""
         checkpoint, stream = child(self.folder, "checkpoint"), self.transform(source)
         if not exists(self.spark, checkpoint):
             self.initialize(self.spark.createDataFrame([], stream.schema).limit(0))
-        return start_batches(stream, self.apply, checkpoint, self.output_mode, every)
+        with settings_held(stream.sparkSession, _STATE_ON_DISK):
+            return start_batches(stream, self.apply, checkpoint, self.output_mode, every)
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process all that the stream holds now, and return the table."""
@@ -38,11 +53,12 @@ class LiveTable(ABC):
 
     def read(self) -> DataFrame:
         """The table as of the last batch."""
-        return self.spark.read.parquet(self.result_folder)
+        return self.summary.latest()
 
-    def publish(self, result: DataFrame) -> None:
-        """Replace the whole table, which suits summaries."""
-        result.write.parquet(self.result_folder, "overwrite")
+    def keyed_table(self, name: str, *keys: str, partition_by: tuple[str, ...] = ()) -> KeyedTable:
+        """A table in the subfolder of that name, for batches to be merged into."""
+        folder, journal = child(self.folder, name), child(self.folder, "journal", name)
+        return KeyedTable(self.spark, folder, journal, list(keys), partition_by)
 
     @abstractmethod
     def transform(self, source: DataFrame) -> DataFrame:
@@ -55,3 +71,10 @@ class LiveTable(ABC):
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. Doing so again, from any point of failure, must change nothing."""
+
+
+def weighted_versions(changes: Changes) -> DataFrame:
+    """Each changed key's row from now on with ``weight`` 1, and its row until now with -1."""
+    weights = {"new": 1, "old": -1}
+    versions = as_rows({"row": F.col(name), "weight": F.lit(w)} for name, w in weights.items())
+    return changes.rows.select(versions).where("row IS NOT NULL").select("row.*", "weight")

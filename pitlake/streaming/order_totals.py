@@ -14,48 +14,62 @@ from pitlake.plans.cleaning.messages import (
     VERSION,
     as_first_versions,
     current_versions,
+    newer_version,
     valid_messages,
 )
 from pitlake.plans.dashboard import headline
+from pitlake.sources.keyed_batch import KeyedBatch
 from pitlake.sources.locations import child
 from pitlake.sources.parquet import store
-from pitlake.streaming.live_table import LiveTable
-from pitlake.streaming.state import BatchLog, Snapshots, adjust_totals, replacements
+from pitlake.sources.workspace import materialize, release
+from pitlake.streaming.live_table import LiveTable, weighted_versions
+from pitlake.streaming.snapshots import BEFORE_FIRST, Snapshots
 
 _CENTS = "concluded_cents"
 
 
 class OrderTotals(LiveTable):
-    """Keeps the headline counters per group; a message may move its order to another group."""
+    """Keeps the headline counters per group; a message may move its order to another group.
+
+    A batch is merged into a table of each order's current version. The counters gain the versions
+    that come and lose those that go.
+    """
 
     groups: list[str]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._versions = BatchLog(spark, child(folder, "versions"), "ordem_id", current_versions)
+        self._versions = self.keyed_table("versions", "ordem_id")
         self._totals = Snapshots(spark, child(folder, "totals"))
 
     def transform(self, source: DataFrame) -> DataFrame:
         return valid_messages(source)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        added = self._versions.append(batch.select(*self._tracked()), batch_id)
-        changes = replacements(self._versions, added, batch_id)
-        counters = {name: F.col(name) for name in headline.COUNTERS}
-        totals = adjust_totals(self._totals.before(batch_id), changes, self.groups, counters)
-        self._publish_totals(self._totals.commit(totals, batch_id))
+        offered = current_versions(batch.select(*self._tracked()))
+        changes = self._versions.compare(offered, newer_version)
+        weighted = ((F.col(name) * F.col("weight")).alias(name) for name in headline.COUNTERS)
+        gains = weighted_versions(changes).select(*self.groups, *weighted)
+        # The versions change last, so a batch that stopped before its totals finds the same gains.
+        self._publish(self._totals.before(batch_id).unionByName(gains), batch_id)
+        self._versions.commit(changes)
 
     @abstractmethod
     def report(self, totals: DataFrame) -> DataFrame:
         """The published table, from the counters of each group."""
 
     def _start_from(self, versions: DataFrame) -> None:
-        stored = self._versions.initialize(versions.select(*self._tracked()))
-        totals = stored.groupBy(*self.groups).agg(*aliased(headline.counter_sums()))
-        self._publish_totals(self._totals.initialize(totals))
-
-    def _publish_totals(self, totals: DataFrame) -> None:
-        self.publish(self.report(totals.withColumn(_CENTS, F.col(_CENTS).cast("double"))))
+        # Stored first, since laying them out by key range reads them twice.
+        stored = materialize(versions.select(*self._tracked()))
+        self._versions.create(stored)
+        self._publish(stored, BEFORE_FIRST)
+        release(stored)
+
+    def _publish(self, counters: DataFrame, batch_id: int) -> None:
+        sums = counters.groupBy(*self.groups).agg(*(F.sum(c).alias(c) for c in headline.COUNTERS))
+        totals = self._totals.commit(sums.where("total_ordens > 0"), batch_id)
+        figures = self.report(totals.withColumn(_CENTS, F.col(_CENTS).cast("double")))
+        self.summary.commit(figures, batch_id)
 
     def _tracked(self) -> list[Column | str]:
         counters = headline.order_counters()
@@ -98,7 +112,7 @@ class LiveRevenueByState(OrderTotals):
         self._states = customers.select("cliente_id", "estado")
 
     def initialize(self, no_rows: DataFrame) -> None:
-        self._start_from(self._with_state(no_rows))
+        self._start_from(no_rows.join(self._states, "cliente_id"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(self._with_state(batch), batch_id)
@@ -112,6 +126,6 @@ class LiveRevenueByState(OrderTotals):
 
     def _with_state(self, messages: DataFrame) -> DataFrame:
         # Cutting the register down first spares each batch a shuffle of all of it.
-        named = self._states.join(messages.select("cliente_id").distinct(), "cliente_id", "semi")
-        states = store(named, child(self.folder, "states"))
-        return balanced_join(messages, states, ["cliente_id"], "left")
+        batch = KeyedBatch.stored(messages, "cliente_id", child(self.folder, "messages"))
+        states = store(batch.matches(self._states), child(self.folder, "states"))
+        return balanced_join(batch.rows, states, ["cliente_id"], "left")

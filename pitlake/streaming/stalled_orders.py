@@ -6,17 +6,17 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from pitlake.functions.months import MONTH
 from pitlake.functions.status import is_open
 from pitlake.operators.dedup import greatest_per_key
 from pitlake.plans.cleaning.cleaners import ORDERS
-from pitlake.plans.cleaning.messages import VERSION
+from pitlake.plans.cleaning.messages import VERSION, newer_version
 from pitlake.sources.keyed_batch import KeyedBatch
 from pitlake.sources.locations import child
-from pitlake.sources.monthly_table import MonthlyTable
+from pitlake.sources.parquet import store
 from pitlake.streaming.live_table import LiveTable
-from pitlake.streaming.state import BatchLog, Snapshots
+from pitlake.streaming.snapshots import BEFORE_FIRST, Snapshots
 
 _ALERT_COLUMNS = (
     "envio_id bigint, ordem_id string, status string, "
@@ -39,10 +39,9 @@ class LiveStalledOrders(LiveTable):
             raise ValueError("patience must be at least one day")
         super().__init__(spark, folder)
         self._patience = patience
-        self._days = BatchLog(spark, child(folder, "days"), "ordem_id", _first_and_last_of_day)
+        self._days = self.keyed_table("days", "ordem_id", "day")
         self._clock = Snapshots(spark, child(folder, "clock"))
-        schema, journal = StructType.fromDDL(_ALERT_COLUMNS), child(folder, "journal")
-        self._alerts = MonthlyTable(spark, self.result_folder, journal, schema, "envio_id")
+        self._alerts = self.keyed_table("result", "envio_id", partition_by=MONTH)
 
     def transform(self, source: DataFrame) -> DataFrame:
         # An invalid message belongs to no order, but still moves the clock.
@@ -56,12 +55,14 @@ class LiveStalledOrders(LiveTable):
         )
 
     def initialize(self, no_rows: DataFrame) -> None:
-        self._days.initialize(no_rows)
-        self._clock.initialize(no_rows.select("enviado_em"))
+        self._days.create(no_rows)
+        self._clock.commit(no_rows.select("enviado_em"), BEFORE_FIRST)
         self._alerts.create(self.spark.createDataFrame([], _ALERT_COLUMNS).limit(0))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        added, known = self._days.append(batch, batch_id).rows, self._days.through(batch_id)
+        added = store(_first_and_last_of_day(batch), child(self.folder, "added"))
+        self._days.merge(added.dropna(subset="ordem_id"), _whole_day)
+        known = self._days.read()
         then, now = self._advance_clock(added, batch_id)
         sent, since, until = F.col("enviado_em"), then - self._patience, now - self._patience
         # The days are implied, but they are what the Parquet scan can skip by.
@@ -91,8 +92,8 @@ class LiveStalledOrders(LiveTable):
         resumed_at = F.lead("first_sent").over(Window.partitionBy("ordem_id").orderBy("day"))
         overdue = F.coalesce("resumed_at", now) > F.col("enviado_em") + self._patience
         return (
-            _first_and_last_of_day(days)
-            .withColumns({"resumed_at": resumed_at, "ano": F.year("day"), "mes": F.month("day")})
+            days.withColumn("resumed_at", resumed_at)
+            .withColumns({"ano": F.year("day"), "mes": F.month("day")})
             .where(is_open() & overdue)
             .withColumnRenamed("enviado_em", "silent_since")
         )
@@ -101,3 +102,8 @@ class LiveStalledOrders(LiveTable):
 def _first_and_last_of_day(days: DataFrame) -> DataFrame:
     merged = greatest_per_key(days, ["ordem_id", "day"], earliest=F.min("first_sent"))
     return merged.drop("first_sent").withColumnRenamed("earliest", "first_sent")
+
+
+def _whole_day(new: Column, old: Column) -> Column:
+    first_sent = F.least(new["first_sent"], old["first_sent"])
+    return newer_version(new, old).withField("first_sent", first_sent)

@@ -7,84 +7,71 @@ from pyspark.sql import functions as F
 
 from pitlake.plans.cleaning.cleaners import MOVEMENTS
 from pitlake.plans.stock.balances import units_in, units_out
-from pitlake.sources.keyed_batch import KeyedBatch
-from pitlake.sources.locations import child
-from pitlake.streaming.live_table import LiveTable
-from pitlake.streaming.state import WEIGHT, BatchLog, Snapshots, replacements
+from pitlake.streaming.live_table import LiveTable, weighted_versions
+from pitlake.streaming.snapshots import BEFORE_FIRST
 
-_SUMS = ["movements", "units_in", "units_out"]
+_SUMS = ["movements", "units_in", "units_out", "balance"]
 
 
 class LiveStockBalance(LiveTable):
     """Each spare's movements, units and balance, as cleaning all movements so far would give.
 
-    A batch finds out which copies it displaces, books the net effect on each spare and day in a
-    ledger, and adds it to the totals.
+    A batch is merged into a table of each movement's least copy, and the net effect of what that
+    changes is added to the spares concerned. A spare also counts its movements per day, so that
+    its last day is still known when a movement is withdrawn.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._copies = BatchLog(spark, child(folder, "copies"), "mov_id", MOVEMENTS.deduplicate)
-        self._ledger = BatchLog(spark, child(folder, "ledger"), "peca_id", _net_per_day)
-        self._totals = Snapshots(spark, child(folder, "totals"))
+        self._copies = self.keyed_table("copies", "mov_id")
+        self._spares = self.keyed_table("result", "peca_id")
 
     def transform(self, source: DataFrame) -> DataFrame:
         return source.select(*MOVEMENTS.entity.columns)
 
     def initialize(self, no_rows: DataFrame) -> None:
-        self._copies.initialize(no_rows)
-        no_entries = _entries(no_rows.withColumn(WEIGHT, F.lit(1)))
-        self._ledger.initialize(_net_per_day(no_entries))
-        self._report(self._totals.initialize(_add_up(no_entries)))
+        self._copies.create(no_rows)
+        self._spares.create(_net_effects(no_rows.withColumn("weight", F.lit(1)), BEFORE_FIRST))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = replacements(self._copies, self._copies.append(batch, batch_id), batch_id)
-        booked = self._ledger.append(_entries(changes), batch_id).rows
-        before = self._totals.before(batch_id)
-        totals = _add_up(before.unionByName(booked))
-
-        # A maximum cannot be subtracted from: where the last day lost a movement, ask the ledger.
-        withdrawn = booked.where(F.col("movements") < 0)
-        in_doubt = withdrawn.join(before, ["peca_id", "data"]).select("peca_id")
-        in_doubt = KeyedBatch.stored(in_doubt, "peca_id", child(self.folder, "in_doubt"))
-        redone = _add_up(_net_per_day(in_doubt.matches(self._ledger.through(batch_id))))
-        self._report(self._totals.commit(_with_last_days(totals, redone), batch_id))
-
-    def _report(self, totals: DataFrame) -> None:
-        balance = (F.col("units_in") - F.col("units_out")).alias("balance")
-        last_movement = F.col("data").alias("last_movement")
-        self.publish(totals.select("peca_id", *_SUMS, balance, last_movement))
-
-
-def _entries(changes: DataFrame) -> DataFrame:
-    """What each weighted raw movement adds to its spare and day, or takes from them."""
-    weight = F.col(WEIGHT)
-    return MOVEMENTS.valid_rows(changes).select(
-        "peca_id",
-        "data",
-        weight.alias("movements"),
-        (weight * units_in()).alias("units_in"),
-        (weight * units_out()).alias("units_out"),
+        changes = self._copies.compare(MOVEMENTS.deduplicate(batch), F.least)
+        # The copies change last, so a repeated batch finds the same effects or none.
+        self._spares.merge(_net_effects(weighted_versions(changes), batch_id), _added_once)
+        self._copies.commit(changes)
+
+    def read(self) -> DataFrame:
+        last_movement = F.array_max("days.key").alias("last_movement")
+        return self._spares.read().where("movements > 0").select("peca_id", *_SUMS, last_movement)
+
+
+def _net_effects(versions: DataFrame, batch_id: int) -> DataFrame:
+    """What weighted raw movements add to each spare and its days, or take from them."""
+    weight = F.col("weight")
+    amounts = [F.lit(1), units_in(), units_out(), F.col("quantidade_signed")]
+    day = F.struct(F.col("data").alias("key"), F.col("movements").alias("value"))
+    return (
+        MOVEMENTS.valid_rows(versions)
+        .groupBy("peca_id", "data")
+        .agg(*(F.sum(weight * amount).alias(name) for name, amount in zip(_SUMS, amounts)))
+        .groupBy("peca_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in _SUMS),
+            F.collect_list(F.when(F.isnotnull("data"), day)).alias("days"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+        )
     )
 
 
-def _net_per_day(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("peca_id", "data").agg(*_sums())
-
-
-def _add_up(parts: DataFrame) -> DataFrame:
-    """The sums of each spare that still has a movement, with the last day on which it has one."""
-    last_day = F.max(F.when(F.col("movements") > 0, F.col("data")))
-    totals = parts.groupBy("peca_id").agg(last_day.alias("data"), *_sums())
-    return totals.where(F.col("movements") > 0)
-
-
-def _with_last_days(totals: DataFrame, redone: DataFrame) -> DataFrame:
-    # In a struct, so that a last day that has become null also replaces the old one.
-    last_days = redone.select("peca_id", F.struct("data").alias("redone"))
-    last_day = F.coalesce("redone", F.struct("data"))["data"]
-    return totals.join(last_days, "peca_id", "left").withColumn("data", last_day).drop("redone")
-
-
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _SUMS]
+def _added_once(effect: Column, spare: Column) -> Column:
+    per_day = F.map_zip_with(
+        F.map_from_entries(spare["days"]),
+        F.map_from_entries(effect["days"]),
+        lambda _, before, change: F.zeroifnull(before) + F.zeroifnull(change),
+    )
+    total = F.struct(
+        spare["peca_id"].alias("peca_id"),
+        *((spare[name] + effect[name]).alias(name) for name in _SUMS),
+        F.map_entries(F.map_filter(per_day, lambda _, count: count > 0)).alias("days"),
+        effect["batch_id"].alias("batch_id"),
+    )
+    return F.when(effect["batch_id"] > spare["batch_id"], total).otherwise(spare)

@@ -15,7 +15,7 @@ from pitlake.jobs.landing import land_tables
 from pitlake.jobs.order_book import RevenueBook
 from pitlake.jobs.refresh import refresh_lake
 from pitlake.plans.cleaning.cleaners import ORDERS
-from pitlake.sources import monthly_table
+from pitlake.sources import keyed_table
 from pitlake.sources.tables import MESSAGE_SCHEMA
 from tests.awkward import write_tables
 from tests.rows import clean, customer, message, movement, order, spare
@@ -154,17 +154,29 @@ def test_an_order_that_is_no_longer_concluded_leaves_the_revenue(spark, book):
     assert state(book) == ([("jan", 1, None), ("mar", 3, 1)], [(1, 100.0)])
 
 
-def test_a_merge_that_stops_while_replacing_months_is_completed(spark, tmp_path, book, monkeypatch):
-    def lose_january(rows, folder, months):
-        rows.drop("ano", "mes").limit(0).write.parquet(f"{folder}/ano=2024/mes=1", "overwrite")
+def test_a_correction_leaves_the_other_files_of_its_month_in_place(spark, tmp_path):
+    book = RevenueBook(spark, str(tmp_path), rows_per_file=10)
+    book.load(clean(spark, ORDERS, [order(f"{number:02}") for number in range(40)]))
+    before = files(tmp_path / "ordens")
+    send(spark, book, message(1, 0, "15", valor_servico="200"))
+    after = files(tmp_path / "ordens")
+    assert len(before) == 4 and after.keys() == before.keys()
+    assert sum(after[path] != before[path] for path in before) == 1
+    assert not files(tmp_path / "journal" / "files")
+    assert tuples(book.revenue().select("total_ordens", "receita_total")) == [(40, 4100.0)]
+
+
+def test_a_merge_that_stops_between_two_files_is_completed(spark, tmp_path, book, monkeypatch):
+    replace_file = keyed_table.replace_file
+
+    def replace_one_and_stop(*arguments):
+        replace_file(*arguments)
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(monthly_table, "replace_months", lose_january)
-        send(spark, book, message(1, 0, "new"))
+        patch.setattr(keyed_table, "replace_file", replace_one_and_stop)
+        send(spark, book, MOVE)
 
     reopened = RevenueBook(spark, str(tmp_path))
-    send(spark, reopened, message(1, 0, "new"))
-    orders, revenue = state(reopened)
-    assert orders == [("jan", 1, None), ("mar", 3, None), ("new", 1, 1)]
-    assert revenue == [(1, 200.0), (3, 100.0)]
+    assert send(spark, reopened, MOVE) == []
+    assert state(reopened) == MOVED

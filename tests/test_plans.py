@@ -72,3 +72,11 @@ def test_a_padded_id_does_not_stretch_the_range_of_a_batch(spark, tmp_path):
     table = spark.createDataFrame([" O1", " O8", "O1", "O7", "O8", "O9"], "string").toDF("id")
     batch = KeyedBatch.stored(table.where("id IN (' O8', 'O7', 'O9')"), "id", str(tmp_path))
     assert sorted(tuples(table.where(batch.in_key_range))) == [(" O8",), ("O7",), ("O8",), ("O9",)]
+
+
+def test_a_batch_with_old_and_new_keys_skips_what_lies_between(spark, tmp_path, plan_of):
+    table = materialize(spark.range(0, 10**6, 100).selectExpr("format_string('OS%09d', id) AS id"))
+    wanted = table.where("id = 'OS000000100' OR id >= 'OS000700000'")
+    batch = KeyedBatch.stored(wanted, "id", str(tmp_path))
+    assert table.where(batch.in_key_range).count() == 3001
+    assert re.search(r"PushedFilters: .*Or\(.*GreaterThanOrEqual", plan_of(batch.matches(table)))

@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 
 from pitlake.entities import ORDENS, PECAS
 from pitlake.sources.deliveries import delivered_rows, read_deliveries
-from pitlake.sources.locations import require_separate
+from pitlake.sources.locations import exists, require_separate
+from pitlake.sources.parquet import store
 from pitlake.sources.raw import MULTILINE_MARKER, read_raw, write_raw
 from pitlake.sources.results import read_numbered_report, write_report
-from pitlake.sources.workspace import shared_folder
+from pitlake.sources.workspace import materialize, release, shared_folder
 from tests.awkward import ODD_TEXT
 from tests.rows import raw, spare
 from tests.support import in_any_order, tuples
@@ -77,9 +78,18 @@ def test_overlapping_locations_are_refused_however_they_are_spelt(spark, tmp_pat
         require_separate(spark, raw=f"{tmp_path}/lake", processed=other.format(tmp_path))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
-    assert shared_folder(named) == "hdfs:///shared"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_the_shared_folder_is_the_configured_one_or_lies_in_the_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "hdfs:///tables"}
+    session = SimpleNamespace(sparkContext=context, conf=settings)
+    assert shared_folder(session) == "hdfs:///tables/_working"
+    settings["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert shared_folder(session) == "hdfs:///shared"
+
+
+def test_only_working_tables_are_released(spark, tmp_path):
+    working, lasting = materialize(spark.range(3)), store(spark.range(3), str(tmp_path))
+    release(working.where("id > 0"), lasting)
+    assert working.count() == lasting.count() == 3
+    release(working)
+    assert not any(exists(spark, file) for file in working.inputFiles())

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pitlake.entities import ESTOQUE, ORDENS
-from pitlake.operators.dedup import greatest_per_key
 from pitlake.plans.cleaning.cleaners import CUSTOMERS, ORDERS
+from pitlake.sources.keyed_table import KeyedTable
 from pitlake.sources.tables import FILE_SCHEMA, MESSAGE_SCHEMA
 from pitlake.streaming.feeds import read_feed, replay, start_batches
 from pitlake.streaming.file_ingest import LiveOrders
 from pitlake.streaming.hourly_activity import LiveHourlyActivity
 from pitlake.streaming.order_totals import LiveKpis, LiveRevenueByState
+from pitlake.streaming.snapshots import Snapshots
 from pitlake.streaming.stalled_orders import LiveStalledOrders
-from pitlake.streaming.state import BatchLog, replacements
 from pitlake.streaming.stock_balance import LiveStockBalance
-from tests.rows import FEED_START, clean, customer, message, movement, order
+from tests.rows import FEED_START, clean, customer, message, movement, order, raw
 from tests.support import Stopped, in_any_order
 
 
@@ -109,17 +108,43 @@ def test_a_lesser_copy_in_a_later_file_replaces_or_removes_an_order(follow):
     assert [(row[0], *row[-2:]) for row in deliver(lesser)] == [("1", 2023, 6)]
 
 
-def test_the_batch_log_merges_batches_and_leaves_the_initial_rows_alone(spark, tmp_path):
-    schema = "key string, version int"
-    log = BatchLog(spark, str(tmp_path), "key", partial(greatest_per_key, keys=["key"]), fan_in=2)
-    log.initialize(spark.createDataFrame([("a", -1), ("seed", -1)], schema))
-    for batch_id in [0, 1, 1, 2, 2, 3, 3, 4]:
-        added = log.append(spark.createDataFrame([("a", batch_id)], schema), batch_id)
-        changes = replacements(log, added, batch_id)
-        assert in_any_order(changes) == [("a", batch_id - 1, -1), ("a", batch_id, 1)]
-    assert in_any_order(log.through(4)) == [("a", -1), ("a", 3), ("a", 4), ("seed", -1)]
-    folders = sorted(path.name for path in tmp_path.iterdir())
-    assert folders == ["initial", "tier0-0", "tier0-1", "tier1-0", "tier2-0"]
+def test_message_ids_are_kept_once_and_off_the_heap_in_any_session(spark, tmp_path, follow):
+    deliver = follow(LiveHourlyActivity, MESSAGE_SCHEMA)
+    deliver(*[message(number, 0.5, "1") for number in (1, 2, 3)] * 4)
+    checkpoint = tmp_path / "table" / "checkpoint"
+    assert "RocksDBStateStoreProvider" in (checkpoint / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert [operator.name for operator in (checkpoint / "state").iterdir()] == ["0"]
+    state = spark.read.format("statestore").load(str(checkpoint))
+    assert in_any_order(state.select("key.message.envio_id")) == [(None,), (1,), (2,), (3,)]
+
+
+def test_a_crash_while_publishing_leaves_the_previous_result(spark, tmp_path):
+    snapshots = Snapshots(spark, str(tmp_path))
+    snapshots.commit(spark.range(1), batch_id=0)
+    with pytest.raises(Exception, match="crash"):
+        snapshots.commit(spark.range(1).selectExpr("long(raise_error('crash')) AS id"), batch_id=1)
+    assert in_any_order(snapshots.latest()) == [(0,)]
+    for attempt in (7, 8):
+        snapshots.commit(spark.range(attempt, attempt + 1), batch_id=1)
+    assert in_any_order(snapshots.latest()) == [(7,)]
+
+
+def test_a_stop_between_the_totals_and_the_copies_counts_nothing_twice(spark, tmp_path, monkeypatch):
+    table, batch = LiveStockBalance(spark, str(tmp_path)), raw(spark, ESTOQUE, [movement("1")])
+    table.initialize(batch.limit(0))
+    commit = KeyedTable.commit
+
+    def stop_before_copies(self, changes):
+        if self.folder.endswith("copies"):
+            raise Stopped
+        commit(self, changes)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(KeyedTable, "commit", stop_before_copies)
+        table.apply(batch, 0)
+    table.apply(batch, 0)
+    assert in_any_order(table.read()) == [("P1", 1, 1, 0, 1, date(2024, 1, 10))]
 
 
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path):
