@@ -1,29 +1,47 @@
 """Money arithmetic whose results do not depend on the order in which rows are added.
 
-Amounts are stored as doubles. Those already rounded to two places are added as whole cents, which
-doubles add exactly up to 2**53 cents (90 trillion reais). That is also the most that a double
-result can state to the cent; beyond it a total loses its last digits instead of overflowing.
-Only amounts with more places go through decimals, which are slow. Halves round away from zero.
+Amounts are stored as doubles, added as decimal cents, and converted back once. A total is therefore
+exact as far as a double can state it, which is to the cent up to 90 trillion reais. Halves round
+away from zero.
+
+Only a single amount of 1e26 reais or more is too large for that. Such typing errors are added as
+doubles, so that they show in a total rather than fail the job or vanish.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = "decimal(30,17)"
 _DECIMAL_LIMIT = 1e13
+_CENTS, _CENTS_LIMIT = "decimal(28,0)", 1e28
+# Holds any double that has a fraction.
+_FRACTIONAL, _FRACTIONAL_LIMIT = "decimal(33,17)", 2.0**52
 
 
 def cents(amount: Column | str) -> Column:
     """An amount with two places, as whole cents."""
-    return F.rint((F.col(amount) if isinstance(amount, str) else amount) * 100)
+    return F.rint(_column(amount) * 100)
 
 
 def exact_cents(whole_cents: Column) -> Column:
-    """Whole cents as a decimal, for sums that are also subtracted from; null beyond 30 digits."""
-    wide = "decimal(30,0)"
-    return F.coalesce(whole_cents.try_cast("bigint").cast(wide), whole_cents.try_cast(wide))
+    """Whole cents as a decimal; null beyond 28 digits. The way through an integer is faster."""
+    return F.coalesce(whole_cents.try_cast("bigint").cast(_CENTS), whole_cents.try_cast(_CENTS))
+
+
+def sum_cents(whole_cents: Column | str) -> Column:
+    """The exact sum of whole cents; null without any."""
+    whole_cents = _column(whole_cents)
+    return _with_outsized(F.sum(exact_cents(whole_cents)), whole_cents)
+
+
+def total_cents(amount: Column | str) -> Column:
+    """The exact sum of two-place amounts, in cents; null without any."""
+    return sum_cents(cents(amount))
 
 
 def reais(whole_cents: Column | str) -> Column:
@@ -33,17 +51,17 @@ def reais(whole_cents: Column | str) -> Column:
 
 def total(amount: Column | str) -> Column:
     """The exact sum of two-place amounts; null without any."""
-    return F.sum(cents(amount)) / 100
+    return total_cents(amount) / 100
 
 
 def total_where(condition: Column, amount: Column | str) -> Column:
     """The exact sum of the two-place amounts that meet a condition; 0 without any."""
-    return reais(F.sum(F.when(condition, cents(amount))))
+    return reais(sum_cents(F.when(condition, cents(amount))))
 
 
 def mean(amount: Column | str) -> Column:
     """The mean of two-place amounts, rounded to the cent; null without any."""
-    return mean_of_cents(F.sum(cents(amount)), F.count(amount))
+    return mean_of_cents(total_cents(amount), F.count(amount))
 
 
 def mean_of_cents(whole_cents: Column, count: Column) -> Column:
@@ -60,26 +78,26 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     return F.round(F.try_divide(numerator * scale, denominator)) / scale
 
 
-def rounded_total(amount: Column) -> Column:
-    """The sum of amounts with any number of places, rounded once; null without any."""
-    plain = _is_whole_cents(amount)
-    plain_sum = F.sum(F.when(plain, cents(amount)).otherwise(0.0)) / 100
-    finer_sum = F.try_sum(F.when(~plain, as_decimal(amount)))
-    exact = F.round(F.try_add(plain_sum.try_cast("decimal(20,2)"), finer_sum), 2).cast("double")
-    largest_finer = F.max(F.when(~plain, F.abs(amount)))
-    return F.coalesce(
-        F.when(largest_finer < _DECIMAL_LIMIT, exact).when(F.bool_and(plain), plain_sum),
-        F.round(F.sum(amount), 2),
-    )
+def rounded_total(*amounts: Column) -> Column:
+    """The sum of amounts with any number of places, rounded once; null without any.
+
+    A row counts if it has all the amounts. Those with more than two places take a slower way.
+    """
+    whole = reduce(add, (F.when(_is_finer(one), 0.0).otherwise(cents(one)) for one in amounts))
+    finer = reduce(add, (F.when(_is_finer(one), _finer_cents(one)).otherwise(0) for one in amounts))
+    finer_sum = F.sum(F.when(whole.isNotNull(), finer))
+    floor, twice_rest = F.sum(exact_cents(whole)) + F.floor(finer_sum), F.pmod(finer_sum, 1) * 2
+    rounds_up = (twice_rest > 1) | (twice_rest == 1) & (floor >= 0)
+    return _with_outsized(floor + rounds_up.cast("int"), whole) / 100
 
 
 def rounded_sum(first: Column, second: Column) -> Column:
-    """Two amounts added and rounded to the cent."""
-    both_plain = _is_whole_cents(first) & _is_whole_cents(second)
+    """Two amounts added and rounded to the cent. From 1e16 on, a double has no cents to round."""
+    exact = first.try_cast(_FRACTIONAL) + second.try_cast(_FRACTIONAL)
     return F.coalesce(
-        F.when(both_plain, (cents(first) + cents(second)) / 100),
-        F.round(as_decimal(first) + as_decimal(second), 2).cast("double"),
-        F.round(first + second, 2),
+        F.when(~_is_finer(first) & ~_is_finer(second), (cents(first) + cents(second)) / 100),
+        F.round(exact, 2).cast("double"),
+        first + second,
     )
 
 
@@ -103,5 +121,18 @@ def as_decimal(amount: Column) -> Column:
     return amount.try_cast(_DECIMAL)
 
 
-def _is_whole_cents(amount: Column) -> Column:
-    return cents(amount) / 100 == amount
+def _with_outsized(exact_sum: Column, whole_cents: Column) -> Column:
+    outsized = F.sum(F.when(F.abs(whole_cents) >= _CENTS_LIMIT, whole_cents))
+    return F.coalesce(exact_sum.cast("double") + F.zeroifnull(outsized), outsized)
+
+
+def _is_finer(amount: Column) -> Column:
+    return (cents(amount) / 100 != amount) & (F.abs(amount) < _FRACTIONAL_LIMIT)
+
+
+def _finer_cents(amount: Column) -> Column:
+    return (amount.cast(_FRACTIONAL) * 100).cast("decimal(33,15)")
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

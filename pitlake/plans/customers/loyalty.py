@@ -32,12 +32,12 @@ def profiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
     day_before = F.lag("data_entrada").over(_visit_days())
     rhythm = (
         visits.groupBy("cliente_id", "data_entrada")
-        .agg(F.count("*").alias("visits"), F.sum(money.cents("valor_total")).alias("cents"))
+        .agg(F.count("*").alias("visits"), money.total_cents("valor_total").alias("cents"))
         .withColumn("gap", F.datediff("data_entrada", day_before))
         .groupBy("cliente_id")
         .agg(
             F.sum("visits").alias("visits"),
-            F.sum("cents").alias("cents"),
+            money.sum_cents("cents").alias("cents"),
             F.min("data_entrada").alias("primeira_visita"),
             F.max("data_entrada").alias("ultima_visita"),
             F.max("gap").alias("longest_gap_days"),
@@ -110,10 +110,10 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     return (
         orders.where(is_concluded())
         .groupBy("cliente_id", F.trunc("data_entrada", "month").alias("month"))
-        .agg(F.sum(money.cents("valor_total")).alias("cents"))
+        .agg(money.total_cents("valor_total").alias("cents"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("cliente_id")))
         .groupBy("cohort_month", "month")
-        .agg(F.count("*").alias("active_customers"), F.sum("cents").alias("cents"))
+        .agg(F.count("*").alias("active_customers"), money.sum_cents("cents").alias("cents"))
         .withColumn("cohort_size", cohort_size)
         .select(
             "cohort_month",

@@ -29,7 +29,8 @@ def order_counters() -> dict[str, Column]:
 def counter_sums(condition: Column | None = None) -> dict[str, Column]:
     """Aggregates that add up the counters, of all rows or of those that meet a condition."""
     counted = F.lit(True) if condition is None else condition
-    return {name: F.zeroifnull(F.sum(F.when(counted, F.col(name)))) for name in COUNTERS}
+    sums = zip(COUNTERS, [F.sum, F.sum, money.sum_cents])
+    return {name: F.zeroifnull(add(F.when(counted, F.col(name)))) for name, add in sums}
 
 
 def figures() -> list[Column]:

@@ -51,8 +51,8 @@ def reconcile_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each month's revenue as the dashboard, the results and the customer ranking count it."""
     misspelt, cents = reads_as_concluded() & ~is_concluded(), money.cents("valor_total")
     per_customer = orders.groupBy("cliente_id", "ano", "mes").agg(
-        F.sum(F.when(is_concluded(), cents).otherwise(0)).alias("strict"),
-        F.sum(F.when(misspelt, cents).otherwise(0)).alias("gap"),
+        money.sum_cents(F.when(is_concluded(), cents).otherwise(0)).alias("strict"),
+        money.sum_cents(F.when(misspelt, cents).otherwise(0)).alias("gap"),
         F.count_if(misspelt).alias("misspelt"),
     )
     register = customers.select("cliente_id", F.lit(True).alias("registered"))
@@ -61,10 +61,10 @@ def reconcile_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
         per_customer.join(register, "cliente_id", "left")
         .groupBy("ano", "mes")
         .agg(
-            money.reais(F.sum("strict") + F.sum("gap")).alias("dashboard_revenue"),
-            money.reais(F.sum("strict")).alias("report_revenue"),
-            money.reais(F.sum("gap")).alias("spelling_gap"),
+            money.reais(money.sum_cents(F.col("strict") + F.col("gap"))).alias("dashboard_revenue"),
+            money.reais(money.sum_cents("strict")).alias("report_revenue"),
+            money.reais(money.sum_cents("gap")).alias("spelling_gap"),
             F.sum("misspelt").alias("spelling_orders"),
-            money.reais(F.sum(unregistered)).alias("unregistered_revenue"),
+            money.reais(money.sum_cents(unregistered)).alias("unregistered_revenue"),
         )
     )

@@ -16,7 +16,7 @@ def revenue_by(orders: DataFrame, *keys: str) -> DataFrame:
     """Volume, revenue, mean ticket and mean duration of each group."""
     sums = orders.groupBy(*keys).agg(
         F.count("*").alias("total_ordens"),
-        F.sum(money.cents("valor_total")).alias("cents"),
+        money.total_cents("valor_total").alias("cents"),
         F.sum("dias_servico").alias("days"),
     )
     return sums.select(

@@ -41,7 +41,7 @@ def by_region(orders: DataFrame, customers: DataFrame) -> DataFrame:
     per_customer = (
         orders.where(is_concluded())
         .groupBy("cliente_id")
-        .agg(F.count("*").alias("orders"), F.sum(money.cents("valor_total")).alias("cents"))
+        .agg(F.count("*").alias("orders"), money.total_cents("valor_total").alias("cents"))
     )
     scope = (
         F.when(F.grouping("estado") == 1, "total")
@@ -55,7 +55,7 @@ def by_region(orders: DataFrame, customers: DataFrame) -> DataFrame:
             scope.alias("scope"),
             F.count("*").alias("customers"),
             F.sum("orders").alias("total_ordens"),
-            money.reais(F.sum("cents")).alias("receita_total"),
+            money.reais(money.sum_cents("cents")).alias("receita_total"),
         )
         .select("scope", "estado", "cidade", "customers", "total_ordens", "receita_total")
     )
@@ -70,7 +70,7 @@ def top_services_by_vehicle(orders: DataFrame, customers: DataFrame, places: int
         .groupBy("cliente_id", "servico")
         .agg(
             F.count("*").alias("orders"),
-            F.sum(money.cents("valor_total")).alias("cents"),
+            money.total_cents("valor_total").alias("cents"),
             F.sum("ano").alias("years"),
         )
     )
@@ -82,7 +82,7 @@ def top_services_by_vehicle(orders: DataFrame, customers: DataFrame, places: int
         .groupBy(*vehicle, "servico")
         .agg(
             F.sum("orders").alias("total_ordens"),
-            (F.sum("cents") / F.sum("orders") / 100).alias("mean_ticket"),
+            (money.sum_cents("cents") / F.sum("orders") / 100).alias("mean_ticket"),
             (F.sum(ages) / F.sum("orders")).alias("mean_vehicle_age"),
         )
         .withColumn("place", F.row_number().over(ranking))

@@ -30,18 +30,21 @@ def daily_kpis(orders: DataFrame) -> DataFrame:
         .agg(*aliased(headline.counter_sums()))
     )
 
-    def trailing(counter: str, days: int) -> Column:
-        return F.sum(F.when(F.col("lag") < days, F.col(counter)))
+    def own(counter: str) -> Column:
+        return F.sum(F.when(F.col("lag") == 0, F.col(counter))).alias(counter)
+
+    def revenue(days: int) -> Column:
+        return money.reais(money.sum_cents(F.when(F.col("lag") < days, F.col("concluded_cents"))))
 
     figures = (
         daily.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(27))))
         .groupBy(F.date_add("data_entrada", "lag").alias("data_entrada"))
         .agg(
-            trailing("total_ordens", 1).alias("total_ordens"),
-            trailing("ordens_concluidas", 1).alias("ordens_concluidas"),
-            money.reais(trailing("concluded_cents", 1)).alias("receita_concluida"),
-            money.reais(trailing("concluded_cents", 7)).alias("revenue_7d"),
-            money.reais(trailing("concluded_cents", 28)).alias("revenue_28d"),
+            own("total_ordens"),
+            own("ordens_concluidas"),
+            revenue(1).alias("receita_concluida"),
+            revenue(7).alias("revenue_7d"),
+            revenue(28).alias("revenue_28d"),
         )
         .where(F.col("data_entrada") <= latest(daily, "data_entrada"))
     )
@@ -83,7 +86,7 @@ def weekly_trend(orders: DataFrame) -> DataFrame:
         .groupBy("servico", F.trunc("data_entrada", "week").alias("week_start"))
         .agg(F.count("*").alias("total_ordens"), _cents())
     )
-    weeks = weekly.groupBy("week_start").agg(F.sum("cents").alias("week_cents"))
+    weeks = weekly.groupBy("week_start").agg(money.sum_cents("cents").alias("week_cents"))
     history = Window.partitionBy("servico").orderBy(F.unix_date("week_start"))
     return weekly.join(F.broadcast(weeks), "week_start").select(
         "servico",
@@ -188,4 +191,4 @@ def seasonality(orders: DataFrame) -> DataFrame:
 
 
 def _cents() -> Column:
-    return F.sum(money.cents("valor_total")).alias("cents")
+    return money.total_cents("valor_total").alias("cents")

@@ -39,7 +39,7 @@ def benchmark(orders: DataFrame) -> DataFrame:
 def _own_figures(orders: DataFrame) -> DataFrame:
     """Sums and the exact median per mechanic and service, from a histogram of whole days."""
     histogram = orders.groupBy(*_PAIR, "dias_servico").agg(
-        F.count("*").alias("orders"), F.sum(money.cents("valor_total")).alias("cents")
+        F.count("*").alias("orders"), money.total_cents("valor_total").alias("cents")
     )
     pair, days = Window.partitionBy(*_PAIR), F.col("dias_servico")
     past_half = 2 * F.sum("orders").over(pair.orderBy(days)) - F.sum("orders").over(pair)
@@ -50,7 +50,7 @@ def _own_figures(orders: DataFrame) -> DataFrame:
         .groupBy(*_PAIR)
         .agg(
             F.sum("orders").alias("orders"),
-            F.sum("cents").alias("cents"),
+            money.sum_cents("cents").alias("cents"),
             F.sum(days * F.col("orders")).alias("days"),
             ((lower_middle + upper_middle) / 2).alias("median_days"),
         )

@@ -8,6 +8,7 @@ import math
 import random
 from datetime import date
 from fractions import Fraction
+from itertools import permutations
 
 import pytest
 from hypothesis import given, settings
@@ -93,6 +94,16 @@ def test_totals_and_means_are_exact_in_any_partitioning(spark, partitions):
     ]
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_huge_amounts_that_cancel_cost_no_cent_in_any_order(spark, partitions):
+    orders = enumerate(permutations([1e15, 100.01, -1e15, 3e22, -3e22]))
+    amounts = [(key, amount) for key, order in orders for amount in order]
+    rows = spark.createDataFrame(amounts, "key int, amount double").coalesce(1)
+    figures = [money.total("amount"), money.rounded_total(rows.amount), money.mean("amount")]
+    totals = rows.repartition(partitions).groupBy("key").agg(*figures).drop("key")
+    assert set(tuples(totals)) == {(100.01, 100.01, 20.0)}
+
+
 def test_absurd_amounts_lose_digits_instead_of_failing(spark):
     rows = spark.createDataFrame([(1e40, 0.001), (1.0, 1e-30)], "big double, small double")
     assert tuples(rows.agg(money.total("big"), money.rounded_total(rows.big))) == [(1e40, 1e40)]
