@@ -35,20 +35,23 @@ def undercharged_spares(orders: DataFrame, spares: DataFrame) -> DataFrame:
     """Per mechanic and year, the concluded orders that charged less for a spare than it costs.
 
     Orders state no quantity, so the charge is held against one unit and ``shortfall`` is the least
-    that was lost. A missing charge counts as 0, and spares outside the catalogue are left out.
+    that was lost. A charge that is missing or unreadable proves no loss, and is counted under
+    ``unknown_charges`` instead. Spares outside the catalogue are left out.
     """
     charges = (
         orders.where(is_concluded())
         .select("mecanico", "ano", F.col("peca_utilizada").alias("peca_id"), "valor_peca")
         .dropna(subset="peca_id")
     )
-    shortfall = F.greatest(F.col("preco_custo") - F.zeroifnull("valor_peca"), F.lit(0.0))
+    charge, cost = F.col("valor_peca"), F.col("preco_custo")
+    shortfall = money.rounded_total(F.when(charge < cost, cost), -charge)
     return (
-        balanced_join(charges, spares.select("peca_id", "preco_custo"), ["peca_id"])
+        balanced_join(charges, spares.select("peca_id", cost), ["peca_id"])
         .groupBy("mecanico", "ano")
         .agg(
             F.count("*").alias("orders_with_spare"),
-            F.count_if(shortfall > 0).alias("undercharged_orders"),
-            F.sum(shortfall).alias("shortfall"),
+            F.count_if(charge.isNull()).alias("unknown_charges"),
+            F.count_if(charge < cost).alias("undercharged_orders"),
+            F.zeroifnull(shortfall).alias("shortfall"),
         )
     )
