@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitlake.operators.frames import as_rows
 from pitlake.operators.skew import balanced_join
-from pitlake.sources.workspace import materialize
+from pitlake.sources.workspace import materialize, release, stored_step
 
 
 def linked_groups(holdings: DataFrame) -> DataFrame:
@@ -16,35 +16,24 @@ def linked_groups(holdings: DataFrame) -> DataFrame:
     ``holdings`` has the non-null columns ``node`` and ``link``. The result has one row for each
     node that is linked to another: ``node``, the group's ``least_node`` and its ``group_size``.
     """
-    hubs = (
-        holdings.groupBy("link")
-        .agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-        .where(F.col("hub") != F.col("last"))
-        .select("link", "hub")
-    )
-    spokes = balanced_join(holdings, hubs, ["link"])
-    labelled = materialize(_label_components(spokes.selectExpr("hub AS low", "node AS high")))
+    labelled = stored_step(_label_components, holdings)
     groups = labelled.groupBy("label").agg(
         F.min("node").alias("least_node"), F.count("*").alias("group_size")
     )
     return balanced_join(labelled, groups, ["label"]).drop("label")
 
 
-def _label_components(edges: DataFrame) -> DataFrame:
+def _label_components(holdings: DataFrame) -> DataFrame:
     """A ``label`` per ``node``, equal within a component.
 
     Nodes that choose the same neighbour merge, which shrinks the graph by a steady factor per
     level (after Bögeholz, Brand and Todor, 2020). Labels are then handed back down the levels.
     """
-    levels = []
-    while not (edges := _simple_graph(edges)).isEmpty():
-        ends = _both_ends(edges)
-        levels.append(materialize(_choose_labels(ends, seed=len(levels))))
-        edges = (
-            balanced_join(ends, levels[-1], ["node"])
-            .groupBy(F.least("node", "other"), F.greatest("node", "other"))
-            .agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        )
+    levels, edges = [], stored_step(_spokes, holdings)
+    while not edges.isEmpty():
+        levels.append(stored_step(_choose_labels, _both_ends(edges), len(levels)))
+        finer, edges = edges, stored_step(_contracted, edges, levels[-1])
+        release(finer)
     labels = levels.pop() if levels else edges.toDF("node", "label")
     for level in reversed(levels):
         above = materialize(labels).toDF("label", "final")
@@ -55,8 +44,27 @@ def _label_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _spokes(holdings: DataFrame) -> DataFrame:
+    """Edges from each link's least holder to its others."""
+    hubs = (
+        holdings.groupBy("link")
+        .agg(F.min("node").alias("low"), F.max("node").alias("last"))
+        .where(F.col("low") != F.col("last"))
+        .select("link", "low")
+    )
+    return _simple_graph(balanced_join(holdings, hubs, ["link"]).withColumnRenamed("node", "high"))
+
+
+def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    return _simple_graph(
+        balanced_join(_both_ends(edges), labels, ["node"])
+        .groupBy(F.least("node", "other"), F.greatest("node", "other"))
+        .agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    )
+
+
 def _simple_graph(edges: DataFrame) -> DataFrame:
-    return materialize(edges.select("low", "high").where("low != high").distinct())
+    return edges.select("low", "high").where("low != high").distinct()
 
 
 def _both_ends(edges: DataFrame) -> DataFrame:

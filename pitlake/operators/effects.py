@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pitlake.operators.skew import balanced_join
-from pitlake.sources.workspace import materialize
+from pitlake.sources.workspace import release, stored_step
 
 
 class _Sums(NamedTuple):
@@ -32,15 +32,18 @@ def ridge_effects(
     Jacobi-preconditioned conjugate gradients in the form of Chronopoulos and Gear (1989), which
     needs one pass per step. All vectors are tables; only a few sums per step leave the cluster.
     """
-    state = _starting_state(cells, penalty)
+    state = stored = stored_step(_starting_state, cells, penalty)
     last_norm = step = None
     for _ in range(max_steps):
-        state, (norm, bend, scale) = _preconditioned(state, cells, penalty)
+        before = stored
+        stored, shift, (norm, bend, scale) = _preconditioned(state, cells, penalty)
+        release(before)
         if norm <= tolerance**2 * scale:
-            return state.select("subject", "effect")
+            return stored.select("subject", "effect")
+        centred = {"scaled": F.col("scaled") - shift, "image": F.col("image") - penalty * shift}
         momentum = norm / last_norm if last_norm else 0.0
         step = norm / (bend - momentum * norm / step) if step else norm / bend
-        state, last_norm = _advanced(state, momentum, step), norm
+        state, last_norm = _advanced(stored.withColumns(centred), momentum, step), norm
     raise RuntimeError(f"the effects did not converge in {max_steps} steps")
 
 
@@ -57,14 +60,16 @@ def _starting_state(cells: DataFrame, penalty: float) -> DataFrame:
         )
     )
     zeros = dict.fromkeys(["effect", "direction", "direction_image"], F.lit(0.0))
-    return materialize(subjects).withColumns(zeros)
+    return subjects.withColumns(zeros)
 
 
-def _preconditioned(state: DataFrame, cells: DataFrame, penalty: float) -> tuple[DataFrame, _Sums]:
+def _preconditioned(
+    state: DataFrame, cells: DataFrame, penalty: float
+) -> tuple[DataFrame, float, _Sums]:
     """Set the ``scaled`` residual and its ``image``, taking the sums while they are stored.
 
-    The effects add up to 0, so ``scaled`` is centred. That takes out a common shift of all effects,
-    which only the penalty resists and which would be the slowest part to converge.
+    The effects add up to 0, so ``scaled`` is to be centred by its mean, which is returned too. That
+    takes out a common shift, which only the penalty resists and which would be slowest to converge.
     """
     residual, scaled, image = F.col("residual"), F.col("scaled"), F.col("image")
     measures = [
@@ -74,11 +79,11 @@ def _preconditioned(state: DataFrame, cells: DataFrame, penalty: float) -> tuple
         F.sum(F.col("total") ** 2 / F.col("diagonal")),
     ]
     seen = Observation()
-    state = _with_image(state.withColumn("scaled", residual / F.col("diagonal")), cells)
-    state = materialize(state.observe(seen, F.array(*map(F.zeroifnull, measures)).alias("all")))
+    state = state.withColumn("scaled", residual / F.col("diagonal"))
+    all_measures = F.array(*map(F.zeroifnull, measures)).alias("all")
+    state = stored_step(lambda: _with_image(state, cells).observe(seen, all_measures))
     shift, *sums = seen.get["all"]
-    centred = {"scaled": scaled - shift, "image": image - penalty * shift}
-    return state.withColumns(centred), _Sums(*sums)
+    return state, shift, _Sums(*sums)
 
 
 def _with_image(state: DataFrame, cells: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -13,6 +15,7 @@ from pitlake.sources.parquet import read_stored
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_tables_of_step: ContextVar[list[DataFrame]] = ContextVar("tables_of_step")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +45,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     stored = read_stored(rows.sparkSession, rows.schema, folder)
     _own_folders[stored] = folder
+    _tables_of_step.get([]).append(stored)
+    return stored
+
+
+def stored_step(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize what a function returns, then free the working tables that it made on the way."""
+    scratch = []
+    outer = _tables_of_step.set(scratch)
+    try:
+        rows = step(*arguments)
+    finally:
+        _tables_of_step.reset(outer)
+    stored = materialize(rows)
+    release(*scratch)
     return stored
 
 
