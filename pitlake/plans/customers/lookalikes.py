@@ -4,28 +4,41 @@ Two records match if their names differ by at most one slip within one word, and
 the city, the number plate, or the vehicle's model and year. Nothing is compared pairwise. Each
 record lists its name with every single letter left out in turn; a letter dropped, added, changed
 or swapped leaves two names with a listing in common, so grouping by listing finds every match.
+
+A match is scored by how unlikely its agreements are among strangers (Fellegi and Sunter, 1969). The
+larger the register, the more namesakes it has by chance, and the more evidence a score takes.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from itertools import combinations
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions.text import folded
+from pitlake.operators.frames import as_rows
 from pitlake.operators.skew import balanced_join
 from pitlake.sources.workspace import materialize
 
-_EVIDENCE = ["city", "plate", "vehicle"]
+# How often someone who registers again is taken to give the same trait as before.
+_EVIDENCE = {"city": 0.9, "plate": 0.1, "vehicle": 0.1}
+# The share of the records that are taken to repeat another, and what a slip in a name costs.
+_REPEAT_SHARE, _SLIP_BITS = 0.1, 3
 # Clerks paste remarks after a dash, and leave the connecting words of a name in or out at will.
 _REMARK = r"(?s)\s-\s.*"
 _PARTICLES = r" (?:D[AEO]S?|E)(?= )"
 
 
 def find_lookalikes(customers: DataFrame, persons: DataFrame) -> DataFrame:
-    """One row per record and a record of another ``person_id`` that it matches.
+    """Each record that matches one of a lesser ``person_id``, with the best such partner.
 
-    Records with a common listing are all tied to that of the least person among them, so a crowd
-    of namesakes gives one row each and not one per pair. ``name_distance`` counts the edits.
+    ``score`` is the estimated chance that the two are one person, and ``name_distance`` counts the
+    edits. For every combination of evidence, the least person that shares it is a candidate, so a
+    crowd of namesakes gives one row each and not one per pair.
     """
     records = materialize(
         customers.select("cliente_id", *_traits())
@@ -36,14 +49,21 @@ def find_lookalikes(customers: DataFrame, persons: DataFrame) -> DataFrame:
     anchors = holders.groupBy("listing").agg(
         F.min_by("cliente_id", F.struct("person_id", "cliente_id")).alias("matched_id"),
         F.min("person_id").alias("matched_person_id"),
+        F.count("*").alias("listed"),
     )
     pairs = (
         balanced_join(holders, anchors, ["listing"])
         .where(F.col("person_id") != F.col("matched_person_id"))
-        .select("cliente_id", "matched_id", "matched_person_id")
-        .distinct()
+        .groupBy("cliente_id", "matched_id", "matched_person_id")
+        .agg(F.min(F.col("namesakes") - F.col("listed")).alias("unrelated_namesakes"))
+    )
+    matches = _compared(pairs, records)
+    merit = F.struct(-F.col("score"), "name_distance", "matched_id")
+    return (
+        matches.groupBy("cliente_id")
+        .agg(F.min_by(F.struct(*matches.columns[1:]), merit).alias("best"))
+        .select("cliente_id", "best.*")
     )
-    return _compared(pairs, records)
 
 
 def _traits() -> list[Column]:
@@ -81,23 +101,70 @@ def _name_variants(records: DataFrame) -> DataFrame:
 def _shared_variants(variants: DataFrame) -> DataFrame:
     """Nearly all variants belong to one person. Telling so by hash keeps their shuffle narrow."""
     person = F.xxhash64("person_id")
-    owners = variants.groupBy("variant").agg((F.min(person) != F.max(person)).alias("several"))
-    shared = materialize(owners.where("several").select("variant"))
-    return materialize(balanced_join(variants, shared, ["variant"], "semi"))
+    owners = variants.groupBy("variant").agg(
+        (F.min(person) != F.max(person)).alias("several"), F.count("*").alias("namesakes")
+    )
+    shared = materialize(owners.where("several").drop("several"))
+    return materialize(balanced_join(variants, shared, ["variant"]))
 
 
 def _with_evidence(variants: DataFrame) -> DataFrame:
-    """One ``listing`` per variant and piece of evidence that its record has."""
-    pieces = (F.when(F.isnotnull(kind), F.xxhash64(F.lit(kind), kind)) for kind in _EVIDENCE)
+    """One ``listing`` per variant and combination of the evidence that its record has."""
+    pieces = (
+        F.when(F.concat(*kinds).isNotNull(), F.xxhash64(F.lit("".join(kinds)), *kinds))
+        for size in range(len(_EVIDENCE))
+        for kinds in combinations(_EVIDENCE, size + 1)
+    )
     return variants.withColumn("piece", F.explode(F.array_compact(F.array(*pieces)))).select(
-        "cliente_id", "person_id", F.xxhash64("variant", "piece").alias("listing")
+        "cliente_id", "person_id", "namesakes", F.xxhash64("variant", "piece").alias("listing")
+    )
+
+
+def _with_rarities(records: DataFrame, total: int) -> DataFrame:
+    """Add the ``bits`` of surprise in each trait. A name has those of its words together."""
+    own = ({"kind": F.lit(kind), "values": F.array(kind)} for kind in _EVIDENCE)
+    traits = (
+        records.select(
+            "cliente_id", as_rows([{"kind": F.lit("name"), "values": F.split("name", " ")}, *own])
+        )
+        .select("cliente_id", "kind", F.explode(F.array_distinct("values")).alias("value"))
+        .dropna()
+    )
+    surprise = F.log2(total / F.col("count"))
+    sums = (F.sum(F.when(F.col("kind") == k, surprise)).alias(k) for k in ["name", *_EVIDENCE])
+    return (
+        balanced_join(traits, traits.groupBy("kind", "value").count(), ["kind", "value"])
+        .groupBy("cliente_id")
+        .agg(F.struct(*sums).alias("bits"))
+        .join(records, "cliente_id")
+    )
+
+
+def _score(other: Column, total: int) -> Column:
+    """The odds are those of a repeat against the strangers who could have such a name.
+
+    Those are the namesakes seen without the evidence, and as many as its words lead one to expect.
+    A misspelt word is rare without being telling, so the commoner spelling counts.
+    """
+    names = F.col("bits.name"), other["bits"]["name"]
+    slip = F.when(F.col("name") != other["name"], _SLIP_BITS).otherwise(0)
+    traits = (
+        F.when(F.col(kind) == other[kind], other["bits"][kind] + math.log2(kept))
+        .when(F.col(kind) != other[kind], math.log2(1 - kept))
+        .otherwise(0.0)
+        for kind, kept in _EVIDENCE.items()
     )
+    expected = total * F.pow(2, -F.least(*names, F.greatest(*names) - slip))
+    strangers = (F.col("unrelated_namesakes") + expected) * F.pow(2, -reduce(add, traits))
+    return F.round(_REPEAT_SHARE / (_REPEAT_SHARE + strangers), 9)
 
 
 def _compared(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """State what each pair has in common, which also weeds out chance collisions of hashes."""
+    total = records.count()
+    records = materialize(_with_rarities(records, total))
     others = records.select(
-        F.col("cliente_id").alias("matched_id"), F.struct("name", *_EVIDENCE).alias("other")
+        F.col("cliente_id").alias("matched_id"), F.struct("name", *_EVIDENCE, "bits").alias("other")
     )
     other = F.col("other")
     shared = (F.when(F.col(kind) == other[kind], kind) for kind in _EVIDENCE)
@@ -110,6 +177,7 @@ def _compared(pairs: DataFrame, records: DataFrame) -> DataFrame:
             "matched_person_id",
             F.levenshtein("name", other["name"], threshold=2).alias("name_distance"),
             F.concat_ws(",", *shared).alias("evidence"),
+            _score(other, total).alias("score"),
         )
         .where((F.col("name_distance") >= 0) & (F.col("evidence") != ""))
     )

@@ -44,10 +44,11 @@ def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return identity.identity_groups(cleaned.customers(spark, folder))
 
 
-def customer_fuzzy_match(spark: SparkSession, folder: str) -> DataFrame:
+def customer_fuzzy_match(spark: SparkSession, folder: str, min_score: float = 0.5) -> DataFrame:
     """Likely duplicates that contact details miss: nearly the same name, same city or vehicle."""
     customers = reusable(cleaned.customers(spark, folder))
-    return lookalikes.find_lookalikes(customers, identity.identity_groups(customers))
+    matches = lookalikes.find_lookalikes(customers, identity.identity_groups(customers))
+    return matches.where(matches.score >= min_score)
 
 
 def recurring_people(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,12 +85,22 @@ def test_a_crowd_of_namesakes_gives_one_row_each_and_none_for_known_links(spark)
     assert in_any_order(matches) == [(f"{n:03}", "000") for n in range(2, 300)]
 
 
+def test_the_best_partner_is_reported_and_rare_evidence_scores_higher(spark):
+    rows = [customer(f"{n:02}", modelo_veiculo=f"M{n}", cidade=f"V{n % 2}") for n in range(40)]
+    rows += [customer("again", modelo_veiculo="M30", cidade="V0")]
+    customers = clean(spark, CUSTOMERS, rows)
+    found = find_lookalikes(customers, as_strangers(customers)).orderBy("cliente_id").collect()
+    *namesakes, again = found
+    assert (again.matched_id, again.evidence) == ("30", "city,vehicle")
+    assert max(match.score for match in namesakes) < again.score < 0.5
+
+
 def pairs_within(groups: list[set]) -> set:
     return {(a, b) for group in groups for a in group for b in group if a < b}
 
 
 def lookalike_pairs(customers) -> set:
-    found = find_lookalikes(customers, as_strangers(customers))
+    found = find_lookalikes(customers, as_strangers(customers)).where("score >= 0.5")
     matches = tuples(found.select("cliente_id", "matched_id"))
     return pairs_within(merged_sets([(key, match) for match in matches for key in match]))
 
@@ -105,12 +115,13 @@ def test_lookalikes_recover_the_links_of_hidden_contact_details(processed, sampl
     assert len(sample_pairs & linked) >= 0.9 * len(linked)
 
 
-def test_few_lookalikes_arise_by_chance(spark, processed, sample_pairs):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_lookalikes_by_chance_stay_few_as_the_register_grows(spark, processed, scale):
     """Contact details cannot show a match to be wrong, since they miss the very ones sought.
 
     Dealing the names out anew keeps all namesakes and traits, but leaves only chance matches.
     """
-    records = pq.read_table(f"{processed('sf0.01')}/clientes").sort_by("cliente_id")
+    records = pq.read_table(f"{processed(scale)}/clientes").sort_by("cliente_id")
     names = records["nome"].take(np.random.default_rng(1).permutation(len(records)))
     strangers = spark.createDataFrame(records.drop_columns("nome").append_column("nome", names))
-    assert len(lookalike_pairs(strangers)) <= 0.25 * len(sample_pairs)
+    assert len(lookalike_pairs(strangers)) <= len(records) / 500
