@@ -17,6 +17,7 @@ from pitlake.sources.locations import child, require_separate
 from pitlake.sources.parquet import overwrite
 from pitlake.sources.processed import write_processed
 from pitlake.sources.raw import read_raw
+from pitlake.sources.workspace import materialize, release
 
 _BY_NAME = {cleaner.entity.name: cleaner for cleaner in CLEANERS}
 
@@ -29,22 +30,28 @@ class RowCounts(NamedTuple):
 
 
 def clean_lake(
-    spark: SparkSession, raw: str, processed: str, by_month: bool = False
+    spark: SparkSession, raw: str, processed: str, by_month: bool = False, split_files: bool = False
 ) -> dict[str, RowCounts]:
     """Replace each entity's processed folder. The raw files are read once, counts included.
 
-    ``by_month`` partitions the orders and the movements, as ``write_processed`` describes.
+    An entity's last output is cleared only after all its files have been read and found sound.
+    ``write_processed`` describes ``by_month``, and ``read_raw`` describes ``split_files``.
     """
     require_separate(spark, raw=raw, processed=processed)
 
     def clean(cleaner: Cleaner) -> RowCounts:
         entity, read = cleaner.entity, Observation()
         # Counting in the writing stage stays exact when the reading stage has to be repeated.
-        chosen = cleaner.tally(read_raw(spark, raw, entity)).observe(
+        chosen = cleaner.tally(read_raw(spark, raw, entity, split_files)).observe(
             read, F.zeroifnull(F.sum("copies")).alias("rows")
         )
         valid = cleaner.valid_rows(chosen.drop("copies").dropna(subset=entity.key))
+        # Adaptive execution completes the shuffle before the write begins. Without it, the rows
+        # have to be staged to the same effect.
+        if spark.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+            valid = materialize(valid)
         written = write_processed(valid, processed, entity, by_month)
+        release(valid)
         return RowCounts(read.get["rows"], written)
 
     return side_by_side(spark, clean, _BY_NAME)

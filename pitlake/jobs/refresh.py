@@ -18,6 +18,7 @@ def refresh_lake(
     results: str,
     by_month: bool = False,
     on_layer_done: Callable[[str, dict[str, int]], None] = lambda layer, rows: None,
+    split_files: bool = False,
 ) -> dict[str, int]:
     """Rebuild all ten outputs and return the rows of each, also reporting them layer by layer.
 
@@ -25,7 +26,7 @@ def refresh_lake(
     running again therefore leaves exactly what an undisturbed run would have.
     """
     require_separate(spark, raw=raw, processed=processed, results=results)
-    counts = clean_lake(spark, raw, processed, by_month)
+    counts = clean_lake(spark, raw, processed, by_month, split_files)
     cleaned = {name: rows.rows_written for name, rows in counts.items()}
     on_layer_done("processed", cleaned)
     published = publish_results(spark, processed, results)

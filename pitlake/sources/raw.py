@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.entities import Entity
 from pitlake.sources.counting import write_counted
-from pitlake.sources.locations import child, exists, write_note
+from pitlake.sources.locations import child
 
 # Quotes are doubled, backslashes are ordinary, padding is data and an empty field is null.
 _DIALECT = {
@@ -17,36 +16,23 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_ROWS_PER_FILE = 2_000_000
-
-# A file of this name in an entity's folder says that quoted values may span lines. Only then is
-# each CSV file read by a single task; otherwise large files are split among many.
-MULTILINE_MARKER = "_MULTILINE"
+_ROWS_PER_FILE = 1_000_000
 
 
 def write_raw(rows: DataFrame, raw: str, entity: Entity) -> int:
     """Replace the entity's folder with these rows, values unchanged; return their number."""
-    folder = child(raw, entity.name)
-    seen = Observation()
-    text = F.concat_ws("", *entity.columns)
-    multiline = F.count_if(text.contains("\n") | text.contains("\r")).alias("multiline")
-    observed = rows.select(*entity.columns).observe(seen, multiline)
-    written = write_counted(observed, folder, _overwrite)
-    if seen.get["multiline"]:
-        write_note(rows.sparkSession, child(folder, MULTILINE_MARKER), "")
-    return written
-
-
-def read_raw(spark: SparkSession, raw: str, entity: Entity) -> DataFrame:
+    return write_counted(rows.select(*entity.columns), child(raw, entity.name), _overwrite)
+
+
+def read_raw(spark: SparkSession, raw: str, entity: Entity, split_files: bool = False) -> DataFrame:
     """The entity's rows as text. A file whose header names other columns fails the read.
 
     Declaring the columns saves the pass that inference needs, and one stray value cannot change
-    a column's type.
+    a column's type. A quoted value may span lines, so each file is read by one task. With
+    ``split_files`` the caller vouches that none does, and large files are shared among tasks.
     """
-    folder = child(raw, entity.name)
-    multiline = exists(spark, child(folder, MULTILINE_MARKER))
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=multiline)
-    return reader.schema(entity.raw_schema).csv(folder)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=not split_files)
+    return reader.schema(entity.raw_schema).csv(child(raw, entity.name))
 
 
 def _overwrite(rows: DataFrame, folder: str) -> None:

@@ -13,7 +13,7 @@ from pitlake.entities import ORDENS, PECAS
 from pitlake.sources.deliveries import delivered_rows, read_deliveries
 from pitlake.sources.locations import exists, require_separate
 from pitlake.sources.parquet import store
-from pitlake.sources.raw import MULTILINE_MARKER, read_raw, write_raw
+from pitlake.sources.raw import read_raw, write_raw
 from pitlake.sources.results import read_numbered_report, write_report
 from pitlake.sources.workspace import materialize, release, shared_folder
 from tests.awkward import ODD_TEXT
@@ -39,8 +39,7 @@ def test_a_large_raw_file_is_read_by_many_tasks(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     spares = raw(session, PECAS, [spare(str(n)) for n in range(500)])
     write_raw(spares.coalesce(1), str(tmp_path), PECAS)
-    rows = read_raw(session, str(tmp_path), PECAS)
-    assert not (tmp_path / "pecas" / MULTILINE_MARKER).exists()
+    rows = read_raw(session, str(tmp_path), PECAS, split_files=True)
     assert rows.rdd.getNumPartitions() > 4
     assert rows.count() == 500
 
