@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pitlake.entities import CLIENTES, ESTOQUE, ORDENS
 from pitlake.jobs import catalog, publish
 from pitlake.jobs.clean import clean_lake, quarantine
-from pitlake.jobs.landing import land_deliveries, land_tables
+from pitlake.jobs.compaction import TARGET_BYTES, compact_months
+from pitlake.jobs.expiry import expire_customers
+from pitlake.jobs.landing import land_deliveries, land_tables, load_deliveries
 from pitlake.jobs.order_book import RevenueBook
 from pitlake.jobs.refresh import refresh_lake
+from pitlake.jobs.star_schema import publish_star
+from pitlake.plans.dashboard.cards import CARDS
 from pitlake.plans.dashboard.filters import Filters
 from pitlake.plans.quality.file_audit import audit_files
 from pitlake.registry import all_queries
@@ -40,9 +44,10 @@ _LOCATIONS = {
     "deliveries": "delivered CSV files, in one subfolder per entity",
     "messages": "Parquet file or folder of order messages",
     "feed": "folder to follow: delivered CSV files for 'files', otherwise Parquet files",
+    "table": "Parquet table partitioned by ano and mes",
     "target": "folder that this command owns and writes to",
 }
-_QUERY_OPTIONS = ("cutoff", "until", "target")
+_QUERY_OPTIONS = ("cutoff", "as_of", "until", "target")
 _read_messages = partial(read_feed, schema=MESSAGE_SCHEMA)
 # Each stream's table, how its feed is read, and the processed entity that it also needs.
 _STREAMS = {
@@ -84,16 +89,26 @@ def _parser() -> ArgumentParser:
 
     add("land", _land, "tables", "raw")
     add("land-deliveries", _land_deliveries, "deliveries", "raw")
+    add("load-deliveries", _load_deliveries, "deliveries", "processed")
     clean = add("clean", _clean, "raw", "processed")
     add("analyze", _analyze, "processed", "results")
     refresh = add("refresh", _refresh, "raw", "processed", "results")
     for command in (clean, refresh):
         command.add_argument("--by-month", action="store_true", help="partition the dated entities")
+        command.add_argument(
+            "--split-files", action="store_true", help="for huge files in which no value spans lines"
+        )
     add("quarantine", _quarantine, "raw", "target")
     add("load-orders", _load_orders, "processed", "target")
     add("merge-orders", _merge_orders, "messages", "target")
+    add("star", _star, "processed", "target")
+    compact = add("compact", _compact, "table")
+    compact.add_argument("--file-bytes", type=int, default=TARGET_BYTES, help="size to aim for")
+    expire = add("expire", _expire, "raw", "processed", "results")
+    expire.add_argument("--cutoff", type=date.fromisoformat, required=True, help="first active day")
 
     dashboard = add("dashboard", _dashboard, "processed", "target")
+    dashboard.add_argument("--card", choices=CARDS, help="export only this one")
     dashboard.add_argument("--since", type=date.fromisoformat, help="first day of entry")
     dashboard.add_argument("--until", type=date.fromisoformat, help="last day of entry")
     dashboard.add_argument("--mechanic", help="exact name")
@@ -112,8 +127,9 @@ def _parser() -> ArgumentParser:
     query = add("query", _query, "tables")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see 'list'")
     query.add_argument("--cutoff", type=date.fromisoformat, help="a model's first unseen day")
+    query.add_argument("--as-of", type=date.fromisoformat, help="the day of a valuation or outlook")
     query.add_argument("--until", type=date.fromisoformat, help="a forecast's last day")
-    query.add_argument("--target", help="folder to replace with the cube, history or sketches")
+    query.add_argument("--target", help="folder to replace with what the query stores")
     sql = add("sql", _sql, "processed", "results")
     sql.add_argument("statement")
     for command in (query, sql, add("audit", _audit, "deliveries")):
@@ -131,9 +147,16 @@ def _land_deliveries(spark: SparkSession, args: Namespace) -> None:
     _print_rows("raw", land_deliveries(spark, args.deliveries, args.raw))
 
 
+def _load_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Clean delivered CSV files into a processed layer, recovering those with another layout."""
+    files = read_deliveries(spark, args.deliveries)
+    _print_rows("processed", load_deliveries(files, args.processed))
+
+
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean the raw layer into the processed layer."""
-    for name, counts in clean_lake(spark, args.raw, args.processed, args.by_month).items():
+    cleaned = clean_lake(spark, args.raw, args.processed, args.by_month, args.split_files)
+    for name, counts in cleaned.items():
         print(f"processed/{name}: {counts.rows_written} rows of {counts.rows_read} read")
 
 
@@ -144,7 +167,8 @@ def _analyze(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Clean, then analyze."""
-    refresh_lake(spark, args.raw, args.processed, args.results, args.by_month, _print_rows)
+    layers = args.raw, args.processed, args.results
+    refresh_lake(spark, *layers, args.by_month, _print_rows, args.split_files)
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -163,10 +187,30 @@ def _merge_orders(spark: SparkSession, args: Namespace) -> None:
     print(f"{len(months)} months updated")
 
 
+def _star(spark: SparkSession, args: Namespace) -> None:
+    """Publish the orders as fact and dimension tables without customers' names or contacts."""
+    _print_rows("star", publish_star(spark, args.processed, args.target))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a table, month by month."""
+    print(f"{compact_months(spark, args.table, args.file_bytes)} months compacted")
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Erase, in every layer and for good, the personal data of customers inactive since a day."""
+    erased = expire_customers(spark, args.raw, args.processed, args.results, args.cutoff)
+    print(f"{erased} customers erased")
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Export the dashboard's cards as CSV, under optional filters."""
     filters = Filters(args.since, args.until, args.mechanic, args.status)
-    _print_rows("dashboard", publish.publish_dashboard(spark, args.processed, args.target, filters))
+    if args.card:
+        written = publish.export_card(spark, args.processed, args.target, args.card, filters)
+    else:
+        written = publish.publish_dashboard(spark, args.processed, args.target, filters)
+    _print_rows("dashboard", written)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -184,7 +228,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     query = all_queries()[args.name]
     options = {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name))}
     if unknown := [name for name in options if name not in inspect.signature(query).parameters]:
-        raise SystemExit(f"the query '{args.name}' takes no --{unknown[0]}")
+        raise SystemExit(f"the query '{args.name}' takes no --{unknown[0].replace('_', '-')}")
     _deliver(query(spark, args.tables, **options), args.output)
 
 

@@ -82,4 +82,7 @@ ESTOQUE = Entity(
     {"quantidade": _WHOLE, "data": _DAY, "quantidade_signed": _WHOLE, "ano": _WHOLE, "mes": _WHOLE},
 )
 
+# The columns that, besides the name, tell who a customer is.
+CONTACT_COLUMNS = ("cpf", "telefone", "email", "placa")
+
 ENTITIES = (CLIENTES, PECAS, ORDENS, ESTOQUE)

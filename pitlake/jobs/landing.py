@@ -1,15 +1,19 @@
-"""Land the four entities in the raw layer, from the chain's tables or from delivered files."""
+"""Bring the four entities into the lake, from the chain's tables or from delivered files."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.entities import ENTITIES, Entity
+from pitlake.operators.dedup import least_per_key
 from pitlake.parallel import side_by_side
+from pitlake.plans.cleaning.cleaners import CLEANERS, Cleaner
 from pitlake.sources.counting import write_counted
 from pitlake.sources.deliveries import delivered_rows, read_deliveries, set_aside
+from pitlake.sources.layouts import recovered_rows, unrecognized
 from pitlake.sources.locations import child, require_separate
 from pitlake.sources.parquet import overwrite
+from pitlake.sources.processed import write_processed
 from pitlake.sources.raw import write_raw
 from pitlake.sources.tables import read_entity, require_columns
 
@@ -42,3 +46,22 @@ def land_deliveries(spark: SparkSession, deliveries: str, raw: str) -> dict[str,
 
     landed = side_by_side(spark, land, _BY_NAME)
     return landed | {SET_ASIDE: write_counted(set_aside(files), child(raw, SET_ASIDE), overwrite)}
+
+
+def load_deliveries(files: DataFrame, processed: str) -> dict[str, int]:
+    """Clean delivered files of any recognizable layout straight into a processed layer.
+
+    Each row also has the ``caminho`` of the first file that brought it. Other files are kept whole
+    in ``<processed>/set_aside``. The result has the rows written to each folder.
+    """
+
+    def load(cleaner: Cleaner) -> int:
+        entity = cleaner.entity
+        chosen = least_per_key(cleaner.keyed_rows(recovered_rows(files, entity)), [entity.key])
+        valid = cleaner.valid_rows(chosen).select(*entity.processed_schema.names, "caminho")
+        return write_processed(valid, processed, entity)
+
+    cleaners = {cleaner.entity.name: cleaner for cleaner in CLEANERS}
+    loaded = side_by_side(files.sparkSession, load, cleaners)
+    aside = write_counted(unrecognized(files), child(processed, SET_ASIDE), overwrite)
+    return loaded | {SET_ASIDE: aside}

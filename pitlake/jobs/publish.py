@@ -53,6 +53,17 @@ def publish_dashboard(
     return _publish(spark, plan_cards(spark, processed, filters), exports)
 
 
+def export_card(
+    spark: SparkSession, processed: str, exports: str, card: str, filters: Filters = NO_FILTERS
+) -> dict[str, int]:
+    """Like ``publish_dashboard`` for one card. The others are neither computed nor touched."""
+    if card not in CARDS:
+        raise ValueError(f"there is no card {card}; choose from {', '.join(CARDS)}")
+    require_separate(spark, processed=processed, exports=exports)
+    orders = read_processed(spark, processed, ORDENS)
+    return _publish(spark, {card: CARDS[card](orders, filters)}, exports)
+
+
 def _publish(spark: SparkSession, plans: Mapping[str, DataFrame], target: str) -> dict[str, int]:
     # Each plan scans only its own few columns, which costs less than caching the orders would.
     def write(name: str) -> int:

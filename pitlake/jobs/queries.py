@@ -13,27 +13,31 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.entities import ENTITIES, Entity
-from pitlake.functions import money
+from pitlake.entities import CLIENTES, CONTACT_COLUMNS, ENTITIES, Entity
+from pitlake.functions import money, parsing
 from pitlake.functions.months import month_label
 from pitlake.functions.status import CONCLUDED
-from pitlake.jobs import catalog, clean, landing, publish
+from pitlake.jobs import catalog, clean, expiry, landing, publish, star_schema
 from pitlake.jobs.order_book import OrderBook, RevenueBook
+from pitlake.jobs.refresh import refresh_lake
 from pitlake.operators.frames import as_rows, union_all
+from pitlake.operators.skew import balanced_join
 from pitlake.parallel import side_by_side
 from pitlake.plans.cleaning import cleaned
 from pitlake.plans.cleaning.cleaners import CLEANERS, CUSTOMERS, ORDERS, SPARES, Cleaner
+from pitlake.plans.dashboard.cards import CARDS
 from pitlake.plans.dashboard.filters import NO_FILTERS, Filters
 from pitlake.plans.dashboard.queries import FEATURED_MECHANIC
 from pitlake.plans.quality.profiles import measure_text
 from pitlake.plans.revenue.trends import restatement
+from pitlake.plans.workshop.change_feed import change_feed
 from pitlake.plans.workshop.status_history import status_history
 from pitlake.sources.locations import child
 from pitlake.sources.parquet import store
 from pitlake.sources.processed import read_processed, write_processed
 from pitlake.sources.raw import read_raw
 from pitlake.sources.results import read_numbered_report
-from pitlake.sources.tables import read_entity, read_messages
+from pitlake.sources.tables import read_entity, read_files, read_messages
 from pitlake.sources.workspace import materialize, new_folder
 from pitlake.streaming.feeds import replay, start_batches
 
@@ -41,6 +45,8 @@ EXPORTED_VIEWS = {
     "none": NO_FILTERS,
     "all": Filters(date(2024, 1, 1), date(2025, 6, 30), FEATURED_MECHANIC, CONCLUDED),
 }
+FEATURED_YEAR = Filters(date(2025, 1, 1), date(2025, 12, 31), FEATURED_MECHANIC, CONCLUDED)
+ACTIVE_SINCE = date(2024, 1, 1)
 
 # A question that needs both layers: each service's share of revenue and its orders of any status.
 SERVICE_SHARES = """
@@ -87,6 +93,22 @@ def clean_job(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(map(receipt, ENTITIES))
 
 
+def delivered_files_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the outside shops' files whatever their layout; each stored row with its source file."""
+    processed = new_folder(spark, "processed")
+    landing.load_deliveries(read_files(spark, folder), processed)
+    return union_all(
+        spark.read.parquet(child(processed, entity.name)).select(
+            F.lit(entity.name).alias("entity"),
+            F.col(entity.key).alias("row_key"),
+            F.col(entity.columns[1]).alias("second_value"),
+            F.col(_CONTROL_COLUMNS[entity.name]).cast("double").alias("control_value"),
+            "caminho",
+        )
+        for entity in ENTITIES
+    )
+
+
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine what cleaning discards; the key and the reason of every quarantined row."""
     target = new_folder(spark, "quarantine")
@@ -151,6 +173,54 @@ def dashboard_refresh(
     return union_all(numbers(view, *card) for view in views for card in cards.items())
 
 
+def card_export(
+    spark: SparkSession,
+    folder: str,
+    card: str = "card_clientes_recorrentes",
+    filters: Filters = FEATURED_YEAR,
+) -> DataFrame:
+    """Export one card, then replace that export by a filtered one; the lines of the file."""
+    processed, exports = _processed_layer(spark, folder, ORDERS), new_folder(spark, "exports")
+    for view in (NO_FILTERS, filters):
+        publish.export_card(spark, processed, exports, card, view)
+    schema = CARDS[card](read_processed(spark, processed, ORDERS.entity)).schema
+    lines = read_numbered_report(spark, child(exports, card), schema)
+    return lines.select("line_no", *schema.names)
+
+
+def orders_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the fact and dimension tables; each order's numbers, its state and its category."""
+    processed = _processed_layer(spark, folder, CUSTOMERS, SPARES, ORDERS)
+    star = new_folder(spark, "star")
+    star_schema.publish_star(spark, processed, star)
+    keys = [dimension.key for dimension in star_schema.DIMENSIONS]
+    columns = ["ordem_id", *keys, "data_entrada", "status", "valor_total"]
+    details = {star_schema.CUSTOMER: "estado", star_schema.SPARE: "categoria"}
+    facts = spark.read.parquet(child(star, star_schema.FACTS)).select(*columns)
+    for dimension, detail in details.items():
+        members = spark.read.parquet(child(star, dimension.table)).select(dimension.key, detail)
+        facts = balanced_join(facts, members, [dimension.key])
+    return facts.select(*columns, *details.values())
+
+
+def customer_data_expiry(spark: SparkSession, folder: str, cutoff: date = ACTIVE_SINCE) -> DataFrame:
+    """Build the lake and erase its inactive customers; the personal data left in each layer."""
+    raw, processed, results = (new_folder(spark, name) for name in ("raw", "processed", "results"))
+    landing.land_tables(spark, folder, raw)
+    refresh_lake(spark, raw, processed, results)
+    expiry.expire_customers(spark, raw, processed, results, cutoff)
+
+    ranking = catalog.result_tables(spark, processed, results)[expiry.RANKING]
+    layers = {
+        "raw": read_raw(spark, raw, CLIENTES),
+        "processed": read_processed(spark, processed, CLIENTES),
+        "results": ranking.withColumns(dict.fromkeys(CONTACT_COLUMNS, F.lit(""))),
+    }
+    personal = [CLIENTES.key, "nome", *CONTACT_COLUMNS]
+    cells = [parsing.empty_as_null(F.col(name)).alias(name) for name in personal]
+    return union_all(rows.select(F.lit(name).alias("layer"), *cells) for name, rows in layers.items())
+
+
 def ordens_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Store the orders and merge the messages in batches; the table with each winning message."""
     book = OrderBook(spark, new_folder(spark, "orders"))
@@ -174,6 +244,12 @@ def ordens_status_history(spark: SparkSession, folder: str, target: str | None =
     return store(history, target or new_folder(spark, "history"))
 
 
+def ordens_change_feed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store every change to an order with its values before and after; what each one moved."""
+    changes = change_feed(cleaned.orders(spark, folder), read_messages(spark, folder))
+    return store(changes, target or new_folder(spark, "changes")).drop("before", "after")
+
+
 def _processed_layer(spark: SparkSession, folder: str, *cleaners: Cleaner) -> str:
     processed = new_folder(spark, "processed")
 

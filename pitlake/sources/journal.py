@@ -8,7 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from pitlake.sources.locations import child, read_note, write_note
+from pitlake.sources.locations import child, exists, read_note, write_note
+from pitlake.sources.parquet import overwrite
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,16 @@ class Journal:
             self.publish(**json.loads(details))
             write_note(self.spark, self._note, "")
 
+    def empty(self) -> None:
+        """Blank the journal's own ``rows`` once they are published, so that no copy lingers."""
+        if exists(self.spark, self.rows):
+            overwrite(self.spark.range(0), self.rows)
+
+    @property
+    def rows(self) -> str:
+        """Where to write the new rows."""
+        return child(self.folder, "rows")
+
     @property
     def _note(self) -> str:
         return child(self.folder, "unpublished.json")

@@ -111,28 +111,28 @@ class KeyedTable:
         if changes.files:
             touched = self._located(*(child(self.folder, file) for file in changes.files))
             rows = rows.unionByName(touched.join(changes.rows, self.keys, "anti"))
-        self._write(rows, child(self.journal, "files"), (*self.partition_by, "replaces"))
+        self._write(rows, self._journal.rows, (*self.partition_by, "replaces"))
         self._journal.commit(sources=self._sources(changes.files), partitions=changes.partitions)
 
     def _sources(self, touched: list[str]) -> dict[str, str]:
         """For each file of the table that is replaced or added, the journal's file to put there."""
         sources = {}
-        for uri in read_stored(self.spark, self._schema, child(self.journal, "files")).inputFiles():
+        for uri in read_stored(self.spark, self._schema, self._journal.rows).inputFiles():
             *partition, replaces, name = uri.split("/")[-len(self.partition_by) - 2 :]
             target = "/".join([*partition, replaces.removeprefix("replaces=")])
             if target.endswith(_NO_FILE) or target in sources:
                 target = "/".join([*partition, f"part-{uuid4()}.parquet"])
-            sources[target] = child("files", *partition, replaces, name)
+            sources[target] = child(self._journal.rows, *partition, replaces, name)
         for number, emptied in enumerate(set(touched).difference(sources)):
             no_rows = self.read().drop(*self.partition_by).limit(0)
-            (uri,) = store(no_rows, child(self.journal, f"empty-{number}")).inputFiles()
-            sources[emptied] = child(*uri.split("/")[-2:])
+            (uri,) = store(no_rows, child(self._journal.rows, f"empty-{number}")).inputFiles()
+            sources[emptied] = child(self._journal.rows, *uri.split("/")[-2:])
         return sources
 
     def _publish(self, sources: dict[str, str], partitions: list[list[int]]) -> None:
         for target, source in sources.items():
-            if exists(self.spark, child(self.journal, source)):
-                replace_file(self.spark, child(self.journal, source), child(self.folder, target))
+            if exists(self.spark, source):
+                replace_file(self.spark, source, child(self.folder, target))
         if self.after_merge:
             self.after_merge(partitions)
 

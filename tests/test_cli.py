@@ -42,11 +42,17 @@ def test_from_tables_to_results_cards_and_merged_orders(spark, tmp_path, run):
     run("dashboard --processed @processed --target @cards --since 2024-01-10 --mechanic Ana")
     (export,) = (tmp_path / "cards" / "card_kpis").glob("*.csv")
     assert export.read_text().splitlines()[1] == "1,100.0,250.0,250.0"
+    one_card = run("dashboard --processed @processed --target @cards --card card_top_mecanicos")
+    assert one_card == "dashboard/card_top_mecanicos: 2 rows\n" and export.exists()
 
     run("load-orders --processed @processed --target @book")
     assert "1 months" in run("merge-orders --messages @tables/ordens_envios.parquet --target @book")
     run("query card_kpis --tables @book --output @answer")
     assert tuples(spark.read.parquet(str(tmp_path / "answer"))) == [(3, 100.0, 450.0, 150.0)]
+    assert "0 months" in run("compact --table @book/ordens")
+    assert "star/dim_mechanic: 3 rows" in run("star --processed @processed --target @star")
+    layers = "--raw @raw --processed @processed --results @results"
+    assert "1 customers" in run(f"expire {layers} --cutoff 2025-01-01")
 
 
 def test_the_cube_replaces_the_last_one_in_its_target(spark, tmp_path, run):
@@ -64,6 +70,7 @@ def test_delivered_files_are_audited_landed_and_streamed(spark, tmp_path, run):
     assert "raw/ordens: 1 rows" in run("land-deliveries --deliveries @inbox --raw @raw")
     set_aside = spark.read.parquet(str(tmp_path / "raw" / "set_aside"))
     assert tuples(set_aside.select("caminho", "conteudo")) == [("ordens/b.csv", "wrong\n")]
+    assert "processed/ordens: 1 rows" in run("load-deliveries --deliveries @inbox --processed @done")
     run("stream files --feed @inbox --target @live")
     live = spark.read.parquet(str(tmp_path / "live" / "result"))
     assert tuples(live.select("ordem_id")) == [("1",)]

@@ -16,10 +16,11 @@ from pitlake.jobs.order_book import RevenueBook
 from pitlake.jobs.refresh import refresh_lake
 from pitlake.plans.cleaning.cleaners import ORDERS
 from pitlake.sources import keyed_table
+from pitlake.sources.raw import read_raw
 from pitlake.sources.tables import MESSAGE_SCHEMA
 from tests.awkward import write_tables
 from tests.rows import clean, customer, message, movement, order, spare
-from tests.support import Stopped, in_any_order, tuples
+from tests.support import Stopped, files, in_any_order, tuples
 
 JANUARY, FEBRUARY, MARCH = (2024 * 12 + month for month in range(3))
 
@@ -31,10 +32,6 @@ def land(spark, lake: Path, *orders: tuple) -> list[str]:
     return layers
 
 
-def files(folder: Path) -> dict[Path, bytes]:
-    return {path: path.read_bytes() for path in folder.rglob("part-*")}
-
-
 def test_a_refresh_after_a_stop_leaves_nothing_stale(spark, tmp_path):
     refresh_lake(spark, *land(spark, tmp_path, order("old", servico="Stale")))
     orders = [order("1"), order("1"), order("2"), order("3", valor_servico="0")]
@@ -73,6 +70,30 @@ def test_a_wrong_header_is_refused_and_the_last_output_kept(spark, tmp_path, hea
     assert files(tmp_path / "processed" / "ordens") == before
 
 
+def test_the_last_output_is_also_kept_without_adaptive_execution(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    raw, processed, _ = land(session, tmp_path, order("1"))
+    assert clean_lake(session, raw, processed)["ordens"] == (1, 1)
+    before = files(tmp_path / "processed" / "ordens")
+    (tmp_path / "raw" / "ordens" / "extra.csv").write_text("ordem_id\n2\n")
+    with pytest.raises(Exception, match="CSV header"):
+        clean_lake(session, raw, processed)
+    assert files(tmp_path / "processed" / "ordens") == before
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_quoted_line_break_in_a_foreign_file_loses_no_order(spark, tmp_path, line_end):
+    lines = [ORDENS.header, ",".join(order("1", servico='"Freio\nurgente"')), ",".join(order("2"))]
+    (tmp_path / "ordens").mkdir()
+    (tmp_path / "ordens" / "export.csv").write_bytes(line_end.join([*lines, ""]).encode())
+    orders = ORDERS.clean(read_raw(spark, str(tmp_path), ORDENS))
+    assert in_any_order(orders.select("ordem_id", "servico", "pagamento")) == [
+        ("1", "Freio\nurgente", "Pix"),
+        ("2", "Freio", "Pix"),
+    ]
+
+
 def test_a_refresh_into_its_own_input_writes_nothing(spark, tmp_path):
     raw, processed, _ = land(spark, tmp_path, order("1"))
     with pytest.raises(ValueError, match="raw and results"):
@@ -162,7 +183,7 @@ def test_a_correction_leaves_the_other_files_of_its_month_in_place(spark, tmp_pa
     after = files(tmp_path / "ordens")
     assert len(before) == 4 and after.keys() == before.keys()
     assert sum(after[path] != before[path] for path in before) == 1
-    assert not files(tmp_path / "journal" / "files")
+    assert not files(tmp_path / "journal" / "rows")
     assert tuples(book.revenue().select("total_ordens", "receita_total")) == [(40, 4100.0)]
 
 
