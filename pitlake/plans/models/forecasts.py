@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlake.functions import money
@@ -13,46 +13,70 @@ from pitlake.functions.months import month_number, month_number_of
 from pitlake.plans.models.learning import fit_linear_model
 from pitlake.plans.revenue.trends import daily_cents
 from pitlake.plans.stock.balances import issues
-from pitlake.sources.workspace import materialize
+from pitlake.sources.workspace import materialize, release
 
-# A quarter counts this much of the one after it; those over ten years back are pooled.
+# A quarter counts this much of the one after it.
 _QUARTERLY_DECAY = 0.9
-_OLDEST_QUARTER = 42
+# A day this many interquartile ranges from its weekday's median is half trusted.
+_OUTLIER_RANGES = 2.5
 
 
 def forecast_revenue(orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Expected revenue of each day as weekday factor times month factor times steady growth."""
+    """Expected revenue of each day as weekday factor times month factor times steady growth.
+
+    Every earlier day is learnt from, but with less weight if it is long ago or out of the ordinary,
+    so that neither a mistyped price nor a mistyped date bends the fit.
+    """
     day, cents = F.col("data_entrada"), F.col("cents")
     daily = materialize(daily_cents(orders))
-    calendar = _calendar(daily, first_day, last_day)
-    days = materialize(calendar.join(daily, "data_entrada", "left").fillna(0))
-    past, takings = days.where(day < first_day), F.greatest(cents, F.lit(0))
-    usual = past.agg(F.zeroifnull(F.avg(takings))).first()[0]
+    past = materialize(_weighted_days(daily.where(day < first_day), first_day))
+    takings, weight = F.col("takings"), F.col("weight")
+    (usual,) = past.agg(F.zeroifnull(F.try_divide(F.sum(takings * weight), F.sum(weight)))).first()
     features = [
         *(F.dayofweek(day) == weekday for weekday in range(1, 8)),
         *(F.month(day) == month for month in range(1, 13)),
         # In decades, so that the ridge penalty holds back a trend read from a short history.
         F.datediff(day, F.lit(first_day)) / 3652.5,
     ]
-    predict = fit_linear_model(past.where(F.lit(usual > 0)), features, takings / usual, "poisson")
-    return predict(days.where(day >= first_day)).select(
+    examples = past.where(F.lit(usual > 0))
+    predict = fit_linear_model(examples, features, takings / usual, "poisson", weight)
+    release(past)
+    steps = orders.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
+    ahead = steps.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("data_entrada"))
+    return predict(ahead.join(daily, "data_entrada", "left")).select(
         day,
         money.reais(cents).alias("receita_total"),
         (F.col("prediction") * usual / 100).alias("forecast"),
     )
 
 
-def _calendar(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The days to forecast, and the earlier days of all months with revenue.
+def _weighted_days(daily: DataFrame, first_day: date) -> DataFrame:
+    """The ``takings`` and ``weight`` of the days before the first; the calendar bounds the windows.
 
-    Months without any are no evidence: one mistyped year would otherwise add decades of them.
+    A month is evidence to the degree that its days have revenue at all. One with a stray order
+    weighs next to nothing, and one without any need not be listed.
     """
     day, month = F.col("data_entrada"), F.col("month")
-    months = daily.where(day < first_day).select(F.trunc(day, "month").alias("month")).distinct()
-    past = months.select(F.explode(F.sequence(month, F.last_day(month))).alias("data_entrada"))
-    ahead = daily.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
-    return past.where(day < first_day).union(
-        ahead.select(F.date_add(F.lit(first_day), F.col("id").cast("int")))
+    calendar = (
+        daily.groupBy(F.trunc(day, "month").alias("month"))
+        .agg(F.pow(F.count("*") / 31, 2).alias("activity"))
+        .select("activity", F.explode(F.sequence(month, F.last_day(month))).alias("data_entrada"))
+        .where(day < first_day)
+    )
+    quarters_back = F.datediff(F.max(day).over(Window.partitionBy()), day) / 91.3
+    # On the scale of square roots, quiet and busy weekdays scatter about equally.
+    root, weekday = F.sqrt("takings"), Window.partitionBy(F.dayofweek(day))
+    quartiles = F.percentile(root, [0.25, 0.5, 0.75], F.ceil(F.col("weight") * 1e6)).over(weekday)
+    low, median, high = (F.col("quartiles")[place] for place in range(3))
+    spread = F.greatest(high - low, F.max(high).over(Window.partitionBy()) / 10, F.lit(1.0))
+    oddness = F.abs(root - median) / (_OUTLIER_RANGES * spread)
+    return (
+        calendar.join(daily, "data_entrada", "left")
+        .withColumn("takings", F.greatest("cents", F.lit(0.0)))
+        .withColumn("weight", F.col("activity") * F.pow(_QUARTERLY_DECAY, quarters_back))
+        .withColumn("quartiles", quartiles)
+        .select(day, "takings", (F.col("weight") / (1 + F.pow(oddness, 8))).alias("weight"))
+        .where(F.nanvl("weight", F.lit(0.0)) > 0)
     )
 
 
@@ -66,7 +90,7 @@ def forecast_demand(movements: DataFrame, first_month: date) -> DataFrame:
     age, units = F.col("age"), F.col("units")
     quarters = materialize(
         issues(movements)
-        .groupBy("peca_id", F.least(F.ceil(months_back / 3), F.lit(_OLDEST_QUARTER)).alias("age"))
+        .groupBy("peca_id", F.ceil(months_back / 3).alias("age"))
         .agg(F.sum("quantidade").alias("units"), F.count("*").alias("issues"))
     )
     totals = dict(quarters.where(age > 0).groupBy(age).agg(F.sum(units)).collect())
@@ -76,7 +100,8 @@ def forecast_demand(movements: DataFrame, first_month: date) -> DataFrame:
 
     # A busy spare was new when first issued; a rare one had probably been on offer long before.
     on_offer = F.max(age) + F.floor(12 / past_sum(F.col("issues")))
-    share = past_sum(units * F.pow(_QUARTERLY_DECAY, age)) / _weighted_total(totals, on_offer)
+    own = past_sum(units * F.pow(_QUARTERLY_DECAY, age))
+    share = F.zeroifnull(F.try_divide(own, _weighted_total(totals, on_offer)))
     return (
         quarters.groupBy("peca_id")
         .agg(
@@ -90,9 +115,10 @@ def forecast_demand(movements: DataFrame, first_month: date) -> DataFrame:
 
 def _weighted_total(totals: dict[int, int], quarters: Column) -> Column:
     """The recency-weighted demand for all spares over that many past quarters."""
-    weighted = (totals.get(age, 0) * _QUARTERLY_DECAY**age for age in range(_OLDEST_QUARTER + 1))
-    oldest = F.least(quarters, F.lit(_OLDEST_QUARTER)).cast("int")
-    return F.get(F.lit(list(accumulate(weighted))), oldest)
+    oldest = max(totals, default=0)
+    weighted = (totals.get(age, 0) * _QUARTERLY_DECAY**age for age in range(oldest + 1))
+    running = F.expr(f"array({', '.join(f'{total!r}D' for total in accumulate(weighted))})")
+    return F.get(running, F.least(quarters, F.lit(oldest)).cast("int"))
 
 
 def _next_total(totals: dict[int, int]) -> float:
@@ -101,7 +127,7 @@ def _next_total(totals: dict[int, int]) -> float:
     def year_before(age: int) -> list[int]:
         return [totals.get(age + back, 0) for back in range(1, 5)]
 
-    precedents = [age for age in range(4, _OLDEST_QUARTER - 4, 4) if all(year_before(age))]
+    precedents = [age for age in range(4, max(totals, default=0), 4) if all(year_before(age))]
     if not precedents:
         return sum(year_before(0)) / min(max(totals, default=1), 4)
     followed = sum(totals.get(age, 0) for age in precedents)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.functions.status import CANCELLED, CONCLUDED, is_concluded, is_open
+from pitlake.functions.status import CANCELLED, CONCLUDED, WAITING_FOR_SPARE, is_concluded, is_open
 from pitlake.operators.costs import reusable
 from pitlake.operators.skew import balanced_join
 from pitlake.plans.models.learning import fit_linear_model, with_group_effect
@@ -16,13 +16,16 @@ from pitlake.sources.workspace import materialize
 
 # A labour price beyond this multiple of the service's usual one is a typing error, not a quote.
 _PLAUSIBLE_PRICE_FACTOR = 4
+# Durations are taken to scatter at least this much, even if the few known ones all agree.
+_LEAST_SCALE = 0.05
 
 
 def predict_turnaround(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
     """Whole days to promise for orders from the cut-off on, learnt from those that had left."""
     left_before, entered_since = F.col("data_saida") < cutoff, F.col("data_entrada") >= cutoff
     cases = _cases(orders.where(is_concluded()), known=left_before, wanted=entered_since)
-    return _durations(cases, customers).select("ordem_id", "dias_servico", "predicted_days")
+    promised = _durations(cases, customers).where("NOT known")
+    return promised.select("ordem_id", "dias_servico", "predicted_days")
 
 
 def score_cancellation(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
@@ -32,13 +35,29 @@ def score_cancellation(orders: DataFrame, customers: DataFrame, cutoff: date) ->
     return _risks(cases, customers).select("ordem_id", "cancelled", "probability")
 
 
-def outlook_for_open_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Both predictions for every unfinished order, learnt from all the settled ones."""
+def outlook_for_open_orders(orders: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    """Both predictions for every unfinished order, learnt from all the settled ones.
+
+    ``predicted_days`` is the median duration of like repairs that were still open after as many
+    days, taking durations to be log-logistic. One that waits for a spare has the whole repair ahead
+    of it. ``remaining_days`` is what is left of that after ``as_of``.
+    """
     orders, customers = reusable(orders), reusable(customers.select("cliente_id", "ano_veiculo"))
-    durations = _durations(_cases(orders, known=is_concluded(), wanted=is_open()), customers)
+    repairs = _durations(_cases(orders, known=is_concluded(), wanted=is_open()), customers)
     risks = _risks(_cases(orders, known=_is_settled(), wanted=is_open()), customers)
-    return durations.select("ordem_id", "servico", "data_entrada", "predicted_days").join(
-        risks.select("ordem_id", F.col("probability").alias("cancellation_probability")), "ordem_id"
+    (scatter,) = repairs.agg(F.stddev_pop(F.col("log_days") - F.col("prediction"))).first()
+    scale = max((scatter or 0) * math.sqrt(3) / math.pi, _LEAST_SCALE)
+
+    elapsed, usual = F.col("elapsed_days"), F.exp("prediction")
+    given_age = F.round(usual * F.pow(1 + 2 * F.pow(elapsed / usual, 1 / scale), scale) - 1)
+    ahead = F.when(F.col("status") == WAITING_FOR_SPARE, F.col("predicted_days")).otherwise(0)
+    return (
+        repairs.where("NOT known")
+        .withColumn("elapsed_days", F.greatest(F.datediff(F.lit(as_of), "data_entrada"), F.lit(0)))
+        .withColumn("predicted_days", F.greatest(given_age, elapsed + ahead))
+        .select("ordem_id", "servico", "status", "data_entrada", elapsed, "predicted_days")
+        .withColumn("remaining_days", F.col("predicted_days") - elapsed)
+        .join(risks.selectExpr("ordem_id", "probability AS cancellation_probability"), "ordem_id")
     )
 
 
@@ -52,14 +71,14 @@ def _cases(orders: DataFrame, known: Column, wanted: Column) -> DataFrame:
 
 
 def _durations(cases: DataFrame, customers: DataFrame) -> DataFrame:
-    """The ``predicted_days`` of the cases that are not known.
+    """The ``predicted_days`` of all cases, learnt from those that are known.
 
     The fit is on log days, where service, mechanic and spare add up and the rare repair of months
     weighs little. It therefore aims at the median duration rather than the mean.
     """
     log_days, service, mechanic = F.col("log_days"), F.col("service"), F.col("mechanic")
     known_log_days = F.when(F.col("known"), F.log1p("dias_servico")).alias("log_days")
-    rows = _with_vehicle(cases, customers, "mecanico", "dias_servico", known_log_days)
+    rows = _with_vehicle(cases, customers, "mecanico", "status", "dias_servico", known_log_days)
     usual = rows.agg(F.zeroifnull(F.avg(log_days))).first()[0]
     rows = with_group_effect(rows, "servico", log_days - usual, "service")
     rows = materialize(with_group_effect(rows, "mecanico", log_days - usual - service, "mechanic"))
@@ -67,7 +86,7 @@ def _durations(cases: DataFrame, customers: DataFrame) -> DataFrame:
     features = [service, mechanic, service * mechanic, service * with_spare, *_circumstances()]
     predict = fit_linear_model(rows.where("known"), features, log_days, "gaussian")
     days = F.greatest(F.round(F.expm1("prediction")), F.lit(0.0))
-    return predict(rows.where("NOT known")).withColumn("predicted_days", days)
+    return predict(rows).withColumn("predicted_days", days)
 
 
 def _risks(cases: DataFrame, customers: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ def fit_linear_model(
     features: Sequence[Column],
     label: Column,
     family: Literal["gaussian", "binomial", "poisson"],
+    weight: Column | float = 1.0,
 ) -> Callable[[DataFrame], DataFrame]:
     """Fit a generalized linear model, and return a function that adds its ``prediction`` to rows.
 
@@ -35,8 +36,9 @@ def fit_linear_model(
         uninformed = F.lit(0.5 if family == "binomial" else 0.0)
         return lambda rows: rows.withColumn("prediction", uninformed)
     vector = feature_vector(features)
-    training = examples.select(vector.alias("features"), label.cast("double").alias("label"))
-    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3).fit(training)
+    training = examples.select(vector, label.cast("double"), F.lit(weight))
+    method = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3, weightCol="weight")
+    model = method.fit(training.toDF("features", "label", "weight"))
     return lambda rows: model.transform(rows.withColumn("features", vector)).drop("features")
 
 

@@ -2,50 +2,51 @@
 
 Each month a customer leaves for good with one chance and, if still there, visits with another
 (Fader, Hardie and Shang, 2010). Both chances differ between customers; their joint distribution is
-learnt as weights on a grid. A history matters only through three small counts, so Spark reduces
-all customers to at most 40,000 patterns, the weights are fitted to those, and each pattern's
-outlook is joined back.
+learnt as weights on a grid. A history matters only through three counts of months, so customers are
+reduced to such patterns, each fitting step is one aggregate over those, and each pattern's outlook
+is joined back.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions import money
-from pitlake.functions.months import month_number
+from pitlake.functions.months import month_number, month_number_of
 from pitlake.functions.status import is_concluded
-from pitlake.operators.series import latest
-from pitlake.sources.workspace import materialize
+from pitlake.operators.skew import balanced_join
+from pitlake.sources.workspace import materialize, stored_step
 
-# Visits more than this many months ago count as one, which bounds the number of patterns.
-_MEMORY_MONTHS = 60
 _PATTERN = ["repeat_months", "loyal_months", "silent_months"]
 _OUTLOOK = ["alive", "any_visit", "visits", "visits_squared", "squared_discounts"]
 _VISIT, _LEAVE = (
     axis.ravel()
     for axis in np.meshgrid(1 / (1 + np.exp(np.linspace(-4, 5, 16))), np.geomspace(0.002, 0.5, 9))
 )
-_FITTING_STEPS = 300
+_FITTING_STEPS = 20
 # A customer's mean ticket is blended with this many orders at the overall mean.
 _PRIOR_ORDERS = 5
-# A month with less than this share of the busiest month's orders holds only stray dates.
-_REAL_MONTH_SHARE = 0.01
 
 
 def lifetime_values(
-    orders: DataFrame, customers: DataFrame, horizon_months: int = 240, yearly_discount: float = 0.1
+    orders: DataFrame,
+    customers: DataFrame,
+    as_of: date,
+    horizon_months: int = 240,
+    yearly_discount: float = 0.1,
 ) -> DataFrame:
-    """One row per customer with a concluded order, as of the last month of real business.
+    """One row per customer with a concluded order up to ``as_of``, judged by all such orders.
 
-    ``expected_value`` is the discounted future spend and ``value_stddev`` its standard deviation.
-    One customer in ten should end below ``value_low``, and one in ten above ``value_high``.
-    ``nome`` is null for customers who are not registered.
+    ``expected_value`` is the discounted spend after that month and ``value_stddev`` its standard
+    deviation. One customer in ten should end below ``value_low``, and one in ten above
+    ``value_high``. ``nome`` is null for customers who are not registered.
     """
-    histories = materialize(_histories(orders))
-    outlooks = _outlooks(histories, horizon_months, (1 + yearly_discount) ** (-1 / 12))
+    histories = materialize(_histories(orders, as_of))
+    outlooks = stored_step(_outlooks, histories, horizon_months, (1 + yearly_discount) ** (-1 / 12))
     monthly, variation = _monthly_spend(histories)
     mean = monthly * F.col("visits")
     # The customer's own level is uncertain, and each future month scatters around that level.
@@ -54,7 +55,7 @@ def lifetime_values(
         F.col("visits_squared") * (1 + level_doubt) + F.col("squared_discounts") * variation
     )
     return (
-        histories.join(F.broadcast(outlooks), _PATTERN)
+        balanced_join(histories, outlooks, _PATTERN)
         .join(customers.select("cliente_id", "nome"), "cliente_id", "left")
         .select(
             "cliente_id",
@@ -70,18 +71,14 @@ def lifetime_values(
     )
 
 
-def _histories(orders: DataFrame) -> DataFrame:
-    months = materialize(
-        orders.where(is_concluded())
-        .groupBy("cliente_id", month_number().alias("month"))
-        .agg(F.count("*").alias("orders"), money.total("valor_total").alias("spend"))
-    )
-    age = F.least(F.greatest(_present(months) - F.col("month"), F.lit(0)), F.lit(_MEMORY_MONTHS))
+def _histories(orders: DataFrame, as_of: date) -> DataFrame:
     return (
-        months.withColumn("age", age)
+        orders.where(is_concluded() & (F.col("data_entrada") <= as_of))
+        .groupBy("cliente_id", (month_number_of(as_of) - month_number()).alias("age"))
+        .agg(F.count("*").alias("orders"), money.total("valor_total").alias("spend"))
         .groupBy("cliente_id")
         .agg(
-            (F.bit_count(F.bit_or(F.expr("shiftleft(1L, age)"))) - 1).alias("repeat_months"),
+            (F.count("*") - 1).alias("repeat_months"),
             (F.max("age") - F.min("age")).alias("loyal_months"),
             F.min("age").alias("silent_months"),
             F.count("*").alias("active_months"),
@@ -92,13 +89,6 @@ def _histories(orders: DataFrame) -> DataFrame:
     )
 
 
-def _present(months: DataFrame) -> Column:
-    """The last month of real business; a mistyped year must not make everyone look long gone."""
-    volumes = materialize(months.groupBy("month").agg(F.sum("orders").alias("orders")))
-    busiest = volumes.agg(F.max("orders")).scalar()
-    return latest(volumes.where(F.col("orders") >= busiest * _REAL_MONTH_SHARE), "month")
-
-
 def _monthly_spend(histories: DataFrame) -> tuple[Column, float]:
     """A customer's expected spend in a month with a visit, and its usual relative variance."""
     spend, orders = F.greatest("gasto_total", F.lit(0.0)), F.col("total_visitas")
@@ -113,25 +103,62 @@ def _monthly_spend(histories: DataFrame) -> tuple[Column, float]:
 
 def _outlooks(histories: DataFrame, horizon: int, discount: float) -> DataFrame:
     """Per pattern, the chance of still being a customer and the moments of the future visits."""
-    counted = histories.groupBy(*_PATTERN).count().collect()
-    patterns = np.array(sorted(counted), dtype=int).reshape(-1, 4)
-    outlook = _still_there(*patterns.T[:, :, None]) @ _future_if_there(horizon, discount)
-    table = pa.table([*patterns.T[:3], *outlook.T], names=[*_PATTERN, *_OUTLOOK])
-    return histories.sparkSession.createDataFrame(table)
-
-
-def _still_there(
-    repeats: np.ndarray, loyal: np.ndarray, silent: np.ndarray, customers: np.ndarray
-) -> np.ndarray:
-    """For each pattern and grid point, the chance of being at that point and not having left."""
-    quiet_month = (1 - _VISIT) * (1 - _LEAVE)
-    until_last = _VISIT**repeats * (1 - _VISIT) ** (loyal - repeats) * (1 - _LEAVE) ** loyal
-    stayed = until_last * quiet_month**silent
-    likelihood = stayed + until_last * _LEAVE * (1 - quiet_month**silent) / (1 - quiet_month)
-    weights = np.ones(len(_VISIT))
-    for _ in range(_FITTING_STEPS):
-        weights *= (customers[:, 0] / (likelihood @ weights)) @ likelihood
-    return stayed * weights / (likelihood @ weights)[:, None]
+    patterns = materialize(_likelihoods(histories.groupBy(*_PATTERN).count()))
+    weights = _fitted_weights(patterns)
+    evidence = _weighted_sum("likelihood", weights)
+    moments = (
+        (_weighted_sum("stayed", weights * if_there) / evidence).alias(name)
+        for name, if_there in zip(_OUTLOOK, _future_if_there(horizon, discount).T)
+    )
+    return patterns.select(*_PATTERN, *moments)
+
+
+def _likelihoods(patterns: DataFrame) -> DataFrame:
+    """At each grid point, a pattern's ``likelihood`` and the part of it in which they ``stayed``.
+
+    Both are relative to the best point, or the product over a long history would vanish.
+    """
+    repeats, loyal, silent = map(F.col, _PATTERN)
+
+    def at_point(visit: Column, leave: Column) -> Column:
+        quiet_month = (1 - visit) * (1 - leave)
+        stayed = F.pow(quiet_month, silent)
+        until_last = repeats * F.log(visit / (1 - visit)) + loyal * F.log(quiet_month)
+        likelihood = stayed + leave * (1 - stayed) / (1 - quiet_month)
+        return F.struct(until_last.alias("log"), stayed.alias("stayed"), likelihood.alias("any"))
+
+    def scaled(part: str) -> Column:
+        return F.transform("points", lambda point: F.exp(point["log"] - F.col("best")) * point[part])
+
+    return (
+        patterns.withColumn("points", F.zip_with(F.lit(_VISIT), F.lit(_LEAVE), at_point))
+        .withColumn("best", F.array_max("points.log"))
+        .withColumns({"stayed": scaled("stayed"), "likelihood": scaled("any")})
+        .drop("points", "best")
+    )
+
+
+def _fitted_weights(patterns: DataFrame) -> np.ndarray:
+    """Expectation maximization, with momentum so that a few passes do the work of many."""
+    weights = fitted = np.full(len(_VISIT), 1 / len(_VISIT))
+    for step in range(_FITTING_STEPS):
+        per_point = (
+            patterns.withColumn("scale", F.col("count") / _weighted_sum("likelihood", weights))
+            .select("scale", F.posexplode("likelihood").alias("point", "likelihood"))
+            .groupBy("point")
+            .agg(F.sum(F.col("likelihood") * F.col("scale")))
+        )
+        support = dict(per_point.collect())
+        # A trace of a customer at every point keeps any history possible.
+        customers = weights * [support.get(point, 0) for point in range(len(weights))] + 1e-9
+        before, fitted = fitted, customers / customers.sum()
+        weights = fitted * (fitted / before) ** (step / (step + 3))
+    return fitted
+
+
+def _weighted_sum(values: str, weights: np.ndarray) -> Column:
+    terms = F.zip_with(values, F.lit(weights), lambda value, weight: value * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
 def _future_if_there(horizon: int, discount: float) -> np.ndarray:

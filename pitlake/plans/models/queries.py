@@ -58,10 +58,10 @@ def cancellation_risk(spark: SparkSession, folder: str, cutoff: date = YEAR_STAR
     )
 
 
-def open_order_outlook(spark: SparkSession, folder: str) -> DataFrame:
-    """How long each unfinished order should take, and the chance that it is cancelled."""
+def open_order_outlook(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+    """How much longer each unfinished order should take, and the chance that it is cancelled."""
     return intake.outlook_for_open_orders(
-        cleaned.orders(spark, folder), cleaned.customers(spark, folder)
+        cleaned.orders(spark, folder), cleaned.customers(spark, folder), as_of
     )
 
 
@@ -72,8 +72,8 @@ def service_recommendations(
     return recommendations.recommend_services(cleaned.orders(spark, folder), cutoff)
 
 
-def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
     """Each buyer's expected future spend with a range, as a ceiling for retention offers."""
     return lifetime_value.lifetime_values(
-        cleaned.orders(spark, folder), cleaned.customers(spark, folder)
+        cleaned.orders(spark, folder), cleaned.customers(spark, folder), as_of
     )

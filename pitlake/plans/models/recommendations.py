@@ -12,11 +12,10 @@ from pitlake.operators.skew import balanced_join
 from pitlake.plans.customers.baskets import purchases
 from pitlake.sources.workspace import materialize
 
-# Tastes are learnt for services with at least this share of all orders, so for at most 1,000.
-# Rarer ones, mostly misspellings, remain candidates and compete on their popularity alone.
-_ESTABLISHED_SHARE = 0.001
 # The evidence, in orders, at which what a service's buyers also buy outweighs plain popularity.
 _PRIOR_ORDERS = 20
+# Each of these rows meets many partners, so a fleet or a best seller is split early.
+_ROWS_PER_SALT = 2_000
 
 
 def recommend_services(orders: DataFrame, cutoff: date, places: int = 3) -> DataFrame:
@@ -34,14 +33,18 @@ def recommend_services(orders: DataFrame, cutoff: date, places: int = 3) -> Data
     )
     holdings = materialize(
         balanced_join(balanced_join(history, services, ["servico"]), buyers, ["cliente_id"]).select(
-            "cliente_id", "item", "share", "count", "orders"
+            "cliente_id", "item", "share", "count", "orders", "owned"
         )
     )
-    popular = buyers.select(
-        "cliente_id", F.explode(F.sequence(F.lit(1), F.col("owned") + places)).alias("item")
+    # Such a winner comes within that many places of the top or of a service that is owned.
+    owned_or_top = holdings.unionByName(buyers.withColumn("item", F.lit(0)), allowMissingColumns=True)
+    popular = (
+        owned_or_top.where(F.col("item") < F.col("owned") + places)
+        .withColumn("item", F.explode(F.sequence(F.col("item") + 1, F.col("item") + places)))
+        .select("cliente_id", "item")
     )
     candidates = (
-        _bonuses(holdings.where(F.col("share") >= _ESTABLISHED_SHARE))
+        _bonuses(holdings)
         .unionByName(popular, allowMissingColumns=True)
         .unionByName(holdings.select("cliente_id", "item", "count"), allowMissingColumns=True)
         .groupBy("cliente_id", "item")
@@ -68,7 +71,7 @@ def _by_popularity(history: DataFrame) -> DataFrame:
 
 
 def _bonuses(holdings: DataFrame) -> DataFrame:
-    """What each purchase of an established service says for each other one.
+    """What each purchase says for the other services that its buyers also buy.
 
     A customer's evidence is divided by their orders, so that a fleet does not drown all tastes.
     """
@@ -78,15 +81,12 @@ def _bonuses(holdings: DataFrame) -> DataFrame:
     )
     evidence = F.sum(count / orders * F.col("other_count") / F.col("other_share"))
     affinities = materialize(
-        holdings.join(others, "cliente_id")
+        balanced_join(holdings, others, ["cliente_id"], rows_per_salt=_ROWS_PER_SALT)
         .where(F.col("item") != F.col("other"))
         .groupBy("item", "other")
         .agg(F.log1p(evidence / _PRIOR_ORDERS).alias("affinity"))
     )
     bonus = F.col("affinity") * count / F.sqrt(orders)
-    # With a customer's rows in one task, their bonuses are added up before they are shuffled.
-    return (
-        holdings.repartition("cliente_id")
-        .join(F.broadcast(affinities), "item")
-        .select("cliente_id", F.col("other").alias("item"), bonus.alias("bonus"))
+    return balanced_join(holdings, affinities, ["item"], rows_per_salt=_ROWS_PER_SALT).select(
+        "cliente_id", F.col("other").alias("item"), bonus.alias("bonus")
     )

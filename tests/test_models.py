@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.status import is_open
 from pitlake.plans.cleaning import cleaned
-from pitlake.plans.cleaning.cleaners import MOVEMENTS, ORDERS
+from pitlake.plans.cleaning.cleaners import CUSTOMERS, MOVEMENTS, ORDERS
 from pitlake.plans.models import forecasts, intake, lifetime_value, queries, retention
 from pitlake.plans.models.queries import LAST_QUARTER, MID_YEAR, YEAR_END, YEAR_START
 from pitlake.plans.models.recommendations import recommend_services
@@ -47,6 +47,34 @@ def test_the_revenue_forecast_beats_last_years_mean(spark, processed, scale, all
     assert error(days.forecast, days.receita_total) <= allowed * baseline
 
 
+@pytest.mark.parametrize(
+    "mistyped",
+    [
+        [order("price", data_entrada="2023-09-12", valor_servico="1000000")],
+        [order(f"year{month}", data_entrada=f"2021-{month}-15") for month in range(1, 13)],
+    ],
+    ids=["price", "years"],
+)
+def test_mistyped_orders_do_not_spoil_the_revenue_forecast(spark, sample, mistyped):
+    known = concluded_orders(sample)
+    last_year = known[known.data_entrada.between(date(2024, 7, 1), date(2025, 6, 30))]
+    orders = cleaned.orders(spark, sample).unionByName(clean(spark, ORDERS, mistyped))
+    days = forecasts.forecast_revenue(orders, MID_YEAR, YEAR_END).toPandas()
+    baseline = error(last_year.valor_total.sum() / 365, days.receita_total)
+    assert error(days.forecast, days.receita_total) <= 0.75 * baseline
+
+
+def test_demand_after_the_cutoff_does_not_move_its_forecast(spark, processed):
+    movements = cleaned.movements(spark, processed("sf0.001"))
+
+    def predictions(rows) -> dict:
+        demand = forecasts.forecast_demand(rows, LAST_QUARTER)
+        return dict(demand.select("peca_id", "forecast_units").collect())
+
+    real = predictions(movements)
+    assert real and predictions(movements.where(F.col("data") < LAST_QUARTER)) == pytest.approx(real)
+
+
 def test_the_demand_forecast_beats_the_previous_quarter(spark, sample):
     dated = pd.read_parquet(f"{sample}/estoque").dropna(subset="data")
     issues = dated.query("quantidade_signed < 0")
@@ -112,6 +140,8 @@ def test_promised_days_beat_the_median(spark, sample):
 
 def test_cancellations_are_ranked_and_calibrated(spark, sample):
     scored = queries.cancellation_risk(spark, sample).toPandas()
+    orders = pd.read_parquet(f"{sample}/ordens").query("status in ['Concluído', 'Cancelado']")
+    assert sorted(scored.ordem_id) == sorted(orders[orders.data_entrada >= YEAR_START].ordem_id)
     assert scored.probability.between(0, 1).all()
     assert area_under_roc(scored.probability, scored.cancelled) >= 0.66
     assert scored.probability.mean() == pytest.approx(scored.cancelled.mean(), abs=0.03)
@@ -125,10 +155,15 @@ def test_open_orders_get_an_outlook_that_comes_true(spark, sample):
             "dias_servico": F.when(recent, 0).otherwise(F.col("dias_servico")),
         }
     )
-    outlook = intake.outlook_for_open_orders(reopened, cleaned.customers(spark, sample)).toPandas()
+    customers = cleaned.customers(spark, sample)
+    outlook = intake.outlook_for_open_orders(reopened, customers, YEAR_START).toPandas()
     assert len(outlook) == reopened.where(is_open()).count()
+    assert (outlook.predicted_days == outlook.elapsed_days + outlook.remaining_days).all()
+    old = outlook.elapsed_days > 30
+    assert outlook.remaining_days.min() >= 0 and old.any()
+    assert outlook.remaining_days[old].min() > outlook.remaining_days[~old].median()
 
-    truth = outlook.merge(pd.read_parquet(f"{sample}/ordens"), on="ordem_id")
+    truth = outlook.drop(columns="status").merge(pd.read_parquet(f"{sample}/ordens"), on="ordem_id")
     settled = truth[truth.status.isin(["Concluído", "Cancelado"])]
     assert area_under_roc(settled.cancellation_probability, settled.status == "Cancelado") >= 0.66
     done = truth[truth.status == "Concluído"]
@@ -155,6 +190,34 @@ def test_recommendations_hit_more_often_than_the_best_sellers(spark, sample):
     assert len(offers & later) >= 1.08 * len(baseline & later)
 
 
+def test_tastes_are_learnt_in_a_catalogue_of_only_rare_services(at_scale):
+    """Eight customers share a taste for four services, and each has bought three of them."""
+    rows = [
+        order(f"{buyer}-{kind}", cliente_id=str(buyer), servico=f"{buyer // 8}-{kind}")
+        for buyer in range(3200)
+        for kind in range(4)
+        if kind != buyer % 4
+    ]
+    best = recommend_services(clean(at_scale, ORDERS, rows), YEAR_START).where("place = 1")
+    expected = {str(buyer): f"{buyer // 8}-{buyer % 4}" for buyer in range(3200)}
+    assert dict(best.drop("place").collect()) == expected
+
+
+def test_ten_years_of_visits_all_count_towards_a_lifetime_value(spark):
+    months = [f"{2016 + n // 12}-{1 + n % 12}" for n in range(120)]
+    visits = {"regular": [*months[:60], months[113]], "rare": [months[0], months[113]]}
+    visits |= {f"other{step}": months[::step] for step in range(1, 30)}
+    rows = [
+        order(who + month, cliente_id=who, data_entrada=month)
+        for who, own in visits.items()
+        for month in own
+    ]
+    orders, nobody = clean(spark, ORDERS, rows), clean(spark, CUSTOMERS, [])
+    values = lifetime_value.lifetime_values(orders, nobody, date(2025, 6, 30))
+    value = dict(values.select("cliente_id", "expected_value").collect())
+    assert value["regular"] > 5 * value["rare"] > 0
+
+
 def test_rare_services_are_offered_once_the_common_ones_run_out(spark):
     rows = [order(str(n), cliente_id="fleet", servico="AB"[n % 2]) for n in range(2500)]
     rows += [order(f"r{n}", cliente_id="other", servico=name) for n, name in enumerate("YZZ")]
@@ -167,9 +230,9 @@ def test_rare_services_are_offered_once_the_common_ones_run_out(spark):
 
 
 def test_lifetime_value_foresees_the_held_out_year(spark, sample):
-    history = cleaned.orders(spark, sample).where(F.col("data_entrada") < YEAR_START)
+    orders, customers = cleaned.orders(spark, sample), cleaned.customers(spark, sample)
     values = lifetime_value.lifetime_values(
-        history, cleaned.customers(spark, sample), horizon_months=12, yearly_discount=0
+        orders, customers, date(2024, 12, 31), horizon_months=12, yearly_discount=0
     ).toPandas()
     spend = concluded_orders(sample).pivot_table("valor_total", "cliente_id", "ano", "sum", 0)
     last_year, actual = (spend[year][values.cliente_id].to_numpy() for year in (2024, 2025))
@@ -216,8 +279,8 @@ def test_mistyped_years_barely_move_the_forecast_and_the_lifetime_values(spark,
 
     def totals(rows) -> list[float]:
         forecast = forecasts.forecast_revenue(rows, MID_YEAR, YEAR_END).agg(F.sum("forecast"))
-        values = lifetime_value.lifetime_values(rows, customers).agg(F.sum("expected_value"))
-        return [*forecast.first(), *values.first()]
+        values = lifetime_value.lifetime_values(rows, customers, YEAR_END)
+        return [*forecast.first(), *values.agg(F.sum("expected_value")).first()]
 
     assert totals(orders.unionByName(typos)) == pytest.approx(totals(orders), rel=0.02)
 
