@@ -2,6 +2,7 @@
 
 1. The vectors in one cell of a very fine table form two *bundles*: those close to the cell's
    leader, and the rest. Most vectors are alone, while a crowd of near copies makes few bundles.
+   A crowd large enough to show in a sample gets a single cell, however loose it is.
 2. Every vector enters every search table under its bundle, at its own cell and as a probe at the
    neighbouring ones. Bundles that meet are candidates. Only names and short sketches are shuffled.
 3. The angle between two bundles' centres, give or take their radii, shows whether all their
@@ -32,6 +33,8 @@ from pitlake.sources.workspace import materialize, release
 THRESHOLD = 0.9
 RECALL = 0.99
 BLOCK_VECTORS = 1024
+# The sample only finds crowds to bundle. Every vector is still indexed, and every link verified.
+CROWD_SAMPLE, _LEAST_CROWD = 2048, 4
 _SEARCH_CELLS_PER_VECTOR, _BUNDLE_CELLS_PER_VECTOR = 0.25, 200
 # Radians of doubt that cover the rounding of an arc cosine.
 _ROUNDING = 1e-6
@@ -65,7 +68,10 @@ def near_duplicate_vectors(
     fine = LatticeHash.with_cells(count * _BUNDLE_CELLS_PER_VECTOR, 2 * seed + 1)
 
     unique = named.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    everyone, bundles = _bundle(unique, fine, core_angle=reach / 3)
+    place = partial(_place, fine=fine, crowds=_crowds(named, threshold), threshold=threshold)
+    placed = materialize(with_computed(unique, place, "norm double, cell long", "embedding"))
+    everyone, bundles = _bundle(placed, core_angle=reach / 3)
+    release(placed)
     members = everyone.where("bundle IS NOT NULL")
     candidates = _candidates(members, search, search.tables_for(threshold, recall), reach)
     pairs = materialize(_within_reach(candidates, bundles, reach))
@@ -88,11 +94,23 @@ def near_duplicate_vectors(
     )
 
 
-def _bundle(vectors: DataFrame, fine: LatticeHash, core_angle: float) -> tuple[DataFrame, ...]:
+def _crowds(vectors: DataFrame, threshold: float) -> dict[int, list[np.ndarray]]:
+    """By length of vector, the centres of the crowds among a repeatable sample."""
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "embedding").limit(CROWD_SAMPLE).toArrow()
+    centres = {}
+    for _, _, units in _directions(sample["embedding"].combine_chunks()):
+        is_free = np.ones(len(units), bool)
+        for is_near in units @ units.T >= threshold:
+            if np.count_nonzero(is_near & is_free) >= _LEAST_CROWD:
+                centre = units[is_near].sum(axis=0)
+                centre /= np.linalg.norm(centre)
+                centres.setdefault(len(centre), []).append(centre)
+                is_free &= ~is_near & (units @ centre < threshold)
+    return centres
+
+
+def _bundle(placed: DataFrame, core_angle: float) -> tuple[DataFrame, DataFrame]:
     """The vectors with their ``bundle``, null if they cannot link, and a summary of each bundle."""
-    placed = materialize(
-        with_computed(vectors, partial(_place, fine=fine), "norm double, cell long", "embedding")
-    )
     point = F.struct("embedding", "norm")
     leaders = materialize(
         placed.where("cell IS NOT NULL")
@@ -122,7 +140,7 @@ def _bundle(vectors: DataFrame, fine: LatticeHash, core_angle: float) -> tuple[D
         .withColumn("centre", F.when(is_single, F.col("centre")).otherwise(F.col("leader")))
         .select("bundle", "size", "least_id", "radius", "centre")
     )
-    release(placed, leaders)
+    release(leaders)
     return members, bundles
 
 
@@ -236,11 +254,17 @@ def _rescaled(embeddings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return np.ldexp(matrix, -exponents[:, None]), exponents
 
 
-def _place(embeddings: pa.ListArray, fine: LatticeHash) -> Iterable[np.ndarray]:
+def _place(
+    embeddings: pa.ListArray, fine: LatticeHash, crowds: dict[int, list], threshold: float
+) -> Iterable[np.ndarray]:
     norm, cell = (np.ma.masked_all(len(embeddings), kind) for kind in (np.float64, np.int64))
     for rows, norms, units in _directions(embeddings):
         # The lowest bit of a bundle's name is left free to tell the cell's two bundles apart.
         norm[rows], cell[rows] = norms, fine.cells(units, table=0, probes=0)[:, 0] >> 1
+        if centres := crowds.get(length := units.shape[1]):
+            cosines = units @ np.transpose(centres)
+            belongs = cosines.max(axis=1) >= threshold
+            cell[rows[belongs]] = length * CROWD_SAMPLE + cosines[belongs].argmax(axis=1)
     return norm, cell
 
 
@@ -270,4 +294,5 @@ def _compare_blocks(
             rows, columns = np.nonzero(is_link)
             ends = one_ids[rows], other_ids[columns]
             _, links = np.unique(np.concatenate(ends), return_counts=True)
-            yield pa.record_batch([*least_reachable(*ends), links], ["vec_id", "linked_id", "links"])
+            names = ["vec_id", "linked_id", "links"]
+            yield pa.record_batch([*least_reachable(*ends), links], names)

@@ -68,10 +68,8 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, tmp_path)
 def test_tight_and_loose_crowds_and_chains_match_a_comparison_of_all_pairs(at_scale):
     random = np.random.default_rng(4)
     centres = unit(random.normal(size=(5, 32)))
-    crowds = [
-        turned(np.repeat(centres[[at]], size, axis=0), cosine, random)
-        for at, size, cosine in [(0, 200, 1), (0, 200, 0.9995), (0, 30, 0.901), (1, 200, 0.985)]
-    ]
+    shapes = [(0, 200, 1), (0, 200, 0.9995), (0, 30, 0.901), (1, 200, 0.95), (1, 50, 0.89)]
+    crowds = [turned(centres[[at] * size], cosine, random) for at, size, cosine in shapes]
     chain = [centres[[2]]]
     for _ in range(20):
         chain.append(turned(chain[-1], 0.93, random))
