@@ -182,7 +182,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the bytes of ``token_ids``; null if those are or hold a null or unknown id."""
+    """Add ``decoded``, the bytes of ``token_ids``. Null or unknown ids give null."""
     return with_computed(
         encoded, lambda ids: [vocabulary.decode(ids)], "decoded binary", column="token_ids"
     )

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitlake.llm.batches import as_strings, with_computed
+from pitlake.llm.batches import with_computed
 
 MIN_SCORE = 0.5
 _CONTEXT_BEFORE, _CONTEXT_AFTER = 48, 24
@@ -172,8 +172,9 @@ def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFra
     """
 
     def scan(texts: pa.Array) -> Iterable[list]:
-        found = [spans_in(text, min_score) for text in as_strings(texts)]
-        return found, [text and masked(text, spans) for text, spans in zip(texts.to_pylist(), found)]
+        originals = texts.to_pylist()
+        found = [spans_in(text or "", min_score) for text in originals]
+        return found, [text and masked(text, spans) for text, spans in zip(originals, found)]
 
     return with_computed(
         docs,

@@ -102,7 +102,8 @@ def remove_repeats(
     # Each step shuffles about the size of the corpus, which is freed once its result is stored.
     with settings_held(spark, _FREE_SHUFFLES):
         recurring = recurring_passages(docs, window, buckets)
-        requests = materialize(_requests(recurring.withColumn("shard", shard(F.xxhash64("doc_id")))))
+        routed = recurring.withColumn("shard", shard(F.xxhash64("doc_id")))
+        requests = materialize(_requests(routed))
         passages = materialize(_cut_out(requests, docs, window))
     release(requests)
 

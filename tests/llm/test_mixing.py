@@ -18,7 +18,7 @@ def reshared(sizes: dict, weights: dict) -> dict:
     while True:
         left = sum(sizes.values()) - 3 * sum(sizes[source] for source in full)
         unit = left / sum(weights[source] for source in sizes.keys() - full)
-        above = {source for source in sizes.keys() - full if unit * weights[source] > 3 * sizes[source]}
+        above = {s for s in sizes.keys() - full if unit * weights[s] > 3 * sizes[s]}
         if not above:
             return {s: 3 * sizes[s] if s in full else unit * weights[s] for s in sizes}
         full |= above

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
+from pitlake.llm.__main__ import main
 from pitlake.llm.quality_rules import Limits, broken_rule, clean_lines, judge
 from pitlake.llm.queries import line_quality
 from tests.llm.corpus import ODD_TEXTS, folder_of, frame, prose, sample_documents, words_of
@@ -17,7 +18,8 @@ def statistics(text: str) -> tuple:
     words, starts = words_of(text), defaultdict(list)
     for start in range(len(words) - 2):
         starts[tuple(words[start : start + 3])].append(start)
-    repeated = {at + step for all_ in starts.values() if all_[1:] for at in all_ for step in range(3)}
+    recurring = [start for same in starts.values() if len(same) > 1 for start in same]
+    repeated = {start + step for start in recurring for step in range(3)}
     lines = [line for line in text.split("\n") if words_of(line)]
     return (
         len(words),
@@ -75,8 +77,9 @@ def test_a_value_exactly_at_a_limit_passes():
     assert not judge(b"a b c d e f a b c g h i", Limits(min_words=1)).base_failed
 
 
-def test_the_verdict_agrees_with_the_labels(spark, data_dir):
-    verdicts = line_quality(spark, str(data_dir / "sf0.01")).where("n_words >= 50").toPandas()
+def test_verdicts_from_the_command_line_agree_with_the_labels(spark, data_dir, tmp_path):
+    main(["line_quality", "--tables", str(data_dir / "sf0.01"), "--output", f"{tmp_path}/out"])
+    verdicts = pd.read_parquet(tmp_path / "out").query("n_words >= 50")
     labelled = verdicts.merge(pd.read_parquet(data_dir / "sf0.01" / "labels.parquet"))
     kept = labelled.groupby("quality").kept.mean()
     assert kept[1] > 0.99 and kept[0] < 0.05

@@ -35,7 +35,8 @@ def test_the_query_matches_a_dictionary_of_all_windows(spark, data_dir, tmp_path
     extra = [*ODD_TEXTS, long_text, f"new {long_text} end", long_word, long_word]
     extra += ["echo " * 500, "echo " * 20 + "fades", prose(2, 12), prose(2, 12)]
     rows = sample_documents(data_dir) + list(enumerate(extra, start=-len(extra)))
-    found = {row[0]: row[1:] for row in repeated_passages(spark, folder_of(tmp_path, rows)).collect()}
+    result = repeated_passages(spark, folder_of(tmp_path, rows))
+    found = {row[0]: row[1:] for row in result.collect()}
     assert len(found) == len(rows)
     for (doc_id, text, *_), kept in zip(rows, kept_words(rows, 13)):
         count = len(words_of(text))
