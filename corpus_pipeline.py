@@ -8,6 +8,8 @@ the second; each operator says what it does with them on its own. An empty table
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from pitlake.llm.personal_data import find_personal_data
 from pitlake.llm.quality_rules import clean_lines
 from pitlake.llm.queries import SOURCE_WEIGHTS, read_table, tokenized
 from pitlake.llm.simhash import drop_near_duplicates
+from pitlake.session import build_session
 from pitlake.sources.workspace import materialize, release
 
 
@@ -76,3 +79,11 @@ def _unpacked(rows: DataFrame, like: DataFrame, edited: str | None = None) -> Da
     return rows.select(
         *(renewed.get(name, F.col("others")[name]).alias(name) for name in like.columns)
     )
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
