@@ -96,7 +96,7 @@ def _parser() -> ArgumentParser:
     for command in (clean, refresh):
         command.add_argument("--by-month", action="store_true", help="partition the dated entities")
         command.add_argument(
-            "--split-files", action="store_true", help="for huge files in which no value spans lines"
+            "--split-files", action="store_true", help="for huge files without quoted line ends"
         )
     add("quarantine", _quarantine, "raw", "target")
     add("load-orders", _load_orders, "processed", "target")

@@ -66,7 +66,7 @@ def _inactive(customers: DataFrame, orders: DataFrame, cutoff: date) -> DataFram
 
 
 def _erased(customers: DataFrame) -> DataFrame:
-    """A name is replaced rather than emptied, since cleaning would reject a customer without one."""
+    """A name is replaced rather than emptied, as cleaning rejects a customer without one."""
     name = F.when(F.isnotnull("nome"), ERASED_NAME)
     contacts = dict.fromkeys(CONTACT_COLUMNS, F.lit(None).cast("string"))
     return customers.withColumns({"nome": name, **contacts})

@@ -203,7 +203,9 @@ def orders_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return facts.select(*columns, *details.values())
 
 
-def customer_data_expiry(spark: SparkSession, folder: str, cutoff: date = ACTIVE_SINCE) -> DataFrame:
+def customer_data_expiry(
+    spark: SparkSession, folder: str, cutoff: date = ACTIVE_SINCE
+) -> DataFrame:
     """Build the lake and erase its inactive customers; the personal data left in each layer."""
     raw, processed, results = (new_folder(spark, name) for name in ("raw", "processed", "results"))
     landing.land_tables(spark, folder, raw)
@@ -218,7 +220,7 @@ def customer_data_expiry(spark: SparkSession, folder: str, cutoff: date = ACTIVE
     }
     personal = [CLIENTES.key, "nome", *CONTACT_COLUMNS]
     cells = [parsing.empty_as_null(F.col(name)).alias(name) for name in personal]
-    return union_all(rows.select(F.lit(name).alias("layer"), *cells) for name, rows in layers.items())
+    return union_all(layers[name].select(F.lit(name).alias("layer"), *cells) for name in layers)
 
 
 def ordens_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,7 @@ def forecast_revenue(orders: DataFrame, first_day: date, last_day: date) -> Data
     predict = fit_linear_model(examples, features, takings / usual, "poisson", weight)
     release(past)
     steps = orders.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
-    ahead = steps.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("data_entrada"))
+    ahead = steps.select(F.date_add(F.lit(first_day), steps.id.cast("int")).alias("data_entrada"))
     return predict(ahead.join(daily, "data_entrada", "left")).select(
         day,
         money.reais(cents).alias("receita_total"),

@@ -37,8 +37,8 @@ def fit_linear_model(
         return lambda rows: rows.withColumn("prediction", uninformed)
     vector = feature_vector(features)
     training = examples.select(vector, label.cast("double"), F.lit(weight))
-    method = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3, weightCol="weight")
-    model = method.fit(training.toDF("features", "label", "weight"))
+    method = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3)
+    model = method.setWeightCol("weight").fit(training.toDF("features", "label", "weight"))
     return lambda rows: model.transform(rows.withColumn("features", vector)).drop("features")
 
 

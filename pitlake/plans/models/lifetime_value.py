@@ -128,7 +128,7 @@ def _likelihoods(patterns: DataFrame) -> DataFrame:
         return F.struct(until_last.alias("log"), stayed.alias("stayed"), likelihood.alias("any"))
 
     def scaled(part: str) -> Column:
-        return F.transform("points", lambda point: F.exp(point["log"] - F.col("best")) * point[part])
+        return F.transform("points", lambda at: F.exp(at["log"] - F.col("best")) * at[part])
 
     return (
         patterns.withColumn("points", F.zip_with(F.lit(_VISIT), F.lit(_LEAVE), at_point))

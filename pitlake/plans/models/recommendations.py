@@ -37,9 +37,9 @@ def recommend_services(orders: DataFrame, cutoff: date, places: int = 3) -> Data
         )
     )
     # Such a winner comes within that many places of the top or of a service that is owned.
-    owned_or_top = holdings.unionByName(buyers.withColumn("item", F.lit(0)), allowMissingColumns=True)
     popular = (
-        owned_or_top.where(F.col("item") < F.col("owned") + places)
+        holdings.unionByName(buyers.withColumn("item", F.lit(0)), allowMissingColumns=True)
+        .where(F.col("item") < F.col("owned") + places)
         .withColumn("item", F.explode(F.sequence(F.col("item") + 1, F.col("item") + places)))
         .select("cliente_id", "item")
     )

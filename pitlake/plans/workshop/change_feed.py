@@ -47,4 +47,4 @@ def change_feed(orders: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _revenue_cents(version: Column) -> Column:
-    return F.when(version["status"] == CONCLUDED, money.cents(version["valor_total"])).otherwise(0.0)
+    return F.when(version["status"] == CONCLUDED, money.cents(version["valor_total"])).otherwise(0)

@@ -79,8 +79,8 @@ class KeyedTable:
         to no partition, being null in one of their columns, removes its key.
         """
         self._journal.recover()
-        names, row = self._schema.names, F.struct(*self._schema.names)
-        batch = KeyedBatch.stored(offered.select(*names), self.keys[0], child(self.journal, "batch"))
+        offered, row = offered.select(*self._schema.names), F.struct(*self._schema.names)
+        batch = KeyedBatch.stored(offered, self.keys[0], child(self.journal, "batch"))
         stored = batch.matches(self._located(self.folder))
         new, old, seen = F.col("new"), F.col("old"), Observation()
         outcome = F.when(old.isNull(), new).otherwise(combine(new, old))

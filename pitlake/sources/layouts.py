@@ -16,7 +16,7 @@ from pitlake.operators.frames import with_columns_once
 
 def recovered_rows(files: DataFrame, entity: Entity) -> DataFrame:
     """The data lines of the entity's files as raw text, then ``recebido_em`` and ``caminho``."""
-    own = _with_layout(files.where(F.col("caminho").startswith(f"{entity.name}/")))
+    own = _with_layout(files.where(_lies_with(entity)))
     line, origin = F.col("line"), ["recebido_em", "caminho"]
     values = (
         parsing.empty_as_null(F.get("fields", F.col("places")[number])).alias(name)
@@ -39,7 +39,7 @@ def unrecognized(files: DataFrame) -> DataFrame:
 def _with_layout(files: DataFrame) -> DataFrame:
     """Add ``semicolons``, the ``header`` line or nothing, and the ``places`` of the columns."""
     first, heading, expected = F.col("first_line"), F.col("heading"), F.col("expected")
-    columns = (F.when(F.col("caminho").startswith(f"{e.name}/"), F.lit(e.columns)) for e in ENTITIES)
+    columns = (F.when(_lies_with(entity), F.lit(entity.columns)) for entity in ENTITIES)
     named = F.filter(heading, lambda field: F.array_contains(expected, field))
     is_header = F.sort_array(named) == F.sort_array(expected)
     is_data = (F.size(named) == 0) & (F.size(heading) == F.size(expected))
@@ -57,5 +57,9 @@ def _with_layout(files: DataFrame) -> DataFrame:
     return with_columns_once(described, layout)
 
 
+def _lies_with(entity: Entity) -> Column:
+    return F.col("caminho").startswith(f"{entity.name}/")
+
+
 def _fields(line: Column) -> Column:
     return F.when(F.col("semicolons"), csv_text.fields(line, ";")).otherwise(csv_text.fields(line))

@@ -30,7 +30,8 @@ class LiveHourlyActivity(LiveTable):
         hour_start = F.make_timestamp_ntz(
             F.year(sent), F.month(sent), F.day(sent), F.hour(sent), F.lit(0), F.lit(0)
         )
-        message = F.struct("envio_id", valid.alias("valid"), reads_as_concluded().alias("concluded"))
+        concluded = reads_as_concluded().alias("concluded")
+        message = F.struct("envio_id", valid.alias("valid"), concluded)
         # In a stream this is the time of the batch, which stays the same if the batch is repeated.
         batch_time = F.current_timestamp()
         return (

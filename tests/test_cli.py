@@ -70,7 +70,7 @@ def test_delivered_files_are_audited_landed_and_streamed(spark, tmp_path, run):
     assert "raw/ordens: 1 rows" in run("land-deliveries --deliveries @inbox --raw @raw")
     set_aside = spark.read.parquet(str(tmp_path / "raw" / "set_aside"))
     assert tuples(set_aside.select("caminho", "conteudo")) == [("ordens/b.csv", "wrong\n")]
-    assert "processed/ordens: 1 rows" in run("load-deliveries --deliveries @inbox --processed @done")
+    assert "processed/ordens: 1 rows" in run("load-deliveries --deliveries @inbox --processed @new")
     run("stream files --feed @inbox --target @live")
     live = spark.read.parquet(str(tmp_path / "live" / "result"))
     assert tuples(live.select("ordem_id")) == [("1",)]

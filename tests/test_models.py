@@ -71,8 +71,8 @@ def test_demand_after_the_cutoff_does_not_move_its_forecast(spark, processed):
         demand = forecasts.forecast_demand(rows, LAST_QUARTER)
         return dict(demand.select("peca_id", "forecast_units").collect())
 
-    real = predictions(movements)
-    assert real and predictions(movements.where(F.col("data") < LAST_QUARTER)) == pytest.approx(real)
+    real, past = predictions(movements), movements.where(F.col("data") < LAST_QUARTER)
+    assert real and predictions(past) == pytest.approx(real)
 
 
 def test_the_demand_forecast_beats_the_previous_quarter(spark, sample):

@@ -130,7 +130,7 @@ def test_a_crash_while_publishing_leaves_the_previous_result(spark, tmp_path):
     assert in_any_order(snapshots.latest()) == [(7,)]
 
 
-def test_a_stop_between_the_totals_and_the_copies_counts_nothing_twice(spark, tmp_path, monkeypatch):
+def test_a_stop_between_totals_and_copies_counts_nothing_twice(spark, tmp_path, monkeypatch):
     table, batch = LiveStockBalance(spark, str(tmp_path)), raw(spark, ESTOQUE, [movement("1")])
     table.initialize(batch.limit(0))
     commit = KeyedTable.commit
