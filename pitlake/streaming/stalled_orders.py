@@ -20,7 +20,7 @@ from pitlake.streaming.snapshots import BEFORE_FIRST, Snapshots
 
 _ALERT_COLUMNS = (
     "envio_id bigint, ordem_id string, status string, "
-    "silent_since timestamp_ntz, resumed_at timestamp_ntz, ano int, mes int"
+    "silent_since timestamp_ntz, resumed_at timestamp_ntz, day date, ano int, mes int"
 )
 
 
@@ -41,7 +41,7 @@ class LiveStalledOrders(LiveTable):
         self._patience = patience
         self._days = self.keyed_table("days", "ordem_id", "day")
         self._clock = Snapshots(spark, child(folder, "clock"))
-        self._alerts = self.keyed_table("result", "envio_id", partition_by=MONTH)
+        self._alerts = self.keyed_table("result", "ordem_id", "day", partition_by=MONTH)
 
     def transform(self, source: DataFrame) -> DataFrame:
         # An invalid message belongs to no order, but still moves the clock.
@@ -70,13 +70,10 @@ class LiveStalledOrders(LiveTable):
         expiring = expiring.where(is_open() & (sent >= since) & (sent < until))
         affected = added.unionByName(expiring).select("ordem_id").dropna().distinct()
         affected = KeyedBatch.stored(affected, "ordem_id", child(self.folder, "affected"))
-        days = affected.matches(known)
-        # A message that raises no alert is offered without a month, which withdraws any it had.
-        candidates = days.where(is_open()).select("envio_id").distinct()
-        self._alerts.merge(candidates.join(self._silences(days, now), "envio_id", "left"))
+        self._alerts.merge(self._silences(affected.matches(known), now))
 
     def read(self) -> DataFrame:
-        return self._alerts.read().drop("ano", "mes")
+        return self._alerts.read().drop("day", *MONTH)
 
     def _advance_clock(self, added: DataFrame, batch_id: int) -> tuple[Column, Column]:
         """The feed's time before and after the batch, as constants."""
@@ -89,12 +86,13 @@ class LiveStalledOrders(LiveTable):
         return then, now
 
     def _silences(self, days: DataFrame, now: Column) -> DataFrame:
+        """A day that raises no alert is left without a month, which withdraws any that it had."""
         resumed_at = F.lead("first_sent").over(Window.partitionBy("ordem_id").orderBy("day"))
         overdue = F.coalesce("resumed_at", now) > F.col("enviado_em") + self._patience
+        year_if_alert = F.when(is_open() & overdue, F.year("day"))
         return (
             days.withColumn("resumed_at", resumed_at)
-            .withColumns({"ano": F.year("day"), "mes": F.month("day")})
-            .where(is_open() & overdue)
+            .withColumns({"ano": year_if_alert, "mes": F.month("day")})
             .withColumnRenamed("enviado_em", "silent_since")
         )
 

@@ -123,7 +123,7 @@ def test_a_crash_while_publishing_leaves_the_previous_result(spark, tmp_path):
     snapshots = Snapshots(spark, str(tmp_path))
     snapshots.commit(spark.range(1), batch_id=0)
     with pytest.raises(Exception, match="crash"):
-        snapshots.commit(spark.range(1).selectExpr("long(raise_error('crash')) AS id"), batch_id=1)
+        snapshots.commit(spark.range(1).selectExpr("int(raise_error('crash')) AS id"), batch_id=1)
     assert in_any_order(snapshots.latest()) == [(0,)]
     for attempt in (7, 8):
         snapshots.commit(spark.range(attempt, attempt + 1), batch_id=1)
