@@ -32,11 +32,13 @@ def take_new(new: Column, old: Column) -> Column:
 class Changes(NamedTuple):
     """The ``old`` and ``new`` row of each key that a merge changes, and what that touches.
 
-    ``old`` is null for a new key. ``partitions`` lists the values of those entered or left.
+    ``old`` is null for a new key. ``last_file`` is the one of ``files`` with the greatest changed
+    key, and ``partitions`` lists the values of those entered or left.
     """
 
     rows: DataFrame
     files: list[str]
+    last_file: str
     partitions: list[list[int]]
 
 
@@ -84,6 +86,8 @@ class KeyedTable:
         stored = batch.matches(self._located(self.folder))
         new, old, seen = F.col("new"), F.col("old"), Observation()
         outcome = F.when(old.isNull(), new).otherwise(combine(new, old))
+        file = F.concat(self._partition(old), "replaces")
+        last_file = F.max_by(file, old[self.keys[0]])
         entered, left = (F.collect_set(self._partition(version)) for version in (new, old))
         rows = store(
             batch.rows.select(*self.keys, row.alias("new"))
@@ -92,22 +96,29 @@ class KeyedTable:
             .where(~new.eqNullSafe(old))
             .observe(
                 seen,
-                F.collect_set(F.concat(self._partition(old), "replaces")).alias("files"),
+                F.collect_set(file).alias("files"),
+                F.coalesce(last_file, F.lit(_NO_FILE)).alias("last_file"),
                 F.array_union(entered, left).alias("partitions"),
             ),
             child(self.journal, "changes"),
         )
         partitions = ([*map(int, re.findall("=(.*?)/", path))] for path in seen.get["partitions"])
-        return Changes(rows, seen.get["files"], sorted(partitions))
+        return Changes(rows, seen.get["files"], seen.get["last_file"], sorted(partitions))
 
     def commit(self, changes: Changes) -> None:
-        """Carry out the last comparison. A row stays in its file unless it changes partition."""
+        """Carry out the last comparison. A row stays in its file unless it changes partition.
+
+        New rows join the last file if that is rewritten anyway, so small files do not pile up.
+        """
         if not changes.partitions:
             return
-        stays = self._partition(F.col("new")) == self._partition(F.col("old"))
-        rows = changes.rows.where("new IS NOT NULL").select(
-            "new.*", F.when(stays, F.col("replaces")).otherwise(_NO_FILE).alias("replaces")
+        partition, last_name = self._partition(F.col("new")), changes.last_file.split("/")[-1]
+        file = (
+            F.when(partition == self._partition(F.col("old")), F.col("replaces"))
+            .when(F.lit(changes.last_file).startswith(partition), last_name)
+            .otherwise(_NO_FILE)
         )
+        rows = changes.rows.where("new IS NOT NULL").select("new.*", file.alias("replaces"))
         if changes.files:
             touched = self._located(*(child(self.folder, file) for file in changes.files))
             rows = rows.unionByName(touched.join(changes.rows, self.keys, "anti"))

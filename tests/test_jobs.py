@@ -12,7 +12,7 @@ from pitlake.entities import ORDENS
 from pitlake.jobs import catalog
 from pitlake.jobs.clean import clean_lake
 from pitlake.jobs.landing import land_tables
-from pitlake.jobs.order_book import RevenueBook
+from pitlake.jobs.order_book import OrderBook, RevenueBook
 from pitlake.jobs.refresh import refresh_lake
 from pitlake.plans.cleaning.cleaners import ORDERS
 from pitlake.sources import keyed_table
@@ -138,7 +138,7 @@ def book(spark, tmp_path) -> RevenueBook:
     return book
 
 
-def send(spark, book: RevenueBook, *messages: tuple) -> list[int]:
+def send(spark, book: OrderBook, *messages: tuple) -> list[int]:
     return book.apply(spark.createDataFrame(list(messages), MESSAGE_SCHEMA))
 
 
@@ -187,6 +187,15 @@ def test_a_correction_leaves_the_other_files_of_its_month_in_place(spark, tmp_pa
     assert tuples(book.revenue().select("total_ordens", "receita_total")) == [(40, 4100.0)]
 
 
+def test_new_orders_fill_the_last_file_before_another_is_begun(spark, tmp_path):
+    book = OrderBook(spark, str(tmp_path), rows_per_file=3)
+    book.load(clean(spark, ORDERS, [order("0")]))
+    for step, expected_files in enumerate([1, 1, 2]):
+        send(spark, book, *(message(2 * step + n, step, str(step + n)) for n in (0, 1)))
+        assert len(files(tmp_path / "ordens")) == expected_files
+    assert in_any_order(book.orders().select("envio_id")) == [(0,), (2,), (4,), (5,)]
+
+
 def test_a_merge_that_stops_between_two_files_is_completed(spark, tmp_path, book, monkeypatch):
     replace_file = keyed_table.replace_file
 
