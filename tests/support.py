@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.session import build_session
 
-TABLES = ["clientes", "pecas", "ordens", "estoque", "ordens_envios", "arquivos"]
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -78,8 +77,8 @@ def merged_sets(holdings: list[tuple]) -> list[set]:
 def run_sql(sql: str, folder: Path | str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names with Spark's type names, and the rows, of a statement over the tables."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = database.execute(sql)
         types = [(name, str(kind)) for name, kind, *_ in result.description]
         rows = result.fetchall()

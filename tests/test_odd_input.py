@@ -30,6 +30,8 @@ def folders(tmp_path_factory) -> dict[str, str]:
         "unseen": {"ordens": [future], "estoque": [movement("1", tipo="Saída", data="2025-11-01")]},
         "empty": {},
     }
+    # The awkward customers are all namesakes by chance, so one real duplicate joins them.
+    tables["awkward"]["clientes"] += [customer(key, nome="Iara Luz", cidade="Foz") for key in "XY"]
     return {
         name: write_tables(tmp_path_factory.mktemp(name), **rows) for name, rows in tables.items()
     }
