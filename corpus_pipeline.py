@@ -1,9 +1,9 @@
 """Turn raw documents into a tokenized training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. A stage that edits texts also brings
-``n_chars`` up to date. Null, empty and very short texts go in the first stage, and repeated rows in
-the second; each operator says what it does with them on its own. An empty table stays empty.
+All but the last return the columns that they were given, whatever their names, and carry nulls in
+them along. A stage that edits texts also brings ``n_chars`` up to date. Texts of any length are
+read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -23,28 +23,45 @@ from pitlake.sources.workspace import materialize, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove menus, notices and noise, and the documents that are short or mostly made of them."""
+    """Remove menus, notices and noise, and the documents that are short or mostly made of them.
+
+    Null and empty texts go. Repeated rows stay or go together, and one just at a limit stays.
+    """
     return _unpacked(clean_lines(_packed(docs)).where("kept"), docs, edited="clean_text")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Null and empty texts are copies of each other. A null id comes last, and of rows that are
+    repeated or tie on the id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace addresses and personal numbers by placeholders. Every document stays."""
+    """Replace addresses and personal numbers by placeholders. Every row stays.
+
+    Null and empty texts are unchanged, and repeated rows are masked alike.
+    """
     return _unpacked(find_personal_data(_packed(docs)), docs, edited="masked_text")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Bring the sources to their weights. A document comes up to three times, under its own id."""
+    """Bring the sources to their weights. A document comes up to three times, under its own id.
+
+    A null source is a source, and a null or empty text weighs nothing. Repeated rows tie in the
+    draw and are taken equally often.
+    """
     planned = plan_mix(_packed(docs, "doc_id", "source"), cycled_weights(SOURCE_WEIGHTS))
     return _unpacked(repeat_copies(planned), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each row's id and token ids, with digests of those and of the text that they decode to."""
+    """Each row's id and token ids, with digests of those and of the text that they decode to.
+
+    Null and empty texts have no tokens. Repeated rows each give a row.
+    """
     return tokenized(docs)
 
 
