@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from pitlake.sources.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, digest, folder_of, frame, prose
@@ -41,5 +43,22 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     )
 
 
+@pytest.mark.parametrize(
+    "name, expected_ids",
+    [
+        ("quality_rules", [None, None]),
+        ("simhash_dedup", [None, 1]),
+        ("personal_data", [None, None, 1, 2]),
+        ("source_mix", [None, None, 1, 2]),
+        ("byte_bpe", [None, None, 1, 2]),
+    ],
+)
+def test_each_stage_bears_nulls_and_repeats_on_its_own(spark, name, expected_ids):
+    rows = [(None, prose(1, 60), None)] * 2 + [(1, None, None), (2, "", None)]
+    docs = frame(spark, rows).selectExpr("*", "string(NULL) AS lang", "bigint(NULL) AS n_chars")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    assert Counter(row.doc_id for row in result.collect()) == Counter(expected_ids)
+
+
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_of(tmp_path, [])).collect() == []
