@@ -15,7 +15,7 @@ from pitlake.sources.locations import exists, require_separate
 from pitlake.sources.parquet import store
 from pitlake.sources.raw import read_raw, write_raw
 from pitlake.sources.results import read_numbered_report, write_report
-from pitlake.sources.workspace import materialize, release, shared_folder
+from pitlake.sources.workspace import materialize, release, shared_folder, stored_step
 from tests.awkward import ODD_TEXT
 from tests.rows import raw, spare
 from tests.support import in_any_order, tuples
@@ -86,6 +86,17 @@ def test_the_shared_folder_is_the_configured_one_or_lies_in_the_warehouse():
     assert shared_folder(session) == "hdfs:///shared"
 
 
+def test_a_step_keeps_only_its_result(spark):
+    earlier, made = materialize(spark.range(3)), []
+
+    def step(factor: int):
+        made.append(materialize(earlier.select((earlier.id * factor).alias("id"))))
+        return made[0].where("id > 0")
+
+    assert in_any_order(stored_step(step, 2)) == [(2,), (4,)] and earlier.count() == 3
+    assert not any(exists(spark, file) for file in made[0].inputFiles())
+
+
 def test_only_working_tables_are_released(spark, tmp_path):
     working, lasting = materialize(spark.range(3)), store(spark.range(3), str(tmp_path))
     release(working.where("id > 0"), lasting)
