@@ -3,108 +3,78 @@
 Every window of words is reduced to a hash, its document and its place. A task first settles the
 windows that recur among its own documents and passes on one entry for each different hash, so a
 passage that a third of the corpus holds is no hot key. The entries travel in compressed blocks, at
-about nine bytes each, to the bucket that owns their range of hashes.
+about nine bytes each, to the bucket that owns their range of hashes. The repeats found there travel
+on likewise to the bucket of their document, where consecutive windows are merged into passages.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.llm.batches import as_utf8, portions, ragged_range, run_starts, whole_groups
+from pitlake.llm.batches import as_utf8, portions, ragged_range, run_starts
+from pitlake.llm.blocks import BLOCKS, BlockShuffle, records_by_bucket
 
 # Keeps the tries shallow that passages are compiled into.
 LONGEST_RUN = 256
-# With more buckets than this, blocks would get too small, so they are dealt out in two steps.
-MAX_FAN_OUT = 8192
 _PORTION_BYTES = 4 << 20
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 # An entry is a column of these three numbers. A place holds, from its lowest bit: whether the
 # window comes again in its text, its first word, and a tag that parts texts with the same id.
-_HASH, _DOC, _PLACE = range(3)
+_ENTRY = _HASH, _DOC, _PLACE = range(3)
 _WORD_MASK, _TAG_SHIFT, _TAG_MASK = (1 << 31) - 1, 32, 0xFFFF
-_BLOCKS = "bucket long, is_settled boolean, block binary"
-_REPEATS = "doc_id long, owner long, alignment long, starts array<int>"
 
 
-def recurring_passages(
-    docs: DataFrame, window: int, buckets: int, max_fan_out: int = MAX_FAN_OUT
-) -> DataFrame:
+def recurring_passages(docs: DataFrame, window: int, shuffle: BlockShuffle) -> DataFrame:
     """Rows saying that ``doc_id`` repeats the ``length`` words from ``start`` of ``owner``.
 
     The owner has the smaller id. Each repeated window lies in one of its document's passages, and
     is a passage of its own if the document has it more than once. Passages rest on hashes alone.
     """
-    step = math.ceil(buckets / max_fan_out)
-    blocks = (
+    entries = (
         docs.where(F.isnotnull("doc_id"))
         .select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(partial(_window_blocks, window=window, buckets=buckets, step=step), _BLOCKS)
-        .repartition("bucket")
+        .mapInArrow(partial(_settle_locally, window=window, shuffle=shuffle), BLOCKS)
     )
-    if step > 1:
-        blocks = blocks.mapInArrow(partial(_finer_blocks, buckets=buckets), _BLOCKS)
-    return (
-        blocks.sortWithinPartitions("bucket", "is_settled")
-        .mapInArrow(_repeated_windows, _REPEATS)
-        .groupBy("doc_id", "owner", "alignment")
-        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("starts")))).alias("starts"))
-        .select("doc_id", "owner", F.inline(_runs(F.col("starts"), window)))
+    repeats = shuffle.gather(entries).mapInArrow(partial(_settle_buckets, shuffle=shuffle), BLOCKS)
+    return shuffle.gather(repeats).mapInArrow(
+        partial(_merge_runs, window=window), "doc_id long, owner long, start long, length long"
     )
 
 
-def _runs(starts: Column, window: int) -> Column:
-    """Merge the windows at consecutive starts into passages."""
-
-    def borders(side: int, cut_at: int) -> Column:
-        def is_border(start: Column, at: Column) -> Column:
-            goes_on = F.get(starts, at + side).eqNullSafe(start + side)
-            return ~goes_on | (start % LONGEST_RUN == cut_at)
-
-        return F.filter(starts, is_border)
-
-    return F.zip_with(
-        borders(-1, 0),
-        borders(1, LONGEST_RUN - 1),
-        lambda first, last: F.struct(first.alias("start"), (last - first + window).alias("length")),
-    )
-
-
-def _window_blocks(
-    batches: Iterable[pa.RecordBatch], window: int, buckets: int, step: int
+def _settle_locally(
+    batches: Iterable[pa.RecordBatch], window: int, shuffle: BlockShuffle
 ) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, limit=_PORTION_BYTES):
         entries = _entries(portion.sort_by("doc_id"), window)
         if entries.size:
-            firsts, repeats = _settle(entries)
-            yield _deal(firsts, _bucket(firsts[_HASH], buckets) // step, is_settled=False)
-            yield _deal(repeats, repeats[0] % buckets // step, is_settled=True)
+            yield from map(shuffle.deal, _settle(entries))
 
 
-def _finer_blocks(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    for portion in portions(batches, "block", _PORTION_BYTES):
-        is_settled = portion["is_settled"].to_numpy(zero_copy_only=False)
-        yield portion.filter(is_settled)
-        if not is_settled.all():
-            entries = _unpack_all(portion["block"].filter(~is_settled))
-            yield _deal(entries, _bucket(entries[_HASH], buckets), is_settled=False)
+def _settle_buckets(
+    batches: Iterable[pa.RecordBatch], shuffle: BlockShuffle
+) -> Iterator[pa.RecordBatch]:
+    """Repeats that were settled locally are only passed on."""
+    for records in records_by_bucket(batches):
+        yield shuffle.deal(_settle(records)[1] if len(records) == len(_ENTRY) else records)
 
 
-def _repeated_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, "bucket", "is_settled"):
-        is_settled = table["is_settled"].to_numpy()
-        borders = [*run_starts(table["bucket"].to_numpy(), is_settled), len(table)]
-        for first, end in zip(borders, borders[1:]):
-            columns = _unpack_all(table["block"][first:end])
-            yield _by_alignment(columns if is_settled[first] else _settle(columns)[1])
+def _merge_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for repeats in records_by_bucket(batches):
+        repeats = repeats[1:, np.lexsort(repeats[:0:-1])]
+        docs, owners, alignments, starts = repeats[:, run_starts(*repeats)]
+        unbroken = starts - np.arange(len(starts))
+        firsts = run_starts(docs, owners, alignments, unbroken, starts // LONGEST_RUN)
+        lengths = np.diff(firsts, append=len(starts)) + window - 1
+        passages = [docs[firsts], owners[firsts], starts[firsts], lengths]
+        yield pa.record_batch(passages, ["doc_id", "owner", "start", "length"])
 
 
 def _entries(docs: pa.RecordBatch, window: int) -> np.ndarray:
@@ -116,7 +86,7 @@ def _entries(docs: pa.RecordBatch, window: int) -> np.ndarray:
     hashes = np.zeros(sizes.sum(), np.uint64)
     for offset in range(window):
         hashes ^= words[offset : offset + len(hashes)]
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes *= _SPREAD
         hashes ^= hashes >> np.uint64(32)
 
     windows = np.maximum(sizes - window + 1, 0)
@@ -133,8 +103,8 @@ def _entries(docs: pa.RecordBatch, window: int) -> np.ndarray:
 def _settle(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Part entries into the first of each hash, and the repeats that documents after it hold.
 
-    A repeat is a column of its document, the owner, an alignment and the owner's word. Windows with
-    the same alignment that follow each other in the owner do so in the document too.
+    A repeat is a column of its document's hash and id, the owner, an alignment and the owner's
+    word. Windows with the same alignment that follow each other in the owner do so in the document.
     """
     by_hash = np.argsort(entries[_HASH])
     has_twin = np.diff(entries[_HASH][by_hash]) == 0
@@ -156,53 +126,7 @@ def _settle(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     # Odd alignments are unique, so that a window which its text has twice is sought on its own.
     alignment = np.where(places & 1, places, places - (places[owning] & ~1))
-    repeats = np.stack([docs, docs[owning], alignment, places[owning] >> 1 & _WORD_MASK])
+    route = (docs.view(np.uint64) * _SPREAD).view(np.int64)
+    repeats = np.stack([route, docs, docs[owning], alignment, places[owning] >> 1 & _WORD_MASK])
     repeats = repeats[:, docs > docs[owning]]
-    return entries[:, is_first], repeats[:, np.lexsort(repeats[::-1])]
-
-
-def _by_alignment(repeats: np.ndarray) -> pa.RecordBatch:
-    *keys, starts = repeats
-    firsts = run_starts(*keys)
-    offsets = np.append(firsts, len(starts)).astype(np.int32)
-    lists = pa.ListArray.from_arrays(offsets, starts.astype(np.int32))
-    names = ["doc_id", "owner", "alignment", "starts"]
-    return pa.record_batch([*(key[firsts] for key in keys), lists], names)
-
-
-def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    return (hashes >> 32 & 0xFFFFFFFF) * buckets >> 32
-
-
-def _deal(columns: np.ndarray, buckets: np.ndarray, is_settled: bool) -> pa.RecordBatch:
-    """One block per bucket. The columns keep their order, in which their differences are small."""
-    order = np.argsort(buckets, kind="stable")
-    firsts = run_starts(buckets[order])
-    blocks = [_pack(block) for block in np.split(columns[:, order], firsts, axis=1)[1:]]
-    flags = np.full(len(blocks), is_settled)
-    arrays = [buckets[order[firsts]], flags, pa.array(blocks, pa.binary())]
-    return pa.record_batch(arrays, ["bucket", "is_settled", "block"])
-
-
-def _pack(columns: np.ndarray) -> bytes:
-    """The shape, then the bits in which each column differs from the last, by byte plane."""
-    changes = columns.copy()
-    changes[:, 1:] ^= columns[:, :-1]
-    planes = changes.view(np.uint8).reshape(*columns.shape, 8).transpose(0, 2, 1)
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(size=changes.nbytes)
-    parts = [np.array(columns.shape, np.int32).tobytes()]
-    for plane in planes.reshape(-1, columns.shape[1]):
-        # Ending a block gives each plane its own entropy code.
-        parts += [compressor.compress(plane), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*parts, compressor.flush()])
-
-
-def _unpack_all(blocks: Iterable[pa.BinaryScalar]) -> np.ndarray:
-    return np.concatenate([_unpack(block.as_py()) for block in blocks], axis=1)
-
-
-def _unpack(block: bytes) -> np.ndarray:
-    rows, length = np.frombuffer(block, np.int32, 2)
-    planes = np.frombuffer(zstandard.decompress(block[8:]), np.uint8).reshape(rows, 8, length)
-    changes = planes.transpose(0, 2, 1).copy().view(np.int64).reshape(rows, length)
-    return np.bitwise_xor.accumulate(changes, axis=1)
+    return entries[:, is_first], repeats[:, np.argsort(repeats[0])]

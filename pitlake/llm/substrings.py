@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitlake.llm.batches import as_utf8, portions
+from pitlake.llm.blocks import BlockShuffle
 from pitlake.llm.expressions import let, words
 from pitlake.llm.recurrence import recurring_passages
 from pitlake.operators.costs import reusable
@@ -101,7 +102,7 @@ def remove_repeats(
 
     # Each step shuffles about the size of the corpus, which is freed once its result is stored.
     with settings_held(spark, _FREE_SHUFFLES):
-        recurring = recurring_passages(docs, window, buckets)
+        recurring = recurring_passages(docs, window, BlockShuffle(buckets))
         routed = recurring.withColumn("shard", shard(F.xxhash64("doc_id")))
         requests = materialize(_requests(routed))
         passages = materialize(_cut_out(requests, docs, window))

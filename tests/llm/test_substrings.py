@@ -4,11 +4,13 @@ import random
 
 import pytest
 
+from pitlake.llm.blocks import BlockShuffle
 from pitlake.llm.queries import repeated_passages
 from pitlake.llm.recurrence import recurring_passages
 from pitlake.llm.substrings import PassageAutomaton, remove_repeats
+from pitlake.specs import spec_sql
 from tests.llm.corpus import ODD_TEXTS, digest, folder_of, frame, prose, sample_documents, words_of
-from tests.support import in_any_order, tuples
+from tests.support import assert_matches_sql, in_any_order, tuples
 
 
 def kept_words(rows: list[tuple], window: int) -> list[list[str]]:
@@ -43,6 +45,11 @@ def test_the_query_matches_a_dictionary_of_all_windows(spark, data_dir, tmp_path
         assert found[doc_id] == (count, count - len(kept), digest(" ".join(kept)))
 
 
+def test_the_query_matches_its_sql(spark, data_dir):
+    folder = data_dir / "sf0.001"
+    assert_matches_sql(repeated_passages(spark, str(folder)), spec_sql("repeated_passages"), folder)
+
+
 @pytest.mark.parametrize("window, vocabulary", [(1, 3000), (4, 9), (7, 3)])
 def test_overlapping_repeats_tied_and_null_ids_over_many_shards(at_scale, window, vocabulary):
     chance = random.Random(window)
@@ -62,7 +69,8 @@ def test_overlapping_repeats_tied_and_null_ids_over_many_shards(at_scale, window
 
 def test_dealing_blocks_out_in_two_steps_finds_the_same_passages(spark):
     docs = frame(spark, [(at, f"{prose(at, 20)} {prose(100 + at % 7, 600)}") for at in range(60)])
-    direct, stepwise = (sorted(tuples(recurring_passages(docs, 13, 50, f))) for f in (50, 4))
+    shuffles = BlockShuffle(50), BlockShuffle(50, max_fan_out=4)
+    direct, stepwise = (sorted(tuples(recurring_passages(docs, 13, way))) for way in shuffles)
     assert direct == stepwise
     assert {doc_id for doc_id, *_ in direct} == set(range(7, 60))
 
