@@ -31,7 +31,8 @@ def assign_shards(
     """Add ``shard``, from 0, and ``slot``, which numbers each shard's rows from 0 without gaps.
 
     Without ``slack`` the shards' row counts are at most one apart. With it a shard may exceed the
-    mean by that share, and fewer keys move when rows or shards are added.
+    mean by that share, and fewer keys move when rows or shards are added. Working out the overflow
+    takes time in proportion to shards times points, so give hundreds of shards fewer points each.
 
     A null key is a key like any other. Rows that tie on the key, repeated rows included, each get
     a slot of their own and overflow like other rows, so a hot key cannot overfill a shard or a
