@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +39,8 @@ def settings_held(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, each action frees its shuffle files as it ends. Suits steps that store."""
+    return settings_held(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
