@@ -33,6 +33,20 @@ def exact_cents(whole_cents: Column) -> Column:
     return F.coalesce(whole_cents.try_cast("bigint").cast(_CENTS), whole_cents.try_cast(_CENTS))
 
 
+def cent_parts(whole_cents: Column | str) -> tuple[Column, Column]:
+    """Whole cents as an exact and an outsized part, of which one is 0.
+
+    Running sums and differences stay exact if they are taken of each part, then ``joined``.
+    """
+    exact = exact_cents(_column(whole_cents))
+    return F.zeroifnull(exact), F.when(exact.isNull(), _column(whole_cents)).otherwise(0.0)
+
+
+def joined(exact: Column, outsized: Column) -> Column:
+    """Whole cents from their two ``cent_parts``."""
+    return exact.cast("double") + outsized
+
+
 def sum_cents(whole_cents: Column | str) -> Column:
     """The exact sum of whole cents; null without any."""
     whole_cents = _column(whole_cents)

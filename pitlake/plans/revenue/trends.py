@@ -102,12 +102,13 @@ def monthly_growth(orders: DataFrame) -> DataFrame:
     """Monthly revenue with the year to date and its ratio to the month and the year before."""
     monthly = orders.where(is_concluded()).groupBy("ano", "mes").agg(_cents())
     year_so_far = Window.partitionBy("ano").orderBy("mes")
+    to_date = money.joined(*(F.sum(part).over(year_so_far) for part in money.cent_parts("cents")))
     numbered, earlier = monthly.withColumn("month", month_number()), F.col("earlier")
     return with_earlier(numbered, "month", "cents", [1, 12]).select(
         "ano",
         "mes",
         money.reais("cents").alias("receita_total"),
-        money.reais(F.sum("cents").over(year_so_far)).alias("year_to_date"),
+        money.reais(to_date).alias("year_to_date"),
         F.try_divide("cents", earlier[1]).alias("month_ratio"),
         F.try_divide("cents", earlier[12]).alias("year_ratio"),
     )

@@ -91,16 +91,27 @@ def abc_classes(orders: DataFrame) -> DataFrame:
         .where(F.col("receita_pecas") > 0)
         .select(F.col("peca_utilizada").alias("peca_id"), "receita_pecas", (-cents).alias("behind"))
     )
+    exact, outsized = money.cent_parts(cents)
     ranked = OrderedGroups.of(earners, [], ["behind", "peca_id"]).measure(
-        place=RunningSum(F.lit(1)), so_far=RunningSum(cents), overall=GroupSum(cents)
+        place=RunningSum(F.lit(1)),
+        so_far=RunningSum(exact),
+        overall=GroupSum(exact),
+        outsized_so_far=RunningSum(outsized),
+        outsized_overall=GroupSum(outsized),
     )
-    before, overall = F.col("so_far") - cents, F.col("overall")
-    classes = (F.when(before * 100 < overall * share, name) for name, share in ABC_PERCENT.items())
+    so_far, overall = ((F.col(name), F.col(f"outsized_{name}")) for name in ("so_far", "overall"))
+
+    def starts_below(percent: int) -> Column:
+        parts = zip(so_far, (exact, outsized), overall)
+        excess = ((running - own) * 100 - whole * percent for running, own, whole in parts)
+        return money.joined(*excess) < 0
+
+    classes = (F.when(starts_below(percent), name) for name, percent in ABC_PERCENT.items())
     return ranked.rows.select(
         "peca_id",
         "receita_pecas",
         "place",
-        (F.col("so_far") / overall).alias("cumulative_share"),
+        (money.joined(*so_far) / money.joined(*overall)).alias("cumulative_share"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     )
 

@@ -21,17 +21,18 @@ _PAIR = ["mecanico", "servico"]
 
 def benchmark(orders: DataFrame) -> DataFrame:
     """Each mechanic's ticket and speed on each service, beside those of everyone else on it."""
-    sums = ["orders", "cents", "days"]
+    sums, (exact, outsized) = ["orders", "days", "exact", "outsized"], money.cent_parts("cents")
     own = materialize(_own_figures(orders.where(is_concluded()).dropna(subset=_PAIR)))
+    own = own.withColumns({"exact": exact, "outsized": outsized})
     everyone = own.groupBy("servico").agg(*(F.sum(name).alias(f"all_{name}") for name in sums))
-    peer_orders, peer_cents, peer_days = (F.col(f"all_{name}") - F.col(name) for name in sums)
+    peer_orders, peer_days, *peer_cents = (F.col(f"all_{name}") - F.col(name) for name in sums)
     return balanced_join(own, everyone, ["servico"]).select(
         *_PAIR,
         F.col("orders").alias("total_ordens"),
         (F.col("cents") / F.col("orders") / 100).alias("mean_ticket"),
         (F.col("days") / F.col("orders")).alias("mean_days"),
         "median_days",
-        (F.try_divide(peer_cents, peer_orders) / 100).alias("peer_ticket"),
+        (F.try_divide(money.joined(*peer_cents), peer_orders) / 100).alias("peer_ticket"),
         F.try_divide(peer_days, peer_orders).alias("peer_days"),
     )
 

@@ -14,6 +14,7 @@ from pitlake.plans.quality.spellings import spelling_variants
 from pitlake.plans.results import reports
 from pitlake.plans.revenue import prices, trends
 from pitlake.plans.stock import balances, purchasing
+from pitlake.plans.workshop.mechanics import benchmark
 from pitlake.plans.workshop.status_history import status_flow
 from pitlake.plans.workshop.workload import comebacks
 from pitlake.sources.tables import MESSAGE_SCHEMA
@@ -198,3 +199,17 @@ def test_time_in_a_status_runs_from_its_first_message(spark):
     sent = [message(4, 10, "1"), message(5, 3.5, "2"), *working, *working]
     flow = status_flow(spark.createDataFrame(sent, MESSAGE_SCHEMA))
     assert tuples(flow) == [("Em andamento", "Concluído", 2, 6.25, 10.0)]
+
+
+def test_a_mistyped_amount_leaves_no_mark_on_the_figures_that_exclude_it(spark):
+    rows = [
+        order("1", mecanico="Ana", valor_servico="1e18"),
+        order("2", valor_servico="100.01", data_entrada="2024-02-10"),
+        order("3", mecanico=None, valor_peca="-1e18", valor_servico="1", data_entrada="2024-03-10"),
+        order("4", mecanico="Ana", servico="Motor", valor_servico="1e40", data_entrada="2025"),
+        order("5", servico="Motor", valor_servico="7.77", data_entrada="2025"),
+    ]
+    orders = materialize(clean(spark, ORDERS, rows))
+    peers = benchmark(orders).orderBy("servico", "mecanico").select("peer_ticket")
+    assert [ticket for (ticket,) in tuples(peers)] == [100.01, 1e18, 7.77, pytest.approx(1e40)]
+    assert trends.monthly_growth(orders).where("mes = 3").first().year_to_date == 100.01
