@@ -24,6 +24,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def with_element(items: Column, at: Column, item: Column) -> Column:
+    """The array with another item at a place from 0. The rest is copied, not evaluated anew."""
+    return F.concat(F.slice(items, 1, at), F.array(item), F.slice(items, at + 2, F.size(items)))
+
+
 def running_sums(numbers: Column) -> Column:
     """The inclusive prefix sums of an array, by doubling strides in n log n steps."""
 

@@ -44,6 +44,11 @@ def test_one_more_shard_moves_few_keys(at_scale):
     assert sum(before[key] != after[key] for key in before) < 2 * len(before) / 21
 
 
+def test_hundreds_of_shards_are_balanced(spark):
+    placed = assign_shards(spark.range(100_000).toDF("doc_id"), 512)
+    assert loads_of(placed.collect()) == [195] * 352 + [196] * 160
+
+
 def test_the_query_balances_and_measures_odd_and_long_texts(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(0, 200_000), *["copy"] * 90]
     rows = ring_shards(spark, folder_of(tmp_path, enumerate(texts))).collect()
