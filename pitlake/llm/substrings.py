@@ -26,7 +26,7 @@ from pitlake.llm.expressions import let, words
 from pitlake.llm.recurrence import recurring_passages
 from pitlake.operators.costs import reusable
 from pitlake.operators.skew import balanced_join
-from pitlake.session import settings_held
+from pitlake.session import shuffles_freed
 from pitlake.sources.workspace import materialize, release
 
 WINDOW_WORDS = 13
@@ -35,7 +35,6 @@ SHARD_BYTES = 2 << 20
 _SHARDS_PER_BUCKET = 4
 # A passage that every shard needs is cut by many tasks.
 _SHARDS_PER_REQUEST, _REQUESTS_PER_TASK = 64, 64
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ADDED = "n_words long, n_removed long, removed array<struct<start:int,end:int>>, kept_text string"
 _RANGES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
@@ -101,7 +100,7 @@ def remove_repeats(
     shard = partial(F.pmod, divisor=F.lit(buckets * _SHARDS_PER_BUCKET))
 
     # Each step shuffles about the size of the corpus, which is freed once its result is stored.
-    with settings_held(spark, _FREE_SHUFFLES):
+    with shuffles_freed(spark):
         recurring = recurring_passages(docs, window, BlockShuffle(buckets))
         routed = recurring.withColumn("shard", shard(F.xxhash64("doc_id")))
         requests = materialize(_requests(routed))
