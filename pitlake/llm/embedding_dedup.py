@@ -4,7 +4,8 @@
    leader, and the rest. Most vectors are alone, while a crowd of near copies makes few bundles.
    A crowd large enough to show in a sample gets a single cell, however loose it is.
 2. Every vector enters every search table under its bundle, at its own cell and as a probe at the
-   neighbouring ones. Bundles that meet are candidates. Only names and short sketches are shuffled.
+   neighbouring ones. Bundles that meet are candidates. Only names and short sketches are shuffled,
+   a few tables at a time, so that the disk needed does not grow with the number of tables.
 3. The angle between two bundles' centres, give or take their radii, shows whether all their
    members link or none. If it leaves that open, they are compared in blocks of bounded size.
 
@@ -28,11 +29,13 @@ from pitlake.llm.clusters import components, least_reachable
 from pitlake.llm.lattice import PROBES, SKETCH_WORDS, LatticeHash, sketch_tolerance, sketches
 from pitlake.operators.frames import as_rows, union_all
 from pitlake.operators.skew import balanced_join
-from pitlake.sources.workspace import materialize, release
+from pitlake.session import shuffles_freed
+from pitlake.sources.workspace import materialize, release, stored_step
 
 THRESHOLD = 0.9
 RECALL = 0.99
 BLOCK_VECTORS = 1024
+PASS_BYTES = 64 << 20
 # The sample only finds crowds to bundle. Every vector is still indexed, and every link verified.
 CROWD_SAMPLE, _LEAST_CROWD = 2048, 4
 _SEARCH_CELLS_PER_VECTOR, _BUNDLE_CELLS_PER_VECTOR = 0.25, 200
@@ -40,6 +43,9 @@ _SEARCH_CELLS_PER_VECTOR, _BUNDLE_CELLS_PER_VECTOR = 0.25, 200
 _ROUNDING = 1e-6
 _PORTION_COMPONENTS = 1 << 17
 _SKETCH = [f"sketch_{word}" for word in range(SKETCH_WORDS)]
+_ENTRY = ["cell", "bundle", *_SKETCH]
+# What a vector's entries in one table take, and one of its components.
+_TABLE_BYTES, _COMPONENT_BYTES = 8 * len(_ENTRY) * (2 + PROBES), 4
 
 
 def near_duplicate_vectors(
@@ -48,12 +54,15 @@ def near_duplicate_vectors(
     recall: float = RECALL,
     block_vectors: int = BLOCK_VECTORS,
     seed: int = 0,
+    pass_bytes: int = PASS_BYTES,
 ) -> DataFrame:
     """Each ``vec_id``, its ``n_links``, the least id that it reaches, and whether that is its own.
 
     Two vectors link if the cosine of their ``embedding``, in double precision, is at least the
     threshold. No pair below it links. A pair that ties with it is found with the chance ``recall``,
     closer ones more surely, and copies always; the number of tables grows to keep that so.
+    They are searched in passes that shuffle about ``pass_bytes`` or, if that is more, the size of
+    the vectors. The result does not depend on that.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing.
     Vectors may have any length, and link only with those of the same. Rows with the same id are one
@@ -63,19 +72,23 @@ def near_duplicate_vectors(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("need a threshold above 0 and up to 1, and a recall between 0 and 1")
     named = vectors.select(F.col("vec_id").cast("long"), "embedding").where("vec_id IS NOT NULL")
-    count, reach = named.count(), math.acos(threshold)
+    count, length = named.agg(F.count("*"), F.zeroifnull(F.avg(F.array_size("embedding")))).first()
     search = LatticeHash.with_cells(count * _SEARCH_CELLS_PER_VECTOR, 2 * seed)
     fine = LatticeHash.with_cells(count * _BUNDLE_CELLS_PER_VECTOR, 2 * seed + 1)
+    room = max(pass_bytes / max(count, 1), length * _COMPONENT_BYTES)
+    passes, reach = table_passes(search.tables_for(threshold, recall), room), math.acos(threshold)
 
     unique = named.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     place = partial(_place, fine=fine, crowds=_crowds(named, threshold), threshold=threshold)
-    placed = materialize(with_computed(unique, place, "norm double, cell long", "embedding"))
-    everyone, bundles = _bundle(placed, core_angle=reach / 3)
-    release(placed)
-    members = everyone.where("bundle IS NOT NULL")
-    candidates = _candidates(members, search, search.tables_for(threshold, recall), reach)
-    pairs = materialize(_within_reach(candidates, bundles, reach))
-    compared = materialize(_compare(pairs.where("NOT is_sure"), members, threshold, block_vectors))
+    with shuffles_freed(vectors.sparkSession):
+        placed = with_computed(unique, place, "norm double, cell long", "embedding")
+        everyone, shared = _bundle(placed, core_angle=reach / 3)
+        members = everyone.where("bundle IS NOT NULL")
+        candidates = stored_step(_candidates, members, shared, search, passes, reach)
+        pairs = stored_step(_within_reach, candidates, shared.unionByName(_lone(members)), reach)
+        release(shared, candidates)
+        doubtful = pairs.where("NOT is_sure")
+        compared = materialize(_compare(doubtful, members, threshold, block_vectors))
     wholesale = materialize(
         balanced_join(members.select("vec_id", "bundle"), _sure_links(pairs), ["bundle"])
     )
@@ -83,7 +96,7 @@ def near_duplicate_vectors(
     found = compared.unionByName(wholesale.drop("bundle"))
     bridges = pairs.where("is_sure").select("one.least_id", "other.least_id")
     groups = components(found.select("vec_id", "linked_id").union(bridges).toDF("one", "other"))
-    release(bundles, pairs)
+    release(pairs)
     return (
         union_all([found.drop("linked_id"), everyone.selectExpr("vec_id", "0L AS links")])
         .groupBy("vec_id")
@@ -94,6 +107,12 @@ def near_duplicate_vectors(
     )
 
 
+def table_passes(tables: int, bytes_per_vector: float) -> list[range]:
+    """The tables to search together: as many as fit in that room, and at least one."""
+    together = max(int(bytes_per_vector // _TABLE_BYTES), 1)
+    return [range(tables)[first : first + together] for first in range(0, tables, together)]
+
+
 def _crowds(vectors: DataFrame, threshold: float) -> dict[int, list[np.ndarray]]:
     """By length of vector, the centres of the crowds among a repeatable sample."""
     sample = vectors.orderBy(F.xxhash64("vec_id"), "embedding").limit(CROWD_SAMPLE).toArrow()
@@ -110,24 +129,28 @@ def _crowds(vectors: DataFrame, threshold: float) -> dict[int, list[np.ndarray]]
 
 
 def _bundle(placed: DataFrame, core_angle: float) -> tuple[DataFrame, DataFrame]:
-    """The vectors with their ``bundle``, null if they cannot link, and a summary of each bundle."""
-    point = F.struct("embedding", "norm")
-    leaders = materialize(
+    """The vectors with their ``bundle``, null if they cannot link, and shared cells' bundles."""
+    placed, point = materialize(placed), F.struct("embedding", "norm")
+    chosen = materialize(
         placed.where("cell IS NOT NULL")
         .groupBy("cell")
-        .agg(F.min_by(point, F.xxhash64("vec_id")).alias("leader"), F.count("*").alias("crowd"))
+        .agg(F.min_by("vec_id", F.xxhash64("vec_id")).alias("vec_id"), F.count("*").alias("crowd"))
         .where("crowd > 1")
+        .select("vec_id")
     )
+    leading = placed.join(chosen, "vec_id", "semi")
+    leaders = materialize(leading.select("cell", point.alias("leader")))
     angle = _angle(point, F.col("leader"))
     members = materialize(
         balanced_join(placed, leaders, ["cell"], "left")
         .withColumns({"angle": F.zeroifnull(angle), "is_alone": F.isnull("leader")})
         .withColumn("bundle", F.col("cell") * 2 + (F.col("angle") > core_angle).cast("long"))
-        .drop("leader", "crowd")
+        .drop("leader")
     )
+    release(placed, chosen)
     is_single = F.col("size") == 1
     bundles = materialize(
-        members.where("bundle IS NOT NULL")
+        members.where("NOT is_alone")
         .groupBy("cell", "bundle")
         .agg(
             F.count("*").alias("size"),
@@ -135,7 +158,7 @@ def _bundle(placed: DataFrame, core_angle: float) -> tuple[DataFrame, DataFrame]
             F.max("angle").alias("radius"),
             F.first(point).alias("centre"),
         )
-        .join(leaders, "cell", "left")
+        .join(leaders, "cell")
         .withColumn("radius", F.when(is_single, 0.0).otherwise(F.col("radius")))
         .withColumn("centre", F.when(is_single, F.col("centre")).otherwise(F.col("leader")))
         .select("bundle", "size", "least_id", "radius", "centre")
@@ -144,12 +167,31 @@ def _bundle(placed: DataFrame, core_angle: float) -> tuple[DataFrame, DataFrame]
     return members, bundles
 
 
-def _candidates(members: DataFrame, search: LatticeHash, tables: int, reach: float) -> DataFrame:
+def _lone(members: DataFrame) -> DataFrame:
+    """A vector that has its cell to itself is its own bundle, and need not be stored again."""
+    return members.where("is_alone").selectExpr(
+        "bundle",
+        "1L AS size",
+        "vec_id AS least_id",
+        "0D AS radius",
+        "struct(embedding, norm) AS centre",
+    )
+
+
+def _candidates(
+    members: DataFrame, shared: DataFrame, search: LatticeHash, passes: list[range], reach: float
+) -> DataFrame:
+    """The bundles ``low`` and ``high`` that meet in any table. One of several meets itself."""
+    met = [materialize(_meetings(members, search, tables, reach)) for tables in passes]
+    return union_all(met).distinct().union(shared.where("size > 1").select("bundle", "bundle"))
+
+
+def _meetings(members: DataFrame, search: LatticeHash, tables: range, reach: float) -> DataFrame:
     """The bundles ``low`` and ``high`` of which one probes a cell that the other lies in."""
 
     def entries(probes: int) -> DataFrame:
         hashed = partial(_table_entries, search=search, tables=tables, probes=probes)
-        schema = ", ".join(f"{name} long" for name in ["cell", "bundle", *_SKETCH])
+        schema = ", ".join(f"{name} long" for name in _ENTRY)
         alone, crowded = (
             members.where(condition).select("bundle", "embedding").mapInArrow(hashed, schema)
             for condition in ("is_alone", "NOT is_alone")
@@ -171,7 +213,8 @@ def _candidates(members: DataFrame, search: LatticeHash, tables: int, reach: flo
 
 def _within_reach(candidates: DataFrame, bundles: DataFrame, reach: float) -> DataFrame:
     """The bundles ``one`` and ``other``, perhaps the same, whose members may link or all do."""
-    pairs = candidates.union(bundles.where("size > 1").select("bundle", "bundle"))
+    ends = candidates.select(F.explode(F.array("low", "high")).alias("bundle")).distinct()
+    pairs, bundles = candidates, materialize(bundles.join(ends, "bundle", "semi"))
     for end, name in (("low", "one"), ("high", "other")):
         summaries = bundles.select(F.col("bundle").alias(end), F.struct("*").alias(name))
         pairs = pairs.join(summaries, end)
@@ -269,15 +312,15 @@ def _place(
 
 
 def _table_entries(
-    batches: Iterable[pa.RecordBatch], search: LatticeHash, tables: int, probes: int
+    batches: Iterable[pa.RecordBatch], search: LatticeHash, tables: range, probes: int
 ) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, "embedding", _PORTION_COMPONENTS):
         for rows, _, units in _directions(portion["embedding"]):
             labels = [portion["bundle"].to_numpy()[rows], *sketches(units, search.seed).T]
             repeated = [np.repeat(label, 1 + probes) for label in labels]
-            for table in range(tables):
+            for table in tables:
                 cells = search.cells(units, table, probes).ravel()
-                yield pa.record_batch([cells, *repeated], ["cell", "bundle", *_SKETCH])
+                yield pa.record_batch([cells, *repeated], _ENTRY)
 
 
 def _compare_blocks(

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pitlake.llm.embedding_dedup import near_duplicate_vectors
+from pitlake.llm.embedding_dedup import near_duplicate_vectors, table_passes
 from pitlake.llm.lattice import NEIGHBOUR_STEPS, LatticeHash, nearest_e8
 from pitlake.llm.queries import lattice_duplicates
 from tests.llm.corpus import least_connected
@@ -53,6 +53,13 @@ def test_the_tables_reach_their_recall_at_any_size_and_probing_saves_most(cells)
     assert family.tables_for(0.9, recall=0.95, probes=0) > 4 * tables
 
 
+@pytest.mark.parametrize("room, passes", [(0, 48), (256, 48), (3072, 8), (100_000, 1)])
+def test_more_room_takes_fewer_passes_and_every_table_is_searched_once(room, passes):
+    chosen = table_passes(48, room)
+    assert len(chosen) == passes
+    assert [table for tables in chosen for table in tables] == list(range(48))
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark, tmp_path):
     random = np.random.default_rng(3)
     base = unit(random.normal(size=(2000, 64)))
@@ -75,7 +82,7 @@ def test_tight_and_loose_crowds_and_chains_match_a_comparison_of_all_pairs(at_sc
         chain.append(turned(chain[-1], 0.93, random))
     vectors = random.permutation(np.concatenate([*crowds, *chain, centres[3:]]))
     table = at_scale.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
-    found = near_duplicate_vectors(table, recall=1 - 1e-7, block_vectors=32)
+    found = near_duplicate_vectors(table, recall=1 - 1e-7, block_vectors=32, pass_bytes=1 << 20)
     assert sorted(tuples(found)) == all_pairs(vectors)
 
 
