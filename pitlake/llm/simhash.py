@@ -15,7 +15,7 @@ from pitlake.llm.anchors import spanning_links
 from pitlake.llm.batches import as_utf8, with_computed
 from pitlake.llm.clusters import components
 from pitlake.operators.skew import balanced_join
-from pitlake.sources.workspace import materialize, release
+from pitlake.sources.workspace import materialize, release, stored_step
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -57,16 +57,28 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each group of ``near_duplicate_groups``.
 
     It is the one with the least id, null last. A hash of the text decides between equal ids.
+
+    The texts are shuffled at most once, and not at all if no row is repeated and the list of those
+    that go is within the session's broadcast limit.
     """
     grouped = _grouped(docs.select(_identity(), "text"), shingle_words, max_distance)
-    survivors = materialize(grouped.groupBy("group").agg(F.min("identity").alias("identity")))
-    release(grouped)
-    return (
-        docs.select(_identity(), F.struct("*").alias("row"))
-        .dropDuplicates(["identity"])
-        .join(survivors, "identity", "semi")
-        .select("row.*")
+    members = materialize(grouped.groupBy("group", "identity").count())
+    rows = docs.select(_identity(), F.struct("*").alias("row"))
+    if not members.where("count > 1").isEmpty():
+        rows = rows.dropDuplicates(["identity"])
+    followers = stored_step(_followers, members.drop("count"))
+    release(grouped, members)
+    return rows.join(followers, "identity", "anti").select("row.*")
+
+
+def _followers(members: DataFrame) -> DataFrame:
+    """The ``identity`` of every member of a group but its first."""
+    firsts = (
+        members.groupBy("group")
+        .agg(F.min("identity").alias("first"), F.count("*").alias("size"))
+        .where("size > 1")
     )
+    return balanced_join(members, firsts, ["group"]).where("identity != first").select("identity")
 
 
 def _identity() -> Column:

@@ -95,5 +95,15 @@ def test_one_row_of_each_group_stays_despite_ties_nulls_and_clashing_columns(at_
     )
 
 
+def test_texts_stay_in_place_when_few_rows_go_and_none_is_repeated(spark, at_scale, capsys):
+    first, second = prose(1, 3000), prose(2, 3000)
+    rows = [(5, first), (9, first + " x"), (None, first), (None, second), (8, None), (7, "")]
+    expected = in_any_order([(5, first), (None, second), (7, "")])
+    small, large = (drop_near_duplicates(frame(session, rows)) for session in (spark, at_scale))
+    assert in_any_order(small.drop("source")) == in_any_order(large.drop("source")) == expected
+    small.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(frame(spark, [])).collect() == []
