@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitlake.llm.expressions import let, with_element
+from pitlake.llm.expressions import with_element
 from pitlake.operators.ordered import OrderedGroups, RunningSum
 from pitlake.sources.workspace import materialize, release
 
@@ -118,13 +118,10 @@ def _runs(stops: DataFrame, capacities: Column) -> DataFrame:
 def _visit(walk: Column, stop: Column) -> Column:
     """The stop's shard admits as many waiting keys as it has room for; the rest walk on."""
     waiting, room = stop["arrived"] - walk["placed"], walk["shards"][stop["shard"]]["room"]
-
-    def admit(keys: Column) -> Column:
-        placed = walk["placed"] + keys
-        shards = with_element(walk["shards"], stop["shard"], _shard_state(room - keys, placed))
-        return F.when(keys > 0, _walk_state(placed, shards)).otherwise(walk)
-
-    return let(F.least(waiting, room), admit)
+    keys = F.least(waiting, room)
+    placed = walk["placed"] + keys
+    shards = with_element(walk["shards"], stop["shard"], _shard_state(room - keys, placed))
+    return F.when(keys > 0, _walk_state(placed, shards)).otherwise(walk)
 
 
 def _walk_state(placed: Column, shards: Column) -> Column:
