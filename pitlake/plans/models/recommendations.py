@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ from pitlake.sources.workspace import materialize
 _PRIOR_ORDERS = 20
 # Each of these rows meets many partners, so a fleet or a best seller is split early.
 _ROWS_PER_SALT = 2_000
+# What a task holds at a time: a block of customers, a tile of affinities, some of their products.
+_HOLDINGS_PER_BLOCK = 25_000
+_AFFINITIES_PER_TILE = 500_000
+_PRODUCTS_AT_ONCE = 200_000
 
 
 def recommend_services(orders: DataFrame, cutoff: date, places: int = 3) -> DataFrame:
@@ -44,7 +50,7 @@ def recommend_services(orders: DataFrame, cutoff: date, places: int = 3) -> Data
         .select("cliente_id", "item")
     )
     candidates = (
-        _bonuses(holdings)
+        _leading_bonuses(holdings, materialize(_affinities(holdings)), places)
         .unionByName(popular, allowMissingColumns=True)
         .unionByName(holdings.select("cliente_id", "item", "count"), allowMissingColumns=True)
         .groupBy("cliente_id", "item")
@@ -70,7 +76,7 @@ def _by_popularity(history: DataFrame) -> DataFrame:
     return ranked.rows.select("servico", "item", (behind / F.col("overall")).alias("share"))
 
 
-def _bonuses(holdings: DataFrame) -> DataFrame:
+def _affinities(holdings: DataFrame) -> DataFrame:
     """What each purchase says for the other services that its buyers also buy.
 
     A customer's evidence is divided by their orders, so that a fleet does not drown all tastes.
@@ -80,13 +86,66 @@ def _bonuses(holdings: DataFrame) -> DataFrame:
         "cliente_id", "other", "other_share", "other_count"
     )
     evidence = F.sum(count / orders * F.col("other_count") / F.col("other_share"))
-    affinities = materialize(
+    return (
         balanced_join(holdings, others, ["cliente_id"], rows_per_salt=_ROWS_PER_SALT)
         .where(F.col("item") != F.col("other"))
         .groupBy("item", "other")
-        .agg(F.log1p(evidence / _PRIOR_ORDERS).alias("affinity"))
+        .agg(
+            F.log1p(evidence / _PRIOR_ORDERS).alias("affinity"),
+            F.log(F.max("other_share")).alias("popularity"),
+        )
     )
-    bonus = F.col("affinity") * count / F.sqrt(orders)
-    return balanced_join(holdings, affinities, ["item"], rows_per_salt=_ROWS_PER_SALT).select(
-        "cliente_id", F.col("other").alias("item"), bonus.alias("bonus")
+
+
+def _leading_bonuses(holdings: DataFrame, affinities: DataFrame, places: int) -> DataFrame:
+    """The whole bonus of each customer's best new services in each tile of the catalogue.
+
+    Blocks of customers meet tiles of offered services, each bringing only what the other needs.
+    The products, one per purchase and related service, are summed and ranked where they arise. A
+    service left out is behind ``places`` others even with its bonus, which is never negative.
+    """
+    blocks = holdings.count() // _HOLDINGS_PER_BLOCK + 1
+    tiles = affinities.count() // _AFFINITIES_PER_TILE + 1
+    block = F.pmod(F.xxhash64("cliente_id"), F.lit(blocks)).alias("block")
+    holdings = holdings.select(block, "cliente_id", "item", "count", "orders")
+    affinities = affinities.withColumn("tile", F.col("other") % tiles)
+    named = affinities.select("tile", F.explode(F.array("item", "other")).alias("item")).distinct()
+    bought = holdings.select("block", "item").distinct()
+    baskets, related = (
+        side.toDF(*side.columns).groupBy("block", "tile")
+        for side in (
+            balanced_join(holdings, named, ["item"]),
+            balanced_join(affinities, bought, ["item"], rows_per_salt=_ROWS_PER_SALT),
+        )
     )
+
+    def best(owned: pa.Table, tile: pa.Table) -> pa.Table:
+        terms = owned.join(tile, "item", join_type="inner", use_threads=False)
+        affinity, count, orders = (terms[n].to_numpy() for n in ("affinity", "count", "orders"))
+        offers = (
+            terms.append_column("bonus", pa.array(affinity * count / np.sqrt(orders)))
+            .group_by(["buyer", "other", "popularity"], use_threads=False)
+            .aggregate([("bonus", "sum")])
+            .join(owned, ["buyer", "other"], ["buyer", "item"], "left anti", use_threads=False)
+        )
+        buyer, other, popularity, bonus = (
+            offers[name].to_numpy() for name in ("buyer", "other", "popularity", "bonus_sum")
+        )
+        ranked = np.lexsort((other, -(popularity + bonus), buyer))
+        ahead = np.arange(len(ranked)) - np.searchsorted(buyer[ranked], buyer[ranked])
+        return offers.take(ranked[ahead < places])
+
+    def leaders(owned: pa.Table, tile: pa.Table) -> pa.Table:
+        owned, tile = owned.sort_by("item"), tile.drop_columns(["block", "tile"])
+        customers = owned["cliente_id"].combine_chunks().dictionary_encode()
+        owned = owned.select(["item", "count", "orders"]).append_column("buyer", customers.indices)
+        buyer, item = owned["buyer"].to_numpy(), owned["item"].to_numpy()
+        sources = np.sort(tile["item"].to_numpy())
+        products = np.searchsorted(sources, item, "right") - np.searchsorted(sources, item)
+        turn = (np.bincount(buyer, products).cumsum() // _PRODUCTS_AT_ONCE)[buyer]
+        offers = pa.concat_tables(best(owned.filter(turn == n), tile) for n in np.unique(turn))
+        ids = customers.dictionary.take(offers["buyer"])
+        return pa.table({"cliente_id": ids, "item": offers["other"], "bonus": offers["bonus_sum"]})
+
+    schema = holdings.select("cliente_id", "item", F.lit(None).cast("double").alias("bonus")).schema
+    return baskets.cogroup(related).applyInArrow(leaders, schema)

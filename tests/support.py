@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -46,6 +48,22 @@ def files(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("part-*")}
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The size of the shuffle files that the work leaves in a local session."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def listing() -> set[Path]:
+        return {path for top in disks.localDirsString() for path in Path(top).glob("*/*.data")}
+
+    before = listing()
+    work()
+    total = 0
+    for path in listing() - before:
+        with suppress(FileNotFoundError):
+            total += path.stat().st_size
+    return total
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row) for row in rows.collect()]
 
