@@ -32,7 +32,7 @@ class RowCounts(NamedTuple):
 def clean_lake(
     spark: SparkSession, raw: str, processed: str, by_month: bool = False, split_files: bool = False
 ) -> dict[str, RowCounts]:
-    """Replace each entity's processed folder. The raw files are read once, counts included.
+    """Replace each entity's processed folder. The counts take no extra reading of the raw files.
 
     An entity's last output is cleared only after all its files have been read and found sound.
     ``write_processed`` describes ``by_month``, and ``read_raw`` describes ``split_files``.

@@ -21,13 +21,18 @@ SET_ASIDE = "set_aside"
 _BY_NAME = {entity.name: entity for entity in ENTITIES}
 
 
-def land_tables(spark: SparkSession, tables: str, raw: str) -> dict[str, int]:
-    """Copy a folder of raw tables to CSV folders, and return the rows written per entity."""
+def land_tables(
+    spark: SparkSession, tables: str, raw: str, compressed: bool = False
+) -> dict[str, int]:
+    """Copy a folder of raw tables to CSV folders, and return the rows written per entity.
+
+    ``write_raw`` describes ``compressed``.
+    """
     require_separate(spark, tables=tables, raw=raw)
 
     def land(entity: Entity) -> int:
         require_columns(spark, tables, entity)
-        return write_raw(read_entity(spark, tables, entity), raw, entity)
+        return write_raw(read_entity(spark, tables, entity), raw, entity, compressed)
 
     return side_by_side(spark, land, _BY_NAME)
 

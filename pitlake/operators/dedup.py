@@ -11,6 +11,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlake.operators.costs import is_large_scan
+from pitlake.sources.workspace import materialize
+
+# The bitmap of repeated keys has at most this many blocks of 64-bit words: 16 MB for any table.
+_BLOCKS, _WORDS = 1 << 17, 16
+
 
 def least_per_key(rows: DataFrame, keys: list[str], **extras: Column) -> DataFrame:
     """The least row of each key, followed by any further aggregates over the key's rows."""
@@ -22,6 +28,47 @@ def greatest_per_key(rows: DataFrame, keys: list[str], **extras: Column) -> Data
     return _one_per_key(rows, keys, F.max, extras)
 
 
+def least_copies(rows: DataFrame, key: str, counted: bool = False) -> DataFrame:
+    """``least_per_key`` for an entity's table; if ``counted``, with each key's ``copies``.
+
+    Of a large stored table only key hashes and the rows that may have a copy are shuffled. The
+    others stay where they are read. The price is reading the keys once and the rows twice.
+    """
+    extras = {"copies": F.count("*")} if counted else {}
+    if not is_large_scan(rows):
+        return least_per_key(rows, [key], **extras)
+    alone, contested = _split_repeats(rows, key)
+    alone = alone.withColumns(dict.fromkeys(extras, F.lit(1).cast("bigint")))
+    return least_per_key(contested, [key], **extras).unionByName(alone)
+
+
+def _split_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that are sure to be alone with their key, and the rest.
+
+    Each repeated key sets one bit. A lone key that shares the bit merely goes with the rest.
+    """
+
+    def place(digest: Column) -> tuple[Column, Column, Column]:
+        word = F.shiftright(digest, 6) % (_BLOCKS * _WORDS)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (digest % 64).cast("int"))
+        return word % _BLOCKS, (word / _BLOCKS).cast("int"), bit
+
+    # Forty bits keep the shuffle small, and collide far less often than places in the bitmap.
+    digest = F.shiftrightunsigned(F.xxhash64(key), 24)
+    repeated = rows.groupBy(digest.alias("digest")).count().where(F.col("count") > 1)
+    block, word, bit = place(F.col("digest"))
+    words = F.array(*(F.bit_or(F.when(word == n, bit)) for n in range(_WORDS)))
+    bitmap = repeated.groupBy(block.alias("_block")).agg(words.alias("_words"))
+    # Without adaptive execution, counting the keys would have to end within the broadcast timeout.
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        bitmap = materialize(bitmap)
+
+    block, word, bit = place(digest)
+    marked = rows.join(F.broadcast(bitmap), block == F.col("_block"), "left")
+    alone = F.zeroifnull(F.get("_words", word)).bitwiseAND(bit) == 0
+    return marked.where(alone).select(rows.columns), marked.where(~alone).select(rows.columns)
+
+
 def _one_per_key(
     rows: DataFrame, keys: list[str], pick: Callable[[Column], Column], extras: dict[str, Column]
 ) -> DataFrame:

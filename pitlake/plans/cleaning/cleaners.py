@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitlake.entities import CLIENTES, ESTOQUE, ORDENS, PECAS, Entity
 from pitlake.functions import money, parsing
 from pitlake.functions.status import ISSUE
-from pitlake.operators.dedup import least_per_key
+from pitlake.operators.dedup import least_copies
 from pitlake.operators.frames import with_columns_once
 
 
@@ -48,12 +48,12 @@ class Cleaner:
     def deduplicate(self, raw: DataFrame) -> DataFrame:
         """The least raw copy of each key. Nothing in an export tells which copy is newer."""
         rows = self.keyed_rows(raw.selectExpr(self.entity.columns))
-        return least_per_key(rows, [self.entity.key])
+        return least_copies(rows, self.entity.key)
 
     def tally(self, raw: DataFrame) -> DataFrame:
         """Like ``deduplicate``, with the number of ``copies`` and one more row for the keyless."""
         rows = self.blanks_as_null(raw.selectExpr(self.entity.columns))
-        return least_per_key(rows, [self.entity.key], copies=F.count("*"))
+        return least_copies(rows, self.entity.key, counted=True)
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """The rows with their numbers and dates read; what is unreadable is null."""

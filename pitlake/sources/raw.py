@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.entities import Entity
@@ -19,9 +21,13 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_raw(rows: DataFrame, raw: str, entity: Entity) -> int:
-    """Replace the entity's folder with these rows, values unchanged; return their number."""
-    return write_counted(rows.select(*entity.columns), child(raw, entity.name), _overwrite)
+def write_raw(rows: DataFrame, raw: str, entity: Entity, compressed: bool = False) -> int:
+    """Replace the entity's folder with these rows, values unchanged; return their number.
+
+    With ``compressed`` the same text is stored as ``.csv.gz``, which ``read_raw`` reads alike.
+    """
+    write = partial(_overwrite, compression="gzip" if compressed else None)
+    return write_counted(rows.select(*entity.columns), child(raw, entity.name), write)
 
 
 def read_raw(spark: SparkSession, raw: str, entity: Entity, split_files: bool = False) -> DataFrame:
@@ -35,5 +41,6 @@ def read_raw(spark: SparkSession, raw: str, entity: Entity, split_files: bool =
     return reader.schema(entity.raw_schema).csv(child(raw, entity.name))
 
 
-def _overwrite(rows: DataFrame, folder: str) -> None:
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder, "overwrite")
+def _overwrite(rows: DataFrame, folder: str, compression: str | None) -> None:
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    writer.csv(folder, "overwrite", compression=compression)
