@@ -208,7 +208,7 @@ def customer_data_expiry(
 ) -> DataFrame:
     """Build the lake and erase its inactive customers; the personal data left in each layer."""
     raw, processed, results = (new_folder(spark, name) for name in ("raw", "processed", "results"))
-    landing.land_tables(spark, folder, raw)
+    landing.land_tables(spark, folder, raw, compressed=True)
     refresh_lake(spark, raw, processed, results)
     expiry.expire_customers(spark, raw, processed, results, cutoff)
 
