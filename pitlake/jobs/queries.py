@@ -21,7 +21,7 @@ from pitlake.jobs import catalog, clean, expiry, landing, publish, star_schema
 from pitlake.jobs.order_book import OrderBook, RevenueBook
 from pitlake.jobs.refresh import refresh_lake
 from pitlake.operators.frames import as_rows, union_all
-from pitlake.operators.skew import balanced_join
+from pitlake.operators.skew import lookup_join
 from pitlake.parallel import side_by_side
 from pitlake.plans.cleaning import cleaned
 from pitlake.plans.cleaning.cleaners import CLEANERS, CUSTOMERS, ORDERS, SPARES, Cleaner
@@ -196,10 +196,10 @@ def orders_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     keys = [dimension.key for dimension in star_schema.DIMENSIONS]
     columns = ["ordem_id", *keys, "data_entrada", "status", "valor_total"]
     details = {star_schema.CUSTOMER: "estado", star_schema.SPARE: "categoria"}
-    facts = spark.read.parquet(child(star, star_schema.FACTS)).select(*columns)
-    for dimension, detail in details.items():
+    facts = stored = spark.read.parquet(child(star, star_schema.FACTS)).select(*columns)
+    for dimension, detail in reversed(details.items()):
         members = spark.read.parquet(child(star, dimension.table)).select(dimension.key, detail)
-        facts = balanced_join(facts, members, [dimension.key])
+        facts = lookup_join(facts, members, dimension.key, "inner", stored)
     return facts.select(*columns, *details.values())
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitlake.entities import CLIENTES, CONTACT_COLUMNS, ORDENS, PECAS, Entity
 from pitlake.operators.ordered import OrderedGroups, RunningSum
-from pitlake.operators.skew import balanced_join
+from pitlake.operators.skew import lookup_join
 from pitlake.parallel import side_by_side
 from pitlake.sources.counting import write_counted
 from pitlake.sources.locations import child, require_separate
@@ -57,12 +57,15 @@ def publish_star(spark: SparkSession, processed: str, target: str) -> dict[str,
         return write_counted(members, child(target, dimension.table), overwrite)
 
     written = side_by_side(spark, publish, {dimension.table: dimension for dimension in DIMENSIONS})
-    facts = read_processed(spark, processed, ORDENS)
-    for dimension in DIMENSIONS:
+    facts = orders = read_processed(spark, processed, ORDENS)
+    # Small dimensions go first, so that a shuffle for a large one carries numbers, not their text.
+    for dimension in sorted(DIMENSIONS, key=lambda dimension: written[dimension.table]):
         members = spark.read.parquet(child(target, dimension.table))
         numbers = members.select(F.col(dimension.value).alias(dimension.column), dimension.key)
-        facts = balanced_join(facts, numbers, [dimension.column], "left")
+        facts = lookup_join(facts, numbers, dimension.column, "left", orders)
         facts = facts.drop(dimension.column).fillna(0, dimension.key)
+    keys = [dimension.key for dimension in DIMENSIONS]
+    facts = facts.select(*facts.drop(*keys).columns, *keys)
     return written | {FACTS: write_counted(facts, child(target, FACTS), overwrite)}
 
 
